@@ -1,0 +1,85 @@
+"""A Parquet table that takes inserts and replacements by key."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from driftline.operators.ordering import dedupe_keep_last
+from driftline.sources import storage
+from driftline.sources.snapshots import latest_snapshot, publishing
+
+_INDEX = "_index.json"
+_PART = "part"
+
+
+class KeyedTable:
+    """One row per key, split into partitions of which a merge rewrites only those that it touches.
+
+    Every change is a new snapshot (see :mod:`driftline.sources.snapshots`) that holds the rewritten partitions and
+    an index of where the others lie. A merge therefore shows completely or not at all, and a ``DataFrame`` read
+    before it keeps showing the old rows. One writer at a time may use a table.
+
+    Args:
+        partition: A date or whole number computed from the keys, never NULL. Its distinct values are listed in the
+            index, so they should follow the calendar or a fixed number of buckets.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], partition: Column):
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self._partition = partition.cast("string")
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows. A table that was never written is empty if ``schema`` is given, and an error if not."""
+        stored, places = self._index()
+        if stored is None and schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.folder}")
+        return self._scan(stored or schema, places)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those partitions in which the keys of ``rows`` fall."""
+        stored, places = self._index()
+        touched = {name for (name,) in rows.select(self._partition).distinct().collect()} if places else set()
+        return self._scan(stored or rows.schema, {name: places[name] for name in touched & places.keys()})
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, whose keys must be unique, the whole table."""
+        self._commit(rows, {})
+
+    def merge(self, rows: DataFrame, version: Sequence[str] = ()) -> None:
+        """Insert ``rows``, each replacing a stored row of its key unless that has a greater ``version``.
+
+        Merging the same rows again changes nothing, so a micro-batch can safely be retried.
+        """
+        rows = rows.persist()
+        try:
+            both = rows.withColumn("_new", F.lit(True)).unionByName(self.read_near(rows), allowMissingColumns=True)
+            self._commit(dedupe_keep_last(both, self.keys, [*version, "_new"]).drop("_new"), self._index()[1])
+        finally:
+            rows.unpersist()
+
+    def _index(self) -> tuple[StructType | None, dict[str, str]]:
+        """The table's schema, and for each partition the name of the snapshot that holds it."""
+        snapshot = latest_snapshot(self.spark, self.folder)
+        if snapshot is None:
+            return None, {}
+        index = json.loads(storage.read_text(self.spark, f"{snapshot}/{_INDEX}"))
+        return StructType.fromJson(index["schema"]), index["partitions"]
+
+    def _scan(self, schema: StructType, places: dict[str, str]) -> DataFrame:
+        paths = [f"{self.folder}/{snapshot}/{_PART}={name}" for name, snapshot in places.items()]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _commit(self, rows: DataFrame, places: dict[str, str]) -> None:
+        with publishing(self.spark, self.folder) as snapshot:
+            rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.parquet(snapshot, partitionBy=_PART)
+            written = (name.removeprefix(f"{_PART}=") for name in storage.list_names(self.spark, snapshot, f"{_PART}=*"))
+            places = places | dict.fromkeys(written, snapshot.rpartition("/")[2])
+            index = {"schema": rows.schema.jsonValue(), "partitions": places}
+            storage.write_text(self.spark, f"{snapshot}/{_INDEX}", json.dumps(index))

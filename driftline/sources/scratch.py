@@ -1,0 +1,37 @@
+"""Working space that survives the loss of executors."""
+
+from __future__ import annotations
+
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from driftline.sources import storage
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return storage.make_temporary_folder(spark, _shared_folder(spark), "driftline")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and read them back from shared storage.
+
+    This cuts the lineage, lets several steps use one computation, and gives Spark the true size to plan joins with.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return Path(tempfile.gettempdir()).as_uri()

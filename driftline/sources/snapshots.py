@@ -1,0 +1,53 @@
+"""Output folders that a rerun replaces in one step.
+
+Each run writes a numbered snapshot inside the folder (``v00000001``, ``v00000002``, ...) and marks it once it is
+complete. Readers take the newest marked one. So they never see a half-written output, a failed run leaves the last
+good one in place, and nothing that a job finds in a folder is ever deleted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from driftline.sources import storage
+
+_DIGITS = 8
+_NAME_PATTERN = "v" + "[0-9]" * _DIGITS
+_MARKER = "_PUBLISHED"
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the path of a new snapshot, which becomes the current one if the block ends without an error."""
+    names = storage.list_names(spark, folder, _NAME_PATTERN)
+    number = int(names[-1][1:]) + 1 if names else 1
+    snapshot = f"{folder}/v{number:0{_DIGITS}d}"
+    yield snapshot
+    storage.write_text(spark, f"{snapshot}/{_MARKER}", "")
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
+    """The path of the folder's newest complete snapshot, if it has one."""
+    snapshots = (f"{folder}/{name}" for name in reversed(storage.list_names(spark, folder, _NAME_PATTERN)))
+    return next((snapshot for snapshot in snapshots if storage.exists(spark, f"{snapshot}/{_MARKER}")), None)
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """Where to read ``path``: its newest complete snapshot, or the path itself if it is an ordinary file or folder."""
+    snapshot = latest_snapshot(spark, path)
+    if snapshot is None and storage.list_names(spark, path, _NAME_PATTERN):
+        raise FileNotFoundError(f"no run has completed its output in {path}")
+    return snapshot or path
+
+
+def publish_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the folder's current Parquet table, and return them as read back from it."""
+    spark = rows.sparkSession
+    # Rebalancing gathers each partition into few files, and splits one that is too large for a single task.
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    with publishing(spark, folder) as snapshot:
+        arranged.write.parquet(snapshot, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(snapshot).select(*rows.columns)

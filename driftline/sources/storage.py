@@ -1,0 +1,74 @@
+"""The few file-system calls that Spark's readers and writers do not offer, on any path that Spark can reach."""
+
+from __future__ import annotations
+
+from contextlib import closing
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, located = _locate(spark, path)
+    return system.exists(located) and system.getFileStatus(located).isFile()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern. A missing folder has none."""
+    system, located = _locate(spark, folder)
+    if not system.exists(located):
+        return []
+    matching = system.listStatus(located, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in matching)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder of a new, random name in ``parent``. It is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+    return folder
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    system, located = _locate(spark, target)
+    if system.exists(located) or not system.rename(_locate(spark, source)[1], located):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, located = _locate(spark, path)
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file so that it appears whole or not at all."""
+    draft = f"{path}.{uuid4().hex}.tmp"
+    system, located = _locate(spark, draft)
+    with closing(system.create(located, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    move(spark, draft, path)

@@ -1,0 +1,118 @@
+"""Recurrences that a stream carries from one micro-batch to the next, with a few numbers of state per symbol.
+
+Each symbol's rows must arrive in time order, those of equal time together; within a micro-batch any order will do.
+A task sorts one symbol's share of one micro-batch, so ``Pace.max_files`` bounds its memory.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from driftline.functions.numeric import TOLERANCE
+from driftline.functions.signals import BEARISH, BULLISH
+from driftline.operators.cleaning import priced_rows, usable_rows
+from driftline.settings import BARS, DEFAULTS, check_alpha, duration_micros
+
+Arrays = dict[str, np.ndarray]
+Step = Callable[[Arrays, tuple | None], tuple[Arrays, tuple]]
+
+
+def running_ewma(bars: DataFrame, alpha: float = DEFAULTS.alpha) -> DataFrame:
+    """Each usable bar with its symbol's ``series_ewma`` and the number of ``bars_seen`` so far."""
+    check_alpha(alpha)
+
+    def step(rows: Arrays, state: tuple | None) -> tuple[Arrays, tuple]:
+        level, seen = state or (rows["close"][0], 0)
+        levels = _continue_ewma(level, rows["close"], alpha)
+        counts = seen + np.arange(1, len(levels) + 1)
+        return {**rows, "series_ewma": levels, "bars_seen": counts}, (float(levels[-1]), int(counts[-1]))
+
+    rows = usable_rows(bars, BARS).select("symbol", F.unix_micros("ts").alias("at"), "bar_id", "close")
+    output = "at long, bar_id long, close double, series_ewma double, bars_seen long"
+    smoothed = _scan(rows, ["at", "bar_id"], step, output, state="level double, seen long")
+    return smoothed.select("bar_id", "symbol", F.timestamp_micros("at").alias("ts"), "close", "series_ewma", "bars_seen")
+
+
+def trend_changes(bars: DataFrame, alpha: float = DEFAULTS.alpha) -> DataFrame:
+    """The final bars at which the close crosses its running EWMA, with the length of the trend that they end."""
+    check_alpha(alpha)
+
+    def step(rows: Arrays, state: tuple | None) -> tuple[Arrays, tuple]:
+        last_version = np.append(np.diff(rows["at"]) != 0, True)
+        at, closes = rows["at"][last_version], rows["close"][last_version]
+        level, was_bullish, run = state or (closes[0], False, 0)
+        levels = _continue_ewma(level, closes, alpha)
+        bullish = closes - levels > TOLERANCE
+        turns = np.flatnonzero(bullish != np.append(was_bullish, bullish[:-1]))
+        runs = np.diff(turns, prepend=-run, append=len(closes))
+        changes = {
+            "at": at[turns],
+            "bullish": bullish[turns],
+            "close": closes[turns],
+            "series_ewma": levels[turns],
+            "previous_run_bars": runs[:-1],
+        }
+        return changes, (float(levels[-1]), bool(bullish[-1]), int(runs[-1]))
+
+    rows = priced_rows(bars, BARS).select("symbol", F.unix_micros("ts").alias("at"), "bar_id", "close")
+    output = "at long, bullish boolean, close double, series_ewma double, previous_run_bars long"
+    return _scan(rows, ["at", "bar_id"], step, output, state="level double, bullish boolean, run long").select(
+        "symbol",
+        F.timestamp_micros("at").alias("ts"),
+        F.when(F.col("bullish"), BULLISH).otherwise(BEARISH).alias("trend"),
+        "close",
+        "series_ewma",
+        "previous_run_bars",
+    )
+
+
+def alert_cooldown(candidates: DataFrame, wait: str = "15 minutes") -> DataFrame:
+    """Thin flagged windows to at most one alert per symbol in ``wait``, counting those suppressed before each."""
+    pause = duration_micros(wait)
+
+    def step(rows: Arrays, state: tuple | None) -> tuple[Arrays, tuple]:
+        ready_at, suppressed = state or (rows["at"][0], 0)
+        alerts = []
+        while (index := np.searchsorted(rows["at"], ready_at)) < len(rows["at"]):
+            alerts.append(index)
+            ready_at = rows["at"][index] + pause
+        skipped = np.diff([-1 - suppressed, *alerts, len(rows["at"])]) - 1
+        sent = {name: values[alerts] for name, values in rows.items()}
+        return {**sent, "suppressed_before": skipped[:-1]}, (int(ready_at), int(skipped[-1]))
+
+    rows = candidates.select("symbol", F.unix_micros("window_end").alias("at"), "latest_close", "z_score")
+    output = "at long, latest_close double, z_score double, suppressed_before long"
+    return _scan(rows, ["at"], step, output, state="ready_at long, suppressed long").select(
+        "symbol", F.timestamp_micros("at").alias("window_end"), "latest_close", "z_score", "suppressed_before"
+    )
+
+
+def _continue_ewma(level: float, values: np.ndarray, alpha: float) -> np.ndarray:
+    return pd.Series(np.append(level, values)).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+
+
+def _scan(rows: DataFrame, order: Sequence[str], step: Step, output: str, state: str) -> DataFrame:
+    """Call ``step`` with each symbol's new rows, sorted by ``order``, and the state that it returned last time.
+
+    Times cross into Python as microseconds, where no time zone can touch them.
+    """
+    names = [name for name in rows.columns if name != "symbol"]
+
+    def advance(key: tuple, frames: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
+        chunks = [[frame[name].to_numpy() for name in names] for frame in frames]
+        arrived = dict(zip(names, map(np.concatenate, zip(*chunks))))
+        in_order = np.lexsort([arrived[name] for name in reversed(order)])
+        result, remembered = step({name: values[in_order] for name, values in arrived.items()}, memory.getOption)
+        memory.update(remembered)
+        if len(result["at"]):
+            yield pd.DataFrame({"symbol": key[0], **result})
+
+    return rows.groupBy("symbol").applyInPandasWithState(
+        advance, f"symbol string, {output}", state, "append", GroupStateTimeout.NoTimeout
+    )
