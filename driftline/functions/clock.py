@@ -41,7 +41,7 @@ def utc_date(ts: Operand) -> Column:
 
 def from_utc_clock(clock_time: Operand) -> Column:
     """The instant meant by a ``timestamp_ntz`` that shows UTC."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), as_column(clock_time)))
+    return F.timestamp_seconds((as_column(clock_time) - F.expr(_EPOCH)).cast("decimal(18, 6)"))
 
 
 def to_utc_clock(ts: Operand) -> Column:

@@ -44,7 +44,7 @@ def suggest_from_recent(spark: SparkSession, results: str, files: int = 5) -> Da
 
 def check_results(spark: SparkSession, results: str, quarantine: str) -> DataFrame:
     """Tell which result files the readers accept or skip, and copy the text of the malformed ones to ``quarantine``."""
-    audited = audit_results(read_files(spark, results))
+    audited = audit_results(read_files(spark, results, with_empty=True))
     malformed = F.col("first_bad_line").isNotNull()
     audit = materialize(audited.withColumn("content", F.when(malformed, F.col("content"))))
     publish_table(audit.where(malformed), quarantine)
@@ -58,7 +58,7 @@ def compact_results(spark: SparkSession, results: str, output: str) -> DataFrame
     """
     lines = materialize(read_results(spark, results).withColumn("trade_date", utc_date("window_end")))
     kept = dashboard.current_windows(lines).select("symbol", *RESULT_LINE.names, "trade_date")
-    table = publish_table(kept, output, ["trade_date"])
+    table = publish_table(kept, output, "trade_date")
 
     values = F.struct("latest_close", "ewma")
     sources = lines.groupBy(*_SYMBOL_DAY).agg(

@@ -15,7 +15,7 @@ from driftline.operators.ordering import latest_row
 from driftline.operators.windows import flatten_window, sliding_window
 from driftline.schemas import BAR, PROFILE, WATCHLIST
 from driftline.settings import BARS, DEFAULTS, FINAL_BARS, DetectorSettings, duration_micros
-from driftline.sources.exports import newest_closes, normalize_bars
+from driftline.sources.exports import newest_closes, read_raw_bars
 from driftline.sources.feed import read_feed, write_feed
 from driftline.sources.files import read_files
 from driftline.sources.keyed_table import KeyedTable
@@ -102,8 +102,7 @@ def exports_to_suggestions(
     Each stage reads what the one before wrote, and a rerun replaces both folders. Like the live job, it writes only
     finished windows: those that end at least the allowance for lateness before their symbol's last bar.
     """
-    files = read_files(spark, exports)
-    write_feed(newest_closes(normalize_bars(files)), feed)
+    write_feed(newest_closes(read_raw_bars(spark, exports)), feed)
 
     bars = read_feed(spark, feed)
     coverage = materialize(bars.groupBy("symbol").agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts")))
@@ -112,7 +111,8 @@ def exports_to_suggestions(
 
     newest = latest_row(read_written_results(spark, results)).withColumn("trend", trend_signal("latest_close", "ewma"))
     return (
-        files.select("symbol")
+        read_files(spark, exports, with_empty=True)
+        .select("symbol")
         .distinct()
         .join(coverage, "symbol", "left")
         .join(newest, "symbol", "left")

@@ -48,7 +48,7 @@ def acquire_bars(
 
 def check_exports(spark: SparkSession, exports: str) -> DataFrame:
     """Report, before loading, each raw export's column order, usable and rejected lines and period."""
-    return audit_exports(read_files(spark, exports))
+    return audit_exports(read_files(spark, exports, with_empty=True))
 
 
 def prepare_feed(
@@ -77,7 +77,7 @@ def validate_bars(spark: SparkSession, bars: str, watchlist: str, output: str) -
     """
     judged = with_bar_verdict(read_table(spark, bars, BAR), read_table(spark, watchlist, WATCHLIST))
     shelf = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
-    return publish_table(judged.withColumn("shelf", shelf), output, ["shelf"])
+    return publish_table(judged.withColumn("shelf", shelf), output, "shelf")
 
 
 def bar_history(spark: SparkSession, folder: str) -> KeyedTable:

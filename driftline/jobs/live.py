@@ -1,7 +1,8 @@
 """Streaming jobs.
 
-Each runs until it is stopped, or with ``pace=ONCE`` until it has caught up. Started again with the same
-``checkpoint`` folder, it goes on where it stopped without losing or repeating a row.
+Each starts its streams and returns them as a :class:`~driftline.streaming.runner.RunningJob`. They run until they
+are stopped, or with ``pace=ONCE`` until they have caught up. Started again with the same ``checkpoint`` folder, a
+job goes on where it stopped without losing or repeating a row.
 
 ``feed`` is a folder of bar files (see :mod:`driftline.sources.feed`). ``bars`` and ``ticks`` are Parquet folders.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +31,7 @@ from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.results import keep_well_formed, read_written_results, result_lines, result_sink
 from driftline.sources.tables import read_table, stream_table
 from driftline.streaming import stateful, trades
-from driftline.streaming.runner import (
-    LIVE,
-    Pace,
-    Progress,
-    emit_final,
-    emit_updates,
-    finish,
-    run_checkpointed,
-    start,
-    write_console,
-)
+from driftline.streaming.runner import LIVE, Pace, RunningJob, emit_final, emit_updates, run_checkpointed, write_console
 
 SUGGESTION_REFRESH = "10 seconds"
 
@@ -50,26 +41,23 @@ Detector = Callable[[DataFrame, Series, DetectorSettings], DataFrame]
 _WINDOW_KEY = ["symbol", "window_end"]
 
 
-class Outcome(NamedTuple):
-    """Everything that a job's output holds now, and what this run did."""
-
-    rows: DataFrame | None
-    progress: Progress
-
-
 def ingest_feed(
     spark: SparkSession, feed: str, output: str, quarantine: str, checkpoint: str, pace: Pace = LIVE
-) -> Outcome:
+) -> RunningJob:
     """Append a feed's good lines to a bar table, and its malformed ones with their text and reason to a quarantine."""
     lines = feed_lines(stream_files(spark, feed, pace.max_files))
     good, bad = good_bars(lines), bad_lines(lines)
-    progress = finish(
-        start(spark, emit_final(good, output), f"{checkpoint}/bars", pace),
-        start(spark, emit_final(bad, quarantine), f"{checkpoint}/quarantine", pace),
-    )
-    accepted = read_table(spark, output, good.schema).withColumn("status", F.lit("ok"))
-    both = accepted.unionByName(read_table(spark, quarantine, bad.schema), allowMissingColumns=True)
-    return Outcome(both.select(*lines.columns), progress)
+    queries = [
+        run_checkpointed(spark, emit_final(good, output), f"{checkpoint}/bars", pace),
+        run_checkpointed(spark, emit_final(bad, quarantine), f"{checkpoint}/quarantine", pace),
+    ]
+
+    def read() -> DataFrame:
+        accepted = read_table(spark, output, good.schema).withColumn("status", F.lit("ok"))
+        both = accepted.unionByName(read_table(spark, quarantine, bad.schema), allowMissingColumns=True)
+        return both.select(*lines.columns)
+
+    return RunningJob(queries, read)
 
 
 def watch_combined(
@@ -81,7 +69,7 @@ def watch_combined(
     output_format: Format = "csv",
     settings: DetectorSettings = DEFAULTS,
     pace: Pace = LIVE,
-) -> Outcome:
+) -> RunningJob:
     """Run all three detectors on arriving bars and append each finished window once to a result folder.
 
     As CSV, the source is a feed folder and the output is the folder that the dashboard jobs read.
@@ -89,8 +77,8 @@ def watch_combined(
     windows = detectors.detect_combined(*_bar_stream(spark, source, source_format, pace), settings)
     if output_format == "parquet":
         return _append(windows, output, checkpoint, pace)
-    progress = run_checkpointed(spark, result_sink(windows, output), checkpoint, pace)
-    return Outcome(read_written_results(spark, output), progress)
+    query = run_checkpointed(spark, result_sink(windows, output), checkpoint, pace)
+    return RunningJob([query], lambda: read_written_results(spark, output))
 
 
 def watch(
@@ -102,10 +90,10 @@ def watch(
     source_format: Format = "csv",
     settings: DetectorSettings = DEFAULTS,
     pace: Pace = LIVE,
-) -> Outcome:
+) -> RunningJob:
     """Run one detector on arriving bars and report a window again whenever new bars change it.
 
-    Reports are printed in full, or appended to ``output`` with a rising ``revision``. In that case the outcome is
+    Reports are printed in full, or appended to ``output`` with a rising ``revision``. Reading the job then gives
     each window's last report.
     """
     detect: Detector = {
@@ -115,20 +103,22 @@ def watch(
     }[detector]
     windows = detect(*_bar_stream(spark, source, source_format, pace), settings)
     if output is None:
-        return Outcome(None, run_checkpointed(spark, write_console(windows), checkpoint, pace))
+        return RunningJob([run_checkpointed(spark, write_console(windows), checkpoint, pace)], None)
 
     def log_changes(changed: DataFrame, batch: int) -> None:
         _with_revision(changed, batch).write.parquet(output, mode="append")
 
+    def read() -> DataFrame:
+        reports = read_table(spark, output, _with_revision(windows, 0).schema)
+        return dedupe_keep_last(reports, _WINDOW_KEY, ["revision"]).drop("revision")
+
     storage.make_folder(spark, output)
-    progress = run_checkpointed(spark, emit_updates(windows, log_changes), checkpoint, pace)
-    reports = read_table(spark, output, _with_revision(windows, 0).schema)
-    return Outcome(dedupe_keep_last(reports, _WINDOW_KEY, ["revision"]).drop("revision"), progress)
+    return RunningJob([run_checkpointed(spark, emit_updates(windows, log_changes), checkpoint, pace)], read)
 
 
 def track_series_ewma(
     spark: SparkSession, bars: str, output: str, checkpoint: str, alpha: float = DEFAULTS.alpha, pace: Pace = LIVE
-) -> Outcome:
+) -> RunningJob:
     """Append each arriving bar with its symbol's running EWMA, without reading any history again."""
     arriving = stream_table(spark, bars, BAR, pace.max_files)
     return _append(stateful.running_ewma(arriving, alpha), output, checkpoint, pace)
@@ -136,19 +126,19 @@ def track_series_ewma(
 
 def track_trend_changes(
     spark: SparkSession, bars: str, output: str, checkpoint: str, alpha: float = DEFAULTS.alpha, pace: Pace = LIVE
-) -> Outcome:
+) -> RunningJob:
     """Append a notice whenever a symbol's close crosses its running EWMA."""
     arriving = stream_table(spark, bars, BAR, pace.max_files)
     return _append(stateful.trend_changes(arriving, alpha), output, checkpoint, pace)
 
 
-def score_feed(spark: SparkSession, feed: str, models: str, output: str, checkpoint: str, pace: Pace = LIVE) -> Outcome:
+def score_feed(spark: SparkSession, feed: str, models: str, output: str, checkpoint: str, pace: Pace = LIVE) -> RunningJob:
     """Score each arriving bar's move against the models that ``learn_moves`` had stored when this job started."""
     scored = score_moves(read_bar_stream(spark, feed, pace.max_files), read_table(spark, models))
     return _append(scored.select("file_path", "line_no", "symbol", "ts", "z_score", "is_anomaly"), output, checkpoint, pace)
 
 
-def keep_suggestions(spark: SparkSession, results: str, output: str, checkpoint: str, pace: Pace = LIVE) -> Outcome:
+def keep_suggestions(spark: SparkSession, results: str, output: str, checkpoint: str, pace: Pace = LIVE) -> RunningJob:
     """Keep a table of each symbol's current suggestion up to date from newly arriving result files.
 
     It refreshes every ten seconds unless ``pace`` says otherwise. An older window never replaces a newer one.
@@ -160,13 +150,13 @@ def keep_suggestions(spark: SparkSession, results: str, output: str, checkpoint:
         table.merge(detectors.with_signals(latest_row(arrived, STORED_WINDOWS), tolerance=0), STORED_WINDOWS.order)
 
     pace = replace(pace, interval=pace.interval or SUGGESTION_REFRESH)
-    progress = run_checkpointed(spark, emit_updates(lines, refresh), checkpoint, pace)
-    return Outcome(table.read(detectors.with_signals(lines).schema), progress)
+    query = run_checkpointed(spark, emit_updates(lines, refresh), checkpoint, pace)
+    return RunningJob([query], lambda: table.read(detectors.with_signals(lines).schema))
 
 
 def land_ticks(
     spark: SparkSession, ticks: str, output: str, quarantine: str, checkpoint: str, pace: Pace = LIVE
-) -> Outcome:
+) -> RunningJob:
     """Store every usable trade exactly once, split by date, and quarantine the others with a reason.
 
     A copy may come any time later, so no watermark could bound the ids to remember. The stored table is the memory
@@ -182,8 +172,8 @@ def land_ticks(
 
     for folder in (output, quarantine):
         storage.make_folder(spark, folder)
-    progress = run_checkpointed(spark, emit_updates(arriving, land), checkpoint, pace)
-    return Outcome(read_table(spark, output, arriving.drop("reason").schema), progress)
+    query = run_checkpointed(spark, emit_updates(arriving, land), checkpoint, pace)
+    return RunningJob([query], lambda: read_table(spark, output, arriving.drop("reason").schema))
 
 
 def _append_unseen(ticks: DataFrame, folder: str) -> None:
@@ -205,7 +195,7 @@ def keep_windows(
     partition_length: str = "1 hour",
     settings: DetectorSettings = DEFAULTS,
     pace: Pace = LIVE,
-) -> Outcome:
+) -> RunningJob:
     """Keep a table of the trades' windows, open ones included, by merging each change into it.
 
     A micro-batch rewrites only the partitions of ``partition_length`` that hold a changed window.
@@ -225,8 +215,8 @@ def keep_windows(
     def merge(changed: DataFrame, batch: int) -> None:
         table.merge(_with_revision(changed, batch), ["revision"])
 
-    progress = run_checkpointed(spark, emit_updates(windows, merge), checkpoint, pace)
-    return Outcome(table.read(_with_revision(windows, 0).schema), progress)
+    query = run_checkpointed(spark, emit_updates(windows, merge), checkpoint, pace)
+    return RunningJob([query], lambda: table.read(_with_revision(windows, 0).schema))
 
 
 def ticks_to_indicators(
@@ -236,7 +226,7 @@ def ticks_to_indicators(
     checkpoint: str,
     settings: DetectorSettings = DEFAULTS,
     pace: Pace = LIVE,
-) -> Outcome:
+) -> RunningJob:
     """Turn arriving trades into one-minute bars and those into indicators, appending each finished window once."""
     windows = trades.bar_indicators(stream_table(spark, ticks, TICK, pace.max_files), settings)
     indicators = windows.withColumnRenamed("value_count", "bar_count").drop("mean_close", "stddev_close")
@@ -251,7 +241,7 @@ def send_alerts(
     wait: str = "15 minutes",
     settings: DetectorSettings = DEFAULTS,
     pace: Pace = LIVE,
-) -> Outcome:
+) -> RunningJob:
     """Append an alert for flagged windows of the trades, at most one per symbol in ``wait``.
 
     Spark allows no custom state after an aggregation in one stream. So one stream writes the flagged windows next
@@ -260,12 +250,12 @@ def send_alerts(
     relay = f"{checkpoint}/flagged_windows"
     windows = _trade_windows(spark, ticks, settings, pace)
     flagged = windows.where("is_z_anomaly").select(*_WINDOW_KEY, "latest_close", "z_score")
-    flagging = start(spark, emit_final(flagged, relay), f"{checkpoint}/flagging", pace)
+    flagging = run_checkpointed(spark, emit_final(flagged, relay), f"{checkpoint}/flagging", pace)
     if pace.once:
         flagging.awaitTermination()
     alerts = stateful.alert_cooldown(stream_table(spark, relay, flagged.schema), wait)
-    progress = finish(flagging, start(spark, emit_final(alerts, output), f"{checkpoint}/alerting", pace))
-    return Outcome(read_table(spark, output, alerts.schema), progress)
+    alerting = run_checkpointed(spark, emit_final(alerts, output), f"{checkpoint}/alerting", pace)
+    return RunningJob([flagging, alerting], lambda: read_table(spark, output, alerts.schema))
 
 
 def report_silences(
@@ -276,7 +266,7 @@ def report_silences(
     quiet: str = DEFAULTS.length,
     delay: str = DEFAULTS.delay,
     pace: Pace = LIVE,
-) -> Outcome:
+) -> RunningJob:
     """Append a warning when a symbol has not traded for longer than ``quiet``, since that silences its detectors."""
     arriving = stream_table(spark, ticks, TICK, pace.max_files)
     return _append(trades.feed_silences(arriving, quiet, delay), output, checkpoint, pace)
@@ -290,7 +280,7 @@ def report_ticks_outside_bar(
     checkpoint: str,
     delay: str = DEFAULTS.delay,
     pace: Pace = LIVE,
-) -> Outcome:
+) -> RunningJob:
     """Match the trade and bar streams and append each trade that is priced outside its minute's bar."""
     streams = stream_table(spark, ticks, TICK, pace.max_files), stream_table(spark, bars, BAR, pace.max_files)
     return _append(trades.ticks_outside_bar(*streams, delay), output, checkpoint, pace)
@@ -311,7 +301,7 @@ def _with_revision(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn("revision", F.lit(batch).cast("long"))
 
 
-def _append(rows: DataFrame, output: str, checkpoint: str, pace: Pace) -> Outcome:
+def _append(rows: DataFrame, output: str, checkpoint: str, pace: Pace) -> RunningJob:
     spark = rows.sparkSession
-    progress = run_checkpointed(spark, emit_final(rows, output), checkpoint, pace)
-    return Outcome(read_table(spark, output, rows.schema), progress)
+    query = run_checkpointed(spark, emit_final(rows, output), checkpoint, pace)
+    return RunningJob([query], lambda: read_table(spark, output, rows.schema))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.clock import floor_time
-from driftline.functions.numeric import exceeds
+from driftline.functions.numeric import TOLERANCE, exceeds
 from driftline.operators.returns import minute_returns
 from driftline.settings import check_positive, duration_micros
 
@@ -48,8 +48,13 @@ def fit_regimes(periods: DataFrame, regimes: int = 3) -> list[float]:
     _, means, weights = np.array(sorted(bins.collect())).T
     centres = _best_intervals(means, weights, min(regimes, len(means)))
     while True:
-        moved = sorted(mean for _, mean in periods.groupBy(_nearest(centres)).agg(F.avg(level)).collect())
-        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=_SETTLED):
+        clusters = periods.groupBy(_nearest(centres)).agg(F.avg(level), F.min(level), F.max(level)).collect()
+        moved = sorted(mean for _, mean, _, _ in clusters)
+        _, mean, least, greatest = max(clusters, key=lambda cluster: cluster[3] - cluster[2])
+        if len(moved) < regimes and greatest - least > TOLERANCE:
+            # Values that shared a bin can still fill a missing regime.
+            moved = sorted({*moved, least, greatest} - {mean})
+        elif len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=_SETTLED):
             return centres
         centres = moved
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftline.functions.clock import floor_micros, floor_to
+from driftline.operators.cleaning import having
 from driftline.settings import Series
 
 BLOCK = "_block"
@@ -23,8 +24,13 @@ ColumnBuilder = Callable[[WindowSpec], dict[str, Column]]
 
 
 def in_blocks(rows: DataFrame, series: Series) -> DataFrame:
-    """Add the column ``BLOCK`` and bring the rows of each series' block together."""
-    return rows.withColumn(BLOCK, floor_micros(series.ts, series.block_micros)).repartition(*series.keys, BLOCK)
+    """Add the column ``BLOCK`` to the rows that have keys and a time, and bring each series' block together.
+
+    Callers summarise the blocks and join the summaries back. Spark reuses this shuffle for both only if the join
+    adds no NULL check to one side, which is why the column is made provably non-null.
+    """
+    block = F.coalesce(floor_micros(series.ts, series.block_micros), F.lit(0))
+    return having(rows, *series.keys, series.ts).withColumn(BLOCK, block).repartition(*series.keys, BLOCK)
 
 
 def block_order(series: Series) -> WindowSpec:

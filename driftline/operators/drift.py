@@ -42,7 +42,7 @@ def trend_runs(bars: DataFrame, alpha: float = DEFAULTS.alpha, min_bars: int = 5
 def daily_drift(bars: DataFrame, alpha: float = DEFAULTS.alpha, stable: float = 0.001) -> DataFrame:
     """The relative change of each symbol's closing EWMA from date to date, and how long its direction has lasted."""
     check_alpha(alpha)
-    blocks = summarise(in_blocks(bars, FINAL_BARS), FINAL_BARS, BLOCK, alpha)
+    blocks = summarise(in_blocks(bars, FINAL_BARS), FINAL_BARS, ["symbol", BLOCK], alpha)
     days = (
         carry_ewma(blocks, ["symbol"], [BLOCK], alpha)
         .groupBy("symbol", utc_date(F.timestamp_micros(BLOCK)).alias("trade_date"))

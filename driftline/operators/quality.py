@@ -139,7 +139,7 @@ def _with_front(arrivals: DataFrame, spans: Sequence[int]) -> DataFrame:
     before = Window.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     if not spans:
         return arrivals.withColumn("front", F.max("minute").over(before))
-    spanned = arrivals.withColumn("span", floor_to("at", spans[0]))
+    spanned = arrivals.withColumn("span", F.coalesce(floor_to("at", spans[0]), F.lit(0))).repartition("span")
     maxima = spanned.groupBy(F.col("span").alias("at")).agg(F.max("minute").alias("minute"))
     inherited = _with_front(maxima, spans[1:]).select(F.col("at").alias("span"), F.col("front").alias("inherited"))
     front = F.greatest(F.col("inherited"), F.max("minute").over(before.partitionBy("span")))

@@ -62,10 +62,11 @@ def feed_delay(ticks: DataFrame, allowance: str = DEFAULTS.delay, accuracy: int
 
 def anomalous_symbols(windows: DataFrame) -> DataFrame:
     """Distinct symbols with a z flag in each hour, and up to it. The running total merges one sketch per hour."""
+    sketch = F.hll_sketch_agg(F.xxhash64("symbol"), _HLL_PRECISION)  # Given text, the sketch would skip an empty one.
     hours = (
         windows.where("is_z_anomaly")
         .groupBy(floor_time("window_start", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("flagged_windows"), F.hll_sketch_agg("symbol", _HLL_PRECISION).alias("sketch"))
+        .agg(F.count("*").alias("flagged_windows"), sketch.alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(running(Window.orderBy("hour_start")))
     return hours.select(

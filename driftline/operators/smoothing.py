@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftline.functions.clock import floor_to
 from driftline.functions.numeric import Operand, as_column
 from driftline.operators.blocks import BLOCK, block_order, earlier, in_blocks, running
-from driftline.operators.summaries import Summary, summarise
+from driftline.operators.summaries import summarise
 from driftline.settings import DEFAULTS, Series, check_alpha
 
 # Powers of ten that the weights of a running sum may span before the sum is rescaled.
@@ -28,12 +28,12 @@ def series_ewma(
     """Add the EWMA of each series' values up to and including the row.
 
     It starts at the first value, steps once per value whatever the time between, and never restarts. A row
-    without a value repeats the EWMA before it. Keys and times must not be NULL.
+    without a value repeats the EWMA before it. Rows without a key or a time are left out.
     """
     check_alpha(alpha)
     block = [*series.keys, BLOCK]
     blocked = in_blocks(rows, series)
-    inherited = carry_ewma(summarise(blocked, series, BLOCK, alpha), series.keys, [BLOCK], alpha)
+    inherited = carry_ewma(summarise(blocked, series, block, alpha), series.keys, [BLOCK], alpha)
 
     value, in_order = F.col(series.value), block_order(series)
     previous = F.coalesce(F.last(value, ignorenulls=True).over(earlier(in_order)), F.col("opening_ewma"))
@@ -50,19 +50,18 @@ def carry_ewma(summaries: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``opening_ewma`` is NULL for the first summary that has a value; ``closing_ewma`` includes the summary's values.
     """
     decay = 1.0 - as_column(alpha)
-    summary = Summary.stored()
     in_order = Window.partitionBy(*keys).orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stepped = summaries.withColumns(
         {
-            "_step": F.sum(summary.size).over(running(in_order)),
-            "_steps": F.sum(summary.size).over(whole),
-            "_previous": F.last(summary.last, ignorenulls=True).over(earlier(in_order)),
+            "_step": F.sum("_size").over(running(in_order)),
+            "_steps": F.sum("_size").over(whole),
+            "_previous": F.last("_last", ignorenulls=True).over(earlier(in_order)),
         }
     )
-    jump = F.coalesce(summary.first - F.col("_previous"), F.lit(0.0))
-    trailed = _with_decayed_sum(stepped, keys, summary.trail + jump * F.pow(decay, summary.size), decay)
-    closing = F.coalesce(summary.last, F.col("_previous")) - F.col("_sum")
+    jump = F.coalesce(F.col("_first") - F.col("_previous"), F.lit(0.0))
+    trailed = _with_decayed_sum(stepped, keys, F.col("_trail") + jump * F.pow(decay, "_size"), decay)
+    closing = F.coalesce("_last", "_previous") - F.col("_sum")
     closed = trailed.select(*summaries.columns, closing.alias("closing_ewma"))
     return closed.withColumn("opening_ewma", F.lag("closing_ewma").over(in_order))
 

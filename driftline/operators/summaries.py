@@ -1,15 +1,23 @@
 """Fixed-size summaries of a stretch of a series that merge into the summary of a longer stretch.
 
-A summary holds enough to give the stretch's count, mean, sample deviation, last value and EWMA. Because summaries
-merge, a window or a whole history is built from pieces that different tasks made, and no list of values is ever
-held. Sums are taken relative to the stretch's last value: they stay small next to the price level, and are exactly
-zero for a flat price.
+Because summaries merge, a window or a whole history is built from pieces that different tasks made, and no list
+of values is ever held. A summary is six columns:
+
+============  ===============================================================
+``_size``     how many values the stretch has
+``_first``    its first value
+``_last``     its last value
+``_offsets``  the sum of ``value - _last``
+``_squares``  the sum of ``(value - _last) ** 2``
+``_trail``    ``_last`` minus the EWMA that starts at the stretch's first value
+============  ===============================================================
+
+Taken relative to the last value, the sums stay small next to the price level and are exactly zero for a flat price.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,73 +25,71 @@ from pyspark.sql import functions as F
 from driftline.functions.numeric import Operand, as_column
 from driftline.settings import Series
 
-
-class Summary(NamedTuple):
-    """The parts of a summary, as columns."""
-
-    size: Column
-    first: Column
-    last: Column
-    offsets: Column  # sum of (value - last)
-    squares: Column  # sum of (value - last) ** 2
-    trail: Column  # last - EWMA, for an EWMA that starts at the first value
-
-    @classmethod
-    def of_value(cls, value: str) -> Summary:
-        """The summary of a single row."""
-        zero = F.lit(0.0)
-        return cls(F.col(value).isNotNull().cast("long"), F.col(value), F.col(value), zero, zero, zero)
-
-    @classmethod
-    def stored(cls) -> Summary:
-        """The summary in the rows that :func:`merge_summaries` returns."""
-        return cls(*(F.col(f"_{name}") for name in cls._fields))
-
-    @property
-    def mean(self) -> Column:
-        return self.last + F.try_divide(self.offsets, self.size)
-
-    @property
-    def stddev(self) -> Column:
-        spread = self.squares - F.try_divide(self.offsets * self.offsets, self.size)
-        return F.sqrt(F.try_divide(F.greatest(spread, F.lit(0.0)), self.size - 1))
-
-    @property
-    def ewma(self) -> Column:
-        return self.last - self.trail
-
-
-def merge_summaries(
-    pieces: DataFrame, piece: Summary, group: Sequence[str], order: Sequence[str], alpha: Operand
+# An EWMA trails the price by the sum of all price changes, each decayed once for every value from there on.
+# ``_depth`` counts those values, and ``_shift`` is a piece's last value relative to that of the whole stretch.
+_FROM_VALUES = {
+    "_size": "count(_last)",
+    "_first": "max(CASE WHEN _before IS NULL THEN _last END)",
+    "_last": "max(_newest)",
+    "_offsets": "sum(_shift)",
+    "_squares": "sum(_shift * _shift)",
+    "_trail": "coalesce(sum((_last - _before) * pow(_decay, _depth)), 0)",
+}
+_FROM_SUMMARIES = {
+    "_size": "sum(_size)",
+    "_first": "max(CASE WHEN _before IS NULL THEN _first END)",
+    "_last": "max(_newest)",
+    "_offsets": "sum(_offsets + _size * _shift)",
+    "_squares": "sum(_squares + _shift * (2 * _offsets + _size * _shift))",
+    "_trail": "sum(_trail * pow(_decay, _depth - _size) + coalesce(_first - _before, 0) * pow(_decay, _depth))",
+}
+_STATISTICS = {
+    "value_count": "_size",
+    "mean_close": "_last + try_divide(_offsets, _size)",
+    "stddev_close": "sqrt(try_divide(greatest(_squares - try_divide(_offsets * _offsets, _size), 0), _size - 1))",
+    "latest_close": "_last",
+    "ewma": "_last - _trail",
+}
+
+
+def summarise(rows: DataFrame, series: Series, group: Sequence[str], alpha: Operand) -> DataFrame:
+    """One summary for each ``group`` of a series' rows. Rows without a value add nothing."""
+    value = F.col(series.value)
+    order = [F.when(value.isNotNull(), F.col(series.ts)), *series.tiebreak, "_last"]
+    return _merge(rows.withColumn("_last", value), F.lit(1), group, order, alpha, _FROM_VALUES)
+
+
+def merge_summaries(summaries: DataFrame, group: Sequence[str], order: Sequence[str], alpha: Operand) -> DataFrame:
+    """One summary for each ``group`` of summaries whose stretches follow each other in ``order``."""
+    return _merge(summaries, F.col("_size"), group, order, alpha, _FROM_SUMMARIES)
+
+
+def summary_statistics() -> list[Column]:
+    """``value_count``, ``mean_close``, ``stddev_close``, ``latest_close`` and ``ewma`` of a summary."""
+    return _columns(_STATISTICS)
+
+
+def _merge(
+    pieces: DataFrame,
+    size: Column,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    alpha: Operand,
+    formulas: dict[str, str],
 ) -> DataFrame:
-    """Merge the consecutive pieces of each group into one row of ``group`` and :meth:`Summary.stored`."""
-    decay = 1.0 - as_column(alpha)
-    newest_first = Window.partitionBy(*group).orderBy(*(F.desc(name) for name in order))
+    keys = {f"_order_{index}": as_column(key) for index, key in enumerate(order)}
+    newest_first = Window.partitionBy(*group).orderBy(*map(F.desc, keys))
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = pieces.withColumns(
+    placed = pieces.withColumns(keys).withColumns(
         {
-            "_newest": F.first(piece.last).over(so_far),
-            "_depth": F.sum(piece.size).over(so_far),
-            "_before": F.lead(piece.last).over(newest_first),
+            "_newest": F.first("_last").over(so_far),
+            "_depth": F.sum(size).over(so_far),
+            "_before": F.lead("_last").over(newest_first),
         }
     )
-    depth, before = F.col("_depth"), F.col("_before")
-    shift = piece.last - F.col("_newest")
-    # An EWMA trails the price by the sum of all price changes, each decayed once for every value since.
-    change_inside = piece.trail * F.pow(decay, depth - piece.size)
-    change_at_start = F.coalesce((piece.first - before) * F.pow(decay, depth), F.lit(0.0))
-    return placed.groupBy(*group).agg(
-        F.sum(piece.size).alias("_size"),
-        F.max(F.when(before.isNull(), piece.first)).alias("_first"),
-        F.max("_newest").alias("_last"),
-        F.sum(piece.offsets + piece.size * shift).alias("_offsets"),
-        F.sum(piece.squares + shift * (2 * piece.offsets + piece.size * shift)).alias("_squares"),
-        F.sum(change_inside + change_at_start).alias("_trail"),
-    )
+    weighed = placed.withColumns({"_shift": F.expr("_last - _newest"), "_decay": 1.0 - as_column(alpha)})
+    return weighed.groupBy(*group).agg(*_columns(formulas))
 
 
-def summarise(rows: DataFrame, series: Series, by: str, alpha: Operand) -> DataFrame:
-    """One summary for each series and value of the column ``by``. Rows without a value add nothing."""
-    marked = rows.withColumn("_has_value", F.col(series.value).isNotNull())
-    order = ["_has_value", *series.order]
-    return merge_summaries(marked, Summary.of_value(series.value), [*series.keys, by], order, alpha)
+def _columns(formulas: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]

@@ -21,7 +21,7 @@ from driftline.functions.clock import floor_micros, floor_to
 from driftline.functions.indicators import window_ewma
 from driftline.functions.numeric import Operand, as_column
 from driftline.operators.cleaning import usable_rows
-from driftline.operators.summaries import Summary, merge_summaries, summarise
+from driftline.operators.summaries import merge_summaries, summarise, summary_statistics
 from driftline.session import task_count
 from driftline.settings import DEFAULTS, DetectorSettings, Series
 
@@ -81,15 +81,16 @@ def window_stats(rows: DataFrame, series: Series, settings: DetectorSettings = D
         stats = stats_from_panes(panes, series.keys, length, slide, settings.alpha)
     else:
         narrow = usable_rows(rows, series).select(*series.columns)
-        pieces = assign_windows(narrow, series.keys, F.unix_micros(series.ts), length, slide)
-        stats = _merge_stats(pieces, Summary.of_value(series.value), series.keys, series.order, length, settings.alpha)
+        assigned = assign_windows(narrow, series.keys, F.unix_micros(series.ts), length, slide)
+        summaries = summarise(assigned, series, window_group(series.keys), settings.alpha)
+        stats = summaries.select(*series.keys, *window_bounds(length), *summary_statistics())
     return _filled(stats, settings)
 
 
 def pane_summaries(rows: DataFrame, series: Series, pane: int, alpha: Operand) -> DataFrame:
     """Summarise each series in consecutive panes of ``pane`` microseconds."""
     paned = usable_rows(rows, series).withColumn(PANE, floor_micros(series.ts, pane))
-    return summarise(paned, series, PANE, alpha)
+    return summarise(paned, series, [PANE, *series.keys], alpha)
 
 
 def stats_from_panes(
@@ -99,8 +100,9 @@ def stats_from_panes(
 
     The settings may be expressions over ``keys``, so that every series has windows of its own shape.
     """
-    pieces = assign_windows(panes, keys, F.col(PANE), length, slide)
-    return _merge_stats(pieces, Summary.stored(), keys, [PANE], length, alpha)
+    assigned = assign_windows(panes, keys, F.col(PANE), length, slide)
+    summaries = merge_summaries(assigned, window_group(keys), [PANE], alpha)
+    return summaries.select(*keys, *window_bounds(length), *summary_statistics())
 
 
 def assign_windows(rows: DataFrame, keys: Sequence[str], at: Column, length: Operand, slide: Operand) -> DataFrame:
@@ -170,20 +172,5 @@ def window_apply(
     )
 
 
-def _merge_stats(
-    pieces: DataFrame, piece: Summary, keys: Sequence[str], order: Sequence[str], length: Operand, alpha: Operand
-) -> DataFrame:
-    window = Summary.stored()
-    return merge_summaries(pieces, piece, window_group(keys), order, alpha).select(
-        *keys,
-        *window_bounds(length),
-        window.size.alias("value_count"),
-        window.mean.alias("mean_close"),
-        window.stddev.alias("stddev_close"),
-        window.last.alias("latest_close"),
-        window.ewma.alias("ewma"),
-    )
-
-
 def _filled(stats: DataFrame, settings: DetectorSettings) -> DataFrame:
     return stats.where(F.col("value_count") >= settings.min_periods) if settings.min_periods > 1 else stats

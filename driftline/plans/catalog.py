@@ -25,13 +25,11 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def expected_sql(name: str) -> str | None:
-    """The SQL in ``sql/<name>.sql``, or None for a query whose result SQL cannot state.
-
-    ``{{part}}`` in a file stands for the text of ``sql/shared/<part>.sql``.
-    """
+    """The SQL in ``sql/<name>.sql``, or None for a query whose result SQL cannot state."""
     source = _SQL / f"{name}.sql"
-    return _with_includes(source.read_text()) if source.is_file() else None
+    return expand_sql(source.read_text()) if source.is_file() else None
 
 
-def _with_includes(text: str) -> str:
-    return _INCLUDE.sub(lambda part: _with_includes((_SQL / "shared" / f"{part[1]}.sql").read_text().strip()), text)
+def expand_sql(text: str) -> str:
+    """Replace each ``{{part}}`` by the text of ``sql/shared/<part>.sql``."""
+    return _INCLUDE.sub(lambda part: expand_sql((_SQL / "shared" / f"{part[1]}.sql").read_text().strip()), text)

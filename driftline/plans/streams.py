@@ -1,13 +1,11 @@
 """The streaming jobs replayed over stored history. Each query returns what its job's output holds at the end.
 
-Jobs whose point is to carry something from one delivery to the next get two deliveries at least, and are restarted
-from their checkpoint in between.
+Jobs whose point is to carry something from one delivery to the next get two deliveries at least.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,38 +15,38 @@ from driftline.jobs import learn, live
 from driftline.settings import DAY, HOUR
 from driftline.sources.scratch import scratch_folder
 from driftline.sources.tables import load_table, table_path
-from driftline.streaming.replay import replay, replay_in_time_order
-from driftline.streaming.runner import ONCE
+from driftline.streaming.replay import Replay, StartJob, replay_by, replay_in_time_order
 
 log = logging.getLogger(__name__)
 
-_WINDOW = ("symbol", "window_start", "window_end")
 _DAILY_CUTOFF = 15 * HOUR
-
-_combined_on_tables = partial(live.watch_combined, source_format="parquet", output_format="parquet")
+_TABLE_TO_TABLE = {"source_format": "parquet", "output_format": "parquet"}
 
 
 def read_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the watched bar files, typed or marked as malformed."""
-    job = partial(live.ingest_feed, quarantine=scratch_folder(spark))
-    return _run(spark, job, [table_path(data_dir, "feed_files")]).drop("line_text")
+    return _run(_feed(spark, data_dir), live.ingest_feed, quarantine=scratch_folder(spark)).drop("line_text")
 
 
 def stream_detect_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: all three detectors on the watched bar files, with finished windows appended as CSV."""
-    return _run(spark, live.watch_combined, [table_path(data_dir, "feed_files")])
+    return _run(_feed(spark, data_dir), live.watch_combined)
 
 
 def stream_restart_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined detector stopped in mid-stream and restarted, carrying its open windows over."""
-    return _run(spark, _combined_on_tables, replay_in_time_order(spark, data_dir, "bars", 2)).drop("value_count")
+    replay = replay_in_time_order(spark, data_dir, ["bars"], at_least=2)
+    job = replay.run_with_restarts(_in_scratch(spark, live.watch_combined, **_TABLE_TO_TABLE))
+    return job.read().drop("value_count")
 
 
 def stream_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector on bars in their real order of arrival, in daily deliveries cut at 15:00 UTC."""
     day = floor_micros(shift_time("received_at", -_DAILY_CUTOFF), DAY)
-    windows = _run(spark, _combined_on_tables, replay(load_table(spark, data_dir, "bars"), day))
-    return windows.select(*_WINDOW, "value_count", "latest_close", "ewma", "z_score")
+    replay = replay_by([load_table(spark, data_dir, "bars")], day)
+    job = replay.run(_in_scratch(spark, live.watch_combined, **_TABLE_TO_TABLE))
+    log.warning("%d changes to closed windows were dropped as late", job.dropped_late)
+    return job.read().select("symbol", "window_start", "window_end", "value_count", "latest_close", "ewma", "z_score")
 
 
 def stream_detect_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,71 +66,72 @@ def stream_detect_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_series_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's running EWMA, kept current as bars arrive."""
-    return _run(spark, live.track_series_ewma, replay_in_time_order(spark, data_dir, "bars", 2))
+    return _run(replay_in_time_order(spark, data_dir, ["bars"], at_least=2), live.track_series_ewma)
 
 
 def stream_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice for every bar at which a price crosses its running EWMA."""
-    return _run(spark, live.track_trend_changes, replay_in_time_order(spark, data_dir, "bars", 2))
+    return _run(replay_in_time_order(spark, data_dir, ["bars"], at_least=2), live.track_trend_changes)
 
 
 def stream_score_with_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed scored against each symbol's normal one-minute move, learned from the bar history."""
     models = scratch_folder(spark)
     learn.learn_moves(spark, table_path(data_dir, "bars"), models)
-    return _run(spark, partial(live.score_feed, models=models), [table_path(data_dir, "feed_files")])
+    return _run(_feed(spark, data_dir), live.score_feed, models=models)
 
 
 def stream_latest_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current suggestions, kept up to date from arriving result files."""
-    deliveries = replay_in_time_order(spark, data_dir, "result_files", 2, ts="modified_at")
-    return _run(spark, live.keep_suggestions, deliveries).select("symbol", "window_end", "latest_close", "message")
+    replay = replay_in_time_order(spark, data_dir, ["result_files"], at_least=2, ts="modified_at")
+    return _run(replay, live.keep_suggestions).select("symbol", "window_end", "latest_close", "message")
 
 
 def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replaying trade feed landed in a table that holds every usable trade once."""
-    job = partial(live.land_ticks, quarantine=scratch_folder(spark))
-    return _run(spark, job, replay_in_time_order(spark, data_dir, "ticks", 2, ts="received_at")).drop("trade_date")
+    replay = replay_in_time_order(spark, data_dir, ["ticks"], at_least=2, ts="received_at")
+    return _run(replay, live.land_ticks, quarantine=scratch_folder(spark)).drop("trade_date")
 
 
 def stream_upsert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of the trades' windows, open ones included."""
-    return _run(spark, live.keep_windows, replay_in_time_order(spark, data_dir, "ticks", 2))
+    return _run(replay_in_time_order(spark, data_dir, ["ticks"], at_least=2), live.keep_windows)
 
 
 def stream_ticks_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live trades turned into one-minute bars and those into window indicators, in one stream."""
-    windows = _run(spark, live.ticks_to_indicators, replay_in_time_order(spark, data_dir, "ticks"))
+    windows = _run(replay_in_time_order(spark, data_dir, ["ticks"]), live.ticks_to_indicators)
     return windows.drop("is_z_anomaly", "is_band_anomaly")
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live anomaly alerts, at most one per symbol in fifteen minutes."""
-    return _run(spark, live.send_alerts, replay_in_time_order(spark, data_dir, "ticks", 2))
+    return _run(replay_in_time_order(spark, data_dir, ["ticks"], at_least=2), live.send_alerts)
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warning for every time that a symbol's trades stopped for more than five minutes."""
-    return _run(spark, live.report_silences, replay_in_time_order(spark, data_dir, "ticks"))
+    return _run(replay_in_time_order(spark, data_dir, ["ticks"]), live.report_silences)
 
 
 def stream_ticks_outside_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades priced outside their minute's bar, found by joining the two streams."""
-    job = partial(live.report_ticks_outside_bar, bars=table_path(data_dir, "bars"))
-    return _run(spark, job, replay_in_time_order(spark, data_dir, "ticks"))
+    return _run(replay_in_time_order(spark, data_dir, ["ticks", "bars"]), live.report_ticks_outside_bar)
 
 
 def _watch(spark: SparkSession, data_dir: str, detector: str) -> DataFrame:
-    job = partial(live.watch, detector=detector, source_format="parquet")
-    return _run(spark, job, replay_in_time_order(spark, data_dir, "bars"))
+    return _run(replay_in_time_order(spark, data_dir, ["bars"]), live.watch, detector=detector, source_format="parquet")
+
+
+def _feed(spark: SparkSession, data_dir: str) -> Replay:
+    """The archived feed as one delivery. A file may hold bars of any time, so no other cut would keep all on time."""
+    return Replay(spark, [table_path(data_dir, "feed_files")])
 
 
-def _run(spark: SparkSession, job: Callable[..., live.Outcome], deliveries: Iterable[str]) -> DataFrame:
+def _in_scratch(spark: SparkSession, job: StartJob, **options: str) -> StartJob:
     folder = scratch_folder(spark)
-    dropped = 0
-    for source in deliveries:
-        rows, progress = job(spark, source, output=f"{folder}/output", checkpoint=f"{folder}/checkpoint", pace=ONCE)
-        dropped += progress.dropped_late
-    if dropped:
-        log.warning("the replay dropped %d window updates as late", dropped)
-    return rows
+    return partial(job, spark, output=f"{folder}/output", checkpoint=f"{folder}/checkpoint", **options)
+
+
+def _run(replay: Replay, job: StartJob, **options: str) -> DataFrame:
+    return replay.run(_in_scratch(replay.spark, job, **options)).read()

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression would triple the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Rows meet per-symbol tables in joins on the symbol alone. Spark splits the dominant symbol's share of such
     # a join even where that costs the next step a shuffle.

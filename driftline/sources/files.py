@@ -25,15 +25,21 @@ _SYMBOL_FOLDER = "symbol="
 _SLICE_FOLDER = "slice="
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str, with_empty: bool = False) -> DataFrame:
     """The files under a folder, or those archived in a ``.parquet`` table. A missing folder holds none.
 
-    Of a folder that a stream writes, only committed files are read.
+    Of a folder that a stream writes, only committed files are read. Spark's scans pass over files of no bytes;
+    ``with_empty`` adds these from the folder's listing, without a modification time.
     """
     if _is_archive(path):
         return read_table(spark, path, FILE)
     paths = [current(spark, path)] if storage.exists(spark, path) else []
-    return _describe(spark.read.text(paths, wholetext=True, recursiveFileLookup=True))
+    scan = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    files = _with_origin(scan)
+    if with_empty:
+        listed = spark.createDataFrame(scan.inputFiles(), "string").select(_unescape(F.col("value")).alias("file_path"))
+        files = listed.join(files, "file_path", "left").fillna({"content": ""})
+    return _with_symbol(files)
 
 
 def stream_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -42,7 +48,7 @@ def stream_files(spark: SparkSession, path: str, max_files: int | None = None) -
         return stream_table(spark, path, FILE, max_files)
     # A file that is still being copied has another suffix, and may be gone by the time a task would open it.
     reader = spark.readStream.options(**watch_options(max_files))
-    return _describe(reader.text(current(spark, path), wholetext=True, pathGlobFilter="*.csv"))
+    return _with_symbol(_with_origin(reader.text(current(spark, path), wholetext=True, pathGlobFilter="*.csv")))
 
 
 def is_csv(prefix: str = "") -> Column:
@@ -59,7 +65,15 @@ def _unescape(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _describe(texts: DataFrame) -> DataFrame:
+def _with_origin(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        _unescape(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+
+
+def _with_symbol(files: DataFrame) -> DataFrame:
     steps = F.split("file_path", "/")
     name, folder = F.element_at(steps, -1), F.element_at(steps, -2)
     symbol = (
@@ -67,8 +81,4 @@ def _describe(texts: DataFrame) -> DataFrame:
         .when(folder.startswith(_SYMBOL_FOLDER), decode_text(_unescape(F.substring_index(folder, "=", -1))))
         .when(~folder.startswith(_SLICE_FOLDER), folder)
     )
-    return texts.select(
-        _unescape(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    ).select("file_path", symbol.alias("symbol"), "modified_at", "content")
+    return files.withColumn("symbol", symbol).select(*FILE.names)

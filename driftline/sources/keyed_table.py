@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from driftline.operators.ordering import dedupe_keep_last
 from driftline.sources import storage
-from driftline.sources.snapshots import latest_snapshot, publishing
+from driftline.sources.snapshots import latest_snapshot, publishing, write_partitioned
 
 _INDEX = "_index.json"
 _PART = "part"
@@ -40,30 +40,38 @@ class KeyedTable:
         stored, places = self._index()
         if stored is None and schema is None:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        return self._scan(stored or schema, places)
+        return self._scan(stored or schema, places, places)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of just those partitions in which the keys of ``rows`` fall."""
         stored, places = self._index()
-        touched = {name for (name,) in rows.select(self._partition).distinct().collect()} if places else set()
-        return self._scan(stored or rows.schema, {name: places[name] for name in touched & places.keys()})
+        return self._scan(stored or rows.schema, places, self._partitions_of(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must be unique, the whole table."""
         self._commit(rows, {})
 
     def merge(self, rows: DataFrame, version: Sequence[str] = ()) -> None:
-        """Insert ``rows``, each replacing a stored row of its key unless that has a greater ``version``.
+        """Insert ``rows`` of unique keys, each replacing the stored row unless that has a greater ``version``.
 
         Merging the same rows again changes nothing, so a micro-batch can safely be retried.
         """
+        stored, places = self._index()
+        if not places:
+            self.replace(rows)
+            return
         rows = rows.persist()
         try:
-            both = rows.withColumn("_new", F.lit(True)).unionByName(self.read_near(rows), allowMissingColumns=True)
-            self._commit(dedupe_keep_last(both, self.keys, [*version, "_new"]).drop("_new"), self._index()[1])
+            if touched := self._partitions_of(rows):
+                old = self._scan(stored, places, touched).withColumn("_new", F.lit(False))
+                both = old.unionByName(rows.withColumn("_new", F.lit(True)))
+                self._commit(dedupe_keep_last(both, self.keys, [*version, "_new"]).drop("_new"), places)
         finally:
             rows.unpersist()
 
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
+
     def _index(self) -> tuple[StructType | None, dict[str, str]]:
         """The table's schema, and for each partition the name of the snapshot that holds it."""
         snapshot = latest_snapshot(self.spark, self.folder)
@@ -72,13 +80,13 @@ class KeyedTable:
         index = json.loads(storage.read_text(self.spark, f"{snapshot}/{_INDEX}"))
         return StructType.fromJson(index["schema"]), index["partitions"]
 
-    def _scan(self, schema: StructType, places: dict[str, str]) -> DataFrame:
-        paths = [f"{self.folder}/{snapshot}/{_PART}={name}" for name, snapshot in places.items()]
+    def _scan(self, schema: StructType, places: dict[str, str], wanted: Collection[str]) -> DataFrame:
+        paths = [f"{self.folder}/{snapshot}/{_PART}={name}" for name, snapshot in places.items() if name in wanted]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _commit(self, rows: DataFrame, places: dict[str, str]) -> None:
         with publishing(self.spark, self.folder) as snapshot:
-            rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.parquet(snapshot, partitionBy=_PART)
+            write_partitioned(rows.withColumn(_PART, self._partition), snapshot, _PART)
             written = (name.removeprefix(f"{_PART}=") for name in storage.list_names(self.spark, snapshot, f"{_PART}=*"))
             places = places | dict.fromkeys(written, snapshot.rpartition("/")[2])
             index = {"schema": rows.schema.jsonValue(), "partitions": places}

@@ -11,7 +11,7 @@ from driftline.functions.fields import decode_text, encode_text
 from driftline.operators.cleaning import having
 from driftline.session import default_conf, task_count
 from driftline.settings import SECOND, duration_micros
-from driftline.sources.snapshots import current, publishing
+from driftline.sources.snapshots import current, publishing, write_partitioned
 
 # Spark's CSV writer would drop microseconds. Files are kept small enough to be read in one piece.
 CSV_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "maxRecordsPerFile": 100_000}
@@ -32,7 +32,7 @@ def export_time_slices(rows: DataFrame, folder: str, slice_length: str = "1 minu
     encoded = {name: encode_text(name) for name in _text_columns(rows.schema)}
     sliced = having(rows, ts).withColumns({**encoded, _SLICE: F.concat(F.translate(start, " -:", "T"), F.lit("Z"))})
     with publishing(rows.sparkSession, folder) as snapshot:
-        sliced.hint("rebalance", _SLICE).write.partitionBy(_SLICE).options(**CSV_OPTIONS).csv(snapshot, header=True)
+        write_partitioned(sliced, snapshot, _SLICE, "csv", header=True, **CSV_OPTIONS)
 
 
 def read_time_slices(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

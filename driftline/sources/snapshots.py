@@ -7,11 +7,12 @@ good one in place, and nothing that a job finds in a folder is ever deleted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftline.session import default_conf
 from driftline.sources import storage
 
 _DIGITS = 8
@@ -43,11 +44,22 @@ def current(spark: SparkSession, path: str) -> str:
     return snapshot or path
 
 
-def publish_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the folder's current Parquet table, and return them as read back from it."""
     spark = rows.sparkSession
-    # Rebalancing gathers each partition into few files, and splits one that is too large for a single task.
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
     with publishing(spark, folder) as snapshot:
-        arranged.write.parquet(snapshot, partitionBy=list(partition_by))
+        if partition_by:
+            write_partitioned(rows, snapshot, partition_by)
+        else:
+            rows.write.parquet(snapshot)
     return spark.read.schema(rows.schema).parquet(snapshot).select(*rows.columns)
+
+
+def write_partitioned(rows: DataFrame, path: str, by: str, file_format: str = "parquet", **options: object) -> None:
+    """Write a new folder with one subfolder per value of ``by``.
+
+    Rebalancing gathers each value into few files, and splits one that is too large for a single task.
+    """
+    # Opening files costs more than their bytes suggest, so small partitions are not merged into one task.
+    with default_conf(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        rows.hint("rebalance", by).write.format(file_format).partitionBy(by).options(**options).save(path)

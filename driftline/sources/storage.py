@@ -24,6 +24,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(located) and system.getFileStatus(located).isFile()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a file system of the operating system, as opposed to HDFS or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, located = _locate(spark, path)
     return system.getContentSummary(located).getLength()

@@ -1,16 +1,18 @@
 """Running stored history through a streaming job, to rebuild its output or to try new settings.
 
-A replay hands the rows over unchanged, one delivery at a time. The caller runs its job once per delivery, each run
-resuming from the checkpoint of the one before::
+A replay hands the rows over unchanged, one delivery at a time::
 
-    for inbox in replay_in_time_order(spark, data_dir, "bars"):
-        live.track_series_ewma(spark, inbox, output, checkpoint, pace=ONCE)
+    replay = replay_in_time_order(spark, data_dir, ["bars"])
+    job = replay.run(partial(live.track_series_ewma, spark, output=output, checkpoint=checkpoint))
+    job.read().show()
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,40 +20,77 @@ from pyspark.sql import functions as F
 from driftline.session import task_count
 from driftline.sources import storage
 from driftline.sources.scratch import scratch_folder
+from driftline.sources.snapshots import write_partitioned
 from driftline.sources.tables import load_table, table_path
+from driftline.streaming.runner import NO_PAUSE, ONCE, RunningJob
 
 # Stored bytes that one task is given per delivery. A delivery's windows are all open at once, so this bounds state.
 BYTES_PER_TASK = 32 * 2**20
 
 _DELIVERY = "delivery"
 
+# Takes one source folder per replayed table, and a pace.
+StartJob = Callable[..., RunningJob]
 
-def replay(rows: DataFrame, delivery: Column) -> Iterator[str]:
-    """Add the rows to an inbox folder in the order of the whole number ``delivery``, yielding the folder after each."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    waiting, inbox = f"{folder}/waiting", table_path(folder, "inbox")
-    rows.withColumn(_DELIVERY, delivery).hint("rebalance", _DELIVERY).write.parquet(waiting, partitionBy=_DELIVERY)
-    storage.make_folder(spark, inbox)
-    numbers = sorted(int(name.partition("=")[2]) for name in storage.list_names(spark, waiting, f"{_DELIVERY}=*"))
-    for number in numbers:
-        storage.move(spark, f"{waiting}/{_DELIVERY}={number}", f"{inbox}/{number}")
-        yield inbox
-    if not numbers:
-        yield inbox
+
+@dataclass(frozen=True)
+class Replay:
+    """The folders that a job is to watch, and for each delivery the moves that put it there. Good for one run."""
+
+    spark: SparkSession
+    inboxes: Sequence[str]
+    deliveries: Sequence[Sequence[tuple[str, str]]] = ()
+
+    def run(self, start_job: StartJob) -> RunningJob:
+        """Feed one running job, letting it finish each delivery before the next. Returns the job, stopped."""
+        if not self.deliveries:
+            return start_job(*self.inboxes, pace=ONCE).wait()
+        with start_job(*self.inboxes, pace=NO_PAUSE) as job:
+            for moves in self.deliveries:
+                self._deliver(moves)
+                job.catch_up()
+        return job
+
+    def run_with_restarts(self, start_job: StartJob) -> RunningJob:
+        """Stop the job after each delivery and start it anew for the next. Returns the last run."""
+        for moves in self.deliveries or [()]:
+            self._deliver(moves)
+            job = start_job(*self.inboxes, pace=ONCE).wait()
+        return job
+
+    def _deliver(self, moves: Sequence[tuple[str, str]]) -> None:
+        for waiting, arrived in moves:
+            storage.move(self.spark, waiting, arrived)
+
+
+def replay_by(tables: Sequence[DataFrame], delivery: Column) -> Replay:
+    """Replay the tables in the order of the whole number ``delivery``; rows that share a number arrive together."""
+    spark = tables[0].sparkSession
+    inboxes, moves = [], defaultdict(list)
+    for rows in tables:
+        folder = scratch_folder(spark)
+        waiting, inbox = f"{folder}/waiting", table_path(folder, "inbox")
+        write_partitioned(rows.withColumn(_DELIVERY, delivery), waiting, _DELIVERY)
+        storage.make_folder(spark, inbox)
+        inboxes.append(inbox)
+        for name in storage.list_names(spark, waiting, f"{_DELIVERY}=*"):
+            number = int(name.partition("=")[2])
+            moves[number].append((f"{waiting}/{name}", f"{inbox}/{number}"))
+    return Replay(spark, inboxes, [moves[number] for number in sorted(moves)])
 
 
 def replay_in_time_order(
-    spark: SparkSession, data_dir: str, table: str, at_least: int = 1, ts: str = "ts"
-) -> Iterator[str]:
-    """:func:`replay` a table in deliveries of about equal size, cut along ``ts`` so that no row is late.
+    spark: SparkSession, data_dir: str, tables: Sequence[str], at_least: int = 1, ts: str = "ts"
+) -> Replay:
+    """Replay tables in deliveries of about equal size, cut along ``ts`` so that no row is late.
 
-    Rows of equal time arrive together. A table small enough for a single delivery is streamed from where it lies.
+    Rows of equal time arrive together. Tables small enough for a single delivery are streamed from where they lie.
     """
-    path = table_path(data_dir, table)
-    count = max(at_least, math.ceil(storage.size_in_bytes(spark, path) / (BYTES_PER_TASK * task_count(spark))))
+    paths = [table_path(data_dir, table) for table in tables]
+    size = sum(storage.size_in_bytes(spark, path) for path in paths)
+    count = max(at_least, math.ceil(size / (BYTES_PER_TASK * task_count(spark))))
     if count == 1:
-        return iter([path])
-    rows, at = load_table(spark, data_dir, table), F.unix_micros(ts)
-    cuts = rows.agg(F.percentile_approx(at, [step / count for step in range(1, count)])).first()[0] or []
-    return replay(rows, F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < at)))
+        return Replay(spark, paths)
+    loaded, at = [load_table(spark, data_dir, table) for table in tables], F.unix_micros(ts)
+    cuts = loaded[0].agg(F.percentile_approx(at, [step / count for step in range(1, count)])).first()[0] or []
+    return replay_by(loaded, F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < at)))

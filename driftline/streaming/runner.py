@@ -3,27 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driftline.session import default_conf, task_count
+from driftline.sources import storage
 
 log = logging.getLogger(__name__)
 
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
+
 # State lives on disk, so it may outgrow the heap, and each micro-batch uploads only what it changed. Sessions are
 # merged within each task first, so a dominant key reaches its state as a few sessions and not as all its rows.
 STREAM_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A mounted file system renames atomically and Hadoop keeps checksums on it anyway. Spark's general way of getting
+# both would start several processes for every checkpoint file there.
+MOUNTED_CHECKPOINT_CONF = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _POLL_SECONDS = 2
 
 
@@ -44,20 +54,66 @@ class Pace:
 
 LIVE = Pace()
 ONCE = Pace(once=True)
+NO_PAUSE = Pace(interval="0 seconds")
 
 
-@dataclass
-class Progress:
-    """Totals of a run.
+class RunningJob:
+    """The started streams of one job. Leaving a ``with`` block stops them.
 
     Attributes:
-        dropped_late: What was turned away for coming after the watermark. Aggregations combine rows first, so
+        queries: The streams, each listed after those whose output it reads.
+        read: Gives everything that the job's output holds at the time of the call. None if it only prints.
+        input_rows: Rows that the streams have read in this run.
+        dropped_late: What this run turned away for coming after the watermark. Aggregations combine rows first, so
             for them it counts the closed windows that late rows tried to change.
     """
 
-    batches: int = 0
-    input_rows: int = 0
-    dropped_late: int = 0
+    def __init__(self, queries: Sequence[StreamingQuery], read: Callable[[], DataFrame] | None):
+        self.queries = list(queries)
+        self.read = read
+        self.input_rows = 0
+        self.dropped_late = 0
+        self._last_batch = dict.fromkeys(self.queries, -1)
+
+    def __enter__(self) -> RunningJob:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.stop()
+
+    def wait(self) -> RunningJob:
+        """Block until the streams end, logging each micro-batch. If one fails, the others are stopped too."""
+        with self:
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+                self._record_batches()
+        return self
+
+    def catch_up(self) -> RunningJob:
+        """Block until everything that arrived before the call has reached the output."""
+        for query in self.queries:
+            # The first wait can be ended by a look at the folder that began before the newest files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        self._record_batches()
+        return self
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+        self._record_batches()
+
+    def _record_batches(self) -> None:
+        for query in self.queries:
+            for batch in query.recentProgress:
+                # An idle stream also reports, under the number of the batch that it has not run yet.
+                if batch.batchId <= self._last_batch[query] or "addBatch" not in batch.durationMs:
+                    continue
+                late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+                level = logging.WARNING if late else logging.INFO
+                log.log(level, "batch %d read %d rows and dropped %d as late", batch.batchId, batch.numInputRows, late)
+                self.input_rows += batch.numInputRows
+                self.dropped_late += late
+                self._last_batch[query] = batch.batchId
 
 
 def emit_final(rows: DataFrame, folder: str) -> DataStreamWriter:
@@ -75,45 +131,11 @@ def write_console(rows: DataFrame, mode: str = "update", max_rows: int = 100) ->
     return rows.writeStream.outputMode(mode).format("console").options(truncate=False, numRows=max_rows)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
+def run_checkpointed(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
     """Start a stream, continuing from the offsets and state in ``checkpoint`` if there are any."""
-    trigger = {"availableNow": True} if pace.once else {"processingTime": pace.interval or "0 seconds"}
-    with default_conf(spark, {**STREAM_CONF, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+    trigger = {"availableNow": True} if pace.once else {"processingTime": pace.interval or NO_PAUSE.interval}
+    conf = STREAM_CONF | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    if storage.is_mounted(spark, checkpoint):
+        conf |= MOUNTED_CHECKPOINT_CONF
+    with default_conf(spark, conf):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def finish(*queries: StreamingQuery) -> Progress:
-    """Wait until the streams end, logging each micro-batch. If one fails, the others are stopped too."""
-    totals = Progress()
-    last_batch = dict.fromkeys(queries, -1)
-    try:
-        while last_batch:
-            for query in list(last_batch):
-                ended = query.awaitTermination(_POLL_SECONDS)
-                last_batch[query] = _record_batches(query, last_batch[query], totals)
-                if ended:
-                    del last_batch[query]
-    finally:
-        for query in last_batch:
-            query.stop()
-    return totals
-
-
-def run_checkpointed(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace = LIVE) -> Progress:
-    """Start one stream and wait for its end."""
-    return finish(start(spark, writer, checkpoint, pace))
-
-
-def _record_batches(query: StreamingQuery, last_batch: int, totals: Progress) -> int:
-    for batch in query.recentProgress:
-        # An idle stream also reports, under the number of the batch that it has not run yet.
-        if batch.batchId <= last_batch or "addBatch" not in batch.durationMs:
-            continue
-        late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-        level = logging.WARNING if late else logging.INFO
-        log.log(level, "batch %d read %d rows and dropped %d as late", batch.batchId, batch.numInputRows, late)
-        totals.batches += 1
-        totals.input_rows += batch.numInputRows
-        totals.dropped_late += late
-        last_batch = batch.batchId
-    return last_batch
