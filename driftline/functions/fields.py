@@ -61,6 +61,18 @@ def text_lines(content: Operand, skip: int = 0) -> Column:
     return F.array_compact(F.transform(lines, numbered))
 
 
+def timed_lines(content: Operand, skip: int, time_field: int = 0) -> Column:
+    """:func:`text_lines` with each line's ``time`` as well.
+
+    Parsed before the array is exploded, the time is parsed once however many filters and columns use it.
+    """
+
+    def timed(line: Column) -> Column:
+        return line.withField("time", parse_time(F.get(line.fields, time_field)))
+
+    return F.transform(text_lines(content, skip), timed)
+
+
 def encode_text(text: Operand) -> Column:
     """Percent-encode any text so that it fits an unquoted field or a folder name. Ordinary symbols stay as they are.
 

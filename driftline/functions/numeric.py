@@ -20,8 +20,7 @@ def as_column(operand: Operand) -> Column:
 
 def is_finite(value: Operand) -> Column:
     """True for a real number and false otherwise, never NULL. Spark orders NaN above infinity."""
-    value = as_column(value)
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    return F.coalesce(F.abs(as_column(value)) < math.inf, F.lit(False))
 
 
 def is_positive(value: Operand) -> Column:

@@ -18,7 +18,7 @@ from driftline.sources.files import read_files
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.scratch import materialize
 from driftline.sources.slices import export_time_slices, read_time_slices
-from driftline.sources.snapshots import publish_table
+from driftline.sources.snapshots import publishing
 from driftline.sources.tables import read_table
 
 _BAR_KEY = ["symbol", "ts"]
@@ -77,7 +77,9 @@ def validate_bars(spark: SparkSession, bars: str, watchlist: str, output: str) -
     """
     judged = with_bar_verdict(read_table(spark, bars, BAR), read_table(spark, watchlist, WATCHLIST))
     shelf = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
-    return publish_table(judged.withColumn("shelf", shelf), output, "shelf")
+    with publishing(spark, output) as snapshot:
+        judged.withColumn("shelf", shelf).write.parquet(snapshot, partitionBy="shelf")
+    return read_table(spark, output, judged.schema)
 
 
 def bar_history(spark: SparkSession, folder: str) -> KeyedTable:

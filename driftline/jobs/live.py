@@ -30,7 +30,8 @@ from driftline.sources.files import stream_files
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.results import keep_well_formed, read_written_results, result_lines, result_sink
 from driftline.sources.tables import read_table, stream_table
-from driftline.streaming import stateful, trades
+from driftline.streaming import carried, trades
+from driftline.streaming.cooldown import alert_cooldown
 from driftline.streaming.runner import LIVE, Pace, RunningJob, emit_final, emit_updates, run_checkpointed, write_console
 
 SUGGESTION_REFRESH = "10 seconds"
@@ -120,16 +121,24 @@ def track_series_ewma(
     spark: SparkSession, bars: str, output: str, checkpoint: str, alpha: float = DEFAULTS.alpha, pace: Pace = LIVE
 ) -> RunningJob:
     """Append each arriving bar with its symbol's running EWMA, without reading any history again."""
-    arriving = stream_table(spark, bars, BAR, pace.max_files)
-    return _append(stateful.running_ewma(arriving, alpha), output, checkpoint, pace)
+    return _track(spark, bars, carried.running_ewma(alpha), output, checkpoint, pace)
 
 
 def track_trend_changes(
     spark: SparkSession, bars: str, output: str, checkpoint: str, alpha: float = DEFAULTS.alpha, pace: Pace = LIVE
 ) -> RunningJob:
     """Append a notice whenever a symbol's close crosses its running EWMA."""
+    return _track(spark, bars, carried.trend_changes(alpha), output, checkpoint, pace)
+
+
+def _track(
+    spark: SparkSession, bars: str, recurrence: carried.Recurrence, output: str, checkpoint: str, pace: Pace
+) -> RunningJob:
     arriving = stream_table(spark, bars, BAR, pace.max_files)
-    return _append(stateful.trend_changes(arriving, alpha), output, checkpoint, pace)
+    writer = carried.emit_carried(arriving, recurrence, output, f"{checkpoint}/carried")
+    storage.make_folder(spark, output)
+    query = run_checkpointed(spark, writer, checkpoint, pace)
+    return RunningJob([query], lambda: read_table(spark, output, recurrence.output_schema).drop("batch"))
 
 
 def score_feed(spark: SparkSession, feed: str, models: str, output: str, checkpoint: str, pace: Pace = LIVE) -> RunningJob:
@@ -213,7 +222,7 @@ def keep_windows(
     )
 
     def merge(changed: DataFrame, batch: int) -> None:
-        table.merge(_with_revision(changed, batch), ["revision"])
+        table.merge(_with_revision(changed, batch))
 
     query = run_checkpointed(spark, emit_updates(windows, merge), checkpoint, pace)
     return RunningJob([query], lambda: table.read(_with_revision(windows, 0).schema))
@@ -253,7 +262,7 @@ def send_alerts(
     flagging = run_checkpointed(spark, emit_final(flagged, relay), f"{checkpoint}/flagging", pace)
     if pace.once:
         flagging.awaitTermination()
-    alerts = stateful.alert_cooldown(stream_table(spark, relay, flagged.schema), wait)
+    alerts = alert_cooldown(stream_table(spark, relay, flagged.schema), wait)
     alerting = run_checkpointed(spark, emit_final(alerts, output), f"{checkpoint}/alerting", pace)
     return RunningJob([flagging, alerting], lambda: read_table(spark, output, alerts.schema))
 

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -65,17 +64,17 @@ def fit_classifier(examples: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to features with a boolean ``label``. None if there is no example to learn from."""
     if examples.isEmpty():
         return None
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression(regParam=0.01, maxIter=25)]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("label").cast("double")))
+    # Reweighted least squares needs a handful of passes over the examples, where gradient steps need dozens.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=0.01, predictionCol="anomaly_score")
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), regression])
+    return pipeline.fit(examples.withColumn("label", F.col("label").cast("double")))
 
 
 def score_bars(features: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Each bar's ``anomaly_score``: the probability that analysts would call it an anomaly, or 0.5 without a model."""
     if model is None:
         return features.select("symbol", "ts", F.lit(0.5).alias("anomaly_score"))
-    # A model that never saw an anomaly has a single class, so the score is derived from that of "normal".
-    normal = vector_to_array(F.col("probability"))[0]
-    return model.transform(features).select("symbol", "ts", (1 - normal).alias("anomaly_score"))
+    return model.transform(features).select("symbol", "ts", "anomaly_score")
 
 
 def area_under_roc(scores: DataFrame, labels: DataFrame) -> float | None:

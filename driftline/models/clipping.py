@@ -12,31 +12,29 @@ from pyspark.sql import functions as F
 
 from driftline.functions.clock import utc_date
 from driftline.functions.numeric import TOLERANCE, exceeds
-from driftline.settings import check_positive
+from driftline.operators.sizing import ROWS_PER_TASK, by_group_size
 from driftline.sources.scratch import materialize
 
 _GROUP = ["symbol", "trade_date"]
 _RESULT = [*_GROUP, "rounds", "kept_count", "removed_count", "mean_price", "stddev_price"]
 
 
-def sigma_clipped_baseline(ticks: DataFrame, sigmas: float = 3.0, levels_per_task: int = 1_000_000) -> DataFrame:
+def sigma_clipped_baseline(ticks: DataFrame, sigmas: float = 3.0, levels_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per symbol and UTC date, drop the prices beyond ``sigmas`` deviations again and again until none is.
 
     Takes each trade once. Trades are first counted per price, which leaves few rows even for the busiest symbol.
     A date with up to ``levels_per_task`` different prices is then finished in one task; one with more is clipped by
     repeated aggregation over the cluster. Both ways give the same result.
     """
-    check_positive(levels_per_task=levels_per_task)
     if not sigmas >= 1:
         raise ValueError(f"sigmas must be at least 1, or every price could be removed; got {sigmas}")
-    levels = materialize(
-        ticks.groupBy("symbol", utc_date("ts").alias("trade_date"), "price").agg(F.count("*").alias("weight"))
+    return by_group_size(
+        ticks.groupBy("symbol", utc_date("ts").alias("trade_date"), "price").agg(F.count("*").alias("weight")),
+        _GROUP,
+        levels_per_task,
+        small=lambda levels: _clip_in_tasks(levels, sigmas),
+        large=lambda levels: _clip_in_passes(levels, sigmas),
     )
-    large = levels.groupBy(*_GROUP).count().where(F.col("count") > levels_per_task)
-    if large.isEmpty():
-        return _clip_in_tasks(levels, sigmas)
-    in_tasks = _clip_in_tasks(levels.join(large, _GROUP, "left_anti"), sigmas)
-    return in_tasks.unionByName(_clip_in_passes(levels.join(large, _GROUP, "left_semi"), sigmas))
 
 
 def _clip_in_tasks(levels: DataFrame, sigmas: float) -> DataFrame:

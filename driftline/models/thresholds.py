@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.indicators import z_anomaly
-from driftline.operators.blocks import running
+from driftline.operators.blocks import running, whole
 from driftline.settings import DEFAULTS
 
 _BINS_PER_UNIT = 16
@@ -26,7 +26,7 @@ def fit_thresholds(
     binned = windows.where(size.isNotNull()).select("symbol", size.alias("size"), F.floor(size * _BINS_PER_UNIT).alias("bin"))
     by_bin = Window.partitionBy("symbol").orderBy("bin")
     below = F.sum("count").over(running(by_bin)) - F.col("count")
-    total = F.sum("count").over(by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    total = F.sum("count").over(whole(by_bin))
     chosen_bins = (
         binned.groupBy("symbol", "bin")
         .count()

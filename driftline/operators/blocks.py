@@ -48,13 +48,21 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_position(rows: DataFrame, series: Series, output: str) -> DataFrame:
-    """Number the rows of each series from 1 in event order. Only the block sizes of a series meet in one task."""
+def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows. Keeping the order lets Spark compute it in the same pass as the other frames."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def with_running_sums(rows: DataFrame, series: Series, terms: dict[str, Column]) -> DataFrame:
+    """Add, under each name, the sum of its term along the series so far. Only block totals meet in one task."""
+    block = [*series.keys, BLOCK]
     blocked = in_blocks(rows, series)
-    before = F.sum("count").over(earlier(Window.partitionBy(*series.keys).orderBy(BLOCK)))
-    starts = blocked.groupBy(*series.keys, BLOCK).count().select(*series.keys, BLOCK, before.alias("_rows_before"))
-    position = F.coalesce("_rows_before", F.lit(0)) + F.row_number().over(block_order(series))
-    return blocked.join(starts, [*series.keys, BLOCK]).select(*rows.columns, position.alias(output))
+    totals = blocked.groupBy(*block).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    blocks_before = earlier(Window.partitionBy(*series.keys).orderBy(BLOCK))
+    inherited = totals.select(*block, *(F.sum(name).over(blocks_before).alias(name) for name in terms))
+    in_block = running(block_order(series))
+    sums = ((F.coalesce(name, F.lit(0)) + F.sum(term).over(in_block)).alias(name) for name, term in terms.items())
+    return blocked.join(inherited, block).select(*rows.columns, *sums)
 
 
 def look_back(rows: DataFrame, series: Series, micros: int, build: ColumnBuilder) -> DataFrame:
@@ -71,7 +79,8 @@ def look_back_rows(rows: DataFrame, series: Series, count: int, build: ColumnBui
 
     ``build`` gets a window in event order, to narrow with ``rowsBetween``.
     """
-    return _over_blocks(with_position(rows, series, "_at"), series.keys, _ROWS_PER_BLOCK, count, build)
+    numbered = with_running_sums(rows, series, {"_at": F.lit(1)})
+    return _over_blocks(numbered, series.keys, _ROWS_PER_BLOCK, count, build)
 
 
 def _over_blocks(placed: DataFrame, keys: Sequence[str], size: int, reach: int, build: ColumnBuilder) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sustained movement: trend runs, day-to-day drift, CUSUM alarms and change points.
+"""Sustained movement: trend runs, day-to-day drift and CUSUM alarms.
 
 Each takes bars with one row per symbol and time, as :func:`driftline.operators.cleaning.final_bars` gives them.
 """
@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,58 +105,3 @@ def cusum_drift(bars: DataFrame, slack: float = 0.5, limit: float = 4.0) -> Data
 
     found = moves.mapInPandas(find_alarms, "symbol string, at long, direction string, statistic double")
     return found.select("symbol", F.timestamp_micros("at").alias("ts"), "direction", "statistic")
-
-
-def drift_change_points(bars: DataFrame, min_bars: int = 10, min_gain: float = 0.05) -> DataFrame:
-    """Split each symbol's UTC date into stretches of distinct price level by binary segmentation.
-
-    A cut leaves ``min_bars`` on each side and must remove more than ``min_gain`` of the date's squared distance
-    from its mean. The unit of work is one symbol's date, which is 1,440 one-minute bars at most however often the
-    vendor resent them.
-    """
-    check_positive(min_bars=min_bars, min_gain=min_gain)
-
-    @F.pandas_udf("array<struct<start: int, size: int, mean: double>>")
-    def find_segments(days: pd.Series) -> pd.Series:
-        return days.map(lambda closes: _segments(closes, min_bars, min_gain))
-
-    start, size = F.col("start"), F.col("size")
-    return (
-        bars.groupBy("symbol", utc_date("ts"))
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "close"))).alias("day"))
-        .select("symbol", F.col("day.ts").alias("times"), F.inline(find_segments("day.close")))
-        .select(
-            "symbol",
-            F.get("times", start).alias("first_ts"),
-            F.get("times", start + size - 1).alias("last_ts"),
-            size.cast("long").alias("bar_count"),
-            F.col("mean").alias("mean_close"),
-        )
-    )
-
-
-def _segments(closes: np.ndarray, min_size: int, min_gain: float) -> list[dict]:
-    total_cost = closes.var() * len(closes) if len(closes) >= 2 * min_size else 0.0
-    segments, pending = [], [(0, len(closes))]
-    while pending:
-        start, stop = pending.pop()
-        piece = closes[start:stop]
-        cut = _best_cut(piece, total_cost, min_size, min_gain)
-        if cut is None:
-            segments.append({"start": start, "size": len(piece), "mean": piece.mean()})
-        else:
-            pending += [(start + cut, stop), (start, start + cut)]
-    return segments
-
-
-def _best_cut(closes: np.ndarray, total_cost: float, min_size: int, min_gain: float) -> int | None:
-    """How many values lie left of the cut that gains most, the earliest among equals. None if no cut pays."""
-    size = len(closes)
-    if size < 2 * min_size or np.ptp(closes) <= TOLERANCE:
-        return None
-    left = np.arange(min_size, size - min_size + 1)
-    surplus = np.cumsum(closes - closes.mean())[left - 1]
-    gains = surplus**2 * size / (left * (size - left)) / total_cost
-    if gains.max() - min_gain <= TOLERANCE:
-        return None
-    return int(left[np.argmax(gains >= gains.max() - TOLERANCE)])

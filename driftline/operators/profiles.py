@@ -6,10 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from driftline.functions.indicators import z_anomaly, z_score
-from driftline.functions.numeric import Operand, is_positive
-from driftline.operators.windows import pane_summaries, stats_from_panes
+from driftline.functions.numeric import is_positive
+from driftline.operators.windows import pane_summaries, stats_from_panes, window_moments
 from driftline.settings import BARS, DEFAULTS, MINUTE
 
 # The settings of a profile, with the values that apply to a symbol that names none.
@@ -68,8 +69,9 @@ def detect_by_profile(bars: DataFrame, watchlist: DataFrame, profiles: DataFrame
     panes = pane_summaries(bars.join(settings, "symbol"), series, MINUTE, "alpha")
     breach = F.coalesce(z_anomaly("z_score", "band_k"), F.lit(False))
     return (
-        _scored_windows(panes, series.keys, "alpha")
+        stats_from_panes(panes, series.keys, *_shape_in_micros(), "alpha")
         .where(F.col("value_count") >= F.col("min_periods"))
+        .withColumn("z_score", z_score("latest_close", "mean_close", "stddev_close"))
         .select(
             "symbol",
             "window_start",
@@ -85,16 +87,17 @@ def detect_by_profile(bars: DataFrame, watchlist: DataFrame, profiles: DataFrame
 def profile_sweep(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     """Apply every usable profile to every symbol, and count its windows and flags.
 
-    The bars are read and summarised once, and profiles with the same window shape share their windows.
+    The bars are read once, and profiles with the same window shape share their windows.
     """
     usable = profiles.where(profile_problem().isNull())
-    shapes = usable.select(*_SHAPE).distinct().take(MAX_SWEPT_SHAPES + 1)
+    distinct_shapes = usable.groupBy(*_SHAPE).agg(F.min("min_periods").alias("fewest"))
+    shapes = distinct_shapes.take(MAX_SWEPT_SHAPES + 1)
     if len(shapes) > MAX_SWEPT_SHAPES:
         raise ValueError(f"cannot sweep more than {MAX_SWEPT_SHAPES} window shapes at once; split the profiles")
-    each_shape = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes))
-    panes = pane_summaries(bars, BARS, MINUTE, DEFAULTS.alpha).select(
-        "*", F.inline(each_shape.cast("array<struct<window_minutes: int, slide_minutes: int>>"))
-    )
+    each_shape = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes)).cast(ArrayType(distinct_shapes.schema))
+    series = replace(BARS, keys=("symbol", *distinct_shapes.columns))
+    windows = window_moments(bars.select("*", F.inline(each_shape)), series, *_shape_in_micros(), "fewest")
+
     z_flag, band_flag = z_anomaly("z_score", "z_threshold"), z_anomaly("z_score", "band_k")
     counts = {
         "window_count": F.count("*"),
@@ -103,7 +106,7 @@ def profile_sweep(bars: DataFrame, profiles: DataFrame) -> DataFrame:
         "both_flags": F.count_if(z_flag & band_flag),
     }
     totals = (
-        _scored_windows(panes, ("symbol", *_SHAPE), DEFAULTS.alpha)
+        windows.withColumn("z_score", z_score("latest_close", "mean_close", "stddev_close"))
         .join(usable, list(_SHAPE))
         .where(F.col("value_count") >= F.col("min_periods"))
         .groupBy("profile_id")
@@ -112,7 +115,5 @@ def profile_sweep(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     return usable.select("profile_id").join(totals, "profile_id", "left").fillna(0, list(counts))
 
 
-def _scored_windows(panes: DataFrame, keys: tuple[str, ...], alpha: Operand) -> DataFrame:
-    length, slide = (F.col(name).cast("long") * MINUTE for name in _SHAPE)
-    stats = stats_from_panes(panes, keys, length, slide, alpha)
-    return stats.withColumn("z_score", z_score("latest_close", "mean_close", "stddev_close"))
+def _shape_in_micros() -> list[Column]:
+    return [F.col(name).cast("long") * MINUTE for name in _SHAPE]

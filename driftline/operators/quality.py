@@ -13,6 +13,7 @@ from driftline.functions.numeric import is_finite, is_non_negative, is_positive
 from driftline.functions.signals import WAITING
 from driftline.operators.cleaning import distinct_ticks, last_versions, usable_rows
 from driftline.settings import BARS, DAY, DEFAULTS, MINUTE, SECOND, TICKS, Series, duration_micros
+from driftline.sources.scratch import materialize
 
 
 def with_bar_verdict(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def late_allowance_sweep(
     A bar's front is the greatest event time that arrived before it. The bar misses those of its windows, which
     slide by one minute, that end at or before the front less the allowance.
     """
-    arrivals = (
+    arrivals = materialize(
         usable_rows(bars, BARS)
         .groupBy(F.unix_micros("received_at").alias("at"), floor_micros("ts", MINUTE).alias("minute"))
         .count()
@@ -139,7 +140,7 @@ def _with_front(arrivals: DataFrame, spans: Sequence[int]) -> DataFrame:
     before = Window.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     if not spans:
         return arrivals.withColumn("front", F.max("minute").over(before))
-    spanned = arrivals.withColumn("span", F.coalesce(floor_to("at", spans[0]), F.lit(0))).repartition("span")
+    spanned = arrivals.withColumn("span", floor_to("at", spans[0]))
     maxima = spanned.groupBy(F.col("span").alias("at")).agg(F.max("minute").alias("minute"))
     inherited = _with_front(maxima, spans[1:]).select(F.col("at").alias("span"), F.col("front").alias("inherited"))
     front = F.greatest(F.col("inherited"), F.max("minute").over(before.partitionBy("span")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftline.functions.clock import floor_micros, floor_time, utc_date
 from driftline.functions.indicators import band_anomaly, z_anomaly, z_score
 from driftline.functions.numeric import exceeds, is_non_negative, ratio
-from driftline.operators.blocks import earlier, look_back, look_back_rows, running
+from driftline.operators.blocks import earlier, look_back, look_back_rows, running, whole
 from driftline.operators.cleaning import distinct_ticks, final_bars, priced_rows, usable_rows
 from driftline.operators.windows import PANE, assign_windows, window_bounds, window_group
 from driftline.settings import (
@@ -87,7 +87,7 @@ def _mark_middle(levels: DataFrame, group: Sequence[str], value: str) -> DataFra
     """Set ``_middle`` to ``value`` in the one or two weighted rows that hold the group's middle, else to NULL."""
     in_order = Window.partitionBy(*group).orderBy(value)
     through = F.sum("_weight").over(running(in_order))
-    total = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    total = F.sum("_weight").over(whole(in_order))
     holds_middle = (2 * through >= total) & (2 * (through - F.col("_weight")) <= total)
     return levels.withColumn("_middle", F.when(holds_middle, F.col(value)))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.clock import floor_to
 from driftline.functions.numeric import Operand, as_column
-from driftline.operators.blocks import BLOCK, block_order, earlier, in_blocks, running
+from driftline.operators.blocks import BLOCK, block_order, earlier, in_blocks, running, whole
 from driftline.operators.summaries import summarise
 from driftline.settings import DEFAULTS, Series, check_alpha
 
@@ -22,47 +22,65 @@ from driftline.settings import DEFAULTS, Series, check_alpha
 _SCALE_DIGITS = 100
 
 
-def series_ewma(
-    rows: DataFrame, series: Series, alpha: float = DEFAULTS.alpha, output: str = "series_ewma"
-) -> DataFrame:
-    """Add the EWMA of each series' values up to and including the row.
+def series_ewma(rows: DataFrame, series: Series, alpha: float = DEFAULTS.alpha) -> DataFrame:
+    """Add ``series_ewma``, the EWMA of each series' values up to and including the row.
 
     It starts at the first value, steps once per value whatever the time between, and never restarts. A row
     without a value repeats the EWMA before it. Rows without a key or a time are left out.
     """
+    return continue_ewma(rows, series, alpha).drop("values_seen")
+
+
+def continue_ewma(rows: DataFrame, series: Series, alpha: float, so_far: DataFrame | None = None) -> DataFrame:
+    """Add :func:`series_ewma` and ``values_seen``, the number of values that went into it.
+
+    ``so_far`` may give these two columns for each series as they stood before the first of ``rows``.
+    """
     check_alpha(alpha)
     block = [*series.keys, BLOCK]
     blocked = in_blocks(rows, series)
-    inherited = carry_ewma(summarise(blocked, series, block, alpha), series.keys, [BLOCK], alpha)
+    summaries = summarise(blocked, series, block, alpha)
+    if so_far is not None:
+        # To the blocks that follow, the past is as good as a stretch of values that all equal its EWMA.
+        past = ["values_seen AS _size", "series_ewma AS _first", "series_ewma AS _last", "0D AS _trail"]
+        summaries = summaries.unionByName(so_far.select(*series.keys, *map(F.expr, past)), allowMissingColumns=True)
+    inherited = carry_ewma(summaries, series.keys, [BLOCK], alpha).select(
+        *block, "opening_ewma", "values_before", F.col("_size").alias("_steps")
+    )
 
     value, in_order = F.col(series.value), block_order(series)
     previous = F.coalesce(F.last(value, ignorenulls=True).over(earlier(in_order)), F.col("opening_ewma"))
-    stepped = blocked.join(inherited.select(*block, "opening_ewma", F.col("_size").alias("_steps")), block).withColumns(
+    stepped = blocked.join(inherited, block).withColumns(
         {"_step": F.count(value).over(running(in_order)), "_previous": previous}
     )
     trailed = _with_decayed_sum(stepped, block, (1 - alpha) * (value - F.col("_previous")), F.lit(1.0 - alpha))
-    return trailed.select(*rows.columns, (F.coalesce(value, F.col("_previous")) - F.col("_sum")).alias(output))
+    return trailed.select(
+        *rows.columns,
+        (F.coalesce(value, F.col("_previous")) - F.col("_sum")).alias("series_ewma"),
+        (F.col("values_before") + F.col("_step")).alias("values_seen"),
+    )
 
 
 def carry_ewma(summaries: DataFrame, keys: Sequence[str], order: Sequence[str], alpha: Operand) -> DataFrame:
     """Add to the consecutive summaries of each series its running EWMA before and after each of them.
 
-    ``opening_ewma`` is NULL for the first summary that has a value; ``closing_ewma`` includes the summary's values.
+    ``opening_ewma`` covers the ``values_before`` the summary, and is NULL if there are none. ``closing_ewma``
+    includes the summary's own.
     """
     decay = 1.0 - as_column(alpha)
     in_order = Window.partitionBy(*keys).orderBy(*order)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stepped = summaries.withColumns(
         {
             "_step": F.sum("_size").over(running(in_order)),
-            "_steps": F.sum("_size").over(whole),
+            "_steps": F.sum("_size").over(whole(in_order)),
             "_previous": F.last("_last", ignorenulls=True).over(earlier(in_order)),
         }
     )
     jump = F.coalesce(F.col("_first") - F.col("_previous"), F.lit(0.0))
     trailed = _with_decayed_sum(stepped, keys, F.col("_trail") + jump * F.pow(decay, "_size"), decay)
     closing = F.coalesce("_last", "_previous") - F.col("_sum")
-    closed = trailed.select(*summaries.columns, closing.alias("closing_ewma"))
+    before = F.col("_step") - F.col("_size")
+    closed = trailed.select(*summaries.columns, closing.alias("closing_ewma"), before.alias("values_before"))
     return closed.withColumn("opening_ewma", F.lag("closing_ewma").over(in_order))
 
 

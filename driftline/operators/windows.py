@@ -12,7 +12,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -20,6 +20,7 @@ from driftline.functions.aggregates import window_latest, window_mean, window_st
 from driftline.functions.clock import floor_micros, floor_to
 from driftline.functions.indicators import window_ewma
 from driftline.functions.numeric import Operand, as_column
+from driftline.operators.blocks import whole
 from driftline.operators.cleaning import usable_rows
 from driftline.operators.summaries import merge_summaries, summarise, summary_statistics
 from driftline.session import task_count
@@ -27,6 +28,7 @@ from driftline.settings import DEFAULTS, DetectorSettings, Series
 
 PANE = "_pane"
 START = "_start"
+_STRETCH = "_stretch"
 
 # A task computes the windows of one series that start within this many window lengths. The rows at the edge of
 # such a stretch go to two tasks, so about one row in twelve is shuffled twice.
@@ -111,20 +113,52 @@ def assign_windows(rows: DataFrame, keys: Sequence[str], at: Column, length: Ope
     All times are in microseconds. Rows are shuffled first and repeated afterwards, so the overlap of the windows
     never crosses the network. Grouping the result by :func:`window_group` needs no further shuffle.
     """
+    spread, starts = _in_stretches(rows, keys, at, length, slide, _LENGTHS_PER_TASK)
+    return spread.withColumn(START, F.explode(starts))
+
+
+def window_moments(rows: DataFrame, series: Series, length: Operand, slide: Operand, min_periods: Operand) -> DataFrame:
+    """:func:`window_stats` without the EWMA, for sparse series under windows that overlap many times.
+
+    Without the EWMA the repeated rows need no sorting: each row is numbered once, and its copies go straight into
+    a hash aggregation. The settings are in microseconds and may be expressions over the keys.
+    """
+    narrow = usable_rows(rows, series).select(*series.columns)
+    spread, starts = _in_stretches(narrow, series.keys, F.unix_micros(series.ts), length, slide, lengths=3)
+    in_order = Window.partitionBy(*series.keys, _STRETCH).orderBy(*series.order)
+    numbered = spread.withColumns({"_place": F.row_number().over(in_order), "_rows": F.count("*").over(whole(in_order))})
+    return (
+        numbered.where(F.col("_rows") >= as_column(min_periods))
+        .withColumn(START, F.explode(starts))
+        .groupBy(*window_group(series.keys))
+        .agg(
+            F.count("*").alias("value_count"),
+            window_mean(series).alias("mean_close"),
+            window_stddev(series).alias("stddev_close"),
+            F.max_by(series.value, "_place").alias("latest_close"),
+        )
+        .where(F.col("value_count") >= as_column(min_periods))
+        .select(*series.keys, *window_bounds(length), "value_count", "mean_close", "stddev_close", "latest_close")
+    )
+
+
+def _in_stretches(
+    rows: DataFrame, keys: Sequence[str], at: Column, length: Operand, slide: Operand, lengths: int
+) -> tuple[DataFrame, Column]:
+    """Send each row to the stretches in which its windows start. Also gives the array of its starts in a stretch."""
     length, slide = as_column(length).cast("long"), as_column(slide).cast("long")
-    stretch = floor_to(length * _LENGTHS_PER_TASK, slide)
+    stretch = floor_to(length * lengths, slide)
     earliest, latest = floor_to(at - length, slide) + slide, floor_to(at, slide)
     stretches = F.sequence(floor_to(earliest, stretch), floor_to(latest, stretch), stretch)
-    begin = F.col("_stretch")
-    starts = F.sequence(F.greatest(earliest, begin), F.least(latest, begin + stretch - slide), slide)
+    begin = F.col(_STRETCH)
     # The count is fixed because Spark would size the partitions by the bytes before the rows are repeated.
-    spread = rows.withColumn("_stretch", F.explode(stretches)).repartition(task_count(rows.sparkSession), *keys, begin)
-    return spread.withColumn(START, F.explode(starts))
+    spread = rows.withColumn(_STRETCH, F.explode(stretches)).repartition(task_count(rows.sparkSession), *keys, begin)
+    return spread, F.sequence(F.greatest(earliest, begin), F.least(latest, begin + stretch - slide), slide)
 
 
 def window_group(keys: Sequence[str]) -> list[str]:
     """The columns that identify a window in the result of :func:`assign_windows`."""
-    return [START, *keys, "_stretch"]
+    return [START, *keys, _STRETCH]
 
 
 def window_bounds(length: Operand) -> list[Column]:

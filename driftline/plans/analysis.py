@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.operators import drift, evaluation, peers, reports, sketches
-from driftline.plans.inputs import load_final_bars, load_trades, trade_windows
-from driftline.settings import TICKS
+from driftline.operators import change_points, drift, evaluation, peers, reports, sketches
+from driftline.plans.inputs import load_final_bars, trade_windows
 from driftline.sources.tables import load_table
 
 
@@ -72,7 +71,7 @@ def cusum_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's day split into stretches with distinct price levels, to date when drift set in."""
-    return drift.drift_change_points(load_final_bars(spark, data_dir))
+    return change_points.drift_change_points(load_final_bars(spark, data_dir))
 
 
 def peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftline.functions.fields import text_lines, typed_fields
+from driftline.functions.fields import text_lines, timed_lines, typed_fields
 from driftline.operators.cleaning import fill_adj_close, having
 from driftline.operators.ordering import dedupe_keep_last
 from driftline.schemas import FEED_LINE, RAW_LINE
@@ -36,11 +36,12 @@ def normalize_bars(files: DataFrame, columns: Sequence[str] = RAW_ORDER) -> Data
         raise ValueError(f"columns must be some order of {RAW_ORDER}, got {tuple(columns)}")
     layout = StructType([RAW_LINE[name] for name in columns])
     bars = (
-        files.select("*", F.inline(text_lines("content", PREAMBLE_LINES)))
-        .where(F.size("fields") == len(layout))
-        .select(*LINE_VERSION, "symbol", *typed_fields(F.col("fields"), layout))
+        files.select("*", F.inline(timed_lines("content", PREAMBLE_LINES, layout.names.index("ts"))))
+        .where((F.size("fields") == len(layout)) & F.col("time").isNotNull())
+        .select(*LINE_VERSION, "symbol", "time", *typed_fields(F.col("fields"), layout))
+        .withColumn("ts", F.col("time"))
     )
-    return fill_adj_close(having(bars, "ts")).select(*LINE_VERSION, "symbol", *FEED_LINE.names)
+    return fill_adj_close(bars).select(*LINE_VERSION, "symbol", *FEED_LINE.names)
 
 
 def newest_closes(bars: DataFrame) -> DataFrame:

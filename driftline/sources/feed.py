@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.fields import decode_text, parse_time, text_lines, typed_fields
+from driftline.functions.fields import decode_text, timed_lines, typed_fields
 from driftline.schemas import FEED_HEADER, FEED_LINE
 from driftline.sources.files import is_csv, read_files, stream_files
 from driftline.sources.slices import export_time_slices
@@ -21,22 +21,23 @@ def feed_lines(files: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``wrong_width`` or ``bad_time``. Only ``ok`` lines have values, of which the unreadable
     ones are NULL. ``line_text`` is the line as it came.
     """
-    fields, width = F.col("fields"), len(FEED_LINE)
+    fields, width, ok = F.col("fields"), len(FEED_LINE), F.col("status") == "ok"
     status = (
         F.when(F.size(fields) != F.when(F.col("symbol").isNull(), width + 1).otherwise(width), "wrong_width")
-        .when(parse_time(fields[0]).isNull(), "bad_time")
+        .when(F.col("time").isNull(), "bad_time")
         .otherwise("ok")
     )
     return (
         files.where(is_csv())
-        .select("file_path", "symbol", F.inline(text_lines("content", skip=1)))
+        .select("file_path", "symbol", F.inline(timed_lines("content", skip=1)))
         .withColumn("status", status)
         .select(
             "file_path",
             "line_no",
             F.coalesce("symbol", decode_text(F.get(fields, width))).alias("symbol"),
             "status",
-            *typed_fields(F.when(F.col("status") == "ok", fields), FEED_LINE),
+            F.when(ok, F.col("time")).alias("ts"),
+            *typed_fields(F.when(ok, fields), FEED_LINE)[1:],
             F.array_join(fields, ",").alias("line_text"),
         )
     )

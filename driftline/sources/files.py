@@ -37,8 +37,10 @@ def read_files(spark: SparkSession, path: str, with_empty: bool = False) -> Data
     scan = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     files = _with_origin(scan)
     if with_empty:
-        listed = spark.createDataFrame(scan.inputFiles(), "string").select(_unescape(F.col("value")).alias("file_path"))
-        files = listed.join(files, "file_path", "left").fillna({"content": ""})
+        # The listing spells a location without a host as file:///a, the scan as file:/a.
+        spelled_alike = _unescape(F.replace("value", F.lit(":///"), F.lit(":/"))).alias("file_path")
+        listed = spark.createDataFrame(scan.inputFiles(), "string").select(spelled_alike)
+        files = files.join(listed, "file_path", "full").fillna({"content": ""})
     return _with_symbol(files)
 
 

@@ -63,9 +63,13 @@ class KeyedTable:
         rows = rows.persist()
         try:
             if touched := self._partitions_of(rows):
-                old = self._scan(stored, places, touched).withColumn("_new", F.lit(False))
-                both = old.unionByName(rows.withColumn("_new", F.lit(True)))
-                self._commit(dedupe_keep_last(both, self.keys, [*version, "_new"]).drop("_new"), places)
+                old, new = self._scan(stored, places, touched), rows
+                if version:
+                    stored_versions = old.select(*self.keys, F.struct(*version).alias("_stored"))
+                    outdated = (F.col("_stored") > F.struct(*version)).eqNullSafe(True)
+                    new = rows.join(stored_versions, self.keys, "left").where(~outdated).drop("_stored")
+                merged = old.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
+                self._commit(merged.select(*stored.names), places)
         finally:
             rows.unpersist()
 

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from driftline.functions.clock import utc_date
+from driftline.functions.clock import floor_micros
 from driftline.functions.fields import decode_text, encode_text, text_lines, typed_fields
 from driftline.operators.ordering import top_rows
 from driftline.schemas import RESULT_LINE
 from driftline.session import task_count
+from driftline.settings import DAY
 from driftline.sources.files import LINE_VERSION, is_csv, read_files
 from driftline.sources.slices import CSV_OPTIONS, read_csv_folders
-from driftline.sources.snapshots import publishing
+from driftline.sources.snapshots import publishing, write_partitioned
 
 PART_FILES = "part-"
 
@@ -104,12 +105,15 @@ def preview_results(files: DataFrame, n: int = 5) -> DataFrame:
 def write_results(windows: DataFrame, folder: str) -> None:
     """Replace the folder's results by a table of the combined detector's windows."""
     with publishing(windows.sparkSession, folder) as snapshot:
-        _by_symbol(windows).write.partitionBy("symbol").options(**CSV_OPTIONS).csv(snapshot)
+        write_partitioned(_as_lines(windows), snapshot, "symbol", "csv", **CSV_OPTIONS)
 
 
 def result_sink(windows: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that appends each finished window of a stream to the folder exactly once."""
-    writer = _by_symbol(windows).writeStream.outputMode("append")
+    # Gathered in one task, a symbol's windows make one file per micro-batch and not one for every task.
+    month = floor_micros("window_end", 30 * DAY)
+    lines = _as_lines(windows).repartition(task_count(windows.sparkSession), "symbol", month)
+    writer = lines.writeStream.outputMode("append")
     return writer.format("csv").partitionBy("symbol").options(path=folder, **CSV_OPTIONS)
 
 
@@ -119,10 +123,8 @@ def read_written_results(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(decode_text("symbol").alias("symbol"), *RESULT_LINE.names)
 
 
-def _by_symbol(windows: DataFrame) -> DataFrame:
-    """Gather each symbol's date in one task, so that it makes one file and not one for every task."""
-    lines = windows.select(encode_text("symbol").alias("symbol"), *RESULT_LINE.names)
-    return lines.repartition(task_count(windows.sparkSession), "symbol", utc_date("window_end"))
+def _as_lines(windows: DataFrame) -> DataFrame:
+    return windows.select(encode_text("symbol").alias("symbol"), *RESULT_LINE.names)
 
 
 def _with_lines(files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,14 @@ def publish_table(rows: DataFrame, folder: str, partition_by: str | None = None)
     return spark.read.schema(rows.schema).parquet(snapshot).select(*rows.columns)
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a Parquet folder that appears whole or not at all, unless an earlier attempt already did."""
+    if not storage.exists(rows.sparkSession, path):
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        rows.write.parquet(draft)
+        storage.move(rows.sparkSession, draft, path)
+
+
 def write_partitioned(rows: DataFrame, path: str, by: str, file_format: str = "parquet", **options: object) -> None:
     """Write a new folder with one subfolder per value of ``by``.
 

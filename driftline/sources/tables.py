@@ -20,7 +20,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), TABLES.get(name))
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A Parquet file or folder, or the table that a job last published in a folder."""
     return spark.read.load(current(spark, path), "parquet", schema)
 

@@ -38,13 +38,18 @@ def test_the_detectors_take_one_narrow_scan_and_one_shuffle_and_hold_no_lists(sp
     assert "collect_list" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["series_ewma", "series_ewma_long", "trailing_zscore", "late_allowance_sweep"])
+@pytest.mark.parametrize("name", ["series_ewma", "series_ewma_long", "trailing_zscore"])
 def test_two_looks_at_a_series_share_one_scan(spark, hostile_dir, name):
     result = QUERIES[name](spark, hostile_dir)
     result.toArrow()
     assert count_steps(result, "FileScan") == 1
 
 
+def test_the_lateness_sweep_goes_back_to_its_counts_and_not_to_the_bars(spark, hostile_dir):
+    files = QUERIES["late_allowance_sweep"](spark, hostile_dir).inputFiles()
+    assert files and not any(hostile_dir in path for path in files)
+
+
 def test_a_dominant_symbol_is_spread_over_all_tasks(lopsided, spark):
     with default_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_share(in_blocks(lopsided, TICKS), F.lit(1)) < 0.2

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from driftline.operators import drift, scores
+from driftline.operators import scores
+from driftline.operators.change_points import drift_change_points
 from driftline.operators.cleaning import final_bars
 from driftline.operators.ordering import dedupe_keep_last, latest_row
 from driftline.operators.runs import label_runs
@@ -76,7 +77,8 @@ def test_the_greatest_version_and_the_newest_row_win(spark):
     assert tuples(latest_row(bars, BARS), "close") == [(102,)]
 
 
-def test_change_points_equal_an_exhaustive_search(spark):
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 1])
+def test_change_points_equal_an_exhaustive_search_in_a_task_and_over_the_cluster(spark, rows_per_task):
     chance = random.Random(11)
     days = {
         "steps": [level + chance.gauss(0, 0.3) for level in (10, 14, 11, 15, 9) for _ in range(chance.randint(8, 40))],
@@ -88,7 +90,7 @@ def test_change_points_equal_an_exhaustive_search(spark):
     }
     odd = [bar(-1, 0, 999, "steps"), bar(900, 1, NAN, "steps"), bar(901, None, 3, "tie"), bar(902, 50, -1, "flat")]
     bars = frame(spark, odd + [row for symbol, closes in days.items() for row in bars_of(closes, symbol)], BAR)
-    found = records(drift.drift_change_points(final_bars(bars)), "first_ts")
+    found = records(drift_change_points(final_bars(bars), rows_per_task=rows_per_task), "first_ts")
     for symbol, closes in days.items():
         start = 0
         for row, segment in zip((row for row in found if row["symbol"] == symbol), plain.segments(closes), strict=True):
