@@ -125,7 +125,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         elif default is inspect.Parameter.empty:
             command.add_argument(flag, required=True, **_reading(kind))
         else:
-            command.add_argument(flag, default=default, help=f"default: {default}" if default else None, **_reading(kind))
+            hint = f"default: {default}" if default else None
+            command.add_argument(flag, default=default, help=hint, **_reading(kind))
 
 
 def _reading(kind: Any) -> dict[str, Any]:

@@ -73,5 +73,8 @@ def compact_results(spark: SparkSession, results: str, output: str) -> DataFrame
     stored = table.groupBy(*_SYMBOL_DAY).agg(
         F.count("*").alias("windows_kept"), F.max_by("latest_close", "window_end").alias("last_close")
     )
-    merged = sources.join(stored, _SYMBOL_DAY).join(conflicts, _SYMBOL_DAY)
-    return merged.select(*_SYMBOL_DAY, "source_files", "lines_read", "windows_kept", "conflicting_windows", "last_close")
+    return (
+        sources.join(stored, _SYMBOL_DAY)
+        .join(conflicts, _SYMBOL_DAY)
+        .select(*_SYMBOL_DAY, "source_files", "lines_read", "windows_kept", "conflicting_windows", "last_close")
+    )

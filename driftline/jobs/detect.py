@@ -87,7 +87,7 @@ def backfill_late_windows(
     )
     repaired = materialize(detect_combined(nearby, BARS, settings).join(touched.drop("window_start"), _WINDOW_KEY))
 
-    before = table.read_near(repaired).select(*_WINDOW_KEY, *(F.col(name).alias(f"old_{name}") for name in ("ewma", "z_score")))
+    before = table.read_near(repaired).selectExpr(*_WINDOW_KEY, "ewma AS old_ewma", "z_score AS old_z_score")
     table.merge(repaired.drop("late_count"))
     return repaired.join(before, _WINDOW_KEY, "left").select(
         *_WINDOW_KEY, "value_count", "late_count", "latest_close", "ewma", "z_score", "old_ewma", "old_z_score"

@@ -141,10 +141,13 @@ def _track(
     return RunningJob([query], lambda: read_table(spark, output, recurrence.output_schema).drop("batch"))
 
 
-def score_feed(spark: SparkSession, feed: str, models: str, output: str, checkpoint: str, pace: Pace = LIVE) -> RunningJob:
+def score_feed(
+    spark: SparkSession, feed: str, models: str, output: str, checkpoint: str, pace: Pace = LIVE
+) -> RunningJob:
     """Score each arriving bar's move against the models that ``learn_moves`` had stored when this job started."""
     scored = score_moves(read_bar_stream(spark, feed, pace.max_files), read_table(spark, models))
-    return _append(scored.select("file_path", "line_no", "symbol", "ts", "z_score", "is_anomaly"), output, checkpoint, pace)
+    lines = scored.select("file_path", "line_no", "symbol", "ts", "z_score", "is_anomaly")
+    return _append(lines, output, checkpoint, pace)
 
 
 def keep_suggestions(spark: SparkSession, results: str, output: str, checkpoint: str, pace: Pace = LIVE) -> RunningJob:

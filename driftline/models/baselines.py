@@ -108,7 +108,8 @@ def multivariate_outliers(bars: DataFrame, min_bars: int = 30, limit: float = OU
     a, b, c = (F.try_divide(F.col(name) - F.col(f"{name}_mean"), F.col(f"{name}_stddev")) for name in features)
     own = a * a * (1 - bc * bc) + b * b * (1 - ac * ac) + c * c * (1 - ab * ab)
     mixed = a * b * (ac * bc - ab) + a * c * (ab * bc - ac) + b * c * (ab * ac - bc)
-    scored = points.join(models, "symbol").select("symbol", "ts", ((own + 2 * mixed) / determinant).alias("outlier_score"))
+    distance = (own + 2 * mixed) / determinant
+    scored = points.join(models, "symbol").select("symbol", "ts", distance.alias("outlier_score"))
     return scored.withColumn("is_outlier", exceeds("outlier_score", limit))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.indicators import z_anomaly
 from driftline.operators.blocks import running, whole
+from driftline.operators.cleaning import having
 from driftline.settings import DEFAULTS
 
 _BINS_PER_UNIT = 16
@@ -22,8 +23,8 @@ def fit_thresholds(
     """
     if not 0 < percentile <= 100:
         raise ValueError(f"percentile must be above 0 and at most 100, got {percentile}")
-    size = F.abs("z_score")
-    binned = windows.where(size.isNotNull()).select("symbol", size.alias("size"), F.floor(size * _BINS_PER_UNIT).alias("bin"))
+    sizes = having(windows, "z_score").select("symbol", F.abs("z_score").alias("size"))
+    binned = sizes.withColumn("bin", F.floor(F.col("size") * _BINS_PER_UNIT))
     by_bin = Window.partitionBy("symbol").orderBy("bin")
     below = F.sum("count").over(running(by_bin)) - F.col("count")
     total = F.sum("count").over(whole(by_bin))
@@ -53,7 +54,7 @@ def try_thresholds(windows: DataFrame, thresholds: DataFrame, default: float = D
 
 def _flag_counts(windows: DataFrame, thresholds: DataFrame, default: float) -> DataFrame:
     return (
-        windows.where(F.col("z_score").isNotNull())
+        having(windows, "z_score")
         .join(thresholds, "symbol", "left")
         .groupBy("symbol")
         .agg(

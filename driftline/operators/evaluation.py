@@ -119,7 +119,8 @@ def reversion_after_alert(
 
 def final_labels(verdicts: DataFrame) -> DataFrame:
     """The analysts' last decided verdict on each symbol and time, as ``label``."""
-    return having(verdicts, "is_anomaly").groupBy("symbol", "ts").agg(F.max_by("is_anomaly", "review_id").alias("label"))
+    decided = having(verdicts, "is_anomaly")
+    return decided.groupBy("symbol", "ts").agg(F.max_by("is_anomaly", "review_id").alias("label"))
 
 
 def threshold_accuracy(

@@ -1,4 +1,4 @@
-"""Symbols that move together, to judge whether an anomaly is a symbol's own."""
+"""Symbols that move together, to tell whether an anomaly is a symbol's own."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def peer_correlation(bars: DataFrame, watchlist: DataFrame, min_shared: int = 30
     """
     peers = having(watchlist, "peer_group_id").select("symbol", "peer_group_id")
     returns = materialize(minute_returns(bars).select("symbol", "ts", "log_return"))
-    active = returns.groupBy("symbol").count().where(F.col("count") >= min_shared).select("symbol").join(peers, "symbol")
+    active = peers.join(returns.groupBy("symbol").count().where(F.col("count") >= min_shared), "symbol", "left_semi")
     minute = ["peer_group_id", "ts"]
     moves = returns.join(active, "symbol").repartition(task_count(bars.sparkSession), *minute)
     left = moves.withColumnsRenamed({"symbol": "symbol_a", "log_return": "a"})

@@ -70,7 +70,8 @@ def robust_zscore(rows: DataFrame, series: Series, settings: DetectorSettings =
     group = window_group(series.keys)
     by_value = _mark_middle(assign_windows(levels, series.keys, F.col(PANE), length, slide), group, series.value)
     centred = by_value.withColumn("median_price", F.avg("_middle").over(Window.partitionBy(*group)))
-    by_distance = _mark_middle(centred.withColumn("_distance", F.abs(value - F.col("median_price"))), group, "_distance")
+    distances = centred.withColumn("_distance", F.abs(value - F.col("median_price")))
+    by_distance = _mark_middle(distances, group, "_distance")
     windows = by_distance.groupBy(*group).agg(
         F.max_by(value, F.when(F.col("_closes_pane"), F.col(PANE))).alias("latest_close"),
         F.max("median_price").alias("median_price"),

@@ -126,9 +126,9 @@ def window_moments(rows: DataFrame, series: Series, length: Operand, slide: Oper
     narrow = usable_rows(rows, series).select(*series.columns)
     spread, starts = _in_stretches(narrow, series.keys, F.unix_micros(series.ts), length, slide, lengths=3)
     in_order = Window.partitionBy(*series.keys, _STRETCH).orderBy(*series.order)
-    numbered = spread.withColumns({"_place": F.row_number().over(in_order), "_rows": F.count("*").over(whole(in_order))})
     return (
-        numbered.where(F.col("_rows") >= as_column(min_periods))
+        spread.withColumns({"_place": F.row_number().over(in_order), "_rows": F.count("*").over(whole(in_order))})
+        .where(F.col("_rows") >= as_column(min_periods))
         .withColumn(START, F.explode(starts))
         .groupBy(*window_group(series.keys))
         .agg(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators import change_points, drift, evaluation, peers, reports, sketches
-from driftline.plans.inputs import load_final_bars, trade_windows
+from driftline.plans.inputs import load_final_bars, load_trades, trade_windows
+from driftline.settings import TICKS
 from driftline.sources.tables import load_table
 
 
@@ -40,7 +41,7 @@ def daily_detector_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_zscore_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's estimated distribution of z-scores across the market, to judge the alert threshold."""
+    """Each day's estimated distribution of z-scores across the market, to check the alert threshold."""
     return sketches.zscore_quantiles(trade_windows(spark, data_dir))
 
 

@@ -79,8 +79,8 @@ def backfill_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exports_to_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trend per symbol from the whole flow: raw exports to feed, feed to results, results to suggestion."""
-    folder = scratch_folder(spark)
-    return detect.exports_to_suggestions(spark, table_path(data_dir, "raw_exports"), f"{folder}/feed", f"{folder}/results")
+    exports, folder = table_path(data_dir, "raw_exports"), scratch_folder(spark)
+    return detect.exports_to_suggestions(spark, exports, f"{folder}/feed", f"{folder}/results")
 
 
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that learn from history before they judge."""
+"""Queries that learn from history before they score."""
 
 from __future__ import annotations
 

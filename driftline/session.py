@@ -12,8 +12,10 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression would triple the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One micro-batch can need more generated classes than the hundred that Spark keeps by default.
+    # A micro-batch can need more generated classes than the hundred that Spark keeps by default, and streams can
+    # share them only if their sessions are not isolated.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Rows meet per-symbol tables in joins on the symbol alone. Spark splits the dominant symbol's share of such
     # a join even where that costs the next step a shuffle.

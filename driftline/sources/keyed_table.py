@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftline.operators.ordering import dedupe_keep_last
 from driftline.sources import storage
 from driftline.sources.snapshots import latest_snapshot, publishing, write_partitioned
 
@@ -91,7 +90,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, places: dict[str, str]) -> None:
         with publishing(self.spark, self.folder) as snapshot:
             write_partitioned(rows.withColumn(_PART, self._partition), snapshot, _PART)
-            written = (name.removeprefix(f"{_PART}=") for name in storage.list_names(self.spark, snapshot, f"{_PART}=*"))
+            written = (name.partition("=")[2] for name in storage.list_names(self.spark, snapshot, f"{_PART}=*"))
             places = places | dict.fromkeys(written, snapshot.rpartition("/")[2])
             index = {"schema": rows.schema.jsonValue(), "partitions": places}
             storage.write_text(self.spark, f"{snapshot}/{_INDEX}", json.dumps(index))

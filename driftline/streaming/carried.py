@@ -86,9 +86,10 @@ def running_ewma(alpha: float = DEFAULTS.alpha) -> Recurrence:
 def trend_changes(alpha: float = DEFAULTS.alpha) -> Recurrence:
     """The final bars at which the close crosses its running EWMA, with the length of the trend that they end."""
     check_alpha(alpha)
+    run = "symbol string, ts timestamp, trend string"
     return Recurrence(
-        output_schema="symbol string, ts timestamp, trend string, close double, series_ewma double, previous_run_bars long",
-        state_schema="symbol string, ts timestamp, trend string, series_ewma double, values_seen long, run_start long",
+        output_schema=f"{run}, close double, series_ewma double, previous_run_bars long",
+        state_schema=f"{run}, series_ewma double, values_seen long, run_start long",
         advance=partial(_trend_runs, alpha=alpha),
         output=_run_starts,
         remember=lambda runs, _state: _open_runs(runs),
@@ -120,4 +121,5 @@ def _run_starts(runs: DataFrame) -> DataFrame:
 
 
 def _open_runs(runs: DataFrame) -> DataFrame:
-    return latest_row(runs, FINAL_BARS).select("symbol", "ts", "trend", "last.series_ewma", "last.values_seen", "run_start")
+    newest = latest_row(runs, FINAL_BARS)
+    return newest.select("symbol", "ts", "trend", "last.series_ewma", "last.values_seen", "run_start")

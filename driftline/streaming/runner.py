@@ -131,7 +131,9 @@ def write_console(rows: DataFrame, mode: str = "update", max_rows: int = 100) ->
     return rows.writeStream.outputMode(mode).format("console").options(truncate=False, numRows=max_rows)
 
 
-def run_checkpointed(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace = LIVE) -> StreamingQuery:
+def run_checkpointed(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace = LIVE
+) -> StreamingQuery:
     """Start a stream, continuing from the offsets and state in ``checkpoint`` if there are any."""
     trigger = {"availableNow": True} if pace.once else {"processingTime": pace.interval or NO_PAUSE.interval}
     conf = STREAM_CONF | {"spark.sql.shuffle.partitions": str(task_count(spark))}

@@ -61,7 +61,7 @@ def ticks_outside_bar(ticks: DataFrame, bars: DataFrame, delay: str = DEFAULTS.d
     """Pair each trade with every version of the bar that covers it, and keep those priced outside its range.
 
     The clock minute is part of the join key, which spreads a dominant symbol over the cluster and spares comparing
-    each trade with all its symbol's buffered bars. A bar that starts off the minute is filed under both that it touches.
+    each trade with all its symbol's buffered bars. A bar that starts off the minute is filed under both minutes.
     """
     touched = F.array(floor_micros("ts", MINUTE), floor_micros(shift_time("ts", MINUTE - 1), MINUTE))
     ranges = (

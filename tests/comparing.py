@@ -26,9 +26,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
-    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + inexact]) for table in (actual, expected))
+    exact = [name for name, kind in _types(actual) if "double" not in kind]
+    inexact = [name for name, kind in _types(actual) if kind == "double"]
+    order = [(name, "ascending") for name in exact + inexact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name].cast(actual[name].type)
         if pa.types.is_list(ours.type):

@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny Spark jobs finish sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        # Lets all streams share their generated code.
-        "spark.sql.artifact.isolation.enabled": "false",
         # No result may depend on the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -21,7 +21,7 @@ SYMBOLS = ["HOT", "hot", "HOT ", "A.B", "", 'x,"y"/z=%41+', "Ünï\U0001f4c8", "
 SESSIONS = [datetime(2024, 3, day, 23, 20, tzinfo=UTC) for day in (5, 6, 7, 8, 11, 12)]
 SESSION_MINUTES = 70
 
-_EVENTS = pa.schema([("event_id", pa.int64()), ("ts", pa.timestamp("us")), ("event_type", pa.string()), ("value", pa.float64())])
+_EVENTS = pa.schema({"event_id": "int64", "ts": "timestamp[us]", "event_type": "string", "value": "double"})
 _BAD_NUMBERS = [None, NAN, INF, -INF, 0.0, -1.0]
 _BAD_FIELDS = ["", "NaN", "n/a", "1e999", " 1", "1d", "0x10", "2024-02-30 10:00:00", "2024-03-07 24:00:00", "2024-03"]
 _GOOD_FIELDS = ["+1.5", "2.1E-13", ".5", "7.", "-3"]
@@ -82,7 +82,8 @@ def _ticks_and_bars(chance: random.Random) -> tuple[list[dict], list[dict]]:
                 prices.append(cents / 100)
                 trade = _tick(chance, next(ids), symbol, minute + timedelta(seconds=second), prices[-1])
                 ticks += [trade] * chance.choices([1, 2, 9], [94, 5, 1])[0]
-            bars += [_bar(chance, next(ids), symbol, minute, prices) for _ in range(chance.choices([1, 2, 4], [90, 8, 2])[0])]
+            versions = chance.choices([1, 2, 4], [90, 8, 2])[0]
+            bars += [_bar(chance, next(ids), symbol, minute, prices) for _ in range(versions)]
     return ticks, bars
 
 
@@ -149,7 +150,8 @@ def _raw_exports(chance: random.Random, bars: list[dict]) -> list[dict]:
         for download in range(3):
             header = chance.choice(["Field,Open,High,Low,Close,Volume"] * 3 + ["Field,Close,High,Low,Open,Volume"])
             lines = _bar_lines(chance, own[download * 40 :][:90], "ts open high low close volume")
-            files.append(_file(chance, f"raw/{download}/{number}_ohlc.csv", symbol, [header, "", "Datetime,,,,,", *lines]))
+            preamble = [header, "", "Datetime,,,,,"]
+            files.append(_file(chance, f"raw/{download}/{number}_ohlc.csv", symbol, preamble + lines))
     return [*files, _file(chance, "raw/0/NEW_ohlc.csv", "NEW", ["", "", "", "2024-03-05 10:00:00,1,1,1,1,1"])]
 
 
@@ -158,7 +160,8 @@ def _feed_files(chance: random.Random, bars: list[dict]) -> list[dict]:
     for number, symbol in enumerate(SYMBOLS):
         own = [row for row in bars if row["symbol"] == symbol][-60:]
         for place in range(len(own)):
-            lines = _bar_lines(chance, own[place : place + chance.choice([1, 1, 3])], "ts open high low close close volume")
+            sent = own[place : place + chance.choice([1, 1, 3])]
+            lines = _bar_lines(chance, sent, "ts open high low close close volume")
             suffix = chance.choices([".csv", ".csv.tmp", ".CSV"], [94, 3, 3])[0]
             files.append(_file(chance, f"in/{number}/row_{place}{suffix}", symbol, [",".join(FEED_HEADER), *lines]))
     return files
@@ -175,9 +178,11 @@ def _result_files(chance: random.Random) -> list[dict]:
         scores = number(-2.341, 0.0, 2, 2.718), z_flag, number(101.25, 103), number(99), band_flag
         return _line(chance, [end - timedelta(minutes=5), end, *prices, *scores], 0.04)
 
-    names = ["part-{}.csv"] * 8 + ["backup_{}.csv", "part-{}.csv.tmp"]
+    def name(place: int) -> str:
+        return chance.choice(["part-{}.csv"] * 8 + ["backup_{}.csv", "part-{}.csv.tmp"]).format(place)
+
     return [
-        _file(chance, f"out/{folder}/{chance.choice(names).format(place)}", symbol, [line() for _ in range(chance.randint(1, 8))])
+        _file(chance, f"out/{folder}/{name(place)}", symbol, [line() for _ in range(chance.randint(1, 8))])
         for folder, symbol in enumerate(SYMBOLS)
         for place in range(2 if symbol == "RARE" else 20)
     ]

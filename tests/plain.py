@@ -51,7 +51,8 @@ def segments(closes: list[float], total: float | None = None) -> list[list[float
     if len(closes) < 20 or max(closes) - min(closes) <= 1e-9:
         return [closes]
     total = total or cost(closes)
-    gains = {cut: (cost(closes) - cost(closes[:cut]) - cost(closes[cut:])) / total for cut in range(10, len(closes) - 9)}
+    cuts = range(10, len(closes) - 9)
+    gains = {cut: (cost(closes) - cost(closes[:cut]) - cost(closes[cut:])) / total for cut in cuts}
     best = max(gains.values())
     if best <= 0.05 + 1e-9:
         return [closes]

@@ -21,7 +21,7 @@ THIRD_WINDOW = "2024-01-02T14:28:00.000Z,2024-01-02T14:33:00.000Z,101.0,100.72,0
 
 
 def test_exports_are_read_by_position(spark, folder):
-    lines = "2024-01-02 14:30:00+00:00,99.5,100.5,99.0,100.0,1200\r\n\r\noops\r\n2024-01-02 09:31:00-05:00,1,2,3,n/a,900"
+    lines = "2024-01-02 14:30:00+00:00,99.5,101,99,100.0,1200\r\n\r\noops\r\n2024-01-02 09:31:00-05:00,1,2,3,n/a,900"
     raw = write_files(folder("raw"), {"2024-01-03/A+B_ohlc.csv": PREAMBLE + lines, "2024-01-03/BBB_ohlc.csv": ""})
     assert tuples(exports.read_raw_bars(spark, raw), "symbol", "line_no", "ts", "open", "close", "adj_close") == [
         ("A+B", 4, at(0), 99.5, 100.0, 100.0),
@@ -111,6 +111,7 @@ def test_written_results_have_nine_fields_and_suit_both_readers(spark, folder):
     results.write_results(windows, folder("output"))
 
     assert_same_rows(results.read_written_results(spark, folder("output")), windows)
-    assert_same_rows(results.read_results(spark, folder("output")).select(*windows.columns), results.cast_flags(windows))
+    for_the_dashboard = results.read_results(spark, folder("output"))
+    assert_same_rows(for_the_dashboard.select(*windows.columns), results.cast_flags(windows))
     lines = [line for path in Path(folder("output")).rglob("*.csv") for line in path.read_text().splitlines()]
     assert {line.count(",") + 1 for line in lines} == {9}

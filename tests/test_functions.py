@@ -16,7 +16,7 @@ def evaluate(spark, expression, kind, values):
 
 
 def test_valid_times_are_read_as_instants(spark):
-    texts = ["2024-01-02 14:30:00", "2024-01-02T14:30:00.000Z", "2024-01-02 09:30:00-05:00", "2024-01-02T20:00:00+05:30"]
+    texts = [f"2024-01-02{time}" for time in (" 14:30:00", "T14:30:00.000Z", " 09:30:00-05:00", "T20:00:00+05:30")]
     assert evaluate(spark, fields.parse_time, "string", texts) == [OPENING] * 4
 
 

@@ -10,7 +10,7 @@ from driftline.sources.feed import read_feed
 from driftline.sources.snapshots import current
 from driftline.sources.tables import load_table, read_table, table_path
 from tests.comparing import assert_same_rows
-from tests.rows import NAN, at, bar, deliver, tick, tuples, write_files
+from tests.rows import NAN, at, bar, bars_of, deliver, tick, tuples, write_files
 from tests.test_files import FIRST_WINDOW, PREAMBLE, THIRD_WINDOW
 
 
@@ -47,12 +47,13 @@ def test_each_bar_is_either_accepted_or_quarantined_whole(spark, folder):
     )
     assert tuples(accepted, "bar_id") == [(1,)]
     assert quarantine.columns == [*BAR.names, "verdict"]
-    assert dict(tuples(quarantine, "bar_id", "verdict")) == {2: "unknown_symbol", 3: "off_minute", 4: "bad_range", 5: "bad_volume"}
+    verdicts = dict(tuples(quarantine, "bar_id", "verdict"))
+    assert verdicts == {2: "unknown_symbol", 3: "off_minute", 4: "bad_range", 5: "bad_volume"}
 
 
 def test_merging_the_same_downloads_again_changes_nothing(spark, folder):
-    ingest.load_history(spark, deliver(folder("bars"), [bar(step, step, 10) for step in range(3)], BAR), folder("history"))
-    lines = "".join(f"2024-01-02 14:3{minute}:00,10,10,10,{close},100\n" for minute, close in ((1, 10), (2, 11), (3, 12)))
+    ingest.load_history(spark, deliver(folder("bars"), bars_of([10, 10, 10]), BAR), folder("history"))
+    lines = "".join(f"2024-01-02 14:3{minute}:00,10,10,10,{9 + minute},100\n" for minute in (1, 2, 3))
     raw = write_files(folder("raw"), {"AAA_ohlc.csv": PREAMBLE + lines})
     first, second = (ingest.merge_exports(spark, raw, folder("history")) for _ in range(2))
     assert [outcome for _, outcome in tuples(first, "ts", "outcome")] == ["kept", "unchanged", "updated", "inserted"]
@@ -96,7 +97,7 @@ def test_the_whole_flow_gives_the_same_when_run_again(spark, folder):
 
 def test_compaction_and_audit_leave_the_result_files_alone(spark, folder):
     # The damaged file is made up for the test.
-    files = {"AAA/part-0.csv": f"{FIRST_WINDOW}\n{THIRD_WINDOW}\n", "AAA/part-1.csv": THIRD_WINDOW, "AAA/part-2.csv": "oops"}
+    files = {"AAA/0.csv": f"{FIRST_WINDOW}\n{THIRD_WINDOW}\n", "AAA/1.csv": THIRD_WINDOW, "AAA/2.csv": "oops"}
     results = write_files(folder("results"), files)
     for _ in range(2):
         dashboard.compact_results(spark, results, folder("table"))
@@ -110,5 +111,6 @@ def test_compaction_and_audit_leave_the_result_files_alone(spark, folder):
 
 def test_the_dashboard_waits_when_there_is_no_result_yet(spark, folder):
     watchlist = deliver(folder("watchlist"), [{"symbol": "AAA"}], WATCHLIST)
-    assert tuples(dashboard.suggest(spark, folder("results"), watchlist), "symbol", "message") == [("AAA", "waiting for data")]
+    suggestions = dashboard.suggest(spark, folder("results"), watchlist)
+    assert tuples(suggestions, "symbol", "message") == [("AAA", "waiting for data")]
     assert dashboard.chart(spark, folder("results")).collect() == []

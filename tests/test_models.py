@@ -53,7 +53,8 @@ def test_the_best_weight_equals_brute_force_across_days_and_pieces(spark):
     closes = [100 + math.sin(step / 40) + chance.gauss(0, 0.2) for step in range(2500)]
 
     def rmse(alpha):
-        return math.sqrt(fmean((close - level) ** 2 for close, level in zip(closes[1:], plain.running_ewma(closes, alpha))))
+        predictions = plain.running_ewma(closes, alpha)
+        return math.sqrt(fmean((close - level) ** 2 for close, level in zip(closes[1:], predictions)))
 
     rows = bars_of(closes) + bars_of([5] * 30, "FLAT") + bars_of(closes[:29], "SHORT")
     fitted = smoothing_weight.fit_ewma_alpha(final_bars(frame(spark, rows, BAR)))
@@ -132,12 +133,14 @@ def test_the_classifier_ranks_held_out_bars_well_and_can_be_reloaded(spark, data
 
     decided = records(load_table(spark, data_dir, "anomaly_reviews").dropna(), "review_id")
     labels = {(row["symbol"], row["ts"]): row["is_anomaly"] for row in decided}
-    real, false = ([scored[key] for key in labels.keys() & scored.keys() if labels[key] == side] for side in (True, False))
+    held_out = labels.keys() & scored.keys()
+    real, false = ([scored[key] for key in held_out if labels[key] == side] for side in (True, False))
     area = fmean((high > low) + (high == low) / 2 for high in real for low in false)
     assert area >= 0.8
     report = json.loads(Path(current(spark, folder("model")), "report.json").read_text())
     assert report["held_out_area_under_roc"] == approx(area, abs=0.01)
-    assert_same_rows(learn.classify_bars(spark, bars, folder("model")).join(scores, ["symbol", "ts"], "left_semi"), scores)
+    reloaded = learn.classify_bars(spark, bars, folder("model"))
+    assert_same_rows(reloaded.join(scores, ["symbol", "ts"], "left_semi"), scores)
 
 
 def test_features_are_finite_and_never_look_ahead(spark, hostile_dir):
@@ -155,7 +158,7 @@ def test_held_out_verdicts_never_change_a_score(spark, folder, earlier_verdicts)
 
     def scores_with(held_out):
         verdicts = [*zip(minutes, earlier_verdicts), *((minute, held_out) for minute in minutes[4:])]
-        rows = [{"review_id": minute, "symbol": "AAA", "ts": at(minute), "is_anomaly": said} for minute, said in verdicts]
+        rows = [{"review_id": when, "symbol": "AAA", "ts": at(when), "is_anomaly": said} for when, said in verdicts]
         return learn.train_classifier(spark, bars, deliver(folder(str(held_out)), rows, VERDICT), folder("model"))
 
     scores = scores_with(True)

@@ -27,7 +27,8 @@ def test_components_of_a_graph_that_no_batch_sees_whole(spark):
 def test_leaving_crowded_events_out_of_the_search_loses_no_link(spark, crowded):
     chance = random.Random(2)
     events = [(minute, side) for minute in range(1, 50) for side in (-3.0, 3.0)]
-    flags = {f"S{number:02}": {(0, 3.0), *chance.sample(events, chance.choice([0, 1, 5, 29, 30, 45]))} for number in range(30)}
+    sizes = [0, 1, 5, 29, 30, 45]
+    flags = {f"S{number:02}": {(0, 3.0), *chance.sample(events, chance.choice(sizes))} for number in range(30)}
     sectors = {symbol: chance.choice(["a", "a", "b", None]) for symbol in flags}
     rows = [
         {"symbol": symbol, "window_end": at(minute), "z_score": z, "is_z_anomaly": True}
@@ -39,7 +40,7 @@ def test_leaving_crowded_events_out_of_the_search_loses_no_link(spark, crowded):
     found = tuples(coincidence_links(windows, watchlist, crowded=crowded), "symbol_a", "symbol_b")
 
     def linked(a, b):
-        shared = len(flags[a] & flags[b])
-        return sectors[a] and sectors[a] == sectors[b] and shared >= 2 and 10 * shared >= min(len(flags[a]), len(flags[b]))
+        shared, fewer = len(flags[a] & flags[b]), min(len(flags[a]), len(flags[b]))
+        return sectors[a] and sectors[a] == sectors[b] and shared >= 2 and 10 * shared >= fewer
 
     assert sorted(tuple(sorted(pair)) for pair in found) == [pair for pair in combinations(flags, 2) if linked(*pair)]

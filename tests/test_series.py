@@ -43,7 +43,8 @@ def test_series_ewma_equals_the_recurrence(spark, long_walk, alpha, block):
 def test_series_ewma_ignores_gaps_and_keeps_a_flat_price_exact(spark):
     rising = [bar(step, step * 3000, close) for step, close in enumerate([100, 102, 101, 105, 103])]
     flat = [bar(10 + step, step * 45, 100.21, "FLAT") for step in range(9)]
-    levels = [level for _, level in tuples(series_ewma(frame(spark, rising + flat, BAR), BARS, 0.25), "bar_id", "series_ewma")]
+    smoothed = series_ewma(frame(spark, rising + flat, BAR), BARS, 0.25)
+    levels = [level for _, level in tuples(smoothed, "bar_id", "series_ewma")]
     assert levels[:5] == approx([100, 100.5, 100.625, 101.71875, 102.0390625])
     assert levels[5:] == [100.21] * 9
 
@@ -62,7 +63,8 @@ def test_runs_are_joined_across_blocks(spark, block):
     closes = [side for side in [1, 2] * 20 for _ in range(chance.choice([1, 1, 2, 5, 30]))]
     labelled = frame(spark, bars_of(closes), BAR).withColumn("side", F.col("close"))
     runs = records(label_runs(labelled, replace(BARS, block=block), "side"), "first_ts")
-    assert [(run["side"], run["row_count"]) for run in runs] == [(side, len(list(run))) for side, run in groupby(closes)]
+    expected = [(side, len(list(run))) for side, run in groupby(closes)]
+    assert [(run["side"], run["row_count"]) for run in runs] == expected
 
 
 def test_a_gap_ends_a_run(spark):

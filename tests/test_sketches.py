@@ -29,7 +29,8 @@ def test_quantile_bands(spark, hostile_dir):
         SELECT symbol, time_bucket(INTERVAL 15 MINUTE, ts) + to_minutes(15 * ahead) AS window_end,
             list(price ORDER BY ts, tick_id) AS prices
         FROM used_ticks, range(1, 5) AS offsets(ahead) GROUP BY ALL"""
-    for row, exact in paired(analysis.approx_quantile_bands(spark, hostile_dir), hostile_dir, sql, "symbol", "window_end"):
+    bands = analysis.approx_quantile_bands(spark, hostile_dir)
+    for row, exact in paired(bands, hostile_dir, sql, "symbol", "window_end"):
         prices, lower, upper = exact["prices"], row["lower_band"], row["upper_band"]
         assert (row["value_count"], row["latest_close"]) == (len(prices), prices[-1])
         assert row["is_band_anomaly"] == (lower != upper and not lower <= prices[-1] <= upper)

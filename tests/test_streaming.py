@@ -28,7 +28,8 @@ def job(spark, folder):
 
     def bind(start, **options):
         Path(folder("inbox")).mkdir(exist_ok=True)
-        return partial(start, spark, folder("inbox"), output=folder("output"), checkpoint=folder("checkpoint"), **options)
+        folders = {"output": folder("output"), "checkpoint": folder("checkpoint")}
+        return partial(start, spark, folder("inbox"), **folders, **options)
 
     return bind
 

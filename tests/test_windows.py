@@ -84,7 +84,8 @@ def test_statistics_equal_the_plain_formulas_however_the_work_is_split(spark, sc
 def test_medians_are_exact(spark, scattered):
     found = records(scores.robust_zscore(frame(spark, scattered, BAR), BARS), "window_start")
     points = [(row["ts"], row["close"]) for row in scattered]
-    for row, closes in zip(found, plain.windows(points, timedelta(minutes=5), timedelta(minutes=1)).values(), strict=True):
+    contents = plain.windows(points, timedelta(minutes=5), timedelta(minutes=1))
+    for row, closes in zip(found, contents.values(), strict=True):
         middle = median(closes)
         expected = closes[-1], middle, median(abs(close - middle) for close in closes)
         assert (row["latest_close"], row["median_price"], row["mad"]) == approx(expected, abs=1e-9)
