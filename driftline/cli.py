@@ -11,7 +11,7 @@ from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.jobs import dashboard, detect, ingest, learn, live
+from driftline.jobs import dashboard, detect, ingest, learn, live, upkeep
 from driftline.plans.catalog import QUERIES
 from driftline.session import build_session
 from driftline.sources.snapshots import publish_table
@@ -62,6 +62,7 @@ JOBS = (
     learn.calibrate_thresholds,
     learn.train_classifier,
     learn.classify_bars,
+    upkeep.list_expired,
     query,
 )
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.functions.indicators import z_anomaly, z_score
 from driftline.functions.numeric import TOLERANCE, varies
 from driftline.operators.cleaning import having
 from driftline.operators.components import connected_components
 from driftline.operators.returns import minute_returns
 from driftline.session import task_count
+from driftline.settings import DEFAULTS
 from driftline.sources.scratch import materialize
 
 _PAIR = ["symbol_a", "symbol_b"]
@@ -40,6 +42,24 @@ def peer_correlation(bars: DataFrame, watchlist: DataFrame, min_shared: int = 30
     )
 
 
+def sector_adjusted_moves(bars: DataFrame, watchlist: DataFrame, threshold: float = DEFAULTS.threshold) -> DataFrame:
+    """Each one-minute return less the mean of its sector's other symbols, scored against the symbol's own history.
+
+    Takes final bars. The others' mean follows from the sector's total, so no two symbols are ever paired.
+    """
+    sectors = having(watchlist, "sector").select("symbol", "sector")
+    returns = materialize(minute_returns(bars).join(sectors, "symbol").select("symbol", "sector", "ts", "log_return"))
+    totals = returns.groupBy("sector", "ts").agg(F.sum("log_return").alias("total"), F.count("*").alias("symbols"))
+    own = F.col("log_return")
+    others = (F.col("total") - own) / (F.col("symbols") - 1)
+    moves = returns.join(totals.where(F.col("symbols") > 1), ["sector", "ts"]).select(
+        "symbol", "ts", own, others.alias("sector_return"), (own - others).alias("own_return")
+    )
+    usual = moves.groupBy("symbol").agg(F.avg("own_return").alias("mean"), F.stddev_samp("own_return").alias("stddev"))
+    scored = moves.join(usual, "symbol").withColumn("z_score", z_score("own_return", "mean", "stddev"))
+    return scored.select(*moves.columns, "z_score", z_anomaly("z_score", threshold).alias("is_anomaly"))
+
+
 def coincidence_links(
     windows: DataFrame, watchlist: DataFrame, min_shared: int = 2, min_share: float = 0.1, crowded: int = 64
 ) -> DataFrame:

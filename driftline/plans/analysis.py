@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.operators import change_points, drift, evaluation, peers, reports, sketches
+from driftline.operators import blind_spots, change_points, drift, evaluation, peers, reports, sketches
 from driftline.plans.inputs import load_final_bars, load_trades, trade_windows
 from driftline.settings import TICKS
 from driftline.sources.tables import load_table
@@ -80,6 +80,26 @@ def peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.peer_correlation(load_final_bars(spark, data_dir), load_table(spark, data_dir, "watchlist"))
 
 
+def sector_adjusted_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's return with its sector's taken out, so that only a symbol's own surprises are flagged."""
+    return peers.sector_adjusted_moves(load_final_bars(spark, data_dir), load_table(spark, data_dir, "watchlist"))
+
+
+def stuck_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of ten or more bars with an unchanging close, which the detectors take for calm."""
+    return blind_spots.stuck_prices(load_final_bars(spark, data_dir))
+
+
+def overnight_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move from each day's last close to the next day's first, which no window sees."""
+    return blind_spots.overnight_gaps(load_final_bars(spark, data_dir))
+
+
+def bad_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lone trades far from both their neighbours: reporting errors that would pass for anomalies."""
+    return blind_spots.bad_prints(load_trades(spark, data_dir))
+
+
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What following the buy and short suggestions would have earned, against simply holding."""
     return evaluation.signal_backtest(load_final_bars(spark, data_dir))

@@ -94,3 +94,11 @@ class KeyedTable:
             places = places | dict.fromkeys(written, snapshot.rpartition("/")[2])
             index = {"schema": rows.schema.jsonValue(), "partitions": places}
             storage.write_text(self.spark, f"{snapshot}/{_INDEX}", json.dumps(index))
+
+
+def snapshots_behind(spark: SparkSession, snapshot: str) -> set[str]:
+    """The snapshots that hold the partitions of a keyed table's snapshot. Other outputs have none."""
+    if not storage.exists(spark, f"{snapshot}/{_INDEX}"):
+        return set()
+    index = json.loads(storage.read_text(spark, f"{snapshot}/{_INDEX}"))
+    return {f"{snapshot.rpartition('/')[0]}/{name}" for name in index["partitions"].values()}

@@ -24,23 +24,32 @@ _MARKER = "_PUBLISHED"
 @contextmanager
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield the path of a new snapshot, which becomes the current one if the block ends without an error."""
-    names = storage.list_names(spark, folder, _NAME_PATTERN)
-    number = int(names[-1][1:]) + 1 if names else 1
+    earlier = list_snapshots(spark, folder)
+    number = int(earlier[-1][-_DIGITS:]) + 1 if earlier else 1
     snapshot = f"{folder}/v{number:0{_DIGITS}d}"
     yield snapshot
     storage.write_text(spark, f"{snapshot}/{_MARKER}", "")
 
 
+def list_snapshots(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a folder's snapshots, complete or not, oldest first."""
+    return [f"{folder}/{name}" for name in storage.list_names(spark, folder, _NAME_PATTERN)]
+
+
+def is_published(spark: SparkSession, snapshot: str) -> bool:
+    return storage.exists(spark, f"{snapshot}/{_MARKER}")
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
     """The path of the folder's newest complete snapshot, if it has one."""
-    snapshots = (f"{folder}/{name}" for name in reversed(storage.list_names(spark, folder, _NAME_PATTERN)))
-    return next((snapshot for snapshot in snapshots if storage.exists(spark, f"{snapshot}/{_MARKER}")), None)
+    newest_first = reversed(list_snapshots(spark, folder))
+    return next((snapshot for snapshot in newest_first if is_published(spark, snapshot)), None)
 
 
 def current(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: its newest complete snapshot, or the path itself if it is an ordinary file or folder."""
     snapshot = latest_snapshot(spark, path)
-    if snapshot is None and storage.list_names(spark, path, _NAME_PATTERN):
+    if snapshot is None and list_snapshots(spark, path):
         raise FileNotFoundError(f"no run has completed its output in {path}")
     return snapshot or path
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from driftline.jobs.upkeep import list_expired
 from driftline.session import default_conf
 from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
@@ -70,6 +71,13 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     assert tuples(table.read(), "key", "value") == [(1, 5), (2, 2), (11, 11)]
 
 
+def test_only_snapshots_that_nothing_needs_are_listed_as_expired(spark, table):
+    for value in (3, 4):
+        table.merge(entries(spark, (1, value)))
+    assert tuples(list_expired(spark, table.folder, keep=1), "path") == [(f"{table.folder}/v00000002",)]
+    assert tuples(list_expired(spark, table.folder, keep=2), "path") == []
+
+
 def test_working_space_lies_in_the_configured_folder(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
