@@ -54,3 +54,9 @@ def log_ratio(numerator: Operand, denominator: Operand) -> Column:
 def varies(value: Operand) -> Column:
     """Aggregate: whether the group holds two different values."""
     return exceeds(F.max(value), F.min(value))
+
+
+def correlation(one: Operand, other: Operand) -> Column:
+    """Aggregate: Pearson's correlation, kept within [-1, 1]. NULL for a constant side, where ``corr`` would fail."""
+    pearson = F.try_divide(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other))
+    return F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)

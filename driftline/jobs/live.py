@@ -104,7 +104,7 @@ def watch(
     }[detector]
     windows = detect(*_bar_stream(spark, source, source_format, pace), settings)
     if output is None:
-        return RunningJob([run_checkpointed(spark, write_console(windows), checkpoint, pace)], None)
+        return RunningJob([run_checkpointed(spark, write_console(windows), checkpoint, pace, holds_rows=False)], None)
 
     def log_changes(changed: DataFrame, batch: int) -> None:
         _with_revision(changed, batch).write.parquet(output, mode="append")
@@ -114,7 +114,8 @@ def watch(
         return dedupe_keep_last(reports, _WINDOW_KEY, ["revision"]).drop("revision")
 
     storage.make_folder(spark, output)
-    return RunningJob([run_checkpointed(spark, emit_updates(windows, log_changes), checkpoint, pace)], read)
+    query = run_checkpointed(spark, emit_updates(windows, log_changes), checkpoint, pace, holds_rows=False)
+    return RunningJob([query], read)
 
 
 def track_series_ewma(
@@ -193,9 +194,10 @@ def _append_unseen(ticks: DataFrame, folder: str) -> None:
     dates, least, greatest = ticks.agg(F.collect_set("trade_date"), F.min("tick_id"), F.max("tick_id")).first()
     if not dates:
         return
-    stored = read_table(ticks.sparkSession, folder, ticks.schema)
-    known = stored.where(F.col("trade_date").isin(dates) & F.col("tick_id").between(least, greatest))
-    unseen = ticks.distinct().join(known.select("tick_id"), "tick_id", "left_anti")
+    spark = ticks.sparkSession
+    stored = [path for date in dates if storage.exists(spark, path := f"{folder}/trade_date={date}")]
+    known = spark.read.schema("tick_id long").parquet(*stored).where(F.col("tick_id").between(least, greatest))
+    unseen = ticks.distinct().join(known, "tick_id", "left_anti")
     unseen.write.parquet(folder, mode="append", partitionBy="trade_date")
 
 
@@ -227,7 +229,7 @@ def keep_windows(
     def merge(changed: DataFrame, batch: int) -> None:
         table.merge(_with_revision(changed, batch))
 
-    query = run_checkpointed(spark, emit_updates(windows, merge), checkpoint, pace)
+    query = run_checkpointed(spark, emit_updates(windows, merge), checkpoint, pace, holds_rows=False)
     return RunningJob([query], lambda: table.read(_with_revision(windows, 0).schema))
 
 
@@ -295,7 +297,7 @@ def report_ticks_outside_bar(
 ) -> RunningJob:
     """Match the trade and bar streams and append each trade that is priced outside its minute's bar."""
     streams = stream_table(spark, ticks, TICK, pace.max_files), stream_table(spark, bars, BAR, pace.max_files)
-    return _append(trades.ticks_outside_bar(*streams, delay), output, checkpoint, pace)
+    return _append(trades.ticks_outside_bar(*streams, delay), output, checkpoint, pace, holds_rows=False)
 
 
 def _bar_stream(spark: SparkSession, source: str, source_format: Format, pace: Pace) -> tuple[DataFrame, Series]:
@@ -313,7 +315,7 @@ def _with_revision(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn("revision", F.lit(batch).cast("long"))
 
 
-def _append(rows: DataFrame, output: str, checkpoint: str, pace: Pace) -> RunningJob:
+def _append(rows: DataFrame, output: str, checkpoint: str, pace: Pace, holds_rows: bool = True) -> RunningJob:
     spark = rows.sparkSession
-    query = run_checkpointed(spark, emit_final(rows, output), checkpoint, pace)
+    query = run_checkpointed(spark, emit_final(rows, output), checkpoint, pace, holds_rows)
     return RunningJob([query], lambda: read_table(spark, output, rows.schema))

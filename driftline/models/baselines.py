@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.clock import floor_time
 from driftline.functions.indicators import z_anomaly, z_score
-from driftline.functions.numeric import exceeds, is_non_negative, is_positive, log_ratio, varies
+from driftline.functions.numeric import correlation, exceeds, is_non_negative, is_positive, log_ratio, varies
 from driftline.operators.blocks import look_back
 from driftline.operators.cleaning import having
 from driftline.operators.returns import close_before
@@ -99,7 +99,7 @@ def multivariate_outliers(bars: DataFrame, min_bars: int = 30, limit: float = OU
             F.least(F.count("*") >= min_bars, *map(varies, features)).alias("fitted"),
             *(F.avg(name).alias(f"{name}_mean") for name in features),
             *(F.stddev_samp(name).alias(f"{name}_stddev") for name in features),
-            *(_correlation(one, other).alias(f"{one}_{other}") for one, other in pairs),
+            *(correlation(one, other).alias(f"{one}_{other}") for one, other in pairs),
         )
         .where(F.col("fitted") & ~exceeds(_MIN_DETERMINANT, determinant))
     )
@@ -111,7 +111,3 @@ def multivariate_outliers(bars: DataFrame, min_bars: int = 30, limit: float = OU
     distance = (own + 2 * mixed) / determinant
     scored = points.join(models, "symbol").select("symbol", "ts", distance.alias("outlier_score"))
     return scored.withColumn("is_outlier", exceeds("outlier_score", limit))
-
-
-def _correlation(one: str, other: str) -> Column:
-    return F.try_divide(F.covar_samp(one, other), F.stddev_samp(one) * F.stddev_samp(other))

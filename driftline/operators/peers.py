@@ -1,51 +1,68 @@
-"""Symbols that move together, to tell whether an anomaly is a symbol's own."""
+"""Symbols that move together, to tell whether an anomaly is a symbol's own. All take final bars."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.clock import utc_date
 from driftline.functions.indicators import z_anomaly, z_score
-from driftline.functions.numeric import TOLERANCE, varies
+from driftline.functions.numeric import correlation, varies
 from driftline.operators.cleaning import having
-from driftline.operators.components import connected_components
 from driftline.operators.returns import minute_returns
 from driftline.session import task_count
-from driftline.settings import DEFAULTS
+from driftline.settings import DEFAULTS, check_positive
 from driftline.sources.scratch import materialize
 
-_PAIR = ["symbol_a", "symbol_b"]
-_EVENT = ["sector", "window_end", "rises"]
 
-
-def peer_correlation(bars: DataFrame, watchlist: DataFrame, min_shared: int = 30) -> DataFrame:
+def peer_correlation(bars: DataFrame, watchlist: DataFrame, min_shared: int = 30, tile_size: int = 128) -> DataFrame:
     """Pearson correlation of the one-minute returns of peers that have ``min_shared`` minutes in common.
 
-    Takes final bars. Symbols with too few returns to qualify are set aside first. The others meet only in minutes
-    in which both have a return, so a large group is spread over time and pairs are summed up before they are shuffled.
+    Symbols with too few returns to qualify are set aside first, and the others meet only in minutes in which both
+    have a return. A group is split into tiles of about ``tile_size`` symbols. The unit of work is two tiles on one
+    date, whatever the group's size, and only its totals per pair are shuffled.
     """
-    peers = having(watchlist, "peer_group_id").select("symbol", "peer_group_id")
+    check_positive(tile_size=tile_size)
     returns = materialize(minute_returns(bars).select("symbol", "ts", "log_return"))
-    active = peers.join(returns.groupBy("symbol").count().where(F.col("count") >= min_shared), "symbol", "left_semi")
-    minute = ["peer_group_id", "ts"]
-    moves = returns.join(active, "symbol").repartition(task_count(bars.sparkSession), *minute)
-    left = moves.withColumnsRenamed({"symbol": "symbol_a", "log_return": "a"})
-    right = moves.withColumnsRenamed({"symbol": "symbol_b", "log_return": "b"})
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    correlation = F.when(varies("a") & varies("b"), F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)))
+    active = returns.groupBy("symbol").count().where(F.col("count") >= min_shared)
+    peers = having(watchlist, "peer_group_id").select("symbol", "peer_group_id").join(active, "symbol", "left_semi")
+    tilings = peers.groupBy("peer_group_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tiled = peers.join(tilings, "peer_group_id").withColumn("tile", F.pmod(F.xxhash64("symbol"), "tiles"))
+
+    symbols, moves = ("one.symbol", "other.symbol"), ("one.log_return", "other.log_return")
+    defined = varies(moves[0]) & varies(moves[1])
     return (
-        left.join(right.hint("merge"), minute)
-        .where(F.col("symbol_a") < F.col("symbol_b"))
-        .groupBy(*_PAIR, "peer_group_id")
-        .agg(F.count("*").alias("shared_minutes"), correlation.alias("correlation"))
+        _simultaneous_returns(returns.join(tiled, "symbol"))
+        .groupBy(F.least(*symbols).alias("symbol_a"), F.greatest(*symbols).alias("symbol_b"), "peer_group_id")
+        .agg(F.count("*").alias("shared_minutes"), F.when(defined, correlation(*moves)).alias("correlation"))
         .where(F.col("shared_minutes") >= min_shared)
     )
 
 
+def _simultaneous_returns(returns: DataFrame) -> DataFrame:
+    """``one`` and ``other``: the returns of two peers at the same time. Each tile is sent to meet every tile once."""
+    unit = ["peer_group_id", "lower_tile", "upper_tile", "trade_date"]
+
+    def members(tile: str) -> Column:
+        return F.collect_list(F.when(F.col("tile") == F.col(tile), F.struct("symbol", "log_return")))
+
+    return (
+        returns.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"lower_tile": F.least("tile", "met"), "upper_tile": F.greatest("tile", "met")})
+        .withColumn("trade_date", utc_date("ts"))
+        .repartition(task_count(returns.sparkSession), *unit)
+        .groupBy("ts", *unit)
+        .agg(members("lower_tile").alias("lower"), members("upper_tile").alias("upper"))
+        .withColumn("one", F.explode("lower"))
+        .withColumn("other", F.explode("upper"))
+        .where((F.col("lower_tile") < F.col("upper_tile")) | (F.col("one.symbol") < F.col("other.symbol")))
+    )
+
+
 def sector_adjusted_moves(bars: DataFrame, watchlist: DataFrame, threshold: float = DEFAULTS.threshold) -> DataFrame:
     """Each one-minute return less the mean of its sector's other symbols, scored against the symbol's own history.
 
-    Takes final bars. The others' mean follows from the sector's total, so no two symbols are ever paired.
+    The others' mean follows from the sector's total, so no two symbols are ever paired.
     """
     sectors = having(watchlist, "sector").select("symbol", "sector")
     returns = materialize(minute_returns(bars).join(sectors, "symbol").select("symbol", "sector", "ts", "log_return"))
@@ -58,61 +75,3 @@ def sector_adjusted_moves(bars: DataFrame, watchlist: DataFrame, threshold: floa
     usual = moves.groupBy("symbol").agg(F.avg("own_return").alias("mean"), F.stddev_samp("own_return").alias("stddev"))
     scored = moves.join(usual, "symbol").withColumn("z_score", z_score("own_return", "mean", "stddev"))
     return scored.select(*moves.columns, "z_score", z_anomaly("z_score", threshold).alias("is_anomaly"))
-
-
-def coincidence_links(
-    windows: DataFrame, watchlist: DataFrame, min_shared: int = 2, min_share: float = 0.1, crowded: int = 64
-) -> DataFrame:
-    """Pairs of symbols in one sector that are repeatedly flagged in the same window and direction.
-
-    A pair must share ``min_shared`` flags and ``min_share`` of the flags of the symbol that has fewer.
-
-    Each symbol looks for partners among those with more flags. One that needs ``n`` shared flags can leave ``n - 1``
-    of its own out of the search and still meet every true partner (prefix filtering; Chaudhuri et al., 2006). It
-    leaves out its most widely shared ones among the events of more than ``crowded`` symbols, and checks them only
-    against the partners found. A sector-wide event thus pairs nobody by itself, and the result is exact.
-    """
-    flags = materialize(
-        windows.where("is_z_anomaly")
-        .join(having(watchlist, "sector").select("symbol", "sector"), "symbol")
-        .select("symbol", "sector", "window_end", (F.col("z_score") > 0).alias("rises"))
-    )
-    needed = F.greatest(F.lit(min_shared), F.ceil(min_share * F.col("flag_count") - TOLERANCE))
-    totals = flags.groupBy("symbol").agg(F.count("*").alias("flag_count")).where(F.col("flag_count") >= min_shared)
-    crowds = flags.groupBy(*_EVENT).agg(F.count("*").alias("crowd")).where(F.col("crowd") > crowded)
-    sized = flags.join(totals.withColumn("needed", needed), "symbol")
-    most_shared_first = Window.partitionBy("symbol").orderBy(F.desc("crowd"), "window_end")
-    left_out = (
-        sized.join(crowds, _EVENT)
-        .withColumn("place", F.row_number().over(most_shared_first))
-        .where(F.col("place") < F.col("needed"))
-        .select(F.col("symbol").alias("symbol_a"), *_EVENT)
-    )
-
-    seekers = sized.withColumnsRenamed({"symbol": "symbol_a", "flag_count": "count_a"})
-    partners = sized.drop("needed").withColumnsRenamed({"symbol": "symbol_b", "flag_count": "count_b"})
-    candidates = (
-        seekers.join(left_out, ["symbol_a", *_EVENT], "left_anti")
-        .join(partners, _EVENT)
-        .where(F.struct("count_a", "symbol_a") < F.struct("count_b", "symbol_b"))
-        .groupBy(*_PAIR, "needed")
-        .agg(F.count("*").alias("shared"))
-    )
-    also_shared = (
-        candidates.join(left_out, "symbol_a")
-        .join(partners, ["symbol_b", *_EVENT], "left_semi")
-        .select(*_PAIR, "needed", F.lit(1).alias("shared"))
-    )
-    counted = candidates.union(also_shared).groupBy(*_PAIR, "needed").agg(F.sum("shared").alias("shared"))
-    return counted.where(F.col("shared") >= F.col("needed")).select(*_PAIR)
-
-
-def anomaly_clusters(windows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Group symbols whose anomalies keep coinciding, directly or through a chain of others."""
-    links = materialize(coincidence_links(windows, watchlist))
-    members = connected_components(links).toDF("symbol", "cluster_label")
-    sizes = members.groupBy("cluster_label").agg(F.count("*").alias("cluster_size"))
-    ends = links.select(F.explode(F.array(*_PAIR)).alias("symbol"))
-    degrees = ends.groupBy("symbol").agg(F.count("*").alias("link_count"))
-    clustered = members.join(sizes, "cluster_label").join(degrees, "symbol")
-    return clustered.select("symbol", "cluster_label", "cluster_size", "link_count")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.operators import blind_spots, change_points, drift, evaluation, peers, reports, sketches
+from driftline.operators import blind_spots, change_points, clusters, drift, evaluation, peers, reports, sketches
 from driftline.plans.inputs import load_final_bars, load_trades, trade_windows
 from driftline.settings import TICKS
 from driftline.sources.tables import load_table
@@ -27,7 +27,7 @@ def anomaly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols whose anomalies keep coinciding, directly or through other symbols."""
-    return peers.anomaly_clusters(trade_windows(spark, data_dir), load_table(spark, data_dir, "watchlist"))
+    return clusters.anomaly_clusters(trade_windows(spark, data_dir), load_table(spark, data_dir, "watchlist"))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

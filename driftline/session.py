@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,13 +36,21 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session's owner has left unset."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
+def temporary_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
     try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_conf(spark: SparkSession, conf: Mapping[str, str]) -> AbstractContextManager[None]:
+    """:func:`temporary_conf` with only those settings that the session's owner has left unset."""
+    return temporary_conf(spark, {key: value for key, value in conf.items() if spark.conf.get(key, None) is None})

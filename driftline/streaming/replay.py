@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from driftline.session import task_count
 from driftline.sources import storage
 from driftline.sources.scratch import scratch_folder
-from driftline.sources.snapshots import write_partitioned
 from driftline.sources.tables import load_table, table_path
-from driftline.streaming.runner import NO_PAUSE, ONCE, RunningJob
+from driftline.streaming.runner import NO_PAUSE, ONCE, Pace, RunningJob
 
 # Stored bytes that one task is given per delivery. A delivery's windows are all open at once, so this bounds state.
 BYTES_PER_TASK = 32 * 2**20
@@ -44,8 +43,8 @@ class Replay:
     def run(self, start_job: StartJob) -> RunningJob:
         """Feed one running job, letting it finish each delivery before the next. Returns the job, stopped."""
         if not self.deliveries:
-            return start_job(*self.inboxes, pace=ONCE).wait()
-        with start_job(*self.inboxes, pace=NO_PAUSE) as job:
+            return self.run_with_restarts(start_job)
+        with start_job(*self.inboxes, pace=self._sized(NO_PAUSE)) as job:
             for moves in self.deliveries:
                 self._deliver(moves)
                 job.catch_up()
@@ -53,11 +52,19 @@ class Replay:
 
     def run_with_restarts(self, start_job: StartJob) -> RunningJob:
         """Stop the job after each delivery and start it anew for the next. Returns the last run."""
+        pace = self._sized(ONCE)
         for moves in self.deliveries or [()]:
             self._deliver(moves)
-            job = start_job(*self.inboxes, pace=ONCE).wait()
+            job = start_job(*self.inboxes, pace=pace).wait()
         return job
 
+    def _sized(self, pace: Pace) -> Pace:
+        """Each partition costs a state store in every micro-batch, so a small replay takes one per core at most."""
+        paths = [*self.inboxes, *(waiting for moves in self.deliveries for waiting, _ in moves)]
+        needed = math.ceil(sum(storage.size_in_bytes(self.spark, path) for path in paths) / BYTES_PER_TASK)
+        cores = self.spark.sparkContext.defaultParallelism
+        return replace(pace, partitions=min(task_count(self.spark), max(cores, needed)))
+
     def _deliver(self, moves: Sequence[tuple[str, str]]) -> None:
         for waiting, arrived in moves:
             storage.move(self.spark, waiting, arrived)
@@ -70,7 +77,9 @@ def replay_by(tables: Sequence[DataFrame], delivery: Column) -> Replay:
     for rows in tables:
         folder = scratch_folder(spark)
         waiting, inbox = f"{folder}/waiting", table_path(folder, "inbox")
-        write_partitioned(rows.withColumn(_DELIVERY, delivery), waiting, _DELIVERY)
+        # Dealt out evenly, every delivery has a file for every task.
+        dealt = rows.repartition(task_count(spark)).withColumn(_DELIVERY, delivery)
+        dealt.write.parquet(waiting, partitionBy=_DELIVERY)
         storage.make_folder(spark, inbox)
         inboxes.append(inbox)
         for name in storage.list_names(spark, waiting, f"{_DELIVERY}=*"):

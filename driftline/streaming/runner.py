@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from driftline.session import default_conf, task_count
+from driftline.session import default_conf, task_count, temporary_conf
 from driftline.sources import storage
 
 log = logging.getLogger(__name__)
@@ -39,17 +39,19 @@ _POLL_SECONDS = 2
 
 @dataclass(frozen=True)
 class Pace:
-    """When a stream takes new input.
+    """When a stream takes new input, and how much.
 
     Attributes:
         once: Process what has arrived and stop, instead of running until stopped.
         interval: Time between micro-batches of a running stream. Without it they follow each other at once.
         max_files: Most files per micro-batch, which bounds the work of catching up after a long stop.
+        partitions: How many tasks share the state, if not the session's number. Fixed once a checkpoint exists.
     """
 
     once: bool = False
     interval: str | None = None
     max_files: int | None = None
+    partitions: int | None = None
 
 
 LIVE = Pace()
@@ -132,12 +134,17 @@ def write_console(rows: DataFrame, mode: str = "update", max_rows: int = 100) ->
 
 
 def run_checkpointed(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace = LIVE
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace = LIVE, holds_rows: bool = True
 ) -> StreamingQuery:
-    """Start a stream, continuing from the offsets and state in ``checkpoint`` if there are any."""
+    """Start a stream, continuing from the offsets and state in ``checkpoint`` if there are any.
+
+    A stream that ``holds_rows`` back until the watermark passes gets an extra micro-batch whenever that moves.
+    The others are spared it, and clear their state when the next input comes.
+    """
     trigger = {"availableNow": True} if pace.once else {"processingTime": pace.interval or NO_PAUSE.interval}
-    conf = STREAM_CONF | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    conf = STREAM_CONF | {"spark.sql.streaming.noDataMicroBatches.enabled": str(holds_rows).lower()}
     if storage.is_mounted(spark, checkpoint):
         conf |= MOUNTED_CHECKPOINT_CONF
-    with default_conf(spark, conf):
+    partitions = {"spark.sql.shuffle.partitions": str(pace.partitions or task_count(spark))}
+    with default_conf(spark, conf), temporary_conf(spark, partitions):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -5,13 +5,24 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from driftline.operators.clusters import coincidence_links
 from driftline.operators.components import connected_components
-from driftline.operators.peers import coincidence_links
+from driftline.operators.peers import peer_correlation
+from driftline.plans.catalog import expected_sql
+from driftline.plans.inputs import load_final_bars
 from driftline.schemas import WATCHLIST
 from driftline.session import default_conf
+from driftline.sources.tables import load_table
+from tests.comparing import assert_same_rows, run_sql
 from tests.rows import at, frame, tuples
 
 
+def test_splitting_a_peer_group_into_tiles_counts_each_pair_once(spark, hostile_dir):
+    bars, watchlist = load_final_bars(spark, hostile_dir), load_table(spark, hostile_dir, "watchlist")
+    expected = run_sql(hostile_dir, expected_sql("peer_correlation"))
+    assert_same_rows(peer_correlation(bars, watchlist, tile_size=2), expected)
+
+
 def test_components_of_a_graph_that_no_batch_sees_whole(spark):
     chance = random.Random(1)
     chain = [f"c{number:03}" for number in chance.sample(range(60), 60)]
@@ -23,7 +34,7 @@ def test_components_of_a_graph_that_no_batch_sees_whole(spark):
     assert found == dict.fromkeys(chain, "c000") | dict.fromkeys(star, "hub") | {"x": "x", "y": "x"}
 
 
-@pytest.mark.parametrize("crowded", [0, 8, 1000])
+@pytest.mark.parametrize("crowded", [1, 8, 1000])
 def test_leaving_crowded_events_out_of_the_search_loses_no_link(spark, crowded):
     chance = random.Random(2)
     events = [(minute, side) for minute in range(1, 50) for side in (-3.0, 3.0)]
