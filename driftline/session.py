@@ -17,6 +17,8 @@ SESSION_CONF = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Price series compress so well that a megabyte, Spark's default, is too much work to leave cores idle for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Rows meet per-symbol tables in joins on the symbol alone. Spark splits the dominant symbol's share of such
     # a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.session import default_conf
+from driftline.session import temporary_conf
 from driftline.sources import storage
 
 _DIGITS = 8
@@ -79,5 +79,5 @@ def write_partitioned(rows: DataFrame, path: str, by: str, file_format: str = "p
     Rebalancing gathers each value into few files, and splits one that is too large for a single task.
     """
     # Opening files costs more than their bytes suggest, so small partitions are not merged into one task.
-    with default_conf(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with temporary_conf(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
         rows.hint("rebalance", by).write.format(file_format).partitionBy(by).options(**options).save(path)
