@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.clock import utc_date
 from driftline.operators.bars import ohlcv_bars
-from driftline.operators.cleaning import last_versions
+from driftline.operators.cleaning import fill_adj_close, last_versions
 from driftline.operators.quality import with_bar_verdict
 from driftline.schemas import BAR, RAW_LINE, TICK, WATCHLIST
 from driftline.sources.exports import RAW_ORDER, audit_exports, newest_closes, read_raw_bars
@@ -33,17 +33,22 @@ def acquire_bars(
     watchlist: str | None = None,
     interval: str = "1 minute",
     period: str = "5 days",
+    feed: str | None = None,
 ) -> DataFrame:
     """Build the latest period's bars from trades and store them as CSV, one folder per date.
 
-    ``symbols`` and ``watchlist`` each narrow the symbols covered. A rerun replaces the earlier output.
+    ``symbols`` and ``watchlist`` each narrow the symbols covered. With ``feed``, the bars are also written there
+    for the streaming jobs. A rerun replaces the earlier output.
     """
     trades = read_table(spark, ticks, TICK)
     if symbols:
         trades = trades.where(F.col("symbol").isin(*symbols))
     bars = ohlcv_bars(trades, interval, period, read_table(spark, watchlist, WATCHLIST) if watchlist else None)
     export_time_slices(bars, output, "1 day")
-    return read_time_slices(spark, output, bars.schema).drop("slice_start")
+    stored = read_time_slices(spark, output, bars.schema).drop("slice_start")
+    if feed:
+        write_feed(fill_adj_close(stored), feed)
+    return stored
 
 
 def check_exports(spark: SparkSession, exports: str) -> DataFrame:

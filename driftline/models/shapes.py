@@ -33,7 +33,8 @@ def period_paths(bars: DataFrame, period: str = "30 minutes", steps: int = 6, mi
 
     Takes final bars with volume. ``price_path`` is the return since the period's first close, in the symbol's
     typical moves and compressed so that a bad print does not outweigh everything else. ``volume_path`` is the
-    square root of each step's share of the period's volume. Periods with fewer than ``min_bars`` have no shape.
+    square root of each step's share of the period's volume. A period has a shape only if it has ``min_bars``,
+    with one in every step: missing bars are a fault of the feed, not an unusual market.
     """
     length = duration_micros(period)
     in_period = Window.partitionBy("symbol", "period_start").orderBy("ts")
@@ -53,12 +54,13 @@ def period_paths(bars: DataFrame, period: str = "30 minutes", steps: int = 6, mi
         moves.groupBy("symbol", "period_start")
         .agg(
             F.count("*").alias("bar_count"),
+            F.size(F.collect_set("step")).alias("steps_seen"),
             per_step("move"),
             per_step("volume"),
             F.sum("volume").alias("total_volume"),
             F.avg(F.ln(F.abs("move") + _SMALLEST_MOVE)).alias("log_move"),
         )
-        .where(F.col("bar_count") >= max(min_bars, 2))
+        .where((F.col("bar_count") >= max(min_bars, 2)) & (F.col("steps_seen") == steps))
     )
     scales = periods.groupBy("symbol").agg(F.exp(F.avg("log_move")).alias("typical_move"))
     scale = F.col("typical_move") * F.sqrt("bar_count")

@@ -6,6 +6,7 @@ serve as history.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,23 +14,34 @@ from pyspark.sql import functions as F
 
 from driftline.functions.clock import floor_micros, floor_to
 from driftline.operators.cleaning import having
-from driftline.settings import Series
+from driftline.session import task_count
+from driftline.settings import Series, duration_micros
 
 BLOCK = "_block"
 
+# With this many tasks, a dominant series needs far more pieces than a few days have blocks.
+MANY_TASKS = 1000
+_FINER_BY = 60
+
 _ROWS_PER_BLOCK = 4096
 _MIN_REACHES_PER_BLOCK = 4
 
 ColumnBuilder = Callable[[WindowSpec], dict[str, Column]]
 
 
+def block_length(rows: DataFrame, series: Series) -> int:
+    """Microseconds per block: ``series.block``, or a sixtieth of it when the work is spread over many tasks."""
+    declared = duration_micros(series.block)
+    return declared // math.gcd(declared, _FINER_BY) if task_count(rows.sparkSession) >= MANY_TASKS else declared
+
+
 def in_blocks(rows: DataFrame, series: Series) -> DataFrame:
     """Add the column ``BLOCK`` to the rows that have keys and a time, and bring each series' block together.
 
     Callers summarise the blocks and join the summaries back. Spark reuses this shuffle for both only if the join
     adds no NULL check to one side, which is why the column is made provably non-null.
     """
-    block = F.coalesce(floor_micros(series.ts, series.block_micros), F.lit(0))
+    block = F.coalesce(floor_micros(series.ts, block_length(rows, series)), F.lit(0))
     return having(rows, *series.keys, series.ts).withColumn(BLOCK, block).repartition(*series.keys, BLOCK)
 
 
@@ -71,7 +83,7 @@ def look_back(rows: DataFrame, series: Series, micros: int, build: ColumnBuilder
     ``build`` gets a window ordered by time in microseconds, to narrow with ``rangeBetween``.
     """
     placed = rows.withColumn("_at", F.unix_micros(series.ts))
-    return _over_blocks(placed, series.keys, series.block_micros, micros, build)
+    return _over_blocks(placed, series.keys, block_length(rows, series), micros, build)
 
 
 def look_back_rows(rows: DataFrame, series: Series, count: int, build: ColumnBuilder) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftline.functions.clock import floor_micros, floor_time, utc_date
 from driftline.functions.indicators import band_anomaly, z_anomaly, z_score
 from driftline.functions.numeric import exceeds, is_non_negative, ratio
-from driftline.operators.blocks import earlier, look_back, look_back_rows, running, whole
+from driftline.operators.blocks import block_length, earlier, look_back, look_back_rows, running, whole
 from driftline.operators.cleaning import distinct_ticks, final_bars, priced_rows, usable_rows
 from driftline.operators.windows import PANE, assign_windows, window_bounds, window_group
 from driftline.settings import (
@@ -62,13 +62,14 @@ def robust_zscore(rows: DataFrame, series: Series, settings: DetectorSettings =
     newest_first = Window.partitionBy(*series.keys, PANE).orderBy(*(F.desc(name) for name in series.order))
     levels = (
         usable_rows(rows, series)
-        .withColumn(PANE, floor_micros(series.ts, math.gcd(length, slide, series.block_micros)))
+        .withColumn(PANE, floor_micros(series.ts, math.gcd(length, slide, block_length(rows, series))))
         .withColumn("_closes_pane", F.row_number().over(newest_first) == 1)
         .groupBy(*series.keys, PANE, series.value)
         .agg(F.count("*").alias("_weight"), F.max("_closes_pane").alias("_closes_pane"))
     )
     group = window_group(series.keys)
-    by_value = _mark_middle(assign_windows(levels, series.keys, F.col(PANE), length, slide), group, series.value)
+    assigned = assign_windows(levels, series.keys, F.col(PANE), length, slide, lengths=2)
+    by_value = _mark_middle(assigned, group, series.value)
     centred = by_value.withColumn("median_price", F.avg("_middle").over(Window.partitionBy(*group)))
     distances = centred.withColumn("_distance", F.abs(value - F.col("median_price")))
     by_distance = _mark_middle(distances, group, "_distance")

@@ -20,7 +20,7 @@ from driftline.functions.aggregates import window_latest, window_mean, window_st
 from driftline.functions.clock import floor_micros, floor_to
 from driftline.functions.indicators import window_ewma
 from driftline.functions.numeric import Operand, as_column
-from driftline.operators.blocks import whole
+from driftline.operators.blocks import block_length, whole
 from driftline.operators.cleaning import usable_rows
 from driftline.operators.summaries import merge_summaries, summarise, summary_statistics
 from driftline.session import task_count
@@ -75,11 +75,11 @@ def window_stats(rows: DataFrame, series: Series, settings: DetectorSettings = D
     On a table, memory does not depend on how many values a window holds. Sparse series such as bars take one
     shuffle. Series too dense for that, going by ``series.block``, are first reduced to one summary per pane.
     """
-    length, slide = settings.length_micros, settings.slide_micros
+    length, slide, block = settings.length_micros, settings.slide_micros, block_length(rows, series)
     if rows.isStreaming:
         stats = flatten_window(sliding_window(rows, series, settings).agg(*stat_aggregates(series, settings.alpha)))
-    elif series.block_micros < _LENGTHS_PER_TASK * length:
-        panes = pane_summaries(rows, series, math.gcd(length, slide, series.block_micros), settings.alpha)
+    elif block < _LENGTHS_PER_TASK * length:
+        panes = pane_summaries(rows, series, math.gcd(length, slide, block), settings.alpha)
         stats = stats_from_panes(panes, series.keys, length, slide, settings.alpha)
     else:
         narrow = usable_rows(rows, series).select(*series.columns)
@@ -107,13 +107,15 @@ def stats_from_panes(
     return summaries.select(*keys, *window_bounds(length), *summary_statistics())
 
 
-def assign_windows(rows: DataFrame, keys: Sequence[str], at: Column, length: Operand, slide: Operand) -> DataFrame:
+def assign_windows(
+    rows: DataFrame, keys: Sequence[str], at: Column, length: Operand, slide: Operand, lengths: int = _LENGTHS_PER_TASK
+) -> DataFrame:
     """Repeat each row for every window that holds the time ``at``, whose start is put in the column ``START``.
 
     All times are in microseconds. Rows are shuffled first and repeated afterwards, so the overlap of the windows
     never crosses the network. Grouping the result by :func:`window_group` needs no further shuffle.
     """
-    spread, starts = _in_stretches(rows, keys, at, length, slide, _LENGTHS_PER_TASK)
+    spread, starts = _in_stretches(rows, keys, at, length, slide, lengths)
     return spread.withColumn(START, F.explode(starts))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default type for times in Parquet has no statistics, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression would triple the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch can need more generated classes than the hundred that Spark keeps by default, and streams can

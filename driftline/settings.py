@@ -48,7 +48,7 @@ class Series:
         ts: The event time, of type ``timestamp``.
         value: The measure, of type ``double``.
         tiebreak: Columns that order rows of equal time. Remaining ties are ordered by value.
-        block: The stretch of one series that a task handles at a time. Operators cut every series into such
+        block: The longest stretch of one series that must stay in one task. Operators cut every series into such
             blocks, so a dominant key spreads over the cluster. Shorten it for denser data; it never changes a result.
     """
 
@@ -72,10 +72,6 @@ class Series:
     def columns(self) -> tuple[str, ...]:
         return (*self.keys, *self.order)
 
-    @property
-    def block_micros(self) -> int:
-        return duration_micros(self.block)
-
 
 BARS = Series(keys=("symbol",), tiebreak=("bar_id",))
 FINAL_BARS = Series(keys=("symbol",))

@@ -25,15 +25,16 @@ _SYMBOL_FOLDER = "symbol="
 _SLICE_FOLDER = "slice="
 
 
-def read_files(spark: SparkSession, path: str, with_empty: bool = False) -> DataFrame:
-    """The files under a folder, or those archived in a ``.parquet`` table. A missing folder holds none.
+def read_files(spark: SparkSession, path: str, with_empty: bool = False, missing_ok: bool = False) -> DataFrame:
+    """The files under a folder, or those archived in a ``.parquet`` table.
 
     Of a folder that a stream writes, only committed files are read. Spark's scans pass over files of no bytes;
-    ``with_empty`` adds these from the folder's listing, without a modification time.
+    ``with_empty`` adds these from the folder's listing, without a modification time. With ``missing_ok``, a
+    folder that does not exist yet holds no files.
     """
     if _is_archive(path):
         return read_table(spark, path, FILE)
-    paths = [current(spark, path)] if storage.exists(spark, path) else []
+    paths = [] if missing_ok and not storage.exists(spark, path) else [current(spark, path)]
     scan = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     files = _with_origin(scan)
     if with_empty:

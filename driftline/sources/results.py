@@ -26,13 +26,13 @@ _REQUIRED = ("window_start", "window_end")
 
 def read_results(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
     """Every line of the well-formed ``prefix*.csv`` files, with its origin. Repeated windows stay."""
-    return result_lines(keep_well_formed(read_files(spark, path), prefix))
+    return result_lines(keep_well_formed(read_files(spark, path, missing_ok=True), prefix))
 
 
 def read_recent_results(spark: SparkSession, path: str, n_files: int = 5) -> DataFrame:
     """:func:`read_results` of only each symbol's ``n_files`` most recently modified well-formed files."""
-    newest_first = [F.desc("modified_at"), F.desc("file_path")]
-    return result_lines(top_rows(keep_well_formed(read_files(spark, path)), ["symbol"], newest_first, n_files))
+    files = keep_well_formed(read_files(spark, path, missing_ok=True))
+    return result_lines(top_rows(files, ["symbol"], [F.desc("modified_at"), F.desc("file_path")], n_files))
 
 
 def union_results(*results: DataFrame) -> DataFrame:

@@ -12,13 +12,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftline.functions.signals import trend_signal
-from driftline.operators.blocks import look_back_rows
-from driftline.operators.cleaning import final_bars, having, usable_rows
+from driftline.operators.cleaning import final_bars, usable_rows
 from driftline.operators.ordering import latest_row
 from driftline.operators.runs import label_runs
 from driftline.operators.smoothing import continue_ewma
@@ -46,8 +45,8 @@ class Recurrence:
 def emit_carried(rows: DataFrame, recurrence: Recurrence, output: str, state_folder: str) -> DataStreamWriter:
     """A writer that appends each micro-batch's rows to ``output`` as a folder ``batch=N``, exactly once.
 
-    The state after each batch is a folder too. A retried batch starts from the same state as before, and writes
-    only those of its two folders that are still missing.
+    The state after each batch is a folder too, of which only the newest two are ever read again. A retried batch
+    starts from the same state as before, and writes only those of its two folders that are still missing.
     """
 
     def process(arrived: DataFrame, batch: int) -> None:
@@ -114,10 +113,10 @@ def _trend_runs(bars: DataFrame, state: DataFrame, alpha: float) -> DataFrame:
 
 
 def _run_starts(runs: DataFrame) -> DataFrame:
-    def previous_run(in_order: WindowSpec) -> dict[str, Column]:
-        return {"previous_run_bars": F.col("run_start") - F.lag("run_start").over(in_order)}
-
-    return having(look_back_rows(runs.drop("last"), FINAL_BARS, 1, previous_run), "previous_run_bars").drop("run_start")
+    """The first bar of every run that follows another."""
+    end = F.col("last.values_seen") + 1
+    ended = runs.select("symbol", end.alias("run_start"), (end - F.col("run_start")).alias("previous_run_bars"))
+    return runs.join(ended, ["symbol", "run_start"]).drop("run_start", "last")
 
 
 def _open_runs(runs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,9 @@ MOUNTED_CHECKPOINT_CONF = {
 
 _POLL_SECONDS = 2
 
+# A stream copies the session's settings as it starts, so no other may start while they are adjusted.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -44,7 +48,8 @@ class Pace:
     Attributes:
         once: Process what has arrived and stop, instead of running until stopped.
         interval: Time between micro-batches of a running stream. Without it they follow each other at once.
-        max_files: Most files per micro-batch, which bounds the work of catching up after a long stop.
+        max_files: Most files per micro-batch, which bounds the work of catching up after a long stop. Files are
+            taken in the order in which they were written, so use it only where that is roughly event order.
         partitions: How many tasks share the state, if not the session's number. Fixed once a checkpoint exists.
     """
 
@@ -142,9 +147,10 @@ def run_checkpointed(
     The others are spared it, and clear their state when the next input comes.
     """
     trigger = {"availableNow": True} if pace.once else {"processingTime": pace.interval or NO_PAUSE.interval}
-    conf = STREAM_CONF | {"spark.sql.streaming.noDataMicroBatches.enabled": str(holds_rows).lower()}
-    if storage.is_mounted(spark, checkpoint):
-        conf |= MOUNTED_CHECKPOINT_CONF
-    partitions = {"spark.sql.shuffle.partitions": str(pace.partitions or task_count(spark))}
-    with default_conf(spark, conf), temporary_conf(spark, partitions):
+    defaults = STREAM_CONF | (MOUNTED_CHECKPOINT_CONF if storage.is_mounted(spark, checkpoint) else {})
+    required = {
+        "spark.sql.shuffle.partitions": str(pace.partitions or task_count(spark)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(holds_rows).lower(),
+    }
+    with _starting, default_conf(spark, defaults), temporary_conf(spark, required):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -2,6 +2,9 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from driftline.jobs import dashboard, detect, ingest
 from driftline.operators.detectors import detect_combined
 from driftline.schemas import BAR, FEED_LINE, TICK, WATCHLIST
@@ -27,8 +30,14 @@ def test_acquisition_keeps_the_chosen_symbols_and_latest_dates(spark, folder):
     ]
     ticks = deliver(folder("ticks"), rows, TICK)
     ingest.acquire_bars(spark, ticks, folder("raw"))
-    bars = ingest.acquire_bars(spark, ticks, folder("raw"), ["AAA"], interval="5 minutes", period="1 day")
+    bars = ingest.acquire_bars(spark, ticks, folder("raw"), ["AAA"], None, "5 minutes", "1 day", folder("feed"))
     assert tuples(bars, *bars.columns) == [("AAA", at(0), 10, 11, 9, 9, 20, 3), ("AAA", at(5), 12, 12, 12, 12, 10, 1)]
+    assert tuples(read_feed(spark, folder("feed")), "symbol", "adj_close") == [("AAA", 9), ("AAA", 12)]
+
+
+def test_a_mistyped_input_folder_does_not_replace_the_feed_by_an_empty_one(spark, folder):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ingest.prepare_feed(spark, folder("mistyped"), folder("feed"))
 
 
 def test_the_prepared_feed_holds_exactly_the_returned_bars_after_a_rerun(spark, hostile_dir, folder):

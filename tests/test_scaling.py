@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from driftline.operators.blocks import in_blocks
+from driftline.operators import blocks
 from driftline.operators.quality import with_bar_verdict
 from driftline.operators.windows import pane_summaries
 from driftline.plans import inputs
-from driftline.plans.catalog import QUERIES
+from driftline.plans.catalog import QUERIES, expected_sql
 from driftline.session import default_conf
-from driftline.settings import MINUTE, TICKS
+from driftline.settings import MINUTE, SECOND, TICKS
+from tests.comparing import assert_same_rows, run_sql
 from tests.plan_text import count_steps, final_plan
 
 
@@ -52,10 +53,17 @@ def test_the_lateness_sweep_goes_back_to_its_counts_and_not_to_the_bars(spark, h
 
 def test_a_dominant_symbol_is_spread_over_all_tasks(lopsided, spark):
     with default_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert largest_share(in_blocks(lopsided, TICKS), F.lit(1)) < 0.2
+        assert largest_share(blocks.in_blocks(lopsided, TICKS), F.lit(1)) < 0.2
         assert largest_share(pane_summaries(lopsided, TICKS, MINUTE, 0.3), "_size") < 0.2
 
 
+@pytest.mark.parametrize("name", ["detect_combined", "detect_combined_ticks", "series_ewma_long", "robust_zscore"])
+def test_the_finer_blocks_of_a_large_cluster_change_no_result(spark, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(blocks, "MANY_TASKS", 8)
+    assert blocks.block_length(spark.range(1), TICKS) == SECOND
+    assert_same_rows(QUERIES[name](spark, hostile_dir), run_sql(hostile_dir, expected_sql(name)))
+
+
 def test_a_lookup_too_large_to_broadcast_splits_the_dominant_symbol(spark, lopsided):
     bars = lopsided.withColumns(dict.fromkeys(("open", "high", "low", "close", "volume"), F.col("price")))
     scaled_down = {
