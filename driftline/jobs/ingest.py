@@ -63,9 +63,9 @@ def prepare_feed(
 
     A rerun replaces the earlier feed. Returns the bars written, with the file and line that each came from.
     """
-    bars = read_raw_bars(spark, exports, columns)
+    bars = materialize(read_raw_bars(spark, exports, columns).drop("modified_at"))
     write_feed(bars, output, slice_length)
-    return bars.drop("modified_at")
+    return bars
 
 
 def export_bars(spark: SparkSession, bars: str, output: str, slice_length: str = "1 minute") -> DataFrame:

@@ -198,7 +198,9 @@ def _append_unseen(ticks: DataFrame, folder: str) -> None:
     stored = [path for date in dates if storage.exists(spark, path := f"{folder}/trade_date={date}")]
     known = spark.read.schema("tick_id long").parquet(*stored).where(F.col("tick_id").between(least, greatest))
     unseen = ticks.distinct().join(known, "tick_id", "left_anti")
-    unseen.write.parquet(folder, mode="append", partitionBy="trade_date")
+    # Tasks publish their own files. Left waiting for a job that crashed, they would be published with the retry's.
+    writer = unseen.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.parquet(folder, mode="append", partitionBy="trade_date")
 
 
 def keep_windows(
@@ -308,7 +310,7 @@ def _bar_stream(spark: SparkSession, source: str, source_format: Format, pace: P
 
 def _trade_windows(spark: SparkSession, ticks: str, settings: DetectorSettings, pace: Pace) -> DataFrame:
     arriving = trades.live_trades(stream_table(spark, ticks, TICK, pace.max_files), settings.delay)
-    return detectors.window_indicators(arriving, TICKS, settings)
+    return detectors.window_scores(arriving, TICKS, settings)
 
 
 def _with_revision(rows: DataFrame, batch: int) -> DataFrame:

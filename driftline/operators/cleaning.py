@@ -56,7 +56,7 @@ def fill_adj_close(bars: DataFrame) -> DataFrame:
 
 def collapse_versions(bars: DataFrame) -> DataFrame:
     """The last version of each bar, whatever its prices, with how often it was sent and whether its close changed."""
-    close = F.struct("close")  # As a struct, a NULL close is compared like any other value.
-    versions = F.count("*").alias("versions")
-    changed = (F.min(close) != F.max(close)).alias("close_changed")
-    return fill_adj_close(last_versions(bars, versions, changed))
+    versions = F.count("*")
+    some_missing = F.count("close").between(1, versions - 1)
+    changed = some_missing | ~F.min("close").eqNullSafe(F.max("close"))
+    return fill_adj_close(last_versions(bars, versions.alias("versions"), changed.alias("close_changed")))

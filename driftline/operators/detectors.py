@@ -32,10 +32,15 @@ def with_indicators(stats: DataFrame, settings: DetectorSettings = DEFAULTS) ->
 
 
 def window_indicators(rows: DataFrame, series: Series, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """Every statistic, indicator and flag of every window. Spark skips the work for columns that go unused."""
+    """Every statistic, indicator and flag of every window."""
     return with_indicators(window_stats(rows, series, settings), settings)
 
 
+def window_scores(rows: DataFrame, series: Series, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """:func:`window_indicators` without the EWMA, which is the costliest of them."""
+    return with_indicators(window_stats(rows, series, settings, with_ewma=False), settings)
+
+
 def detect_combined(rows: DataFrame, series: Series, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """All three detectors in one pass."""
     windows = window_indicators(rows, series, settings)
@@ -44,12 +49,12 @@ def detect_combined(rows: DataFrame, series: Series, settings: DetectorSettings
 
 def detect_zscore(rows: DataFrame, series: Series, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """How far each window's latest value lies from the window's mean."""
-    return window_indicators(rows, series, settings).select(*series.keys, *_BOUNDS, "latest_close", *_Z)
+    return window_scores(rows, series, settings).select(*series.keys, *_BOUNDS, "latest_close", *_Z)
 
 
 def detect_bollinger(rows: DataFrame, series: Series, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Each window's volatility bands and whether its latest value breaches them."""
-    return window_indicators(rows, series, settings).select(*series.keys, *_BOUNDS, "latest_close", *_BANDS)
+    return window_scores(rows, series, settings).select(*series.keys, *_BOUNDS, "latest_close", *_BANDS)
 
 
 def detect_ewma(rows: DataFrame, series: Series, settings: DetectorSettings = DEFAULTS) -> DataFrame:

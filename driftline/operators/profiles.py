@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from driftline.functions.indicators import z_anomaly, z_score
 from driftline.functions.numeric import is_positive
-from driftline.operators.windows import pane_summaries, stats_from_panes, window_moments
+from driftline.operators.panes import moments_from_rows, pane_summaries, stats_from_panes
 from driftline.settings import BARS, DEFAULTS, MINUTE
 
 # The settings of a profile, with the values that apply to a symbol that names none.
@@ -95,8 +95,10 @@ def profile_sweep(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     if len(shapes) > MAX_SWEPT_SHAPES:
         raise ValueError(f"cannot sweep more than {MAX_SWEPT_SHAPES} window shapes at once; split the profiles")
     each_shape = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes)).cast(ArrayType(distinct_shapes.schema))
+    shaped = bars.select("*", F.inline(each_shape))
     series = replace(BARS, keys=("symbol", *distinct_shapes.columns))
-    windows = window_moments(bars.select("*", F.inline(each_shape)), series, *_shape_in_micros(), "fewest")
+    # Short stretches let most of a thinly traded symbol be skipped as too sparse, before its rows are repeated.
+    windows = moments_from_rows(shaped, series, *_shape_in_micros(), "fewest", lengths=3)
 
     z_flag, band_flag = z_anomaly("z_score", "z_threshold"), z_anomaly("z_score", "band_k")
     counts = {

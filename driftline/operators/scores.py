@@ -13,7 +13,7 @@ from driftline.functions.indicators import band_anomaly, z_anomaly, z_score
 from driftline.functions.numeric import exceeds, is_non_negative, ratio
 from driftline.operators.blocks import block_length, earlier, look_back, look_back_rows, running, whole
 from driftline.operators.cleaning import distinct_ticks, final_bars, priced_rows, usable_rows
-from driftline.operators.windows import PANE, assign_windows, window_bounds, window_group
+from driftline.operators.panes import PANE, assign_windows, window_bounds, window_group
 from driftline.settings import (
     DAY,
     DEFAULTS,
@@ -59,13 +59,13 @@ def robust_zscore(rows: DataFrame, series: Series, settings: DetectorSettings =
     """
     length, slide = settings.length_micros, settings.slide_micros
     value = F.col(series.value)
-    newest_first = Window.partitionBy(*series.keys, PANE).orderBy(*(F.desc(name) for name in series.order))
+    moment = F.struct(series.ts, *series.tiebreak)
     levels = (
         usable_rows(rows, series)
         .withColumn(PANE, floor_micros(series.ts, math.gcd(length, slide, block_length(rows, series))))
-        .withColumn("_closes_pane", F.row_number().over(newest_first) == 1)
-        .groupBy(*series.keys, PANE, series.value)
-        .agg(F.count("*").alias("_weight"), F.max("_closes_pane").alias("_closes_pane"))
+        .groupBy(series.value, PANE, *series.keys)
+        .agg(F.count("*").alias("_weight"), F.max(moment).alias("_last_seen"))
+        .select(*series.keys, PANE, series.value, "_weight", "_last_seen.*")
     )
     group = window_group(series.keys)
     assigned = assign_windows(levels, series.keys, F.col(PANE), length, slide, lengths=2)
@@ -74,7 +74,7 @@ def robust_zscore(rows: DataFrame, series: Series, settings: DetectorSettings =
     distances = centred.withColumn("_distance", F.abs(value - F.col("median_price")))
     by_distance = _mark_middle(distances, group, "_distance")
     windows = by_distance.groupBy(*group).agg(
-        F.max_by(value, F.when(F.col("_closes_pane"), F.col(PANE))).alias("latest_close"),
+        F.max_by(value, moment).alias("latest_close"),
         F.max("median_price").alias("median_price"),
         F.avg("_middle").alias("mad"),
     )

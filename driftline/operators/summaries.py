@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.functions.aggregates import window_latest, window_mean
 from driftline.functions.numeric import Operand, as_column
 from driftline.settings import Series
 
@@ -43,6 +44,14 @@ _FROM_SUMMARIES = {
     "_squares": "sum(_squares + _shift * (2 * _offsets + _size * _shift))",
     "_trail": "sum(_trail * pow(_decay, _depth - _size) + coalesce(_first - _before, 0) * pow(_decay, _depth))",
 }
+_FROM_MOMENTS = {
+    "_size": "_size",
+    "_first": "double(NULL)",
+    "_last": "_last",
+    "_offsets": "_size * _shift",
+    "_squares": "_size * (_variance + _shift * _shift)",
+    "_trail": "double(NULL)",
+}
 _STATISTICS = {
     "value_count": "_size",
     "mean_close": "_last + try_divide(_offsets, _size)",
@@ -59,6 +68,20 @@ def summarise(rows: DataFrame, series: Series, group: Sequence[str], alpha: Oper
     return _merge(rows.withColumn("_last", value), F.lit(1), group, order, alpha, _FROM_VALUES)
 
 
+def summarise_moments(rows: DataFrame, series: Series, group: Sequence[str]) -> DataFrame:
+    """:func:`summarise` with NULL for the two columns that only the EWMA needs.
+
+    The others do not depend on order, so every task combines its own rows before the shuffle however large a group is.
+    """
+    moments = rows.groupBy(*group).agg(
+        F.count(series.value).alias("_size"),
+        window_latest(series).alias("_last"),
+        (window_mean(series) - window_latest(series)).alias("_shift"),
+        F.var_pop(series.value).alias("_variance"),
+    )
+    return moments.select(*group, *_columns(_FROM_MOMENTS))
+
+
 def merge_summaries(summaries: DataFrame, group: Sequence[str], order: Sequence[str], alpha: Operand) -> DataFrame:
     """One summary for each ``group`` of summaries whose stretches follow each other in ``order``."""
     return _merge(summaries, F.col("_size"), group, order, alpha, _FROM_SUMMARIES)

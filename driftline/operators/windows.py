@@ -7,33 +7,22 @@ ones are not. Rows without a key, a time or a finite value are left out.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from driftline.functions.aggregates import window_latest, window_mean, window_stddev, window_values
-from driftline.functions.clock import floor_micros, floor_to
 from driftline.functions.indicators import window_ewma
-from driftline.functions.numeric import Operand, as_column
-from driftline.operators.blocks import block_length, whole
+from driftline.operators import panes
+from driftline.operators.blocks import block_length
 from driftline.operators.cleaning import usable_rows
-from driftline.operators.summaries import merge_summaries, summarise, summary_statistics
-from driftline.session import task_count
 from driftline.settings import DEFAULTS, DetectorSettings, Series
 
-PANE = "_pane"
-START = "_start"
-_STRETCH = "_stretch"
-
-# A task computes the windows of one series that start within this many window lengths. The rows at the edge of
-# such a stretch go to two tasks, so about one row in twelve is shuffled twice.
-_LENGTHS_PER_TASK = 12
-
 
 def watermark(rows: DataFrame, series: Series, delay: str = DEFAULTS.delay) -> DataFrame:
     """Let a stream close windows ``delay`` after their end. Tables and streams that have a watermark pass as is."""
@@ -66,109 +55,29 @@ def stat_aggregates(series: Series, alpha: float) -> list[Column]:
     ]
 
 
-def window_stats(rows: DataFrame, series: Series, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+def window_stats(
+    rows: DataFrame, series: Series, settings: DetectorSettings = DEFAULTS, with_ewma: bool = True
+) -> DataFrame:
     """The statistics behind all detectors, one row per series and window.
 
     Returns the keys, ``window_start``, ``window_end``, ``value_count``, ``mean_close``, ``stddev_close``,
-    ``latest_close`` and ``ewma``.
+    ``latest_close`` and, unless it is declined, ``ewma``, which alone needs the values in order.
 
     On a table, memory does not depend on how many values a window holds. Sparse series such as bars take one
     shuffle. Series too dense for that, going by ``series.block``, are first reduced to one summary per pane.
     """
-    length, slide, block = settings.length_micros, settings.slide_micros, block_length(rows, series)
+    length, slide, alpha = settings.length_micros, settings.slide_micros, settings.alpha
+    block = block_length(rows, series)
     if rows.isStreaming:
-        stats = flatten_window(sliding_window(rows, series, settings).agg(*stat_aggregates(series, settings.alpha)))
-    elif block < _LENGTHS_PER_TASK * length:
-        panes = pane_summaries(rows, series, math.gcd(length, slide, block), settings.alpha)
-        stats = stats_from_panes(panes, series.keys, length, slide, settings.alpha)
+        stats = flatten_window(sliding_window(rows, series, settings).agg(*stat_aggregates(series, alpha)))
+    elif block < panes.LENGTHS_PER_STRETCH * length:
+        summaries = panes.pane_summaries(rows, series, math.gcd(length, slide, block), alpha if with_ewma else None)
+        stats = panes.stats_from_panes(summaries, series.keys, length, slide, alpha)
+    elif with_ewma:
+        stats = panes.stats_from_rows(rows, series, length, slide, alpha)
     else:
-        narrow = usable_rows(rows, series).select(*series.columns)
-        assigned = assign_windows(narrow, series.keys, F.unix_micros(series.ts), length, slide)
-        summaries = summarise(assigned, series, window_group(series.keys), settings.alpha)
-        stats = summaries.select(*series.keys, *window_bounds(length), *summary_statistics())
-    return _filled(stats, settings)
-
-
-def pane_summaries(rows: DataFrame, series: Series, pane: int, alpha: Operand) -> DataFrame:
-    """Summarise each series in consecutive panes of ``pane`` microseconds."""
-    paned = usable_rows(rows, series).withColumn(PANE, floor_micros(series.ts, pane))
-    return summarise(paned, series, [PANE, *series.keys], alpha)
-
-
-def stats_from_panes(
-    panes: DataFrame, keys: Sequence[str], length: Operand, slide: Operand, alpha: Operand
-) -> DataFrame:
-    """:func:`window_stats` from summaries of panes that divide both ``length`` and ``slide``.
-
-    The settings may be expressions over ``keys``, so that every series has windows of its own shape.
-    """
-    assigned = assign_windows(panes, keys, F.col(PANE), length, slide)
-    summaries = merge_summaries(assigned, window_group(keys), [PANE], alpha)
-    return summaries.select(*keys, *window_bounds(length), *summary_statistics())
-
-
-def assign_windows(
-    rows: DataFrame, keys: Sequence[str], at: Column, length: Operand, slide: Operand, lengths: int = _LENGTHS_PER_TASK
-) -> DataFrame:
-    """Repeat each row for every window that holds the time ``at``, whose start is put in the column ``START``.
-
-    All times are in microseconds. Rows are shuffled first and repeated afterwards, so the overlap of the windows
-    never crosses the network. Grouping the result by :func:`window_group` needs no further shuffle.
-    """
-    spread, starts = _in_stretches(rows, keys, at, length, slide, lengths)
-    return spread.withColumn(START, F.explode(starts))
-
-
-def window_moments(rows: DataFrame, series: Series, length: Operand, slide: Operand, min_periods: Operand) -> DataFrame:
-    """:func:`window_stats` without the EWMA, for sparse series under windows that overlap many times.
-
-    Without the EWMA the repeated rows need no sorting: each row is numbered once, and its copies go straight into
-    a hash aggregation. The settings are in microseconds and may be expressions over the keys.
-    """
-    narrow = usable_rows(rows, series).select(*series.columns)
-    spread, starts = _in_stretches(narrow, series.keys, F.unix_micros(series.ts), length, slide, lengths=3)
-    in_order = Window.partitionBy(*series.keys, _STRETCH).orderBy(*series.order)
-    return (
-        spread.withColumns({"_place": F.row_number().over(in_order), "_rows": F.count("*").over(whole(in_order))})
-        .where(F.col("_rows") >= as_column(min_periods))
-        .withColumn(START, F.explode(starts))
-        .groupBy(*window_group(series.keys))
-        .agg(
-            F.count("*").alias("value_count"),
-            window_mean(series).alias("mean_close"),
-            window_stddev(series).alias("stddev_close"),
-            F.max_by(series.value, "_place").alias("latest_close"),
-        )
-        .where(F.col("value_count") >= as_column(min_periods))
-        .select(*series.keys, *window_bounds(length), "value_count", "mean_close", "stddev_close", "latest_close")
-    )
-
-
-def _in_stretches(
-    rows: DataFrame, keys: Sequence[str], at: Column, length: Operand, slide: Operand, lengths: int
-) -> tuple[DataFrame, Column]:
-    """Send each row to the stretches in which its windows start. Also gives the array of its starts in a stretch."""
-    length, slide = as_column(length).cast("long"), as_column(slide).cast("long")
-    stretch = floor_to(length * lengths, slide)
-    earliest, latest = floor_to(at - length, slide) + slide, floor_to(at, slide)
-    stretches = F.sequence(floor_to(earliest, stretch), floor_to(latest, stretch), stretch)
-    begin = F.col(_STRETCH)
-    # The count is fixed because Spark would size the partitions by the bytes before the rows are repeated.
-    spread = rows.withColumn(_STRETCH, F.explode(stretches)).repartition(task_count(rows.sparkSession), *keys, begin)
-    return spread, F.sequence(F.greatest(earliest, begin), F.least(latest, begin + stretch - slide), slide)
-
-
-def window_group(keys: Sequence[str]) -> list[str]:
-    """The columns that identify a window in the result of :func:`assign_windows`."""
-    return [START, *keys, _STRETCH]
-
-
-def window_bounds(length: Operand) -> list[Column]:
-    """``window_start`` and ``window_end`` for the result of :func:`assign_windows`."""
-    return [
-        F.timestamp_micros(START).alias("window_start"),
-        F.timestamp_micros(F.col(START) + as_column(length)).alias("window_end"),
-    ]
+        stats = panes.moments_from_rows(rows, series, length, slide, settings.min_periods)
+    return _filled(stats if with_ewma else stats.drop("ewma"), settings)
 
 
 def window_contents(rows: DataFrame, series: Series, settings: DetectorSettings = DEFAULTS) -> DataFrame:
@@ -179,11 +88,9 @@ def window_contents(rows: DataFrame, series: Series, settings: DetectorSettings
     aggregates = [*stat_aggregates(series, settings.alpha), window_values(series).alias("closes")]
     if rows.isStreaming:
         return _filled(flatten_window(sliding_window(rows, series, settings).agg(*aggregates)), settings)
-    narrow = usable_rows(rows, series).select(*series.columns)
-    length, group = settings.length_micros, window_group(series.keys)
-    assigned = assign_windows(narrow, series.keys, F.unix_micros(series.ts), length, settings.slide_micros)
-    windows = assigned.groupBy(*group).agg(*aggregates)
-    return _filled(windows.select(*series.keys, *window_bounds(length), *windows.columns[len(group) :]), settings)
+    length, group = settings.length_micros, panes.window_group(series.keys)
+    windows = panes.assign_rows(rows, series, length, settings.slide_micros).groupBy(*group).agg(*aggregates)
+    return _filled(windows.select(*series.keys, *panes.window_bounds(length), *windows.drop(*group).columns), settings)
 
 
 def window_apply(

@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators import blind_spots, change_points, clusters, drift, evaluation, peers, reports, sketches
-from driftline.plans.inputs import load_final_bars, load_trades, trade_windows
+from driftline.plans.inputs import load_final_bars, load_trades, trade_scores, trade_windows
 from driftline.settings import TICKS
 from driftline.sources.tables import load_table
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive flagged windows merged into episodes, so that one market event is reported once."""
-    return reports.anomaly_episodes(trade_windows(spark, data_dir))
+    return reports.anomaly_episodes(trade_scores(spark, data_dir))
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty symbols with the strongest anomalies."""
-    return reports.top_anomalies(trade_windows(spark, data_dir))
+    return reports.top_anomalies(trade_scores(spark, data_dir))
 
 
 def anomaly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies by sector and day, with subtotals and a grand total."""
-    return reports.anomaly_rollup(trade_windows(spark, data_dir), load_table(spark, data_dir, "watchlist"))
+    return reports.anomaly_rollup(trade_scores(spark, data_dir), load_table(spark, data_dir, "watchlist"))
 
 
 def anomaly_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols whose anomalies keep coinciding, directly or through other symbols."""
-    return clusters.anomaly_clusters(trade_windows(spark, data_dir), load_table(spark, data_dir, "watchlist"))
+    return clusters.anomaly_clusters(trade_scores(spark, data_dir), load_table(spark, data_dir, "watchlist"))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def daily_detector_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_zscore_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's estimated distribution of z-scores across the market, to check the alert threshold."""
-    return sketches.zscore_quantiles(trade_windows(spark, data_dir))
+    return sketches.zscore_quantiles(trade_scores(spark, data_dir))
 
 
 def approx_quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def approx_quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_anomalous_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of symbols with an anomaly in each hour, and so far."""
-    return sketches.anomalous_symbols(trade_windows(spark, data_dir))
+    return sketches.anomalous_symbols(trade_scores(spark, data_dir))
 
 
 def trend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversion_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the price was back at its mean one, five and fifteen minutes after each alert."""
-    return evaluation.reversion_after_alert(trade_windows(spark, data_dir), load_table(spark, data_dir, "ticks"))
+    return evaluation.reversion_after_alert(trade_scores(spark, data_dir), load_table(spark, data_dir, "ticks"))
 
 
 def threshold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

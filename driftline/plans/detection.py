@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampNTZType
 from driftline.functions.clock import from_utc_clock, to_utc_clock
 from driftline.jobs import detect
 from driftline.operators import detectors, scores, smoothing, windows
-from driftline.plans.inputs import bar_windows, load_final_bars, load_trades, trade_windows
+from driftline.plans.inputs import bar_scores, load_final_bars, load_trades, trade_windows
 from driftline.settings import BARS, FINAL_BARS, TICKS, WINDOWS, DetectorSettings, Series
 from driftline.sources.scratch import materialize, scratch_folder
 from driftline.sources.tables import load_table, table_path
@@ -127,12 +127,12 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The width of each window's bands against the hour before."""
-    return scores.volatility_spikes(bar_windows(spark, data_dir))
+    return scores.volatility_spikes(bar_scores(spark, data_dir))
 
 
 def ticks_against_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade placed against its symbol's most recent finished Bollinger bands."""
-    return scores.ticks_against_bands(load_table(spark, data_dir, "ticks"), bar_windows(spark, data_dir))
+    return scores.ticks_against_bands(load_table(spark, data_dir, "ticks"), bar_scores(spark, data_dir))
 
 
 def _largest_fall(closes: np.ndarray) -> float:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators.cleaning import distinct_ticks, final_bars
-from driftline.operators.detectors import window_indicators
+from driftline.operators.detectors import window_indicators, window_scores
 from driftline.settings import BARS, TICKS
 from driftline.sources.tables import load_table
 
@@ -21,10 +21,15 @@ def load_final_bars(spark: SparkSession, data_dir: str, *extra: str) -> DataFram
 
 
 def trade_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default detectors' windows over the trades."""
+    """All default indicators of every window of trades."""
     return window_indicators(load_trades(spark, data_dir), TICKS)
 
 
-def bar_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default detectors' windows over the bars as delivered."""
-    return window_indicators(load_table(spark, data_dir, "bars"), BARS)
+def trade_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The z-score and bands of every window of trades."""
+    return window_scores(load_trades(spark, data_dir), TICKS)
+
+
+def bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The z-score and bands of every window of the bars as delivered."""
+    return window_scores(load_table(spark, data_dir, "bars"), BARS)

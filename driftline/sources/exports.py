@@ -50,10 +50,11 @@ def newest_closes(bars: DataFrame) -> DataFrame:
 
 
 def audit_exports(files: DataFrame) -> DataFrame:
-    """What loading each export would give and lose. Every file is judged within its own row, without a shuffle."""
+    """What loading each export would give and lose. Every file is checked within its own row, without a shuffle."""
 
     def bar_of(line: Column) -> Column:
-        return F.when(F.size(line.fields) == len(RAW_LINE), F.struct(*typed_fields(line.fields, RAW_LINE)))
+        typed = dict(zip(RAW_ORDER, typed_fields(line.fields, RAW_LINE)))
+        return F.when(F.size(line.fields) == len(RAW_LINE), F.struct(typed["ts"], typed["close"]))
 
     def count(items: Column | str) -> Column:
         return F.size(items).cast("long")

@@ -1,6 +1,6 @@
 """Folders of small text files as a table with one row per file (:data:`driftline.schemas.FILE`).
 
-Raw exports, feed files and result files are judged file by file and line by line, which needs each file in one
+Raw exports, feed files and result files are checked file by file and line by line, which needs each file in one
 piece. The same table comes from a real folder or from a Parquet archive of one, so every reader takes either.
 """
 

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftline.operators import blocks
+from driftline.operators.detectors import detect_combined, detect_zscore
+from driftline.operators.panes import pane_summaries
 from driftline.operators.quality import with_bar_verdict
-from driftline.operators.windows import pane_summaries
-from driftline.plans import inputs
 from driftline.plans.catalog import QUERIES, expected_sql
 from driftline.session import default_conf
-from driftline.settings import MINUTE, SECOND, TICKS
+from driftline.settings import BARS, MINUTE, SECOND, TICKS
+from driftline.sources.tables import load_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.plan_text import count_steps, final_plan
 
@@ -30,8 +31,9 @@ def largest_share(rows, weight):
     return max(sizes) / sum(sizes)
 
 
-def test_the_detectors_take_one_narrow_scan_and_one_shuffle_and_hold_no_lists(spark, data_dir):
-    windows = inputs.bar_windows(spark, data_dir)
+@pytest.mark.parametrize("detect", [detect_combined, detect_zscore])
+def test_the_detectors_take_one_narrow_scan_and_one_shuffle_and_hold_no_lists(spark, data_dir, detect):
+    windows = detect(load_table(spark, data_dir, "bars"), BARS)
     assert (count_steps(windows, "FileScan"), count_steps(windows, "Exchange")) == (1, 1)
     plan = final_plan(windows)
     assert "struct<bar_id:bigint,symbol:string,ts:timestamp,close:double>" in plan

@@ -171,7 +171,10 @@ def test_a_minute_stays_open_over_a_restart(job, restarts):
 def test_trades_land_once_despite_replays_lateness_and_a_retry(spark, job, restarts, folder):
     start = job(live.land_ticks, quarantine=folder("quarantine"))
     first = [tick(1, 0, 10), tick(1, 0, 10), tick(2, 9000, 10), tick(3, None, 10)]
-    restarts(start, TICK, first, [*first, tick(4, 0, 10), tick(5, 0, -1)])
+    restarts(start, TICK, first)
+    left_by_a_crash = Path(folder("output"), "_temporary/0/task_202401020000_0001_m_000000/trade_date=2024-01-02")
+    deliver(str(left_by_a_crash), [tick(4, 0, 10)], TICK)
+    restarts(start, TICK, [*first, tick(4, 0, 10), tick(5, 0, -1)])
     forget_last_commit(folder("checkpoint"))
     retried = start(pace=ONCE).wait()
     assert retried.input_rows > 0

@@ -12,6 +12,7 @@ from driftline.operators import detectors, scores, windows
 from driftline.schemas import BAR
 from driftline.settings import BARS, DetectorSettings
 from tests import plain
+from tests.comparing import assert_same_rows
 from tests.rows import INF, NAN, at, bar, bars_of, frame, records, tuples
 
 INDICATORS = ("ewma", "z_score", "upper_band", "lower_band", "is_z_anomaly", "is_band_anomaly")
@@ -81,6 +82,14 @@ def test_statistics_equal_the_plain_formulas_however_the_work_is_split(spark, sc
         assert row["stddev_close"] == (approx(stdev(closes), abs=1e-12) if len(closes) > 1 else None)
 
 
+@pytest.mark.parametrize("block", ["1 minute", "1 day"])
+def test_declining_the_ewma_changes_no_other_statistic(spark, scattered, block):
+    bars = frame(spark, scattered + [bar(step, step / 7, 102.43, "FLAT") for step in range(40)], BAR)
+    without = windows.window_stats(bars, replace(BARS, block=block), with_ewma=False)
+    assert_same_rows(without, windows.window_stats(bars, BARS).drop("ewma"))
+    assert set(tuples(without.where("symbol = 'FLAT'"), "mean_close", "stddev_close")) == {(102.43, 0)}
+
+
 def test_medians_are_exact(spark, scattered):
     found = records(scores.robust_zscore(frame(spark, scattered, BAR), BARS), "window_start")
     points = [(row["ts"], row["close"]) for row in scattered]
