@@ -9,19 +9,17 @@ job goes on where it stopped without losing or repeating a row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.clock import floor_micros, utc_date
+from driftline.functions.clock import floor_micros
 from driftline.models.baselines import score_moves
 from driftline.operators import detectors
 from driftline.operators.dashboard import STORED_WINDOWS
 from driftline.operators.ordering import dedupe_keep_last, latest_row
-from driftline.operators.quality import tick_fault
 from driftline.schemas import BAR, TICK
 from driftline.settings import BARS, DEFAULTS, FEED_BARS, TICKS, DetectorSettings, Series, duration_micros
 from driftline.sources import storage
@@ -32,13 +30,15 @@ from driftline.sources.results import keep_well_formed, read_written_results, re
 from driftline.sources.tables import read_table, stream_table
 from driftline.streaming import carried, trades
 from driftline.streaming.cooldown import alert_cooldown
+from driftline.streaming.landing import land_batch
 from driftline.streaming.runner import LIVE, Pace, RunningJob, emit_final, emit_updates, run_checkpointed, write_console
 
 SUGGESTION_REFRESH = "10 seconds"
 
 Format = Literal["csv", "parquet"]
-Detector = Callable[[DataFrame, Series, DetectorSettings], DataFrame]
 
+_DETECTORS = {"zscore": detectors.detect_zscore, "bollinger": detectors.detect_bollinger, "ewma": detectors.detect_ewma}
+_SUGGESTION_BUCKETS = 8
 _WINDOW_KEY = ["symbol", "window_end"]
 
 
@@ -97,12 +97,7 @@ def watch(
     Reports are printed in full, or appended to ``output`` with a rising ``revision``. Reading the job then gives
     each window's last report.
     """
-    detect: Detector = {
-        "zscore": detectors.detect_zscore,
-        "bollinger": detectors.detect_bollinger,
-        "ewma": detectors.detect_ewma,
-    }[detector]
-    windows = detect(*_bar_stream(spark, source, source_format, pace), settings)
+    windows = _DETECTORS[detector](*_bar_stream(spark, source, source_format, pace), settings)
     if output is None:
         return RunningJob([run_checkpointed(spark, write_console(windows), checkpoint, pace, holds_rows=False)], None)
 
@@ -156,7 +151,7 @@ def keep_suggestions(spark: SparkSession, results: str, output: str, checkpoint:
 
     It refreshes every ten seconds unless ``pace`` says otherwise. An older window never replaces a newer one.
     """
-    table = KeyedTable(spark, output, ["symbol"], F.pmod(F.xxhash64("symbol"), F.lit(8)))
+    table = KeyedTable(spark, output, ["symbol"], F.pmod(F.xxhash64("symbol"), F.lit(_SUGGESTION_BUCKETS)))
     lines = result_lines(keep_well_formed(stream_files(spark, results, pace.max_files)))
 
     def refresh(arrived: DataFrame, _batch: int) -> None:
@@ -170,37 +165,12 @@ def keep_suggestions(spark: SparkSession, results: str, output: str, checkpoint:
 def land_ticks(
     spark: SparkSession, ticks: str, output: str, quarantine: str, checkpoint: str, pace: Pace = LIVE
 ) -> RunningJob:
-    """Store every usable trade exactly once, split by date, and quarantine the others with a reason.
-
-    A copy may come any time later, so no watermark could bound the ids to remember. The stored table is the memory
-    instead: a micro-batch appends only the trades that it lacks, which also makes a retried batch harmless.
-    """
-    arriving = stream_table(spark, ticks, TICK, pace.max_files).withColumns(
-        {"reason": tick_fault(), "trade_date": utc_date(F.coalesce("ts", "received_at"))}
-    )
-
-    def land(arrived: DataFrame, _batch: int) -> None:
-        _append_unseen(arrived.where(F.col("reason").isNull()).drop("reason"), output)
-        _append_unseen(arrived.where(F.col("reason").isNotNull()), quarantine)
-
+    """Store every usable trade once however late or often it comes, and quarantine the others with a reason."""
     for folder in (output, quarantine):
         storage.make_folder(spark, folder)
-    query = run_checkpointed(spark, emit_updates(arriving, land), checkpoint, pace)
-    return RunningJob([query], lambda: read_table(spark, output, arriving.drop("reason").schema))
-
-
-def _append_unseen(ticks: DataFrame, folder: str) -> None:
-    """Append the trades that the folder lacks, looking only at the ids stored for their dates and in their range."""
-    dates, least, greatest = ticks.agg(F.collect_set("trade_date"), F.min("tick_id"), F.max("tick_id")).first()
-    if not dates:
-        return
-    spark = ticks.sparkSession
-    stored = [path for date in dates if storage.exists(spark, path := f"{folder}/trade_date={date}")]
-    known = spark.read.schema("tick_id long").parquet(*stored).where(F.col("tick_id").between(least, greatest))
-    unseen = ticks.distinct().join(known, "tick_id", "left_anti")
-    # Tasks publish their own files. Left waiting for a job that crashed, they would be published with the retry's.
-    writer = unseen.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-    writer.parquet(folder, mode="append", partitionBy="trade_date")
+    arriving = stream_table(spark, ticks, TICK, pace.max_files)
+    writer = emit_updates(arriving, lambda arrived, _batch: land_batch(arrived, output, quarantine))
+    return RunningJob([run_checkpointed(spark, writer, checkpoint, pace)], lambda: read_table(spark, output, TICK))
 
 
 def keep_windows(

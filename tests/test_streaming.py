@@ -2,20 +2,24 @@
 
 import json
 import shutil
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from driftline.jobs import dashboard, learn, live
+from driftline.operators.detectors import detect_combined, with_signals
 from driftline.schemas import BAR, FEED_HEADER, TICK
-from driftline.settings import DetectorSettings
-from driftline.sources.tables import load_table, read_table
+from driftline.settings import DetectorSettings, Series
+from driftline.sources.tables import load_table, read_table, stream_table, table_path
 from driftline.streaming import replay
-from driftline.streaming.runner import NO_PAUSE, ONCE
+from driftline.streaming.runner import NO_PAUSE, ONCE, emit_final, run_checkpointed
 from tests import plain
 from tests.comparing import assert_same_rows
+from tests.market import SESSION_MINUTES, SESSIONS
 from tests.rows import NAN, at, bar, bars_of, deliver, records, tick, tuples, write_files
 from tests.test_files import FIRST_WINDOW, THIRD_WINDOW
 
@@ -88,6 +92,21 @@ def test_a_late_bar_counts_only_in_windows_that_are_still_open(job, folder):
     assert (running.input_rows, running.dropped_late) == (9, 7)
 
 
+def test_one_detector_serves_a_table_and_a_stream_of_any_measure(spark, hostile_dir, folder):
+    sensors = Series(keys=("site", "sensor"), ts="measured_at", value="temperature")
+    settings = DetectorSettings(length="1 hour", slide="10 minutes", delay="0 seconds", threshold=3, min_periods=2)
+
+    def detect(ticks):
+        readings = ticks.selectExpr("venue AS site", "symbol AS sensor", "ts AS measured_at", "price AS temperature")
+        return with_signals(detect_combined(readings, sensors, settings), threshold=3)
+
+    streamed = detect(stream_table(spark, table_path(hostile_dir, "ticks"), TICK))
+    run_checkpointed(spark, emit_final(streamed, folder("output")), folder("checkpoint"), ONCE).awaitTermination()
+    closing = SESSIONS[-1] + timedelta(minutes=SESSION_MINUTES)
+    finished = detect(load_table(spark, hostile_dir, "ticks")).where(F.col("window_end") < closing)
+    assert_same_rows(read_table(spark, folder("output")), finished)
+
+
 def test_a_changed_window_is_reported_again(spark, job, restarts, folder):
     start = job(live.watch, detector="bollinger", source_format="parquet")
     finished = restarts(start, BAR, [bar(1, 0, 102.43)], [bar(number, 0.5, 102.43) for number in range(2, 6)])
