@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftline.jobs import dashboard, detect, ingest, learn, live, upkeep
 from driftline.plans.catalog import QUERIES
 from driftline.session import build_session
-from driftline.sources.snapshots import publish_table
+from driftline.storage.snapshots import publish_table
 from driftline.streaming.runner import RunningJob
 
 
@@ -66,6 +66,32 @@ JOBS = (
     query,
 )
 
+# What the options that many jobs share mean. The others are explained by their job's description.
+OPTION_HELP = {
+    "bars": "Parquet table of delivered one-minute bars",
+    "ticks": "Parquet table of trades",
+    "watchlist": "Parquet table of the followed symbols",
+    "profiles": "Parquet table of detector profiles",
+    "verdicts": "Parquet table of the analysts' verdicts",
+    "exports": "folder of raw exports",
+    "feed": "folder of bar files",
+    "results": "folder of nine-field result files",
+    "source": "folder in which the bars arrive",
+    "output": "folder to write to",
+    "quarantine": "folder for what cannot be used",
+    "checkpoint": "folder from which the stream resumes",
+    "length": "how long a window lasts",
+    "slide": "time from one window's start to the next",
+    "delay": "how long a stream waits for late rows",
+    "alpha": "EWMA weight of the newest value",
+    "threshold": "z-score beyond which a window is flagged",
+    "k": "deviations from the mean to each band",
+    "min_periods": "fewest values for a window to be reported",
+    "once": "process what has arrived and stop",
+    "max_files": "most files per micro-batch",
+    "partitions": "tasks that share the stream's state",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
@@ -120,13 +146,13 @@ def _parameters(function: Callable) -> Iterator[tuple[str, Any, Any]]:
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, kind, default in _parameters(function):
-        flag = "--" + name.replace("_", "-")
+        flag, meaning = "--" + name.replace("_", "-"), OPTION_HELP.get(name, "")
         if is_dataclass(kind):
             _add_options(command, kind)
         elif default is inspect.Parameter.empty:
-            command.add_argument(flag, required=True, **_reading(kind))
+            command.add_argument(flag, required=True, help=meaning, **_reading(kind))
         else:
-            hint = f"default: {default}" if default else None
+            hint = f"{meaning} (default: {default})" if default else meaning
             command.add_argument(flag, default=default, help=hint, **_reading(kind))
 
 

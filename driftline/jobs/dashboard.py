@@ -13,9 +13,9 @@ from driftline.schemas import RESULT_LINE, WATCHLIST
 from driftline.settings import DEFAULTS
 from driftline.sources.files import read_files
 from driftline.sources.results import PART_FILES, audit_results, read_recent_results, read_results, union_results
-from driftline.sources.scratch import materialize
-from driftline.sources.snapshots import publish_table
 from driftline.sources.tables import read_table
+from driftline.storage.scratch import materialize
+from driftline.storage.snapshots import publish_table
 
 _SYMBOL_DAY = ["symbol", "trade_date"]
 

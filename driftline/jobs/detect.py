@@ -18,11 +18,11 @@ from driftline.settings import BARS, DEFAULTS, FINAL_BARS, DetectorSettings, dur
 from driftline.sources.exports import newest_closes, read_raw_bars
 from driftline.sources.feed import read_feed, write_feed
 from driftline.sources.files import read_files
-from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.results import read_written_results, write_results
-from driftline.sources.scratch import materialize
-from driftline.sources.snapshots import publish_table
 from driftline.sources.tables import read_table
+from driftline.storage.keyed_table import KeyedTable
+from driftline.storage.scratch import materialize
+from driftline.storage.snapshots import publish_table
 
 log = logging.getLogger(__name__)
 

@@ -15,11 +15,11 @@ from driftline.schemas import BAR, RAW_LINE, TICK, WATCHLIST
 from driftline.sources.exports import RAW_ORDER, audit_exports, newest_closes, read_raw_bars
 from driftline.sources.feed import write_feed
 from driftline.sources.files import read_files
-from driftline.sources.keyed_table import KeyedTable
-from driftline.sources.scratch import materialize
 from driftline.sources.slices import export_time_slices, read_time_slices
-from driftline.sources.snapshots import publishing
 from driftline.sources.tables import read_table
+from driftline.storage.keyed_table import KeyedTable
+from driftline.storage.scratch import materialize
+from driftline.storage.snapshots import publishing
 
 _BAR_KEY = ["symbol", "ts"]
 _BAR_VALUES = [name for name in RAW_LINE.names if name != "ts"]

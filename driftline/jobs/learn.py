@@ -18,10 +18,10 @@ from driftline.operators.detectors import detect_zscore
 from driftline.operators.evaluation import final_labels
 from driftline.schemas import BAR, TICK, VERDICT
 from driftline.settings import DAY, DEFAULTS, TICKS, DetectorSettings
-from driftline.sources import storage
-from driftline.sources.scratch import materialize
-from driftline.sources.snapshots import current, publish_table, publishing
 from driftline.sources.tables import read_table
+from driftline.storage import filesystem
+from driftline.storage.scratch import materialize
+from driftline.storage.snapshots import current, publish_table, publishing
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def train_classifier(spark: SparkSession, bars: str, verdicts: str, model: str,
     area = classifier.area_under_roc(scores, labels)
     with publishing(spark, model) as snapshot:
         fitted.save(f"{snapshot}/model")
-        storage.write_text(spark, f"{snapshot}/report.json", json.dumps({"held_out_area_under_roc": area}))
+        filesystem.write_text(spark, f"{snapshot}/report.json", json.dumps({"held_out_area_under_roc": area}))
     log.info("held-out area under the ROC curve: %s", area)
     return scores
 

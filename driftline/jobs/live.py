@@ -22,12 +22,12 @@ from driftline.operators.dashboard import STORED_WINDOWS
 from driftline.operators.ordering import dedupe_keep_last, latest_row
 from driftline.schemas import BAR, TICK
 from driftline.settings import BARS, DEFAULTS, FEED_BARS, TICKS, DetectorSettings, Series, duration_micros
-from driftline.sources import storage
 from driftline.sources.feed import bad_lines, feed_lines, good_bars, read_bar_stream
 from driftline.sources.files import stream_files
-from driftline.sources.keyed_table import KeyedTable
 from driftline.sources.results import keep_well_formed, read_written_results, result_lines, result_sink
 from driftline.sources.tables import read_table, stream_table
+from driftline.storage import filesystem
+from driftline.storage.keyed_table import KeyedTable
 from driftline.streaming import carried, trades
 from driftline.streaming.cooldown import alert_cooldown
 from driftline.streaming.landing import land_batch
@@ -108,7 +108,7 @@ def watch(
         reports = read_table(spark, output, _with_revision(windows, 0).schema)
         return dedupe_keep_last(reports, _WINDOW_KEY, ["revision"]).drop("revision")
 
-    storage.make_folder(spark, output)
+    filesystem.make_folder(spark, output)
     query = run_checkpointed(spark, emit_updates(windows, log_changes), checkpoint, pace, holds_rows=False)
     return RunningJob([query], read)
 
@@ -132,7 +132,7 @@ def _track(
 ) -> RunningJob:
     arriving = stream_table(spark, bars, BAR, pace.max_files)
     writer = carried.emit_carried(arriving, recurrence, output, f"{checkpoint}/carried")
-    storage.make_folder(spark, output)
+    filesystem.make_folder(spark, output)
     query = run_checkpointed(spark, writer, checkpoint, pace)
     return RunningJob([query], lambda: read_table(spark, output, recurrence.output_schema).drop("batch"))
 
@@ -167,7 +167,7 @@ def land_ticks(
 ) -> RunningJob:
     """Store every usable trade once however late or often it comes, and quarantine the others with a reason."""
     for folder in (output, quarantine):
-        storage.make_folder(spark, folder)
+        filesystem.make_folder(spark, folder)
     arriving = stream_table(spark, ticks, TICK, pace.max_files)
     writer = emit_updates(arriving, lambda arrived, _batch: land_batch(arrived, output, quarantine))
     return RunningJob([run_checkpointed(spark, writer, checkpoint, pace)], lambda: read_table(spark, output, TICK))

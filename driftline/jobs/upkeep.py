@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.settings import check_positive
-from driftline.sources.keyed_table import snapshots_behind
-from driftline.sources.snapshots import is_published, list_snapshots
+from driftline.storage.keyed_table import snapshots_behind
+from driftline.storage.snapshots import is_published, list_snapshots
 
 
 def list_expired(spark: SparkSession, folder: str, keep: int = 2) -> DataFrame:

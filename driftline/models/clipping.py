@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from driftline.functions.clock import utc_date
 from driftline.functions.numeric import TOLERANCE, exceeds
 from driftline.operators.sizing import ROWS_PER_TASK, by_group_size
-from driftline.sources.scratch import materialize
+from driftline.storage.scratch import materialize
 
 _GROUP = ["symbol", "trade_date"]
 _RESULT = [*_GROUP, "rounds", "kept_count", "removed_count", "mean_price", "stddev_price"]

@@ -19,8 +19,8 @@ from driftline.settings import Series, duration_micros
 
 BLOCK = "_block"
 
-# With this many tasks, a dominant series needs far more pieces than a few days have blocks.
-MANY_TASKS = 1000
+# With this many tasks, a dominant series needs more pieces than a few days have blocks.
+MANY_TASKS = 256
 _FINER_BY = 60
 
 _ROWS_PER_BLOCK = 4096

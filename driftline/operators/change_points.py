@@ -12,7 +12,7 @@ from driftline.functions.numeric import TOLERANCE, exceeds, varies
 from driftline.operators.blocks import with_running_sums
 from driftline.operators.sizing import ROWS_PER_TASK, by_group_size
 from driftline.settings import Series, check_positive
-from driftline.sources.scratch import materialize
+from driftline.storage.scratch import materialize
 
 _DAY = ["symbol", "trade_date"]
 _DENSE_DAY = Series(keys=tuple(_DAY), block="1 minute")

@@ -10,7 +10,7 @@ from driftline.operators.cleaning import having
 from driftline.operators.components import connected_components
 from driftline.session import task_count
 from driftline.settings import check_positive
-from driftline.sources.scratch import materialize
+from driftline.storage.scratch import materialize
 
 _PAIR = ["symbol_a", "symbol_b"]
 

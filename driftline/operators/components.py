@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.sources.scratch import materialize
+from driftline.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from driftline.operators.cleaning import usable_rows
 from driftline.operators.detectors import with_signals
 from driftline.operators.ordering import dedupe_keep_last, latest_row, sort_by_window
 from driftline.operators.smoothing import series_ewma
+from driftline.schemas import LINE_VERSION
 from driftline.settings import DEFAULTS, WINDOWS, Series, duration_micros
-from driftline.sources.files import LINE_VERSION
-from driftline.sources.scratch import materialize
+from driftline.storage.scratch import materialize
 
 STORED_WINDOWS = replace(WINDOWS, tiebreak=LINE_VERSION)
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from driftline.functions.aggregates import window_mean, window_stddev
 from driftline.functions.clock import floor_micros, floor_to
@@ -28,14 +29,30 @@ PANE = "_pane"
 # Window lengths per stretch. Rows at a stretch's edge go to two tasks, so about one in twelve is shuffled twice.
 LENGTHS_PER_STRETCH = 12
 
+_ID_BITS_PER_PIECE = 20
+_LAST_PIECE = 2**62
+
+_PIECE = "_piece"
 _START = "_start"
 _STRETCH = "_stretch"
 
 
 def pane_summaries(rows: DataFrame, series: Series, pane: int, alpha: Operand | None) -> DataFrame:
-    """One summary per series and pane. Without ``alpha`` they carry no EWMA."""
-    paned, group = usable_rows(rows, series).withColumn(PANE, floor_micros(series.ts, pane)), [PANE, *series.keys]
-    return summarise_moments(paned, series, group) if alpha is None else summarise(paned, series, group, alpha)
+    """Summarise each series pane by pane. Without ``alpha`` the summaries carry no EWMA."""
+    paned = usable_rows(rows, series).withColumn(PANE, floor_micros(series.ts, pane))
+    pieces, group = paned.withColumn(_PIECE, _piece_of_pane(rows, series)), [PANE, *series.keys, _PIECE]
+    return summarise_moments(pieces, series, group) if alpha is None else summarise(pieces, series, group, alpha)
+
+
+def _piece_of_pane(rows: DataFrame, series: Series) -> Column:
+    """A number that rises along a pane, and splits the rows at its very start by ranges of their ids.
+
+    That is where all versions of a resent bar lie, which no cut in time could separate.
+    """
+    if not series.tiebreak or not isinstance(rows.schema[series.tiebreak[0]].dataType, LongType):
+        return F.lit(_LAST_PIECE)
+    id_range = F.shiftright(series.tiebreak[0], _ID_BITS_PER_PIECE)
+    return F.when(F.unix_micros(series.ts) == F.col(PANE), id_range).otherwise(_LAST_PIECE)
 
 
 def stats_from_panes(
@@ -43,7 +60,7 @@ def stats_from_panes(
 ) -> DataFrame:
     """The statistics of every window, merged from :func:`pane_summaries`."""
     assigned = assign_windows(panes, keys, F.col(PANE), length, slide)
-    summaries = merge_summaries(assigned, window_group(keys), [PANE], alpha)
+    summaries = merge_summaries(assigned, window_group(keys), [PANE, _PIECE], alpha)
     return summaries.select(*keys, *window_bounds(length), *summary_statistics())
 
 

@@ -12,7 +12,7 @@ from driftline.operators.cleaning import having
 from driftline.operators.returns import minute_returns
 from driftline.session import task_count
 from driftline.settings import DEFAULTS, check_positive
-from driftline.sources.scratch import materialize
+from driftline.storage.scratch import materialize
 
 
 def peer_correlation(bars: DataFrame, watchlist: DataFrame, min_shared: int = 30, tile_size: int = 128) -> DataFrame:

@@ -13,7 +13,7 @@ from driftline.functions.numeric import is_finite, is_non_negative, is_positive
 from driftline.functions.signals import WAITING
 from driftline.operators.cleaning import distinct_ticks, last_versions, usable_rows
 from driftline.settings import BARS, DAY, DEFAULTS, MINUTE, SECOND, TICKS, Series, duration_micros
-from driftline.sources.scratch import materialize
+from driftline.storage.scratch import materialize
 
 
 def with_bar_verdict(bars: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.settings import check_positive
-from driftline.sources.scratch import materialize
+from driftline.storage.scratch import materialize
 
 # A million rows of a few numbers are some tens of megabytes in a task.
 ROWS_PER_TASK = 1_000_000

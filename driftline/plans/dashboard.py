@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from driftline.jobs import dashboard as jobs
 from driftline.operators import dashboard, detectors, ordering, quality
 from driftline.operators.cleaning import priced_rows
+from driftline.schemas import LINE_VERSION
 from driftline.settings import TICKS
 from driftline.sources import results
-from driftline.sources.files import LINE_VERSION
-from driftline.sources.scratch import scratch_folder
 from driftline.sources.tables import load_table, table_path
+from driftline.storage.scratch import scratch_folder
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:

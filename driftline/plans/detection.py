@@ -13,8 +13,8 @@ from driftline.jobs import detect
 from driftline.operators import detectors, scores, smoothing, windows
 from driftline.plans.inputs import bar_scores, load_final_bars, load_trades, trade_windows
 from driftline.settings import BARS, FINAL_BARS, TICKS, WINDOWS, DetectorSettings, Series
-from driftline.sources.scratch import materialize, scratch_folder
 from driftline.sources.tables import load_table, table_path
+from driftline.storage.scratch import materialize, scratch_folder
 
 _EVENTS = Series(value="value", tiebreak=("event_id",), block="1 minute")
 _BOUNDS = ("window_start", "window_end")

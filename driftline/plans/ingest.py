@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from driftline.jobs import ingest
 from driftline.operators import bars, cleaning, quality, sketches
 from driftline.schemas import FEED_LINE
-from driftline.sources.scratch import scratch_folder
 from driftline.sources.tables import load_table, table_path
+from driftline.storage.scratch import scratch_folder
 
 
 def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:

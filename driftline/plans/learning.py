@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from driftline.jobs import learn
 from driftline.models import baselines, clipping, regimes, shapes, smoothing_weight
 from driftline.plans.inputs import load_final_bars, load_trades
-from driftline.sources.scratch import materialize, scratch_folder
 from driftline.sources.tables import table_path
+from driftline.storage.scratch import materialize, scratch_folder
 
 
 def fit_ewma_alpha(spark: SparkSession, data_dir: str) -> DataFrame:

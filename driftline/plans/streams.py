@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from driftline.functions.clock import floor_micros, shift_time
 from driftline.jobs import learn, live
 from driftline.settings import DAY, HOUR
-from driftline.sources.scratch import scratch_folder
 from driftline.sources.tables import load_table, table_path
+from driftline.storage.scratch import scratch_folder
 from driftline.streaming.replay import Replay, StartJob, replay_by, replay_in_time_order
 
 log = logging.getLogger(__name__)

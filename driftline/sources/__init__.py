@@ -1 +1 @@
-"""Reading and writing: tables, the three kinds of text file, and the folders that jobs keep."""
+"""Reading and writing the data: Parquet tables and the three kinds of text file."""

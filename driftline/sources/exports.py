@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from driftline.functions.fields import text_lines, timed_lines, typed_fields
 from driftline.operators.cleaning import fill_adj_close, having
 from driftline.operators.ordering import dedupe_keep_last
-from driftline.schemas import FEED_LINE, RAW_LINE
-from driftline.sources.files import LINE_VERSION, read_files
+from driftline.schemas import FEED_LINE, LINE_VERSION, RAW_LINE
+from driftline.sources.files import read_files
 
 PREAMBLE_LINES = 3
 RAW_ORDER = tuple(RAW_LINE.names)

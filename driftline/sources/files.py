@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 
 from driftline.functions.fields import decode_text
 from driftline.schemas import FILE
-from driftline.sources import storage
-from driftline.sources.snapshots import current
 from driftline.sources.tables import read_table, stream_table, watch_options
-
-# Of two lines for the same thing, the one that is greater in these columns was written later.
-LINE_VERSION = ("modified_at", "file_path", "line_no")
+from driftline.storage import filesystem
+from driftline.storage.snapshots import current
 
 # A file tells its symbol by its name (SYMBOL_ohlc.csv) or its folder (SYMBOL/ or symbol=SYMBOL/). Files in a
 # time slice (slice=.../) mix symbols and have none of their own.
@@ -34,7 +31,7 @@ def read_files(spark: SparkSession, path: str, with_empty: bool = False, missing
     """
     if _is_archive(path):
         return read_table(spark, path, FILE)
-    paths = [] if missing_ok and not storage.exists(spark, path) else [current(spark, path)]
+    paths = [] if missing_ok and not filesystem.exists(spark, path) else [current(spark, path)]
     scan = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     files = _with_origin(scan)
     if with_empty:

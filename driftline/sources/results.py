@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from driftline.functions.clock import floor_micros
 from driftline.functions.fields import decode_text, encode_text, text_lines, typed_fields
 from driftline.operators.ordering import top_rows
-from driftline.schemas import RESULT_LINE
+from driftline.schemas import LINE_VERSION, RESULT_LINE
 from driftline.session import task_count
 from driftline.settings import DAY
-from driftline.sources.files import LINE_VERSION, is_csv, read_files
+from driftline.sources.files import is_csv, read_files
 from driftline.sources.slices import CSV_OPTIONS, read_csv_folders
-from driftline.sources.snapshots import publishing, write_partitioned
+from driftline.storage.snapshots import publishing, write_partitioned
 
 PART_FILES = "part-"
 

@@ -11,7 +11,7 @@ from driftline.functions.fields import decode_text, encode_text
 from driftline.operators.cleaning import having
 from driftline.session import default_conf, task_count
 from driftline.settings import SECOND, duration_micros
-from driftline.sources.snapshots import current, publishing, write_partitioned
+from driftline.storage.snapshots import current, publishing, write_partitioned
 
 # Spark's CSV writer would drop microseconds. Files are kept small enough to be read in one piece.
 CSV_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "maxRecordsPerFile": 100_000}

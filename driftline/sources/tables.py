@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from driftline.schemas import TABLES
-from driftline.sources import storage
-from driftline.sources.snapshots import current
+from driftline.storage import filesystem
+from driftline.storage.snapshots import current
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 def stream_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Watch a Parquet file or a folder of them, taking at most ``max_files`` per micro-batch."""
     path = current(spark, path)
-    if storage.is_file(spark, path):
+    if filesystem.is_file(spark, path):
         # Spark streams folders and glob patterns only, so a single file is named by a pattern with one choice.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftline.sources import storage
-from driftline.sources.snapshots import latest_snapshot, publishing, write_partitioned
+from driftline.storage import filesystem
+from driftline.storage.snapshots import latest_snapshot, publishing, write_partitioned
 
 _INDEX = "_index.json"
 _PART = "part"
@@ -19,7 +19,7 @@ _PART = "part"
 class KeyedTable:
     """One row per key, split into partitions of which a merge rewrites only those that it touches.
 
-    Every change is a new snapshot (see :mod:`driftline.sources.snapshots`) that holds the rewritten partitions and
+    Every change is a new snapshot (see :mod:`driftline.storage.snapshots`) that holds the rewritten partitions and
     an index of where the others lie. A merge therefore shows completely or not at all, and a ``DataFrame`` read
     before it keeps showing the old rows. One writer at a time may use a table.
 
@@ -80,7 +80,7 @@ class KeyedTable:
         snapshot = latest_snapshot(self.spark, self.folder)
         if snapshot is None:
             return None, {}
-        index = json.loads(storage.read_text(self.spark, f"{snapshot}/{_INDEX}"))
+        index = json.loads(filesystem.read_text(self.spark, f"{snapshot}/{_INDEX}"))
         return StructType.fromJson(index["schema"]), index["partitions"]
 
     def _scan(self, schema: StructType, places: dict[str, str], wanted: Collection[str]) -> DataFrame:
@@ -90,15 +90,15 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, places: dict[str, str]) -> None:
         with publishing(self.spark, self.folder) as snapshot:
             write_partitioned(rows.withColumn(_PART, self._partition), snapshot, _PART)
-            written = (name.partition("=")[2] for name in storage.list_names(self.spark, snapshot, f"{_PART}=*"))
+            written = (name.partition("=")[2] for name in filesystem.list_names(self.spark, snapshot, f"{_PART}=*"))
             places = places | dict.fromkeys(written, snapshot.rpartition("/")[2])
             index = {"schema": rows.schema.jsonValue(), "partitions": places}
-            storage.write_text(self.spark, f"{snapshot}/{_INDEX}", json.dumps(index))
+            filesystem.write_text(self.spark, f"{snapshot}/{_INDEX}", json.dumps(index))
 
 
 def snapshots_behind(spark: SparkSession, snapshot: str) -> set[str]:
     """The snapshots that hold the partitions of a keyed table's snapshot. Other outputs have none."""
-    if not storage.exists(spark, f"{snapshot}/{_INDEX}"):
+    if not filesystem.exists(spark, f"{snapshot}/{_INDEX}"):
         return set()
-    index = json.loads(storage.read_text(spark, f"{snapshot}/{_INDEX}"))
+    index = json.loads(filesystem.read_text(spark, f"{snapshot}/{_INDEX}"))
     return {f"{snapshot.rpartition('/')[0]}/{name}" for name in index["partitions"].values()}

@@ -7,14 +7,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.sources import storage
+from driftline.storage import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return storage.make_temporary_folder(spark, _shared_folder(spark), "driftline")
+    return filesystem.make_temporary_folder(spark, _shared_folder(spark), "driftline")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

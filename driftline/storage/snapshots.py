@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.session import temporary_conf
-from driftline.sources import storage
+from driftline.storage import filesystem
 
 _DIGITS = 8
 _NAME_PATTERN = "v" + "[0-9]" * _DIGITS
@@ -28,16 +28,16 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     number = int(earlier[-1][-_DIGITS:]) + 1 if earlier else 1
     snapshot = f"{folder}/v{number:0{_DIGITS}d}"
     yield snapshot
-    storage.write_text(spark, f"{snapshot}/{_MARKER}", "")
+    filesystem.write_text(spark, f"{snapshot}/{_MARKER}", "")
 
 
 def list_snapshots(spark: SparkSession, folder: str) -> list[str]:
     """The paths of a folder's snapshots, complete or not, oldest first."""
-    return [f"{folder}/{name}" for name in storage.list_names(spark, folder, _NAME_PATTERN)]
+    return [f"{folder}/{name}" for name in filesystem.list_names(spark, folder, _NAME_PATTERN)]
 
 
 def is_published(spark: SparkSession, snapshot: str) -> bool:
-    return storage.exists(spark, f"{snapshot}/{_MARKER}")
+    return filesystem.exists(spark, f"{snapshot}/{_MARKER}")
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
@@ -67,10 +67,10 @@ def publish_table(rows: DataFrame, folder: str, partition_by: str | None = None)
 
 def write_once(rows: DataFrame, path: str) -> None:
     """Write a Parquet folder that appears whole or not at all, unless an earlier attempt already did."""
-    if not storage.exists(rows.sparkSession, path):
+    if not filesystem.exists(rows.sparkSession, path):
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
         rows.write.parquet(draft)
-        storage.move(rows.sparkSession, draft, path)
+        filesystem.move(rows.sparkSession, draft, path)
 
 
 def write_partitioned(rows: DataFrame, path: str, by: str, file_format: str = "parquet", **options: object) -> None:

@@ -22,7 +22,7 @@ from driftline.operators.ordering import latest_row
 from driftline.operators.runs import label_runs
 from driftline.operators.smoothing import continue_ewma
 from driftline.settings import BARS, DEFAULTS, FINAL_BARS, check_alpha
-from driftline.sources.snapshots import write_once
+from driftline.storage.snapshots import write_once
 
 
 @dataclass(frozen=True)

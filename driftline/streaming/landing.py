@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.clock import utc_date
 from driftline.operators.quality import tick_fault
-from driftline.sources import storage
+from driftline.storage import filesystem
 
 # Tasks publish their own files. Left waiting for a job that crashed, they would be published along with the retry's.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -27,7 +27,7 @@ def land_batch(ticks: DataFrame, output: str, quarantine: str) -> None:
     dates, least, greatest = dated.agg(F.collect_set("trade_date"), F.min("tick_id"), F.max("tick_id")).first()
 
     def append_unseen(rows: DataFrame, folder: str) -> None:
-        stored = [path for date in dates if storage.exists(spark, path := f"{folder}/trade_date={date}")]
+        stored = [path for date in dates if filesystem.exists(spark, path := f"{folder}/trade_date={date}")]
         known = spark.read.schema("tick_id long").parquet(*stored).where(F.col("tick_id").between(least, greatest))
         unseen = rows.distinct().join(known, "tick_id", "left_anti")
         unseen.write.options(**_COMMIT_PER_TASK).parquet(folder, mode="append", partitionBy="trade_date")

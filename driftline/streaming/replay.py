@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.session import task_count
-from driftline.sources import storage
-from driftline.sources.scratch import scratch_folder
 from driftline.sources.tables import load_table, table_path
+from driftline.storage import filesystem
+from driftline.storage.scratch import scratch_folder
 from driftline.streaming.runner import NO_PAUSE, ONCE, Pace, RunningJob
 
 # Stored bytes that one task is given per delivery. A delivery's windows are all open at once, so this bounds state.
@@ -61,13 +61,13 @@ class Replay:
     def _sized(self, pace: Pace) -> Pace:
         """Each partition costs a state store in every micro-batch, so a small replay takes one per core at most."""
         paths = [*self.inboxes, *(waiting for moves in self.deliveries for waiting, _ in moves)]
-        needed = math.ceil(sum(storage.size_in_bytes(self.spark, path) for path in paths) / BYTES_PER_TASK)
+        needed = math.ceil(sum(filesystem.size_in_bytes(self.spark, path) for path in paths) / BYTES_PER_TASK)
         cores = self.spark.sparkContext.defaultParallelism
         return replace(pace, partitions=min(task_count(self.spark), max(cores, needed)))
 
     def _deliver(self, moves: Sequence[tuple[str, str]]) -> None:
         for waiting, arrived in moves:
-            storage.move(self.spark, waiting, arrived)
+            filesystem.move(self.spark, waiting, arrived)
 
 
 def replay_by(tables: Sequence[DataFrame], delivery: Column) -> Replay:
@@ -80,9 +80,9 @@ def replay_by(tables: Sequence[DataFrame], delivery: Column) -> Replay:
         # Dealt out evenly, every delivery has a file for every task.
         dealt = rows.repartition(task_count(spark)).withColumn(_DELIVERY, delivery)
         dealt.write.parquet(waiting, partitionBy=_DELIVERY)
-        storage.make_folder(spark, inbox)
+        filesystem.make_folder(spark, inbox)
         inboxes.append(inbox)
-        for name in storage.list_names(spark, waiting, f"{_DELIVERY}=*"):
+        for name in filesystem.list_names(spark, waiting, f"{_DELIVERY}=*"):
             number = int(name.partition("=")[2])
             moves[number].append((f"{waiting}/{name}", f"{inbox}/{number}"))
     return Replay(spark, inboxes, [moves[number] for number in sorted(moves)])
@@ -96,7 +96,7 @@ def replay_in_time_order(
     Rows of equal time arrive together. Tables small enough for a single delivery are streamed from where they lie.
     """
     paths = [table_path(data_dir, table) for table in tables]
-    size = sum(storage.size_in_bytes(spark, path) for path in paths)
+    size = sum(filesystem.size_in_bytes(spark, path) for path in paths)
     count = max(at_least, math.ceil(size / (BYTES_PER_TASK * task_count(spark))))
     if count == 1:
         return Replay(spark, paths)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driftline.session import default_conf, task_count, temporary_conf
-from driftline.sources import storage
+from driftline.storage import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -147,7 +147,7 @@ def run_checkpointed(
     The others are spared it, and clear their state when the next input comes.
     """
     trigger = {"availableNow": True} if pace.once else {"processingTime": pace.interval or NO_PAUSE.interval}
-    defaults = STREAM_CONF | (MOUNTED_CHECKPOINT_CONF if storage.is_mounted(spark, checkpoint) else {})
+    defaults = STREAM_CONF | (MOUNTED_CHECKPOINT_CONF if filesystem.is_mounted(spark, checkpoint) else {})
     required = {
         "spark.sql.shuffle.partitions": str(pace.partitions or task_count(spark)),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(holds_rows).lower(),

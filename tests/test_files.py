@@ -10,7 +10,7 @@ from driftline.schemas import BAR, FEED_LINE, RESULT_LINE
 from driftline.settings import BARS
 from driftline.sources import exports, feed, results, slices
 from driftline.sources.files import read_files
-from driftline.sources.snapshots import current
+from driftline.storage.snapshots import current
 from tests.comparing import assert_same_rows
 from tests.market import SYMBOLS
 from tests.rows import INF, NAN, at, bar, bars_of, frame, records, tuples, write_files

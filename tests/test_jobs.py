@@ -10,8 +10,8 @@ from driftline.operators.detectors import detect_combined
 from driftline.schemas import BAR, FEED_LINE, TICK, WATCHLIST
 from driftline.settings import BARS, DetectorSettings
 from driftline.sources.feed import read_feed
-from driftline.sources.snapshots import current
 from driftline.sources.tables import load_table, read_table, table_path
+from driftline.storage.snapshots import current
 from tests.comparing import assert_same_rows
 from tests.rows import NAN, at, bar, bars_of, deliver, tick, tuples, write_files
 from tests.test_files import FIRST_WINDOW, PREAMBLE, THIRD_WINDOW

@@ -16,8 +16,8 @@ from driftline.models import baselines, classifier, clipping, regimes, smoothing
 from driftline.operators.cleaning import distinct_ticks, final_bars
 from driftline.plans import learning
 from driftline.schemas import BAR, TICK, VERDICT
-from driftline.sources.snapshots import current
 from driftline.sources.tables import load_table, read_table, table_path
+from driftline.storage.snapshots import current
 from tests import plain
 from tests.comparing import assert_same_rows
 from tests.rows import INF, NAN, at, bar, bars_of, deliver, frame, records, tick, tuples

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from driftline.jobs.upkeep import list_expired
 from driftline.session import default_conf
-from driftline.sources.keyed_table import KeyedTable
-from driftline.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
-from driftline.sources.snapshots import publish_table
 from driftline.sources.tables import read_table
+from driftline.storage.keyed_table import KeyedTable
+from driftline.storage.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from driftline.storage.snapshots import publish_table
 from tests.rows import frame, tuples, write_files
 
 

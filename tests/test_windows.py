@@ -8,9 +8,9 @@ from statistics import fmean, median, stdev
 import pytest
 from pytest import approx
 
-from driftline.operators import detectors, scores, windows
+from driftline.operators import detectors, panes, scores, windows
 from driftline.schemas import BAR
-from driftline.settings import BARS, DetectorSettings
+from driftline.settings import BARS, MINUTE, DetectorSettings
 from tests import plain
 from tests.comparing import assert_same_rows
 from tests.rows import INF, NAN, at, bar, bars_of, frame, records, tuples
@@ -90,6 +90,14 @@ def test_declining_the_ewma_changes_no_other_statistic(spark, scattered, block):
     assert set(tuples(without.where("symbol = 'FLAT'"), "mean_close", "stddev_close")) == {(102.43, 0)}
 
 
+def test_versions_of_one_bar_keep_their_order_when_split_over_tasks(spark):
+    closes = [100, 104, 99, 101, 107, 103, 90]
+    resent = [bar((step - 2) * 700_000, 0, close) for step, close in enumerate(closes[:-1])]
+    bars, series = frame(spark, [bar(-5_000_000, 0.5, closes[-1]), *resent], BAR), replace(BARS, block="1 minute")
+    assert panes.pane_summaries(bars, series, MINUTE, 0.3).count() > 4
+    assert tuples(detectors.detect_ewma(bars, series), "ewma") == [(approx(plain.running_ewma(closes)[-1]),)] * 5
+
+
 def test_medians_are_exact(spark, scattered):
     found = records(scores.robust_zscore(frame(spark, scattered, BAR), BARS), "window_start")
     points = [(row["ts"], row["close"]) for row in scattered]
