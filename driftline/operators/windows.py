@@ -64,7 +64,8 @@ def window_stats(
     ``latest_close`` and, unless it is declined, ``ewma``, which alone needs the values in order.
 
     On a table, memory does not depend on how many values a window holds. Sparse series such as bars take one
-    shuffle. Series too dense for that, going by ``series.block``, are first reduced to one summary per pane.
+    shuffle. Where :func:`block_length` is too short for that, as for trades and for bars on a large cluster, they are
+    first reduced to summaries of panes.
     """
     length, slide, alpha = settings.length_micros, settings.slide_micros, settings.alpha
     block = block_length(rows, series)

@@ -13,6 +13,7 @@ fits AS (
 ),
 residuals AS (SELECT *, y - intercept - slope * x AS residual FROM cases JOIN fits USING (symbol))
 SELECT symbol, ts, intercept, slope, residual,
-    abs(residual) > 2 * sqrt(avg(residual * residual) FILTER (NOT is_test) OVER (PARTITION BY symbol)) + 1e-9 AS is_anomaly
+    abs(residual) > 2 * sqrt(avg(residual * residual) FILTER (NOT is_test)
+        OVER (PARTITION BY symbol)) + 1e-9 AS is_anomaly
 FROM residuals
 QUALIFY is_test

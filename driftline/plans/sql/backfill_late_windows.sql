@@ -1,6 +1,7 @@
 WITH {{bar_windows}},
 late AS (
-    SELECT symbol, window_end, count(*) AS late_count FROM members WHERE received_at > ts + INTERVAL 3 MINUTE GROUP BY ALL
+    SELECT symbol, window_end, count(*) AS late_count FROM members WHERE received_at > ts + INTERVAL 3 MINUTE
+        GROUP BY ALL
 ),
 punctual AS (
     SELECT symbol, window_end, list(close ORDER BY ts, bar_id) AS known FROM members

@@ -1,6 +1,7 @@
 WITH RECURSIVE {{final_bars}},
 moves AS (
-    SELECT symbol, ts, ts::DATE AS trade_date, ln(close / lag(close) OVER in_day) AS move, row_number() OVER in_day AS step
+    SELECT symbol, ts, ts::DATE AS trade_date, ln(close / lag(close) OVER in_day) AS move, row_number()
+        OVER in_day AS step
     FROM final_bars
     WINDOW in_day AS (PARTITION BY symbol, ts::DATE ORDER BY ts)
 ),

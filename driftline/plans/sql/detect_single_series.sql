@@ -1,4 +1,5 @@
-WITH points AS (SELECT '' AS symbol, ts, event_id AS id, value AS x FROM events WHERE ts IS NOT NULL AND isfinite(value)),
+WITH points AS (SELECT '' AS symbol, ts, event_id AS id, value AS x FROM events WHERE ts IS NOT NULL
+    AND isfinite(value)),
 {{members}},
 {{indicators}},
 -- After 200 steps a value weighs under 1e-30, so this frame gives the full recurrence to the last digit.

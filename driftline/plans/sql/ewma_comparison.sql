@@ -5,7 +5,8 @@ kept AS (
     QUALIFY row_number() OVER (PARTITION BY symbol, window_end ORDER BY {{written_last}}) = 1
 ),
 histories AS (
-    SELECT *, list(latest_close) FILTER (latest_close IS NOT NULL) OVER (PARTITION BY symbol ORDER BY window_end) AS history
+    SELECT *, list(latest_close) FILTER (latest_close IS NOT NULL)
+        OVER (PARTITION BY symbol ORDER BY window_end) AS history
     FROM kept
 )
 SELECT symbol, window_start, window_end, latest_close, ewma AS window_ewma,

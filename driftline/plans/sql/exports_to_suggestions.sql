@@ -9,7 +9,8 @@ newest AS (
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY window_end DESC) = 1
 )
 SELECT symbol, coalesce(kept, 0) AS bar_count, window_end, latest_close, ewma, z_score,
-    CASE WHEN window_end IS NULL THEN 'waiting for data' WHEN latest_close > ewma + 1e-9 THEN 'bullish' ELSE 'bearish' END AS trend
+    CASE WHEN window_end IS NULL THEN 'waiting for data' WHEN latest_close > ewma + 1e-9 THEN 'bullish'
+        ELSE 'bearish' END AS trend
 FROM (SELECT DISTINCT symbol FROM raw_exports)
 LEFT JOIN coverage USING (symbol)
 LEFT JOIN newest USING (symbol)

@@ -1,7 +1,8 @@
 files AS (FROM feed_files WHERE file_path LIKE '%.csv'),
 {{lines}},
 feed_lines AS (
-    SELECT *, CASE WHEN len(fields) <> 7 THEN 'wrong_width' WHEN times[1] IS NULL THEN 'bad_time' ELSE 'ok' END AS status
+    SELECT *, CASE WHEN len(fields) <> 7 THEN 'wrong_width' WHEN times[1] IS NULL THEN 'bad_time'
+        ELSE 'ok' END AS status
     FROM lines
     WHERE line_no > 1
 ),

@@ -1,6 +1,7 @@
 WITH {{used_bars}},
 newest AS (
-    SELECT symbol, ts AS last_ts, close AS last_close, (epoch_us(max(ts) OVER ()) - epoch_us(ts)) // 1000000 AS age_seconds
+    SELECT symbol, ts AS last_ts, close AS last_close,
+        (epoch_us(max(ts) OVER ()) - epoch_us(ts)) // 1000000 AS age_seconds
     FROM used_bars
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, bar_id DESC) = 1
 )

@@ -1,6 +1,7 @@
 WITH RECURSIVE {{tick_windows}},
 candidates AS MATERIALIZED (
-    SELECT symbol, window_end, latest_close, z_score, row_number() OVER (PARTITION BY symbol ORDER BY window_end) AS place
+    SELECT symbol, window_end, latest_close, z_score, row_number()
+        OVER (PARTITION BY symbol ORDER BY window_end) AS place
     FROM windows
     WHERE is_z_anomaly AND window_end <= (SELECT max(ts) FROM points) - INTERVAL 2 MINUTE
 ),

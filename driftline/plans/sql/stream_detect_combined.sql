@@ -1,5 +1,6 @@
 WITH {{feed_lines}},
-points AS (SELECT symbol, ts, {'file': file_path, 'line': line_no} AS id, close AS x FROM feed_bars WHERE close IS NOT NULL),
+points AS (SELECT symbol, ts, {'file': file_path, 'line': line_no} AS id, close AS x FROM feed_bars
+    WHERE close IS NOT NULL),
 {{members}},
 {{indicators}}
 SELECT symbol, {{nine_columns}}

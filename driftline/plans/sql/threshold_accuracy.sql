@@ -1,5 +1,6 @@
 WITH {{trailing_closes}},
-labels AS (SELECT symbol, ts, arg_max(is_anomaly, review_id) AS truth FROM anomaly_reviews WHERE is_anomaly IS NOT NULL GROUP BY ALL),
+labels AS (SELECT symbol, ts, arg_max(is_anomaly, review_id) AS truth FROM anomaly_reviews WHERE is_anomaly IS NOT NULL
+    GROUP BY ALL),
 judged AS (
     SELECT truth,
         CASE WHEN list_max(closes) - list_min(closes) > 1e-9

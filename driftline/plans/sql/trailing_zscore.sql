@@ -6,6 +6,7 @@ histories AS (
 )
 SELECT symbol, ts, close,
     CASE WHEN len(history) = 20 THEN list_avg(history) END AS baseline_mean,
-    CASE WHEN list_max(history) - list_min(history) > 1e-9 THEN (close - baseline_mean) / list_stddev_samp(history) END AS z_score,
+    CASE WHEN list_max(history) - list_min(history) > 1e-9
+        THEN (close - baseline_mean) / list_stddev_samp(history) END AS z_score,
     abs(z_score) > 2 + 1e-9 AS is_anomaly
 FROM histories

@@ -5,5 +5,6 @@ compared AS (
     FROM widths
     WINDOW earlier AS (PARTITION BY symbol ORDER BY epoch(window_end) RANGE BETWEEN 3600 PRECEDING AND 300 PRECEDING)
 )
-SELECT *, CASE WHEN usual_width > 1e-9 THEN band_width / usual_width END AS width_ratio, width_ratio > 3 + 1e-9 AS is_spike
+SELECT *, CASE WHEN usual_width > 1e-9 THEN band_width / usual_width END AS width_ratio,
+    width_ratio > 3 + 1e-9 AS is_spike
 FROM compared

@@ -1,6 +1,7 @@
 WITH {{final_bars}},
 slots AS (
-    SELECT symbol, clock::DATE AS trade_date, (hour(clock) * 4 + minute(clock) // 15)::INT AS slot, sum(volume) AS volume
+    SELECT symbol, clock::DATE AS trade_date, (hour(clock) * 4 + minute(clock) // 15)::INT AS slot,
+        sum(volume) AS volume
     FROM (SELECT *, ts AT TIME ZONE 'America/New_York' AS clock FROM final_bars)
     WHERE isfinite(volume) AND volume >= 0
     GROUP BY ALL
