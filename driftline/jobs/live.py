@@ -21,7 +21,8 @@ from driftline.operators import detectors
 from driftline.operators.dashboard import STORED_WINDOWS
 from driftline.operators.ordering import dedupe_keep_last, latest_row
 from driftline.schemas import BAR, TICK
-from driftline.settings import BARS, DEFAULTS, FEED_BARS, TICKS, DetectorSettings, Series, duration_micros
+from driftline.session import task_count
+from driftline.settings import BARS, DEFAULTS, FEED_BARS, HOUR, TICKS, DetectorSettings, Series, duration_micros
 from driftline.sources.feed import bad_lines, feed_lines, good_bars, read_bar_stream
 from driftline.sources.files import stream_files
 from driftline.sources.results import keep_well_formed, read_written_results, result_lines, result_sink
@@ -273,9 +274,13 @@ def report_ticks_outside_bar(
 
 
 def _bar_stream(spark: SparkSession, source: str, source_format: Format, pace: Pace) -> tuple[DataFrame, Series]:
-    if source_format == "parquet":
-        return stream_table(spark, source, BAR, pace.max_files), BARS
-    return read_bar_stream(spark, source, pace.max_files), FEED_BARS
+    if source_format == "csv":
+        return read_bar_stream(spark, source, pace.max_files), FEED_BARS
+    bars = stream_table(spark, source, BAR, pace.max_files)
+    if filesystem.is_file(spark, source):
+        # A lone file may have to be read by one task, which should not also copy every bar into its windows.
+        bars = bars.repartition(task_count(spark), "symbol", floor_micros("ts", HOUR))
+    return bars, BARS
 
 
 def _trade_windows(spark: SparkSession, ticks: str, settings: DetectorSettings, pace: Pace) -> DataFrame:
