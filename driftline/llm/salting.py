@@ -1,0 +1,29 @@
+"""Joining rows with facts about their group when one group may hold a large share of them.
+
+Each row takes one of 64 salts. The aggregate that finds a group's facts also notes which salts its rows have, and the
+facts are repeated for just those. So a large group meets its facts in 64 tasks, and a group of one costs one row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SALTS = 64
+
+
+def salt_of(*columns: Column | str) -> Column:
+    """A row's salt. The columns should vary within a group."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).cast("int")
+
+
+def salts_in_use(salt: Column) -> Column:
+    """The aggregate ``salts``, which :func:`join_salted` expects among a group's facts."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt)).alias("salts")
+
+
+def join_salted(rows: DataFrame, facts: DataFrame, key: str, salt: Column, how: str = "inner") -> DataFrame:
+    """Give each row the ``facts`` of its ``key``."""
+    used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda bit: F.getbit("salts", bit) == 1)
+    repeated = facts.withColumn("salt", F.explode(used)).drop("salts")
+    return rows.withColumn("salt", salt).join(repeated, [key, "salt"], how).drop("salt")
