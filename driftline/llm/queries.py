@@ -7,16 +7,31 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.llm.cotraining import score_quality
+from driftline.llm.decontamination import flag_contaminated
 from driftline.llm.documents import or_empty
 from driftline.llm.encoding import tokenizer_file
 from driftline.llm.line_dedup import drop_common_lines
 from driftline.llm.packing import pack_documents
+from driftline.llm.quality_rules import judge_quality
+from driftline.llm.sharding import assign_shards
+from driftline.llm.simhash import near_duplicate_groups
 from driftline.llm.token_counts import count_tokens
+from driftline.llm.url_filter import judge_urls, rule_table
 from driftline.sources.tables import load_table
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_LIMIT = 2048
+N_SHARDS = 40
+RECORD_OVERHEAD = 16
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +41,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks", "overlap")
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the least id in its group of near duplicates."""
+    groups = near_duplicate_groups(load_table(spark, data_dir, "documents"))
+    fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = pack_documents(load_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER))
@@ -33,6 +55,42 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it is usual for its language and source."""
+    judged = judge_quality(load_table(spark, data_dir, "documents"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", F.round("distance", 6).alias("distance"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with up to a fifth of its words edited."""
+    return flag_contaminated(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by two views that were co-trained from the folder's labels."""
+    return score_quality(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(load_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among forty shards of nearly equal bytes, with equal texts kept together if they fit."""
+    text = or_empty("text")
+    records = load_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + RECORD_OVERHEAD).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    assigned = assign_shards(records, N_SHARDS, size=F.col("size"), key=F.col("text_hash"), tie=F.col("doc_id"))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select("record.doc_id", "record.size", "record.text_crc32", law, "shard", "slot", grown_shard)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses as shared with others, with a digest of the text that stays."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", or_empty("text").alias("text"))

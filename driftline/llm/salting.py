@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 64
+MAX_BROADCAST_ROWS = 50_000
 
 
 def salt_of(*columns: Column | str) -> Column:
@@ -27,3 +28,10 @@ def join_salted(rows: DataFrame, facts: DataFrame, key: str, salt: Column, how:
     used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda bit: F.getbit("salts", bit) == 1)
     repeated = facts.withColumn("salt", F.explode(used)).drop("salts")
     return rows.withColumn("salt", salt).join(repeated, [key, "salt"], how).drop("salt")
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, n_facts: int, key: str, salt: Column) -> DataFrame:
+    """:func:`join_salted` for ``n_facts`` rows of a small fixed width, which are broadcast instead if they are few."""
+    if n_facts <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts.drop("salts")), key)
+    return join_salted(rows, facts, key, salt)
