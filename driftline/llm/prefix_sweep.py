@@ -35,13 +35,14 @@ def with_prefix_stack(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """
     points, prefixes = materialize(points), materialize(prefixes)
     key, end = F.col("key"), F.concat("key", F.lit(_BEYOND))
-    place, least = position(key, F.xxhash64("point")), F.lit(-(1 << 63))
-    boundaries = _lane_boundaries(points.select(place.alias("place")).union(prefixes.select(position(key, least))))
+    place = position(F.hex(key), F.xxhash64("point"))
+    opening, closing = (position(F.hex(at), F.lit(-(1 << 63))) for at in (key, end))
+    boundaries = _lane_boundaries(points.select(place.alias("place")).union(prefixes.select(opening)))
 
     def lane(at: Column) -> Column:
-        return range_number(at, boundaries, "binary")
+        return range_number(at, boundaries, "string")
 
-    reach = F.explode(F.sequence(lane(position(key, least)), lane(position(end, least))))
+    reach = F.explode(F.sequence(lane(opening), lane(closing)))
     ends = F.inline(F.array(*(F.struct(at.alias("key"), F.lit(by).alias("step")) for at, by in ((key, 1), (end, -1)))))
     edges = prefixes.withColumn("lane", reach).select("lane", ends, "entry")
     height = F.sum("step").over(_sweep())
@@ -60,9 +61,9 @@ def _sweep() -> WindowSpec:
     return Window.partitionBy("lane").orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _lane_boundaries(places: DataFrame) -> list[tuple[bytes, int]]:
+def _lane_boundaries(places: DataFrame) -> list[tuple[str, int]]:
     """Cut the order into lanes of about equal rows, several to a task so that hashing them to tasks comes out even."""
     n_rows = max(places.count(), 1)
     n_lanes = min(max(4 * task_count(places.sparkSession), math.ceil(n_rows / _ROWS_PER_LANE)), _MAX_LANES)
     sample = places.where(lottery("place") * n_rows < n_lanes * _SAMPLES_PER_LANE).select("place.*").distinct()
-    return sorted((bytes(key), tie) for key, tie in sample.collect())[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]
+    return sorted(sample.collect())[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from base64 import b64encode
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,21 +18,21 @@ def position(key: Column, tie: Column) -> Column:
     return F.struct(key.alias("key"), tie.alias("tie"))
 
 
-def range_number(place: Column, boundaries: Sequence[tuple[int | bytes, int]], key_type: str) -> Column:
-    """How many of the sorted ``boundaries`` are at or before a :func:`position`, found by binary search."""
+def range_number(place: Column, boundaries: Sequence[tuple[int | str, int]], key_type: str) -> Column:
+    """How many of the sorted ``boundaries`` are at or before a :func:`position`. Keys must hold no comma."""
     if not boundaries:
         return F.lit(0)
-    listed = [{"key": key, "tie": tie} for key, tie in boundaries]
-    # Spark folds the parsed text into one constant; a literal for each boundary would take seconds to plan.
-    text = json.dumps(listed, default=lambda key: b64encode(key).decode())
-    bounds = F.from_json(F.lit(text), f"array<struct<key: {key_type}, tie: long>>")
+    # Spark folds a split text into one constant array; a literal for each boundary would take seconds to plan.
+    keys, ties = (F.split(F.lit(",".join(map(str, part))), ",") for part in zip(*boundaries))
+    keys, ties = keys.cast(f"array<{key_type}>"), ties.cast("array<long>")
     strides = F.lit([1 << power for power in reversed(range(len(boundaries).bit_length()))])
 
-    def search(sought: Column) -> Column:
-        return F.aggregate(
-            strides,
-            F.lit(0),
-            lambda low, stride: F.when(F.get(bounds, low + stride - 1) <= sought, low + stride).otherwise(low),
-        )
+    def binary_search(sought: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            key, tie = F.get(keys, passed + stride - 1), F.get(ties, passed + stride - 1)
+            is_passed = (key < sought["key"]) | (key == sought["key"]) & (tie <= sought["tie"])
+            return F.when(is_passed, passed + stride).otherwise(passed)
 
-    return F.transform(F.array(place), search)[0]
+        return F.aggregate(strides, F.lit(0), advance)
+
+    return F.transform(F.array(place), binary_search)[0]
