@@ -38,7 +38,8 @@ def assign_shards(
     plan = list(_fill_shards(ranges, n_shards))
     plan = records.sparkSession.createDataFrame(plan, "range int, shard int, first_slot long")
     placed = records.select(F.struct("*").alias("record"), place)
-    placed = placed.withColumn("range", range_number(F.col("place"), boundaries, "long"))
+    # As a plain column the search would be copied into the join's filter, or run unoptimised on a local table.
+    placed = placed.withColumn("range", F.explode(F.array(range_number(F.col("place"), boundaries, "long"))))
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range").orderBy("place")) - 1
     return placed.join(F.broadcast(plan), "range").select("record", "shard", slot.alias("slot"))
 
@@ -67,7 +68,7 @@ def _find_ranges(weights: DataFrame, max_share: float) -> tuple[list[tuple[int,
 
 
 def _sample(placed: DataFrame, ranges: list[Row], step: float, seed: int) -> dict[int, list[tuple[Row, float]]]:
-    """For each of the ranges, about one place per ``step`` bytes, in order and with the bytes that it stands for."""
+    """For each of the ranges, about one place per ``step`` bytes, with the bytes that it stands for."""
     chosen = F.expr(f"range IN ({', '.join(str(measured.range) for measured in ranges)})")
     drawn = placed.where((lottery("place", F.lit(seed)) * step < F.col("size")) & chosen)
     samples = defaultdict(list)
@@ -79,16 +80,23 @@ def _sample(placed: DataFrame, ranges: list[Row], step: float, seed: int) -> dic
 def _splitters(measured: Row, sample: list[tuple[Row, float]], spacing: float) -> Iterator[tuple[int, int]]:
     """Quantiles of a range's sample, ``spacing`` bytes apart. They fall within a key only if the range has no other.
 
-    The range's last place is always among them, so every round makes progress whatever the sample holds.
+    A key or record that fills a quantile by itself is cut off on both sides. So is the range's last one, so that every
+    pass makes progress whatever the sample holds.
     """
-    places, passed = [measured.last], 0.0
+    part = "tie" if measured.first.key == measured.last.key else "key"
+    weights, last = Counter(), measured.last[part]
     for place, weight in sorted(sample):
+        weights[place[part]] += weight
+    cuts, passed = [last], 0.0
+    for value, weight in sorted(weights.items()):
         if passed + weight > spacing:
-            places.append(place)
+            cuts.append(value)
             passed = 0.0
-        passed += weight
-    one_key = measured.first.key == measured.last.key
-    return ((place.key, place.tie if one_key else _LEAST_TIE) for place in places)
+        if weight > spacing:
+            cuts.append(min(value + 1, last))
+        else:
+            passed += weight
+    return ((cut, _LEAST_TIE) if part == "key" else (measured.last.key, cut) for cut in cuts)
 
 
 def _fill_shards(ranges: list[Row], n_shards: int) -> Iterator[tuple[int, int, int]]:

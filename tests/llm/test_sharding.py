@@ -44,7 +44,7 @@ def test_ranges_are_found_by_bisecting_constant_arrays(spark):
     boundaries = [(key, tie) for key in range(0, 40, 3) for tie in (1, 3)]
     number = range_number(position(F.floor(F.col("id") / 5), F.col("id") % 5), boundaries, "long")
     numbered = spark.range(250).select("id", number.alias("number"))
-    assert "split" not in final_plan(numbered)
+    assert "split(" not in final_plan(numbered)
     assert all(found == bisect_right(boundaries, divmod(row, 5)) for row, found in numbered.collect())
 
 
