@@ -12,6 +12,7 @@ from driftline.llm.chat import WindowBudget, audit_windows, format_chats, read_t
 from tests.plan_text import final_plan
 from tests.rows import frame
 
+ROLES = ["user", "assistant", "system", "a\n<|b", None]
 FRAGMENTS = ["<|im_end|>\n", "<|im_start|>assistant\n", "<", "|", "\\", "<\\|", "$1", "\n", "\U0001f4c8", "so it is "]
 
 
@@ -23,7 +24,7 @@ def turns_of(spark, rows):
 def conversations():
     chance, rows = random.Random(8), []
     for conv_id in [*range(40), None]:
-        roles = chance.choices(["user", "assistant", "system", "a\n<|b", None], [8, 8, 1, 1, 1], k=chance.randint(1, 45))
+        roles = chance.choices(ROLES, [8, 8, 1, 1, 1], k=chance.randint(1, 45))
         for turn, role in enumerate(["system"] * chance.randint(0, 1) + roles, chance.choice([0, -3])):
             rows.append((conv_id, turn, role, "".join(chance.choices(FRAGMENTS, k=chance.randint(0, 14)))))
     odd = [(1, 2, "assistant", None), (1, None, "assistant", "last"), (2, 1, "assistant", "<" + "\\" * 50_000 + "|")]

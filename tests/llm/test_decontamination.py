@@ -72,17 +72,18 @@ def test_the_search_reaches_its_recall_and_reports_nothing_false(rules):
 def test_copies_are_found_anywhere_in_odd_tables_whatever_the_blocks(spark):
     reworded = ITEMS[2].upper().replace(" ", " ; new ", 2)
     halves = words_of(ITEMS[3])[:30], words_of(ITEMS[3])[30:]
-    leaks = [(1, f"{prose(1, 9_000)} {ITEMS[1]}"), (2, f"{reworded} {ITEMS[0]}"), (None, ITEMS[4]), *[(3, ITEMS[0])] * 2]
+    leaks = [(1, f"{prose(1, 9_000)} {ITEMS[1]}"), (2, f"{reworded} {ITEMS[0]}"), (None, ITEMS[4])]
+    leaks += [(3, ITEMS[0])] * 2
     clean = [(4, " ".join(halves[0])), (5, " ".join(halves[1])), (6, "too short"), (3, prose(6)), *odd_rows()]
     docs = documents(spark, [*leaks, *clean])
     items = benchmark(spark, [*enumerate(ITEMS[:4]), (0, ITEMS[0]), (None, ITEMS[4]), (7, None), (8, "too short")])
 
-    matches = Counter([(1, 1, 0, 9000, 15), (2, 2, 2, 0, 32), (2, 0, 0, 32, 8), (None, None, 0, 0, 200), (3, 0, 0, 0, 8)])
+    matches = [(1, 1, 0, 9000, 15), (2, 2, 2, 0, 32), (2, 0, 0, 32, 8), (None, None, 0, 0, 200), (3, 0, 0, 0, 8)]
     for block_words in (500_000, 100):
         found = find_benchmark_items(docs, items, block_words=block_words)
         assert bag(found, "doc_id", "item_id", "edits") == Counter(match[:3] for match in matches)
     exact = bag(found.where("edits = 0"), "doc_id", "item_id", "edits", "first_word", "n_words")
-    assert exact <= matches
+    assert exact == Counter(match for match in matches if match[2] == 0)
 
     flags = Counter([*((doc_id, True) for doc_id, _ in leaks), *((doc_id, False) for doc_id, _ in clean)])
     assert bag(flag_contaminated(docs, items), "doc_id", "contaminated") == flags

@@ -16,7 +16,8 @@ def corpus_dir(spark, tmp_path_factory):
     junk, leak = prose(50).replace(" ", "$$$ "), f"{prose(53)} {ITEM}"
     planted = [(50, junk), (51, prose(51)), (52, prose(51).replace("\n", " ")), (53, leak)]
     documents(spark, [*sound, *planted, *odd_rows()]).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [{"item_id": 0, "text": ITEM}], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, [{"item_id": 0, "text": ITEM}], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -39,7 +39,8 @@ def plain_counts(text):
     seen = Counter(windows)
     repeats = len({first + step for first, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
     chars, symbols = sum(len(word.decode()) for word in words), sum(byte in b"#*$%&|<>" for byte in data)
-    return len(words), chars, symbols, len(lines) - len(set(lines)), repeats, len(words) < 50 or 2 * repeats > len(words)
+    failed = len(words) < 50 or 2 * repeats > len(words)
+    return len(words), chars, symbols, len(lines) - len(set(lines)), repeats, failed
 
 
 def test_counts_equal_brute_force(judged):

@@ -65,7 +65,8 @@ def test_many_nested_rules_and_odd_rows_equal_brute_force(spark):
 
     rules = [(chance.choice(["allow", "block"]), host(), path()) for _ in range(300)]
     rows = [(page_id, f"x://{host()}{path()}") for page_id in range(1500)]
-    rows += [*rows[:9], (None, "x://a/"), (None, "x://b/"), (1, ""), (2, "://"), (3, "x://a./"), (4, "x://a/" + "x" * 99_999)]
+    rows += [*rows[:9], (None, "x://a/"), (None, "x://b/"), (1, ""), (2, "://"), (3, "x://a./")]
+    rows.append((4, "x://a/" + "x" * 99_999))
     judged = judge_urls(pages_of(spark, rows), rules_of(spark, [*rules, ("block", None, "/"), (None, "a", "/x/x/x")]))
     expected = Counter((page_id, *brute_force(url, rules)) for page_id, url in rows)
     assert bag(judged, "page_id", "host", "path", "rule", "verdict") == expected
