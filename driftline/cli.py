@@ -11,7 +11,7 @@ from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.jobs import dashboard, detect, ingest, learn, live, upkeep
+from driftline.jobs import dashboard, detect, flow, ingest, learn, live, upkeep
 from driftline.plans.catalog import QUERIES
 from driftline.session import build_session
 from driftline.storage.snapshots import publish_table
@@ -29,6 +29,8 @@ JOBS = (
     ingest.acquire_bars,
     ingest.check_exports,
     ingest.prepare_feed,
+    ingest.extend_feed,
+    ingest.adjust_history,
     ingest.export_bars,
     ingest.validate_bars,
     ingest.load_history,
@@ -39,8 +41,10 @@ JOBS = (
     detect.store_punctual_windows,
     detect.backfill_late_windows,
     detect.exports_to_suggestions,
+    flow.trades_to_dashboard,
     live.ingest_feed,
     live.watch_combined,
+    live.watch_by_symbol,
     live.watch,
     live.track_series_ewma,
     live.track_trend_changes,
@@ -62,6 +66,7 @@ JOBS = (
     learn.calibrate_thresholds,
     learn.train_classifier,
     learn.classify_bars,
+    learn.rank_shapes,
     upkeep.list_expired,
     query,
 )
@@ -73,6 +78,7 @@ OPTION_HELP = {
     "watchlist": "Parquet table of the followed symbols",
     "profiles": "Parquet table of detector profiles",
     "verdicts": "Parquet table of the analysts' verdicts",
+    "actions": "Parquet table of splits and dividends",
     "exports": "folder of raw exports",
     "feed": "folder of bar files",
     "results": "folder of nine-field result files",
@@ -89,6 +95,8 @@ OPTION_HELP = {
     "min_periods": "fewest values for a window to be reported",
     "once": "process what has arrived and stop",
     "max_files": "most files per micro-batch",
+    "max_file_age": "pass over files this much older than the newest; by default none is",
+    "kept_versions": "how many of the table's latest versions stay readable",
     "partitions": "tasks that share the stream's state",
 }
 

@@ -47,7 +47,7 @@ def typed_fields(fields: Column, layout: StructType) -> list[Column]:
     return [_PARSERS[field.dataType](F.get(fields, index)).alias(field.name) for index, field in enumerate(layout)]
 
 
-def text_lines(content: Operand, skip: int = 0) -> Column:
+def text_lines(content: Operand, skip: Column | int = 0) -> Column:
     """The non-empty lines of a text after its first ``skip``, as an array of ``(line_no, fields)``.
 
     ``line_no`` counts every line from 1, empty ones too. Fields are split at every comma.
@@ -61,7 +61,7 @@ def text_lines(content: Operand, skip: int = 0) -> Column:
     return F.array_compact(F.transform(lines, numbered))
 
 
-def timed_lines(content: Operand, skip: int, time_field: int = 0) -> Column:
+def timed_lines(content: Operand, skip: Column | int, time_field: Column | int = 0) -> Column:
     """:func:`text_lines` with each line's ``time`` as well.
 
     Parsed before the array is exploded, the time is parsed once however many filters and columns use it.

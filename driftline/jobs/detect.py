@@ -113,8 +113,9 @@ def exports_to_suggestions(
     return (
         read_files(spark, exports, with_empty=True)
         .select("symbol")
+        .dropna()
         .distinct()
-        .join(coverage, "symbol", "left")
+        .join(coverage, "symbol", "full")
         .join(newest, "symbol", "left")
         .fillna({"bar_count": 0, "trend": WAITING})
         .select("symbol", "bar_count", "window_end", "latest_close", "ewma", "z_score", "trend")

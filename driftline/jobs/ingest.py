@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.clock import utc_date
+from driftline.functions.clock import shift_time, utc_date
+from driftline.functions.numeric import is_positive
+from driftline.operators.actions import action_timeline, adjust_bars, unusable_actions
 from driftline.operators.bars import ohlcv_bars
-from driftline.operators.cleaning import fill_adj_close, last_versions
+from driftline.operators.cleaning import fill_adj_close, final_bars, last_versions
 from driftline.operators.quality import with_bar_verdict
-from driftline.schemas import BAR, RAW_LINE, TICK, WATCHLIST
-from driftline.sources.exports import RAW_ORDER, audit_exports, newest_closes, read_raw_bars
-from driftline.sources.feed import write_feed
+from driftline.schemas import ACTION, BAR, RAW_LINE, TICK, WATCHLIST
+from driftline.settings import DAY
+from driftline.sources.exports import (
+    RAW_ORDER,
+    audit_exports,
+    newest_closes,
+    normalize_bars,
+    read_raw_bars,
+    refuse_if_all_rejected,
+)
+from driftline.sources.feed import append_to_feed, write_feed
 from driftline.sources.files import read_files
 from driftline.sources.slices import export_time_slices, read_time_slices
 from driftline.sources.tables import read_table
 from driftline.storage.keyed_table import KeyedTable
 from driftline.storage.scratch import materialize
-from driftline.storage.snapshots import publishing
+from driftline.storage.snapshots import publish_table, publishing
+
+log = logging.getLogger(__name__)
 
 _BAR_KEY = ["symbol", "ts"]
 _BAR_VALUES = [name for name in RAW_LINE.names if name != "ts"]
@@ -61,13 +75,50 @@ def prepare_feed(
 ) -> DataFrame:
     """Normalise raw exports and write them as the feed folder that the streaming jobs watch.
 
-    A rerun replaces the earlier feed. Returns the bars written, with the file and line that each came from.
+    ``exports`` may also be the output of ``acquire_bars``. A rerun replaces the earlier feed, unless every line is
+    rejected. Returns the bars written, with the file and line that each came from.
     """
-    bars = materialize(read_raw_bars(spark, exports, columns).drop("modified_at"))
+    files = read_files(spark, exports)
+    bars = normalize_bars(files, columns).drop("modified_at")
+    refuse_if_all_rejected(files, bars)
     write_feed(bars, output, slice_length)
     return bars
 
 
+def extend_feed(spark: SparkSession, exports: str, feed: str, dates: Sequence[str] = ()) -> DataFrame:
+    """Add to a feed, which may be watched meanwhile, only the bars of overlapping downloads that it lacks.
+
+    The files modified on one UTC date are one delivery. ``dates`` picks some, as YYYY-MM-DD; by default all are taken,
+    oldest first. Taking one again adds nothing. Returns how many bars each delivery added and left out.
+    """
+    files, report = read_files(spark, exports), []
+    for day in sorted(map(date.fromisoformat, dates)) or download_dates(files):
+        start = F.lit(datetime.combine(day, time(), UTC))
+        delivered = files.where((F.col("modified_at") >= start) & (F.col("modified_at") < shift_time(start, DAY)))
+        bars = materialize(newest_closes(normalize_bars(delivered)))
+        offered, added = bars.count(), append_to_feed(bars, feed)
+        log.log(logging.INFO if offered else logging.ERROR, "%s: added %d of %d usable bars", day, added, offered)
+        report.append((day, added, offered - added))
+    return spark.createDataFrame(report, "delivery date, added long, left_out long")
+
+
+def download_dates(files: DataFrame) -> list[date]:
+    """The UTC dates on which the files were modified, oldest first."""
+    return sorted(day for (day,) in files.select(utc_date("modified_at")).distinct().collect())
+
+
+def adjust_history(spark: SparkSession, bars: str, actions: str, output: str, report: str) -> DataFrame:
+    """Store the bar history adjusted for splits and dividends, as a bar table that every detector can read.
+
+    The delivered bars stay as they are, so a rerun never adjusts twice. Unusable actions are listed in ``report``.
+    """
+    delivered = read_table(spark, bars, BAR)
+    timeline = materialize(action_timeline(final_bars(delivered), read_table(spark, actions, ACTION)))
+    if count := publish_table(unusable_actions(timeline), report).count():
+        log.warning("%d actions have an unusable ratio or dividend; see %s", count, report)
+    return publish_table(adjust_bars(last_versions(delivered.where(is_positive("close"))), timeline), output)
+
+
 def export_bars(spark: SparkSession, bars: str, output: str, slice_length: str = "1 minute") -> DataFrame:
     """Write a bar table as time-sliced CSV files without losing anything, and return it as read back."""
     table = read_table(spark, bars, BAR)

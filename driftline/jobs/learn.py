@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.clock import floor_time
-from driftline.models import classifier
+from driftline.models import classifier, shapes
 from driftline.models.baselines import fit_moves
 from driftline.models.thresholds import fit_thresholds, try_thresholds
 from driftline.operators.cleaning import distinct_ticks, final_bars, having
@@ -68,6 +68,12 @@ def classify_bars(spark: SparkSession, bars: str, model: str) -> DataFrame:
     return classifier.score_bars(_bar_features(spark, bars), PipelineModel.load(f"{current(spark, model)}/model"))
 
 
+def rank_shapes(spark: SparkSession, bars: str, output: str, count: int = 100) -> DataFrame:
+    """Score every symbol's half hours by how unlike the market's their paths are, and number the ``count`` oddest."""
+    paths = materialize(shapes.period_paths(final_bars(read_table(spark, bars, BAR), ["volume"])))
+    return publish_table(shapes.with_places(shapes.score_shapes(paths, shapes.fit_shapes(paths)), count), output)
+
+
 def _bar_features(spark: SparkSession, bars: str) -> DataFrame:
     return classifier.bar_features(final_bars(read_table(spark, bars, BAR), ["open", "high", "low", "volume"]))
 

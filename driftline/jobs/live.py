@@ -4,6 +4,8 @@ Each starts its streams and returns them as a :class:`~driftline.streaming.runne
 are stopped, or with ``pace=ONCE`` until they have caught up. Started again with the same ``checkpoint`` folder, a
 job goes on where it stopped without losing or repeating a row.
 
+A checkpoint refuses a source that a rerun has replaced since, because its rows would count twice.
+
 ``feed`` is a folder of bar files (see :mod:`driftline.sources.feed`). ``bars`` and ``ticks`` are Parquet folders.
 """
 
@@ -14,6 +16,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftline.functions.clock import floor_micros
 from driftline.models.baselines import score_moves
@@ -21,25 +24,35 @@ from driftline.operators import detectors
 from driftline.operators.dashboard import STORED_WINDOWS
 from driftline.operators.ordering import dedupe_keep_last, latest_row
 from driftline.schemas import BAR, TICK
-from driftline.session import task_count
-from driftline.settings import BARS, DEFAULTS, FEED_BARS, HOUR, TICKS, DetectorSettings, Series, duration_micros
-from driftline.sources.feed import bad_lines, feed_lines, good_bars, read_bar_stream
+from driftline.settings import BARS, DEFAULTS, FEED_BARS, LIVE, TICKS, DetectorSettings, Pace, Series, duration_micros
+from driftline.sources.feed import bad_lines, counted, feed_lines, good_bars, read_bar_stream
 from driftline.sources.files import stream_files
 from driftline.sources.results import keep_well_formed, read_written_results, result_lines, result_sink
+from driftline.sources.shared_files import split_arrived
+from driftline.sources.slices import holds_slices_of, stream_time_slices
 from driftline.sources.tables import read_table, stream_table
 from driftline.storage import filesystem
 from driftline.storage.keyed_table import KeyedTable
+from driftline.storage.snapshots import write_once
 from driftline.streaming import carried, trades
 from driftline.streaming.cooldown import alert_cooldown
 from driftline.streaming.landing import land_batch
-from driftline.streaming.runner import LIVE, Pace, RunningJob, emit_final, emit_updates, run_checkpointed, write_console
+from driftline.streaming.pins import pin_setting, pin_source
+from driftline.streaming.runner import RunningJob, emit_final, emit_updates, run_checkpointed, write_console
 
 SUGGESTION_REFRESH = "10 seconds"
 
+# How many refreshes a reader of a live table may take before the files that it started on can be gone.
+KEPT_VERSIONS = 60
+
 Format = Literal["csv", "parquet"]
 
-_DETECTORS = {"zscore": detectors.detect_zscore, "bollinger": detectors.detect_bollinger, "ewma": detectors.detect_ewma}
-_SUGGESTION_BUCKETS = 8
+_DETECTORS = {
+    "zscore": detectors.detect_zscore,
+    "bollinger": detectors.detect_bollinger,
+    "ewma": detectors.detect_ewma,
+    "combined": detectors.detect_combined,
+}
 _WINDOW_KEY = ["symbol", "window_end"]
 
 
@@ -47,8 +60,8 @@ def ingest_feed(
     spark: SparkSession, feed: str, output: str, quarantine: str, checkpoint: str, pace: Pace = LIVE
 ) -> RunningJob:
     """Append a feed's good lines to a bar table, and its malformed ones with their text and reason to a quarantine."""
-    lines = feed_lines(stream_files(spark, feed, pace.max_files))
-    good, bad = good_bars(lines), bad_lines(lines)
+    lines = feed_lines(stream_files(spark, pin_source(spark, feed, checkpoint), pace))
+    good, bad = good_bars(counted(lines)), bad_lines(lines)
     queries = [
         run_checkpointed(spark, emit_final(good, output), f"{checkpoint}/bars", pace),
         run_checkpointed(spark, emit_final(bad, quarantine), f"{checkpoint}/quarantine", pace),
@@ -74,40 +87,55 @@ def watch_combined(
 ) -> RunningJob:
     """Run all three detectors on arriving bars and append each finished window once to a result folder.
 
-    As CSV, the source is a feed folder and the output is the folder that the dashboard jobs read.
+    As CSV, the source is a feed or a folder written by ``export_bars``, and the output is what the dashboard jobs read.
     """
-    windows = detectors.detect_combined(*_bar_stream(spark, source, source_format, pace), settings)
+    windows = detectors.detect_combined(*_bar_stream(spark, source, source_format, checkpoint, pace), settings)
     if output_format == "parquet":
         return _append(windows, output, checkpoint, pace)
     query = run_checkpointed(spark, result_sink(windows, output), checkpoint, pace)
     return RunningJob([query], lambda: read_written_results(spark, output))
 
 
+def watch_by_symbol(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    checkpoint: str,
+    quarantine: str | None = None,
+    settings: DetectorSettings = DEFAULTS,
+    pace: Pace = LIVE,
+) -> RunningJob:
+    """Run all three detectors on a growing feed, finishing each symbol's windows by that symbol's own bars."""
+    bars = read_bar_stream(spark, pin_source(spark, feed, checkpoint), pace)
+    return _track(bars, carried.finished_windows(settings), output, checkpoint, quarantine, pace)
+
+
 def watch(
     spark: SparkSession,
     source: str,
-    detector: Literal["zscore", "bollinger", "ewma"],
+    detector: Literal["zscore", "bollinger", "ewma", "combined"],
     checkpoint: str,
     output: str | None = None,
     source_format: Format = "csv",
+    every_report: bool = False,
     settings: DetectorSettings = DEFAULTS,
     pace: Pace = LIVE,
 ) -> RunningJob:
     """Run one detector on arriving bars and report a window again whenever new bars change it.
 
-    Reports are printed in full, or appended to ``output`` with a rising ``revision``. Reading the job then gives
-    each window's last report.
+    Reports are printed in full, or appended once to ``output`` with a rising ``revision``. Reading the job then gives
+    each window's last report, or ``every_report``.
     """
-    windows = _DETECTORS[detector](*_bar_stream(spark, source, source_format, pace), settings)
+    windows = _DETECTORS[detector](*_bar_stream(spark, source, source_format, checkpoint, pace), settings)
     if output is None:
         return RunningJob([run_checkpointed(spark, write_console(windows), checkpoint, pace, holds_rows=False)], None)
 
     def log_changes(changed: DataFrame, batch: int) -> None:
-        _with_revision(changed, batch).write.parquet(output, mode="append")
+        write_once(changed, f"{output}/revision={batch}")
 
     def read() -> DataFrame:
         reports = read_table(spark, output, _with_revision(windows, 0).schema)
-        return dedupe_keep_last(reports, _WINDOW_KEY, ["revision"]).drop("revision")
+        return reports if every_report else dedupe_keep_last(reports, _WINDOW_KEY, ["revision"]).drop("revision")
 
     filesystem.make_folder(spark, output)
     query = run_checkpointed(spark, emit_updates(windows, log_changes), checkpoint, pace, holds_rows=False)
@@ -115,52 +143,70 @@ def watch(
 
 
 def track_series_ewma(
-    spark: SparkSession, bars: str, output: str, checkpoint: str, alpha: float = DEFAULTS.alpha, pace: Pace = LIVE
+    spark: SparkSession,
+    bars: str,
+    output: str,
+    checkpoint: str,
+    quarantine: str | None = None,
+    alpha: float = DEFAULTS.alpha,
+    pace: Pace = LIVE,
 ) -> RunningJob:
     """Append each arriving bar with its symbol's running EWMA, without reading any history again."""
-    return _track(spark, bars, carried.running_ewma(alpha), output, checkpoint, pace)
+    arriving = _table_stream(spark, bars, BAR, checkpoint, pace)
+    return _track(arriving, carried.running_ewma(alpha), output, checkpoint, quarantine, pace)
 
 
 def track_trend_changes(
-    spark: SparkSession, bars: str, output: str, checkpoint: str, alpha: float = DEFAULTS.alpha, pace: Pace = LIVE
+    spark: SparkSession,
+    bars: str,
+    output: str,
+    checkpoint: str,
+    quarantine: str | None = None,
+    alpha: float = DEFAULTS.alpha,
+    pace: Pace = LIVE,
 ) -> RunningJob:
     """Append a notice whenever a symbol's close crosses its running EWMA."""
-    return _track(spark, bars, carried.trend_changes(alpha), output, checkpoint, pace)
-
-
-def _track(
-    spark: SparkSession, bars: str, recurrence: carried.Recurrence, output: str, checkpoint: str, pace: Pace
-) -> RunningJob:
-    arriving = stream_table(spark, bars, BAR, pace.max_files)
-    writer = carried.emit_carried(arriving, recurrence, output, f"{checkpoint}/carried")
-    filesystem.make_folder(spark, output)
-    query = run_checkpointed(spark, writer, checkpoint, pace)
-    return RunningJob([query], lambda: read_table(spark, output, recurrence.output_schema).drop("batch"))
+    arriving = _table_stream(spark, bars, BAR, checkpoint, pace)
+    return _track(arriving, carried.trend_changes(alpha), output, checkpoint, quarantine, pace)
 
 
 def score_feed(
     spark: SparkSession, feed: str, models: str, output: str, checkpoint: str, pace: Pace = LIVE
 ) -> RunningJob:
     """Score each arriving bar's move against the models that ``learn_moves`` had stored when this job started."""
-    scored = score_moves(read_bar_stream(spark, feed, pace.max_files), read_table(spark, models))
+    bars = read_bar_stream(spark, pin_source(spark, feed, checkpoint), pace)
+    scored = score_moves(bars, read_table(spark, models))
     lines = scored.select("file_path", "line_no", "symbol", "ts", "z_score", "is_anomaly")
     return _append(lines, output, checkpoint, pace)
 
 
-def keep_suggestions(spark: SparkSession, results: str, output: str, checkpoint: str, pace: Pace = LIVE) -> RunningJob:
+def keep_suggestions(
+    spark: SparkSession,
+    results: str,
+    output: str,
+    checkpoint: str,
+    buckets: int = 8,
+    kept_versions: int = KEPT_VERSIONS,
+    pace: Pace = LIVE,
+) -> RunningJob:
     """Keep a table of each symbol's current suggestion up to date from newly arriving result files.
 
     It refreshes every ten seconds unless ``pace`` says otherwise. An older window never replaces a newer one.
+    A refresh rewrites the ``buckets`` that hold a changed symbol; their number is fixed once the table exists.
     """
-    table = KeyedTable(spark, output, ["symbol"], F.pmod(F.xxhash64("symbol"), F.lit(_SUGGESTION_BUCKETS)))
-    lines = result_lines(keep_well_formed(stream_files(spark, results, pace.max_files)))
+    table = KeyedTable(spark, output, ["symbol"], F.pmod(F.xxhash64("symbol"), F.lit(buckets)), kept_versions)
+    pin_setting(spark, f"{output}/_buckets", str(buckets), f"{output} was started with another number of buckets")
+    files = stream_files(spark, pin_source(spark, results, checkpoint), pace)
+
+    def suggestions(arrived: DataFrame) -> DataFrame:
+        return detectors.with_signals(result_lines(keep_well_formed(arrived)), tolerance=0)
 
     def refresh(arrived: DataFrame, _batch: int) -> None:
-        table.merge(detectors.with_signals(latest_row(arrived, STORED_WINDOWS), tolerance=0), STORED_WINDOWS.order)
+        table.merge(latest_row(suggestions(split_arrived(arrived)), STORED_WINDOWS), STORED_WINDOWS.order)
 
     pace = replace(pace, interval=pace.interval or SUGGESTION_REFRESH)
-    query = run_checkpointed(spark, emit_updates(lines, refresh), checkpoint, pace)
-    return RunningJob([query], lambda: table.read(detectors.with_signals(lines).schema))
+    query = run_checkpointed(spark, emit_updates(files, refresh), checkpoint, pace)
+    return RunningJob([query], lambda: table.read(suggestions(files).schema))
 
 
 def land_ticks(
@@ -169,7 +215,7 @@ def land_ticks(
     """Store every usable trade once however late or often it comes, and quarantine the others with a reason."""
     for folder in (output, quarantine):
         filesystem.make_folder(spark, folder)
-    arriving = stream_table(spark, ticks, TICK, pace.max_files)
+    arriving = _table_stream(spark, ticks, TICK, checkpoint, pace)
     writer = emit_updates(arriving, lambda arrived, _batch: land_batch(arrived, output, quarantine))
     return RunningJob([run_checkpointed(spark, writer, checkpoint, pace)], lambda: read_table(spark, output, TICK))
 
@@ -180,6 +226,7 @@ def keep_windows(
     output: str,
     checkpoint: str,
     partition_length: str = "1 hour",
+    kept_versions: int = KEPT_VERSIONS,
     settings: DetectorSettings = DEFAULTS,
     pace: Pace = LIVE,
 ) -> RunningJob:
@@ -187,8 +234,9 @@ def keep_windows(
 
     A micro-batch rewrites only the partitions of ``partition_length`` that hold a changed window.
     """
-    table = KeyedTable(spark, output, _WINDOW_KEY, floor_micros("window_end", duration_micros(partition_length)))
-    windows = _trade_windows(spark, ticks, settings, pace).select(
+    partition = floor_micros("window_end", duration_micros(partition_length))
+    table = KeyedTable(spark, output, _WINDOW_KEY, partition, kept_versions)
+    windows = _trade_windows(spark, ticks, checkpoint, settings, pace).select(
         "symbol",
         "window_start",
         "window_end",
@@ -215,7 +263,7 @@ def ticks_to_indicators(
     pace: Pace = LIVE,
 ) -> RunningJob:
     """Turn arriving trades into one-minute bars and those into indicators, appending each finished window once."""
-    windows = trades.bar_indicators(stream_table(spark, ticks, TICK, pace.max_files), settings)
+    windows = trades.bar_indicators(_table_stream(spark, ticks, TICK, checkpoint, pace), settings)
     indicators = windows.withColumnRenamed("value_count", "bar_count").drop("mean_close", "stddev_close")
     return _append(indicators, output, checkpoint, pace)
 
@@ -235,7 +283,7 @@ def send_alerts(
     to the checkpoint, and a second takes them from there, always in whole micro-batches and therefore in order.
     """
     relay = f"{checkpoint}/flagged_windows"
-    windows = _trade_windows(spark, ticks, settings, pace)
+    windows = _trade_windows(spark, ticks, checkpoint, settings, pace)
     flagged = windows.where("is_z_anomaly").select(*_WINDOW_KEY, "latest_close", "z_score")
     flagging = run_checkpointed(spark, emit_final(flagged, relay), f"{checkpoint}/flagging", pace)
     if pace.once:
@@ -255,8 +303,8 @@ def report_silences(
     pace: Pace = LIVE,
 ) -> RunningJob:
     """Append a warning when a symbol has not traded for longer than ``quiet``, since that silences its detectors."""
-    arriving = stream_table(spark, ticks, TICK, pace.max_files)
-    return _append(trades.feed_silences(arriving, quiet, delay), output, checkpoint, pace)
+    arriving = _table_stream(spark, ticks, TICK, checkpoint, pace)
+    return _carry(trades.signs_of_life(arriving, delay), carried.feed_silences(quiet, delay), output, checkpoint, pace)
 
 
 def report_ticks_outside_bar(
@@ -266,25 +314,61 @@ def report_ticks_outside_bar(
     output: str,
     checkpoint: str,
     delay: str = DEFAULTS.delay,
+    salts: int = 4,
     pace: Pace = LIVE,
 ) -> RunningJob:
     """Match the trade and bar streams and append each trade that is priced outside its minute's bar."""
-    streams = stream_table(spark, ticks, TICK, pace.max_files), stream_table(spark, bars, BAR, pace.max_files)
-    return _append(trades.ticks_outside_bar(*streams, delay), output, checkpoint, pace, holds_rows=False)
+    ranges = stream_table(spark, pin_source(spark, bars, checkpoint, "bars"), BAR, pace)
+    outside = trades.ticks_outside_bar(_table_stream(spark, ticks, TICK, checkpoint, pace), ranges, delay, salts)
+    pin_setting(spark, f"{checkpoint}/salts", str(salts), f"{checkpoint} was started with another number of salts")
+    return _append(outside, output, checkpoint, pace, holds_rows=False)
+
+
+def _table_stream(spark: SparkSession, path: str, schema: StructType, checkpoint: str, pace: Pace) -> DataFrame:
+    return stream_table(spark, pin_source(spark, path, checkpoint), schema, pace)
+
+
+def _bar_stream(
+    spark: SparkSession, source: str, source_format: Format, checkpoint: str, pace: Pace
+) -> tuple[DataFrame, Series]:
+    path = pin_source(spark, source, checkpoint)
+    if source_format == "parquet":
+        return stream_table(spark, path, BAR, pace), BARS
+    if holds_slices_of(spark, path, BAR):
+        return stream_time_slices(spark, path, BAR, pace), BARS
+    return read_bar_stream(spark, path, pace), FEED_BARS
+
 
+def _track(
+    bars: DataFrame, recurrence: carried.Recurrence, output: str, checkpoint: str, quarantine: str | None, pace: Pace
+) -> RunningJob:
+    """Carry a recurrence over bars. Late ones go to ``quarantine``, by default a folder beside the checkpoint's own."""
+    return _carry(bars, recurrence, output, checkpoint, pace, carried.LateRows(quarantine or f"{checkpoint}/late"))
+
+
+def _carry(
+    rows: DataFrame,
+    recurrence: carried.Recurrence,
+    output: str,
+    checkpoint: str,
+    pace: Pace,
+    late: carried.LateRows | None = None,
+) -> RunningJob:
+    spark = rows.sparkSession
+    writer = carried.emit_carried(rows, recurrence, output, f"{checkpoint}/carried", late)
+    filesystem.make_folder(spark, output)
+    query = run_checkpointed(spark, writer, checkpoint, pace, holds_rows=False)
+
+    def read() -> DataFrame:
+        return read_table(spark, output, recurrence.output_schema).drop("batch")
 
-def _bar_stream(spark: SparkSession, source: str, source_format: Format, pace: Pace) -> tuple[DataFrame, Series]:
-    if source_format == "csv":
-        return read_bar_stream(spark, source, pace.max_files), FEED_BARS
-    bars = stream_table(spark, source, BAR, pace.max_files)
-    if filesystem.is_file(spark, source):
-        # A lone file may have to be read by one task, which should not also copy every bar into its windows.
-        bars = bars.repartition(task_count(spark), "symbol", floor_micros("ts", HOUR))
-    return bars, BARS
+    return RunningJob([query], read, late.counts if late else None)
 
 
-def _trade_windows(spark: SparkSession, ticks: str, settings: DetectorSettings, pace: Pace) -> DataFrame:
-    arriving = trades.live_trades(stream_table(spark, ticks, TICK, pace.max_files), settings.delay)
+def _trade_windows(
+    spark: SparkSession, ticks: str, checkpoint: str, settings: DetectorSettings, pace: Pace
+) -> DataFrame:
+    arriving = trades.live_trades(_table_stream(spark, ticks, TICK, checkpoint, pace), settings.delay)
     return detectors.window_scores(arriving, TICKS, settings)
 
 

@@ -12,7 +12,7 @@ from driftline.storage.snapshots import is_published, list_snapshots
 def list_expired(spark: SparkSession, folder: str, keep: int = 2) -> DataFrame:
     """Name the snapshots of an output folder that its newest ``keep`` complete ones no longer need.
 
-    No job deletes earlier output. Hand this list to whatever enforces retention on your storage.
+    No job deletes what an earlier run wrote. Hand this list to whatever enforces retention on your storage.
     """
     check_positive(keep=keep)
     snapshots = list_snapshots(spark, folder)

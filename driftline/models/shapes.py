@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate, combinations_with_replacement
 
@@ -28,13 +29,13 @@ class ShapeModel:
     axes: list[list[float]]
 
 
-def period_paths(bars: DataFrame, period: str = "30 minutes", steps: int = 6, min_bars: int = 10) -> DataFrame:
+def period_paths(bars: DataFrame, period: str = "30 minutes", steps: int = 6) -> DataFrame:
     """Describe each symbol's period by two paths of ``steps`` points that compare across symbols.
 
     Takes final bars with volume. ``price_path`` is the return since the period's first close, in the symbol's
     typical moves and compressed so that a bad print does not outweigh everything else. ``volume_path`` is the
-    square root of each step's share of the period's volume. A period has a shape only if it has ``min_bars``,
-    with one in every step: missing bars are a fault of the feed, not an unusual market.
+    square root of each step's share of the volume per bar. Missing bars are a fault of the feed and not an unusual
+    market, so a step without one carries the close over and has the period's mean volume. Every period gets a row.
     """
     length = duration_micros(period)
     in_period = Window.partitionBy("symbol", "period_start").orderBy("ts")
@@ -46,26 +47,21 @@ def period_paths(bars: DataFrame, period: str = "30 minutes", steps: int = 6, mi
         }
     )
 
-    def per_step(value: str) -> Column:
-        sums = (F.sum(F.when(F.col("step") == step, F.col(value))) for step in range(steps))
-        return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums)).alias(f"{value}s")
+    def per_step(value: str, aggregate: Callable[[Column], Column], if_empty: Column) -> Column:
+        totals = (aggregate(F.when(F.col("step") == step, F.col(value))) for step in range(steps))
+        return F.array(*(F.coalesce(total, if_empty) for total in totals)).alias(f"{value}s")
 
-    periods = (
-        moves.groupBy("symbol", "period_start")
-        .agg(
-            F.count("*").alias("bar_count"),
-            F.size(F.collect_set("step")).alias("steps_seen"),
-            per_step("move"),
-            per_step("volume"),
-            F.sum("volume").alias("total_volume"),
-            F.avg(F.ln(F.abs("move") + _SMALLEST_MOVE)).alias("log_move"),
-        )
-        .where((F.col("bar_count") >= max(min_bars, 2)) & (F.col("steps_seen") == steps))
+    periods = moves.groupBy("symbol", "period_start").agg(
+        F.count("*").alias("bar_count"),
+        per_step("move", F.sum, F.lit(0.0)),
+        per_step("volume", F.avg, F.avg("volume")),
+        F.avg(F.ln(F.abs("move") + _SMALLEST_MOVE)).alias("log_move"),
     )
     scales = periods.groupBy("symbol").agg(F.exp(F.avg("log_move")).alias("typical_move"))
-    scale = F.col("typical_move") * F.sqrt("bar_count")
+    scale = F.coalesce("typical_move", F.lit(_SMALLEST_MOVE)) * F.sqrt("bar_count")
     returns = accumulate(F.col("moves")[step] for step in range(steps))
-    shares = F.transform("volumes", lambda volume: F.coalesce(F.try_divide(volume, "total_volume"), F.lit(1 / steps)))
+    total = sum(F.col("volumes")[step] for step in range(steps))
+    shares = F.transform("volumes", lambda volume: F.coalesce(F.try_divide(volume, total), F.lit(1 / steps)))
     return periods.join(scales, "symbol").select(
         "symbol",
         "period_start",
@@ -78,18 +74,24 @@ def period_paths(bars: DataFrame, period: str = "30 minutes", steps: int = 6, mi
 def fit_shapes(paths: DataFrame, ridge: float = 0.001) -> ShapeModel:
     """Principal components of all paths, from one aggregation of their moments.
 
-    ``ridge`` is added to every variance, so that directions in which normal paths hardly differ cannot dominate.
+    A path weighs as much as it has moves, so the many thin periods do not make flatness the norm. ``ridge`` is added
+    to every variance, so that directions in which normal paths hardly differ cannot dominate.
     """
+    paths = paths.where(F.col("bar_count") > 1)
     sample = paths.select(F.size(F.concat(*_PATHS))).first()
     if sample is None:
         return ShapeModel([], [])
     size, point = sample[0], F.col("point")
     cells = list(combinations_with_replacement(range(size), 2))
+
+    def average(term: Column) -> Column:
+        return F.sum(term * F.col("weight")) / F.sum("weight")
+
     mean, products = (
-        paths.select(F.concat(*_PATHS).alias("point"))
+        paths.select(F.concat(*_PATHS).alias("point"), (F.col("bar_count") - 1).alias("weight"))
         .agg(
-            F.array(*(F.avg(point[index]) for index in range(size))),
-            F.array(*(F.avg(point[row] * point[column]) for row, column in cells)),
+            F.array(*(average(point[index]) for index in range(size))),
+            F.array(*(average(point[row] * point[column]) for row, column in cells)),
         )
         .first()
     )
@@ -100,7 +102,10 @@ def fit_shapes(paths: DataFrame, ridge: float = 0.001) -> ShapeModel:
 
 
 def score_shapes(paths: DataFrame, model: ShapeModel) -> DataFrame:
-    """Add ``shape_score``: the distance from the mean path in units of what is normal in each direction."""
+    """Add ``shape_score``: the distance from the mean path in units of what is normal in each direction.
+
+    A period with a single bar has no shape. Its score is NULL, and ``status`` says so.
+    """
     axes = F.lit(model.axes).cast("array<array<double>>")
 
     def total(terms: Column) -> Column:
@@ -111,10 +116,14 @@ def score_shapes(paths: DataFrame, model: ShapeModel) -> DataFrame:
 
     offset = F.zip_with(F.concat(*_PATHS), F.lit(model.mean).cast("array<double>"), lambda point, mean: point - mean)
     score = F.sqrt(total(F.transform(axes, squared_projection)))
-    return paths.withColumn("_offset", offset).select(*paths.columns, score.alias("shape_score"))
+    has_shape = F.col("bar_count") > 1
+    verdict = {"status": F.when(has_shape, "scored").otherwise("single bar"), "shape_score": F.when(has_shape, score)}
+    return paths.withColumn("_offset", offset).withColumns(verdict).drop("_offset")
 
 
-def most_unusual(scored: DataFrame, count: int = 100) -> DataFrame:
-    """The ``count`` paths with the highest score, numbered by ``place``."""
-    ranked = top_rows(scored, [], [F.desc("shape_score"), "symbol", "period_start"], count)
-    return ranked.select("place", "symbol", "period_start", "bar_count", "shape_score", *_PATHS)
+def with_places(scored: DataFrame, count: int = 100) -> DataFrame:
+    """All periods, of which the ``count`` with the highest score are numbered by ``place``."""
+    period = ["symbol", "period_start"]
+    ranked = top_rows(scored.where(F.col("shape_score").isNotNull()), [], [F.desc("shape_score"), *period], count)
+    placed = scored.join(ranked.select(*period, "place"), period, "left")
+    return placed.select("place", *period, "bar_count", "status", "shape_score", *_PATHS)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.aggregates import window_first, window_latest
-from driftline.functions.clock import floor_time, micros_between, shift_time, utc_date
+from driftline.functions.clock import floor_micros, floor_time, floor_to, micros_between, shift_time, utc_date
 from driftline.functions.numeric import is_finite, is_non_negative
-from driftline.operators.cleaning import distinct_ticks, final_bars, priced_rows, usable_rows
+from driftline.operators.cleaning import distinct_ticks_in_panes, final_bars, pane_start, priced_rows, usable_rows
 from driftline.settings import BARS, DAY, MINUTE, TICKS, check_positive, duration_micros
 
 
@@ -30,11 +30,11 @@ def ohlcv_bars(
         days, remainder = divmod(duration_micros(period), DAY)
         if remainder:
             raise ValueError(f"period must be a whole number of days, got {period!r}")
-        latest_days = trades.select(floor_time("ts", DAY).alias("day")).distinct().orderBy(F.desc("day")).limit(days)
-        trades = trades.where(F.col("ts") >= latest_days.agg(F.min("day")).scalar())
+        latest_days = trades.select(floor_micros("ts", DAY).alias("day")).distinct().orderBy(F.desc("day")).limit(days)
+        # As a constant, the limit lets the scan skip the older files.
+        trades = trades.where(F.col("ts") >= F.timestamp_micros(F.lit(latest_days.agg(F.min("day")).first()[0] or 0)))
     return (
-        distinct_ticks(trades, ["shares"])
-        .groupBy("symbol", floor_time("ts", duration_micros(interval)).alias("_start"))
+        _by_interval(trades, duration_micros(interval))
         .agg(
             window_first(TICKS).alias("open"),
             F.max("price").alias("high"),
@@ -43,10 +43,40 @@ def ohlcv_bars(
             F.coalesce(F.sum(F.col("shares").cast("double")), F.lit(0.0)).alias("volume"),
             F.count("*").alias("tick_count"),
         )
+        .withColumn("_start", F.timestamp_micros("_start"))
         .withColumnRenamed("_start", "ts")
     )
 
 
+def session_vwap(ticks: DataFrame) -> DataFrame:
+    """For each traded minute, the symbol's volume-weighted average price so far that UTC date, and the drift from it.
+
+    Trades are reduced to minutes first, so the running sums cover 1,440 rows at most however busy a symbol is.
+    """
+    shares = F.col("shares").cast("double")
+    minutes = _by_interval(ticks.where(F.col("shares") > 0), MINUTE).agg(
+        window_latest(TICKS).alias("latest_close"),
+        F.count("*").alias("ticks"),
+        F.sum(F.col("price") * shares).alias("turnover"),
+        F.sum(shares).alias("volume"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+    )
+    so_far = Window.partitionBy("symbol", floor_to("_start", DAY)).orderBy("_start")
+    mean = F.sum("turnover").over(so_far) / F.sum("volume").over(so_far)
+    # Rounding must not carry the average of equal prices away from them.
+    vwap = F.least(F.greatest(mean, F.min("low").over(so_far)), F.max("high").over(so_far))
+    totals = F.sum("ticks").over(so_far).alias("tick_count"), vwap.alias("vwap")
+    followed = minutes.select("symbol", F.timestamp_micros("_start").alias("ts"), "latest_close", *totals)
+    return followed.withColumn("drift_ratio", F.col("latest_close") / F.col("vwap"))
+
+
+def _by_interval(ticks: DataFrame, micros: int) -> GroupedData:
+    """Each priced trade once, grouped by symbol and the ``_start`` of its interval, in one shuffle."""
+    trades = distinct_ticks_in_panes(ticks, micros, ["shares"])
+    return trades.groupBy("symbol", pane_start(trades, TICKS, micros).alias("_start"))
+
+
 def resample_bars(bars: DataFrame, interval_minutes: Sequence[int] = (5, 60, 1440)) -> DataFrame:
     """Roll the final bars up to each of the given lengths, aligned to UTC midnight. Broken values are skipped."""
     check_positive(interval_minutes=min(interval_minutes))

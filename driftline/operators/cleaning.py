@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.clock import floor_micros
 from driftline.functions.numeric import is_finite, is_positive
 from driftline.settings import TICKS, Series
 
@@ -37,6 +38,22 @@ def distinct_ticks(ticks: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return priced_rows(ticks, TICKS).select(*TICKS.columns, *extra).distinct()
 
 
+def distinct_ticks_in_panes(ticks: DataFrame, pane: int, extra: Sequence[str] = ()) -> DataFrame:
+    """:func:`distinct_ticks`, left so that grouping by symbol and :func:`pane_start` needs no second shuffle."""
+    start = floor_micros("ts", pane).alias(_pane_column(pane))
+    trades = priced_rows(ticks, TICKS).select(*TICKS.columns, *extra, start)
+    return trades.repartition("symbol", _pane_column(pane)).distinct()
+
+
+def pane_start(rows: DataFrame, series: Series, pane: int) -> Column:
+    """The start of each row's pane of ``pane`` microseconds. If the rows are split by it already, that column."""
+    return F.col(_pane_column(pane)) if _pane_column(pane) in rows.columns else floor_micros(series.ts, pane)
+
+
+def _pane_column(pane: int) -> str:
+    return f"_pane_of_{pane}"
+
+
 def last_versions(bars: DataFrame, *extra: Column) -> DataFrame:
     """One row per symbol and time: the bar with the greatest ``bar_id``, plus ``extra`` aggregates of all versions."""
     newest = [F.max_by(name, "bar_id").alias(name) for name in bars.columns if name not in _BAR_KEY]

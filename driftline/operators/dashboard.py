@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.clock import floor_time
-from driftline.functions.signals import WAITING
+from driftline.functions.signals import WAITING, trend_signal
 from driftline.operators.cleaning import usable_rows
 from driftline.operators.detectors import with_signals
 from driftline.operators.ordering import dedupe_keep_last, latest_row, sort_by_window
@@ -38,6 +38,15 @@ def chart_series(results: DataFrame, alpha: float = DEFAULTS.alpha) -> DataFrame
     )
 
 
+def chart_with_trend(results: DataFrame, alpha: float = DEFAULTS.alpha) -> DataFrame:
+    """Close, both EWMAs, bands and trend of every window, in drawing order."""
+    points = current_windows(results).select("symbol", "window_end", "latest_close", "ewma", "upper_band", "lower_band")
+    trend = trend_signal("latest_close", "ewma").alias("trend")
+    return _smoothed(points, alpha).select(
+        "symbol", "window_end", "latest_close", "ewma", "series_ewma", "upper_band", "lower_band", trend
+    )
+
+
 def ewma_comparison(results: DataFrame, alpha: float = 0.25) -> DataFrame:
     """The close beside the EWMA of its window and a slower EWMA of the whole history, in drawing order."""
     points = current_windows(results).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.indicators import band_anomaly, bollinger_bands, z_anomaly, z_score
 from driftline.functions.numeric import TOLERANCE
-from driftline.functions.signals import band_signal, signal_message, trend_signal, z_alert
+from driftline.functions.signals import band_signal, signal_message, trend_signal, z_alert, z_side
 from driftline.operators.windows import window_stats
 from driftline.settings import DEFAULTS, DetectorSettings, Series
 
@@ -75,3 +75,9 @@ def with_signals(windows: DataFrame, threshold: float = DEFAULTS.threshold, tole
         "alert": z_alert("z_score", threshold, tolerance),
     }
     return windows.withColumns(signals).withColumn("message", signal_message("trend", "band", "alert"))
+
+
+def with_z_signals(windows: DataFrame, threshold: float = DEFAULTS.threshold) -> DataFrame:
+    """:func:`with_signals` with the band read from the z-score, so that it agrees with the alert at any price level."""
+    signals = with_signals(windows, threshold).withColumn("band", z_side("z_score", threshold))
+    return signals.withColumn("message", signal_message("trend", "band", "alert"))

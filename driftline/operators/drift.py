@@ -1,24 +1,23 @@
-"""Sustained movement: trend runs, day-to-day drift and CUSUM alarms.
+"""Sustained movement: trend runs, day-to-day drift of prices and of returns, and CUSUM alarms.
 
 Each takes bars with one row per symbol and time, as :func:`driftline.operators.cleaning.final_bars` gives them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.clock import utc_date
-from driftline.functions.numeric import TOLERANCE, exceeds, log_ratio
+from driftline.functions.numeric import exceeds, log_ratio, varies
 from driftline.functions.signals import trend_signal
 from driftline.operators.blocks import BLOCK, in_blocks, running
+from driftline.operators.returns import minute_returns
 from driftline.operators.runs import label_runs
 from driftline.operators.smoothing import carry_ewma, series_ewma
 from driftline.operators.summaries import summarise
 from driftline.settings import DEFAULTS, FINAL_BARS, check_alpha, check_positive
+from driftline.storage.scratch import materialize
 
 
 def trend_runs(bars: DataFrame, alpha: float = DEFAULTS.alpha, min_bars: int = 5) -> DataFrame:
@@ -66,42 +65,64 @@ def cusum_drift(bars: DataFrame, slack: float = 0.5, limit: float = 4.0) -> Data
     """Two-sided CUSUM alarms on each symbol's returns within a UTC date (Page, 1954).
 
     Returns are measured in that date's sample deviation. Each sum grows by what a return exceeds ``slack`` by in
-    its direction; one that passes ``limit`` raises an alarm and resets both. The resets make this a sequential scan,
-    which passes through sorted rows in Arrow batches and remembers only the two sums.
+    its direction; one that passes ``limit`` raises an alarm and resets both. The resets make this a fold, over one
+    symbol's bars of one date.
     """
     check_positive(limit=limit)
-    day = Window.partitionBy("symbol", "trade_date")
-    move = F.col("move")
-    moves = (
+    in_order = Window.partitionBy("symbol", "trade_date").orderBy("ts")
+    days = (
         bars.withColumn("trade_date", utc_date("ts"))
-        .repartition("symbol", "trade_date")
-        .withColumn("move", log_ratio("close", F.lag("close").over(day.orderBy("ts"))))
-        .where(move.isNotNull())
-        .withColumns(
-            {
-                "score": F.try_divide(move, F.stddev_samp(move).over(day)),
-                "varies": exceeds(F.max(move).over(day), F.min(move).over(day)),
-                "opens_day": F.col("ts") == F.min("ts").over(day),
-            }
+        .withColumn("move", log_ratio("close", F.lag("close").over(in_order)))
+        .where(F.col("move").isNotNull())
+        .groupBy("symbol", "trade_date")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("ts", "move"))).alias("moves"),
+            F.stddev_samp("move").alias("deviation"),
+            varies("move").alias("varies"),
         )
         .where("varies")
-        .sortWithinPartitions("symbol", "trade_date", "ts")
-        .select("symbol", F.unix_micros("ts").alias("at"), "score", "opens_day")
     )
+    zero = F.lit(0.0)
+
+    def sums(up: Column, down: Column, alarms: Column) -> Column:
+        return F.struct(up.alias("up"), down.alias("down"), alarms.alias("alarms"))
+
+    def step(so_far: Column, bar: Column) -> Column:
+        score = bar.move / F.col("deviation")
+        up, down = F.greatest(zero, so_far.up + score - slack), F.greatest(zero, so_far.down - score - slack)
+        direction, statistic = F.when(up > down, "up").otherwise("down"), F.greatest(up, down)
+        alarm = F.struct(bar.ts.alias("ts"), direction.alias("direction"), statistic.alias("statistic"))
+        alarmed = sums(zero, zero, F.array_append(so_far.alarms, alarm))
+        return F.when(exceeds(statistic, limit), alarmed).otherwise(sums(up, down, so_far.alarms))
+
+    none = F.array().cast("array<struct<ts: timestamp, direction: string, statistic: double>>")
+    return days.select("symbol", F.inline(F.aggregate("moves", sums(zero, zero, none), step).alarms))
+
+
+def return_distribution_drift(bars: DataFrame, critical: float = 1.358, min_returns: int = 30) -> DataFrame:
+    """The Kolmogorov-Smirnov distance between each date's one-minute returns and those of the symbol's date before.
+
+    ``critical`` is the test's constant, by default that for 5%. Dates with fewer than ``min_returns`` are not judged.
+    Each return is sorted twice: among its own date's comparison and among the next one's.
+    """
+    day, by_date = ["symbol", "trade_date"], Window.partitionBy("symbol").orderBy("trade_date")
+    move = F.round("log_return", 9).alias("move")
+    moves = materialize(minute_returns(bars).groupBy("symbol", utc_date("ts").alias("trade_date"), move).count())
+    days = moves.groupBy(*day).agg(F.sum("count").alias("return_count"))
+    days = days.withColumns(
+        {
+            "baseline_date": F.lag("trade_date").over(by_date),
+            "baseline_count": F.lag("return_count").over(by_date),
+            "next_date": F.lead("trade_date").over(by_date),
+        }
+    )
+    share = F.col("count") / F.col("return_count")
+    sides = F.stack(F.lit(2), "trade_date", share, "next_date", -share).alias("trade_date", "share")
+    gap = F.abs(F.sum("share").over(Window.partitionBy(*day).orderBy("move")))
+    gaps = moves.join(days, day).select("symbol", "move", sides).dropna().withColumn("gap", gap)
+    distances = gaps.groupBy(*day).agg(F.least(F.max("gap"), F.lit(1.0)).alias("gap"))
 
-    def find_alarms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        up = down = 0.0
-        for batch in batches:
-            alarms = []
-            for symbol, at, score, opens_day in batch.itertuples(index=False, name=None):
-                if opens_day:
-                    up = down = 0.0
-                up, down = max(0.0, up + score - slack), max(0.0, down - score - slack)
-                if max(up, down) - limit > TOLERANCE:
-                    alarms.append((symbol, at, "up" if up > down else "down", max(up, down)))
-                    up = down = 0.0
-            if alarms:
-                yield pd.DataFrame(alarms, columns=["symbol", "at", "direction", "statistic"])
-
-    found = moves.mapInPandas(find_alarms, "symbol string, at long, direction string, statistic double")
-    return found.select("symbol", F.timestamp_micros("at").alias("ts"), "direction", "statistic")
+    n, m = F.col("return_count"), F.col("baseline_count")
+    distance = F.when(m.isNotNull(), F.col("gap"))
+    is_drift = F.when((n >= min_returns) & (m >= min_returns), exceeds(distance, critical * F.sqrt(1 / n + 1 / m)))
+    return days.join(distances, day).withColumns({"distance": distance, "is_drift": is_drift}).drop("next_date", "gap")

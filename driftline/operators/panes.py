@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from driftline.functions.aggregates import window_mean, window_stddev
-from driftline.functions.clock import floor_micros, floor_to
+from driftline.functions.clock import floor_to
 from driftline.functions.numeric import Operand, as_column
 from driftline.operators.blocks import whole
-from driftline.operators.cleaning import usable_rows
+from driftline.operators.cleaning import pane_start, usable_rows
 from driftline.operators.summaries import merge_summaries, summarise, summarise_moments, summary_statistics
-from driftline.session import task_count
+from driftline.session import task_count_for
 from driftline.settings import Series
 
 PANE = "_pane"
@@ -39,7 +39,7 @@ _STRETCH = "_stretch"
 
 def pane_summaries(rows: DataFrame, series: Series, pane: int, alpha: Operand | None) -> DataFrame:
     """Summarise each series pane by pane. Without ``alpha`` the summaries carry no EWMA."""
-    paned = usable_rows(rows, series).withColumn(PANE, floor_micros(series.ts, pane))
+    paned = usable_rows(rows, series).withColumn(PANE, pane_start(rows, series, pane))
     pieces, group = paned.withColumn(_PIECE, _piece_of_pane(rows, series)), [PANE, *series.keys, _PIECE]
     return summarise_moments(pieces, series, group) if alpha is None else summarise(pieces, series, group, alpha)
 
@@ -146,5 +146,5 @@ def _in_stretches(
     stretches = F.sequence(floor_to(earliest, stretch), floor_to(latest, stretch), stretch)
     begin = F.col(_STRETCH)
     # The count is fixed because Spark would size the partitions by the bytes before the rows are repeated.
-    spread = rows.withColumn(_STRETCH, F.explode(stretches)).repartition(task_count(rows.sparkSession), *keys, begin)
+    spread = rows.withColumn(_STRETCH, F.explode(stretches)).repartition(task_count_for(rows), *keys, begin)
     return spread, F.sequence(F.greatest(earliest, begin), F.least(latest, begin + stretch - slide), slide)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -23,8 +24,8 @@ DEFAULT_PROFILE = {
     "min_periods": DEFAULTS.min_periods,
 }
 
-# A sweep puts the distinct window shapes into its plan as constants, and refuses more than this many.
-MAX_SWEPT_SHAPES = 1000
+# A sweep puts the distinct window shapes into its plan as constants, this many for each pass over the bars.
+SHAPES_PER_PASS = 200
 
 _SHAPE = ("window_minutes", "slide_minutes")
 
@@ -87,15 +88,19 @@ def detect_by_profile(bars: DataFrame, watchlist: DataFrame, profiles: DataFrame
 def profile_sweep(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     """Apply every usable profile to every symbol, and count its windows and flags.
 
-    The bars are read once, and profiles with the same window shape share their windows.
+    The bars are read once for every :data:`SHAPES_PER_PASS`, and profiles with the same shape share windows.
     """
     usable = profiles.where(profile_problem().isNull())
     distinct_shapes = usable.groupBy(*_SHAPE).agg(F.min("min_periods").alias("fewest"))
-    shapes = distinct_shapes.take(MAX_SWEPT_SHAPES + 1)
-    if len(shapes) > MAX_SWEPT_SHAPES:
-        raise ValueError(f"cannot sweep more than {MAX_SWEPT_SHAPES} window shapes at once; split the profiles")
-    each_shape = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes)).cast(ArrayType(distinct_shapes.schema))
-    shaped = bars.select("*", F.inline(each_shape))
+    shapes = distinct_shapes.toLocalIterator()
+
+    def with_shapes(chunk: list[Row]) -> DataFrame:
+        listed = F.array(*(F.struct(*map(F.lit, shape)) for shape in chunk))
+        return bars.select("*", F.inline(listed.cast(ArrayType(distinct_shapes.schema))))
+
+    shaped = with_shapes(list(islice(shapes, SHAPES_PER_PASS)))
+    while chunk := list(islice(shapes, SHAPES_PER_PASS)):
+        shaped = shaped.union(with_shapes(chunk))
     series = replace(BARS, keys=("symbol", *distinct_shapes.columns))
     # Short stretches let most of a thinly traded symbol be skipped as too sparse, before its rows are repeated.
     windows = moments_from_rows(shaped, series, *_shape_in_micros(), "fewest", lengths=3)

@@ -19,7 +19,6 @@ from pyspark.sql.types import DataType
 from driftline.functions.aggregates import window_latest, window_mean, window_stddev, window_values
 from driftline.functions.indicators import window_ewma
 from driftline.operators import panes
-from driftline.operators.blocks import block_length
 from driftline.operators.cleaning import usable_rows
 from driftline.settings import DEFAULTS, DetectorSettings, Series
 
@@ -64,11 +63,10 @@ def window_stats(
     ``latest_close`` and, unless it is declined, ``ewma``, which alone needs the values in order.
 
     On a table, memory does not depend on how many values a window holds. Sparse series such as bars take one
-    shuffle. Where :func:`block_length` is too short for that, as for trades and for bars on a large cluster, they are
-    first reduced to summaries of panes.
+    shuffle. Where the series' block is too short for that, as for trades, they are first reduced to summaries of panes.
     """
     length, slide, alpha = settings.length_micros, settings.slide_micros, settings.alpha
-    block = block_length(rows, series)
+    block = series.block_micros
     if rows.isStreaming:
         stats = flatten_window(sliding_window(rows, series, settings).agg(*stat_aggregates(series, alpha)))
     elif block < panes.LENGTHS_PER_STRETCH * length:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.operators import blind_spots, change_points, clusters, drift, evaluation, peers, reports, sketches
+from driftline.operators import bars, blind_spots, change_points, clusters, drift, evaluation, peers, reports, sketches
 from driftline.plans.inputs import load_final_bars, load_trades, trade_scores, trade_windows
 from driftline.settings import TICKS
 from driftline.sources.tables import load_table
@@ -70,6 +70,16 @@ def cusum_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.cusum_drift(load_final_bars(spark, data_dir))
 
 
+def return_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol's one-minute returns are distributed differently than on its trading day before."""
+    return drift.return_distribution_drift(load_final_bars(spark, data_dir))
+
+
+def session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's volume-weighted average price through the day, and how far the price has drifted from it."""
+    return bars.session_vwap(load_table(spark, data_dir, "ticks"))
+
+
 def drift_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's day split into stretches with distinct price levels, to date when drift set in."""
     return change_points.drift_change_points(load_final_bars(spark, data_dir))

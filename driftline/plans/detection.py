@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampNTZType
 from driftline.functions.clock import from_utc_clock, to_utc_clock
 from driftline.jobs import detect
 from driftline.operators import detectors, scores, smoothing, windows
-from driftline.plans.inputs import bar_scores, load_final_bars, load_trades, trade_windows
+from driftline.plans.inputs import bar_scores, load_final_bars, load_trades, load_trades_by_minute, trade_windows
 from driftline.settings import BARS, FINAL_BARS, TICKS, WINDOWS, DetectorSettings, Series
 from driftline.sources.tables import load_table, table_path
 from driftline.storage.scratch import materialize, scratch_folder
@@ -42,7 +42,7 @@ def detect_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_combined_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three detectors directly on trades, whose windows hold enough values for the flags to fire."""
-    return detectors.detect_combined(load_trades(spark, data_dir), TICKS)
+    return detectors.detect_combined(load_trades_by_minute(spark, data_dir), TICKS)
 
 
 def detect_keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def series_ewma_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, band signal, alert and suggestion text for every window of trades."""
-    signals = detectors.with_signals(trade_windows(spark, data_dir))
+    signals = detectors.with_z_signals(trade_windows(spark, data_dir))
     return signals.select("symbol", "window_end", "trend", "band", "alert", "message")
 
 

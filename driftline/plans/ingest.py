@@ -84,3 +84,11 @@ def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that make up more than a hundredth of a day's trade feed."""
     return sketches.busiest_symbols(load_table(spark, data_dir, "ticks"))
+
+
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bar history with splits and dividends taken out, so that they do not read as anomalies."""
+    paths = (table_path(data_dir, name) for name in ("bars", "corporate_actions"))
+    adjusted = ingest.adjust_history(spark, *paths, scratch_folder(spark), report=scratch_folder(spark))
+    values = (f"{name} AS adj_{name}" for name in ("open", "high", "low", "close", "volume"))
+    return adjusted.selectExpr("symbol", "ts", "split_factor", "price_factor", *values)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.operators.cleaning import distinct_ticks, final_bars
+from driftline.operators.cleaning import distinct_ticks, distinct_ticks_in_panes, final_bars
 from driftline.operators.detectors import window_indicators, window_scores
-from driftline.settings import BARS, TICKS
+from driftline.settings import BARS, MINUTE, TICKS
 from driftline.sources.tables import load_table
 
 
@@ -15,6 +15,11 @@ def load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_ticks(load_table(spark, data_dir, "ticks"))
 
 
+def load_trades_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each priced trade once, ready to be summarised by symbol and minute."""
+    return distinct_ticks_in_panes(load_table(spark, data_dir, "ticks"), MINUTE)
+
+
 def load_final_bars(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """The last priced version of each bar, with the ``extra`` columns."""
     return final_bars(load_table(spark, data_dir, "bars"), extra)
@@ -22,12 +27,12 @@ def load_final_bars(spark: SparkSession, data_dir: str, *extra: str) -> DataFram
 
 def trade_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All default indicators of every window of trades."""
-    return window_indicators(load_trades(spark, data_dir), TICKS)
+    return window_indicators(load_trades_by_minute(spark, data_dir), TICKS)
 
 
 def trade_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-score and bands of every window of trades."""
-    return window_scores(load_trades(spark, data_dir), TICKS)
+    return window_scores(load_trades_by_minute(spark, data_dir), TICKS)
 
 
 def bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.jobs import learn
-from driftline.models import baselines, clipping, regimes, shapes, smoothing_weight
+from driftline.models import baselines, clipping, regimes, smoothing_weight
 from driftline.plans.inputs import load_final_bars, load_trades
 from driftline.sources.tables import table_path
 from driftline.storage.scratch import materialize, scratch_folder
@@ -49,6 +49,5 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_price_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred half hours whose price and volume paths are least like those of the whole market."""
-    paths = materialize(shapes.period_paths(load_final_bars(spark, data_dir, "volume")))
-    return shapes.most_unusual(shapes.score_shapes(paths, shapes.fit_shapes(paths)))
+    """Every half hour scored by how unlike the whole market's its paths are, with the oddest hundred numbered."""
+    return learn.rank_shapes(spark, table_path(data_dir, "bars"), scratch_folder(spark))

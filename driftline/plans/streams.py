@@ -1,7 +1,4 @@
-"""The streaming jobs replayed over stored history. Each query returns what its job's output holds at the end.
-
-Jobs whose point is to carry something from one delivery to the next get two deliveries at least.
-"""
+"""The streaming jobs replayed over stored history. Each query returns what its job's output holds at the end."""
 
 from __future__ import annotations
 
@@ -9,17 +6,20 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftline.functions.clock import floor_micros, shift_time
-from driftline.jobs import learn, live
+from driftline.jobs import flow, ingest, learn, live
 from driftline.settings import DAY, HOUR
+from driftline.sources.files import read_files
 from driftline.sources.tables import load_table, table_path
 from driftline.storage.scratch import scratch_folder
-from driftline.streaming.replay import Replay, StartJob, replay_by, replay_in_time_order
+from driftline.streaming.replay import Replay, StartJob, replay_as_slices, replay_by, replay_in_time_order
 
 log = logging.getLogger(__name__)
 
 _DAILY_CUTOFF = 15 * HOUR
+_SCORED_WINDOW = ("symbol", "window_start", "window_end", "value_count", "latest_close", "ewma", "z_score")
 _TABLE_TO_TABLE = {"source_format": "parquet", "output_format": "parquet"}
 
 
@@ -35,7 +35,7 @@ def stream_detect_combined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined detector stopped in mid-stream and restarted, carrying its open windows over."""
-    replay = replay_in_time_order(spark, data_dir, ["bars"], at_least=2)
+    replay = replay_in_time_order(spark, data_dir, ["bars"])
     job = replay.run_with_restarts(_in_scratch(spark, live.watch_combined, **_TABLE_TO_TABLE))
     return job.read().drop("value_count")
 
@@ -46,7 +46,7 @@ def stream_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = replay_by([load_table(spark, data_dir, "bars")], day)
     job = replay.run(_in_scratch(spark, live.watch_combined, **_TABLE_TO_TABLE))
     log.warning("%d changes to closed windows were dropped as late", job.dropped_late)
-    return job.read().select("symbol", "window_start", "window_end", "value_count", "latest_close", "ewma", "z_score")
+    return job.read().select(*_SCORED_WINDOW)
 
 
 def stream_detect_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +64,38 @@ def stream_detect_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     return _watch(spark, data_dir, "ewma")
 
 
+def stream_growing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows of a detector that keeps running while each day's downloads add their new bars to its feed."""
+    exports, feed = table_path(data_dir, "raw_exports"), scratch_folder(spark)
+    with _in_scratch(spark, live.watch_by_symbol)(feed) as detector:
+        for day in ingest.download_dates(read_files(spark, exports)):
+            ingest.extend_feed(spark, exports, feed, [day.isoformat()])
+            detector.catch_up()
+    return detector.read().select(*_SCORED_WINDOW)
+
+
+def stream_replay_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window that each daily delivery changes, when the exported bars are streamed back through the detectors."""
+    replay, starts = replay_as_slices(load_table(spark, data_dir, "bars"), _DAILY_CUTOFF)
+    reports = replay.run(_in_scratch(spark, live.watch, detector="combined", every_report=True)).read()
+    delivery_start = F.timestamp_micros(F.lit(starts).cast("array<long>")[F.col("revision")])
+    return reports.select(delivery_start.alias("delivery_start"), *_SCORED_WINDOW, "upper_band", "lower_band")
+
+
+def trades_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's chart from the whole flow: trades to raw bars, to a feed, through the stream, to results."""
+    paths = (table_path(data_dir, name) for name in ("ticks", "watchlist"))
+    return flow.trades_to_dashboard(spark, *paths, scratch_folder(spark))
+
+
 def stream_series_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's running EWMA, kept current as bars arrive."""
-    return _run(replay_in_time_order(spark, data_dir, ["bars"], at_least=2), live.track_series_ewma)
+    return _run(replay_in_time_order(spark, data_dir, ["bars"]), live.track_series_ewma)
 
 
 def stream_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice for every bar at which a price crosses its running EWMA."""
-    return _run(replay_in_time_order(spark, data_dir, ["bars"], at_least=2), live.track_trend_changes)
+    return _run(replay_in_time_order(spark, data_dir, ["bars"]), live.track_trend_changes)
 
 
 def stream_score_with_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,19 +107,19 @@ def stream_score_with_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current suggestions, kept up to date from arriving result files."""
-    replay = replay_in_time_order(spark, data_dir, ["result_files"], at_least=2, ts="modified_at")
+    replay = replay_in_time_order(spark, data_dir, ["result_files"], ts="modified_at")
     return _run(replay, live.keep_suggestions).select("symbol", "window_end", "latest_close", "message")
 
 
 def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replaying trade feed landed in a table that holds every usable trade once."""
-    replay = replay_in_time_order(spark, data_dir, ["ticks"], at_least=2, ts="received_at")
-    return _run(replay, live.land_ticks, quarantine=scratch_folder(spark)).drop("trade_date")
+    replay = replay_in_time_order(spark, data_dir, ["ticks"], ts="received_at")
+    return _run(replay, live.land_ticks, quarantine=scratch_folder(spark)).drop("trade_date", "half_hour")
 
 
 def stream_upsert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of the trades' windows, open ones included."""
-    return _run(replay_in_time_order(spark, data_dir, ["ticks"], at_least=2), live.keep_windows)
+    return _run(replay_in_time_order(spark, data_dir, ["ticks"]), live.keep_windows)
 
 
 def stream_ticks_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +130,7 @@ def stream_ticks_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live anomaly alerts, at most one per symbol in fifteen minutes."""
-    return _run(replay_in_time_order(spark, data_dir, ["ticks"], at_least=2), live.send_alerts)
+    return _run(replay_in_time_order(spark, data_dir, ["ticks"]), live.send_alerts)
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +152,10 @@ def _feed(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(spark, [table_path(data_dir, "feed_files")])
 
 
-def _in_scratch(spark: SparkSession, job: StartJob, **options: str) -> StartJob:
+def _in_scratch(spark: SparkSession, job: StartJob, **options: str | bool) -> StartJob:
     folder = scratch_folder(spark)
     return partial(job, spark, output=f"{folder}/output", checkpoint=f"{folder}/checkpoint", **options)
 
 
-def _run(replay: Replay, job: StartJob, **options: str) -> DataFrame:
+def _run(replay: Replay, job: StartJob, **options: str | bool) -> DataFrame:
     return replay.run(_in_scratch(replay.spark, job, **options)).read()

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -21,8 +22,9 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-# Lines of the three kinds of text file, with their fields in file order.
+# Lines of the four kinds of text file, with their fields in file order.
 RAW_LINE = _schema(ts=_TIME, **_PRICES, volume=_NUMBER)
+ACQUIRED_LINE = _schema(symbol=_TEXT, ts=_TIME, **_PRICES, volume=_NUMBER, tick_count=_LONG)
 FEED_LINE = _schema(ts=_TIME, **_PRICES, adj_close=_NUMBER, volume=_NUMBER)
 RESULT_LINE = _schema(
     window_start=_TIME,
@@ -59,6 +61,7 @@ PROFILE = _schema(
     min_periods=_INT,
 )
 VERDICT = _schema(review_id=_LONG, symbol=_TEXT, ts=_TIME, is_anomaly=_FLAG, reviewed_at=_TIME)
+ACTION = _schema(action_id=_LONG, symbol=_TEXT, ex_date=DateType(), split_ratio=_NUMBER, dividend=_NUMBER)
 
 TABLES = {
     "ticks": TICK,
@@ -69,4 +72,5 @@ TABLES = {
     "watchlist": WATCHLIST,
     "detector_profiles": PROFILE,
     "anomaly_reviews": VERDICT,
+    "corporate_actions": ACTION,
 }

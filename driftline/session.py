@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.ui.enabled": "false",
@@ -26,6 +26,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_INPUT_BYTES_PER_TASK = 32 * 2**20
+_MAX_TASKS = 200_000
+
 
 def build_session(name: str, master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -39,6 +42,17 @@ def task_count(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def task_count_for(rows: DataFrame) -> int:
+    """:func:`task_count`, but in a session that sets no number, enough for the size of the files behind ``rows``."""
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.shuffle.partitions", None):
+        return task_count(spark)
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (sources.apply(index) for index in range(sources.size()))
+    size = sum(int(str(scan.stats().sizeInBytes())) for scan in scans if scan.nodeName() == "LogicalRelation")
+    return max(task_count(spark), min(size // _INPUT_BYTES_PER_TASK, _MAX_TASKS))
+
+
 @contextmanager
 def temporary_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the session for the length of the block."""

@@ -1,4 +1,4 @@
-"""What a series is and how the detectors are tuned."""
+"""What a series is, how the detectors are tuned and how streams are paced."""
 
 from __future__ import annotations
 
@@ -63,6 +63,10 @@ class Series:
             raise TypeError("keys and tiebreak must be tuples of column names")
         duration_micros(self.block)
 
+    @property
+    def block_micros(self) -> int:
+        return duration_micros(self.block)
+
     @property
     def order(self) -> tuple[str, ...]:
         """The columns that put the rows of one series in event order."""
@@ -73,8 +77,8 @@ class Series:
         return (*self.keys, *self.order)
 
 
-BARS = Series(keys=("symbol",), tiebreak=("bar_id",))
-FINAL_BARS = Series(keys=("symbol",))
+BARS = Series(keys=("symbol",), tiebreak=("bar_id",), block="4 hours")
+FINAL_BARS = Series(keys=("symbol",), block="1 day")
 FEED_BARS = Series(keys=("symbol",), tiebreak=("file_path", "line_no"))
 TICKS = Series(keys=("symbol",), value="price", tiebreak=("tick_id",), block="1 minute")
 WINDOWS = Series(keys=("symbol",), ts="window_end", value="latest_close", block="1 day")
@@ -126,3 +130,29 @@ class DetectorSettings:
 
 
 DEFAULTS = DetectorSettings()
+
+
+@dataclass(frozen=True)
+class Pace:
+    """When a stream takes new input, and how much.
+
+    Attributes:
+        once: Process what has arrived and stop, instead of running until stopped.
+        interval: Time between micro-batches of a running stream. Without it they follow each other at once.
+        max_files: Most files per micro-batch, which bounds the work of catching up after a long stop. Files are
+            taken in the order in which they were written, so use it only where that is roughly event order.
+        max_file_age: Pass over files that are this much older than the newest, such as ``"30 days"``, which bounds
+            the names that the stream remembers. Without it no file is ever too old.
+        partitions: How many tasks share the state, if not the session's number. Fixed once a checkpoint exists.
+    """
+
+    once: bool = False
+    interval: str | None = None
+    max_files: int | None = None
+    max_file_age: str | None = None
+    partitions: int | None = None
+
+
+LIVE = Pace()
+ONCE = Pace(once=True)
+NO_PAUSE = Pace(interval="0 seconds")

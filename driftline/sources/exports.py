@@ -1,4 +1,8 @@
-"""Raw price exports: three preamble lines, then six fields per line."""
+"""Raw bars, from a vendor or from trades.
+
+A vendor's export is one symbol's file: three preamble lines, then six fields per line. The files of ``acquire_bars``
+mix symbols: one header, then lines with the symbol before these six fields and the number of trades after them.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from driftline.functions.fields import text_lines, timed_lines, typed_fields
+from driftline.functions.fields import decode_text, text_lines, timed_lines, typed_fields
 from driftline.operators.cleaning import fill_adj_close, having
 from driftline.operators.ordering import dedupe_keep_last
-from driftline.schemas import FEED_LINE, LINE_VERSION, RAW_LINE
+from driftline.schemas import ACQUIRED_LINE, FEED_LINE, LINE_VERSION, RAW_LINE
 from driftline.sources.files import read_files
 
 PREAMBLE_LINES = 3
@@ -27,23 +30,36 @@ def read_raw_bars(spark: SparkSession, path: str, columns: Sequence[str] = RAW_O
 
 
 def normalize_bars(files: DataFrame, columns: Sequence[str] = RAW_ORDER) -> DataFrame:
-    """One bar, with its origin, for every export line that has six fields and a valid time.
+    """One bar, with its origin, for every line that has all its fields and a valid time.
 
-    Fields are taken by position as ``columns`` names them, whatever the preamble says. Unreadable numbers become
-    NULL, and the close stands in for the adjusted close that exports lack.
+    An export's fields are taken by position as ``columns`` names them, whatever the preamble says. Unreadable numbers
+    become NULL, and the close stands in for the adjusted close that exports lack.
     """
     if sorted(columns) != sorted(RAW_ORDER):
         raise ValueError(f"columns must be some order of {RAW_ORDER}, got {tuple(columns)}")
-    layout = StructType([RAW_LINE[name] for name in columns])
+    acquired, fields = F.col("symbol").isNull(), F.col("fields")
+
+    def by_kind(if_acquired: int, if_exported: int) -> Column:
+        return F.when(acquired, if_acquired).otherwise(if_exported)
+
+    place = {name: by_kind(ACQUIRED_LINE.names.index(name), list(columns).index(name)) for name in RAW_ORDER}
+    symbol = F.coalesce("symbol", decode_text(F.get(fields, 0))).alias("symbol")
+    in_order = F.array(*(F.get(fields, place[name]) for name in RAW_ORDER)).alias("fields")
     bars = (
-        files.select("*", F.inline(timed_lines("content", PREAMBLE_LINES, layout.names.index("ts"))))
-        .where((F.size("fields") == len(layout)) & F.col("time").isNotNull())
-        .select(*LINE_VERSION, "symbol", "time", *typed_fields(F.col("fields"), layout))
-        .withColumn("ts", F.col("time"))
+        files.select("*", F.inline(timed_lines("content", by_kind(1, PREAMBLE_LINES), place["ts"])))
+        .where((F.size(fields) == by_kind(len(ACQUIRED_LINE), len(RAW_LINE))) & F.col("time").isNotNull())
+        .select(*LINE_VERSION, symbol, "time", in_order)
+        .select(*LINE_VERSION, "symbol", F.col("time").alias("ts"), *typed_fields(fields, RAW_LINE)[1:])
     )
     return fill_adj_close(bars).select(*LINE_VERSION, "symbol", *FEED_LINE.names)
 
 
+def refuse_if_all_rejected(files: DataFrame, bars: DataFrame) -> None:
+    """Raise an error if ``files`` have lines after their preambles, yet gave no ``bars``."""
+    if bars.isEmpty() and (lines := files.agg(F.sum(F.size(text_lines("content", PREAMBLE_LINES)))).first()[0]):
+        raise ValueError(f"all {lines} lines of the raw files were rejected; check-exports tells why")
+
+
 def newest_closes(bars: DataFrame) -> DataFrame:
     """Resolve overlapping downloads: per symbol and time, the bar exported last among those that have a close."""
     return dedupe_keep_last(having(bars, "close"), ["symbol", "ts"], LINE_VERSION).drop(*LINE_VERSION)

@@ -11,8 +11,17 @@ from pyspark.sql import functions as F
 
 from driftline.functions.fields import decode_text, timed_lines, typed_fields
 from driftline.schemas import FEED_HEADER, FEED_LINE
+from driftline.settings import LIVE, Pace
 from driftline.sources.files import is_csv, read_files, stream_files
-from driftline.sources.slices import export_time_slices
+from driftline.sources.slices import export_time_slices, write_time_slices
+from driftline.storage import filesystem
+from driftline.storage.scratch import materialize
+from driftline.storage.snapshots import current, drafting
+
+LINE_COUNTS = "feed lines"
+
+_ADDITION = "added-"
+_NEWEST = "_state/newest"
 
 
 def feed_lines(files: DataFrame) -> DataFrame:
@@ -53,9 +62,14 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") != "ok").drop(*FEED_LINE.names)
 
 
-def read_bar_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The bars that arrive in a feed folder, as a stream. Malformed files and lines are passed over."""
-    return good_bars(feed_lines(stream_files(spark, path, max_files)))
+def read_bar_stream(spark: SparkSession, path: str, pace: Pace = LIVE) -> DataFrame:
+    """The bars that arrive in a feed folder, as a stream. Malformed lines are counted and passed over."""
+    return good_bars(counted(feed_lines(stream_files(spark, path, pace))))
+
+
+def counted(lines: DataFrame) -> DataFrame:
+    """Let each micro-batch report, as :data:`LINE_COUNTS`, how many lines it read and how many were malformed."""
+    return lines.observe(LINE_COUNTS, F.count("*").alias("lines"), F.count_if(F.col("status") != "ok").alias("bad"))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -65,5 +79,32 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def write_feed(bars: DataFrame, folder: str, slice_length: str = "1 hour") -> None:
     """Replace the folder's feed by ``bars``."""
-    lines = bars.select(*FEED_LINE.names, "symbol").toDF(*FEED_HEADER, "Symbol")
-    export_time_slices(lines, folder, slice_length, ts=FEED_HEADER[0])
+    export_time_slices(_as_lines(bars), folder, slice_length, FEED_HEADER[0])
+
+
+def append_to_feed(bars: DataFrame, folder: str, slice_length: str = "1 hour") -> int:
+    """Add those of ``bars`` that are later than all that the feed has of their symbol, and return their number.
+
+    They appear in one step, as a new folder that a running stream picks up. It also holds, hidden from readers, each
+    symbol's newest time, so the next addition need not read the feed. One writer at a time may add to a feed.
+    """
+    spark = bars.sparkSession
+    filesystem.make_folder(spark, folder)
+    feed = current(spark, folder)
+    additions = filesystem.list_names(spark, feed, f"{_ADDITION}*")
+    if additions:
+        newest = spark.read.parquet(f"{feed}/{additions[-1]}/{_NEWEST}")
+    else:
+        newest = read_feed(spark, feed).groupBy("symbol").agg(F.max("ts").alias("newest"))
+    fresh = materialize(bars.join(newest, "symbol", "left").where("newest IS NULL OR ts > newest"))
+    if count := fresh.count():
+        number = int(additions[-1].removeprefix(_ADDITION)) + 1 if additions else 1
+        with drafting(spark, f"{feed}/{_ADDITION}{number:08d}") as draft:
+            write_time_slices(_as_lines(fresh), draft, slice_length, FEED_HEADER[0])
+            times = newest.union(fresh.select("symbol", "ts"))
+            times.groupBy("symbol").agg(F.max("newest").alias("newest")).write.parquet(f"{draft}/{_NEWEST}")
+    return count
+
+
+def _as_lines(bars: DataFrame) -> DataFrame:
+    return bars.select(*FEED_LINE.names, "symbol").toDF(*FEED_HEADER, "Symbol")

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from driftline.functions.fields import decode_text
 from driftline.schemas import FILE
+from driftline.settings import LIVE, Pace
 from driftline.sources.tables import read_table, stream_table, watch_options
 from driftline.storage import filesystem
 from driftline.storage.snapshots import current
 
 # A file tells its symbol by its name (SYMBOL_ohlc.csv) or its folder (SYMBOL/ or symbol=SYMBOL/). Files in a
-# time slice (slice=.../) mix symbols and have none of their own.
+# time slice (slice=.../) and shared result files (shared=.../) mix symbols and have none of their own.
 _EXPORT_SUFFIX = "_ohlc.csv"
 _SYMBOL_FOLDER = "symbol="
-_SLICE_FOLDER = "slice="
+_MIXED_FOLDER = "^(slice|shared)="
 
 
 def read_files(spark: SparkSession, path: str, with_empty: bool = False, missing_ok: bool = False) -> DataFrame:
@@ -37,17 +38,26 @@ def read_files(spark: SparkSession, path: str, with_empty: bool = False, missing
     if with_empty:
         # The listing spells a location without a host as file:///a, the scan as file:/a.
         spelled_alike = _unescape(F.replace("value", F.lit(":///"), F.lit(":/"))).alias("file_path")
-        listed = spark.createDataFrame(scan.inputFiles(), "string").select(spelled_alike)
+        listed = filesystem.listed_files(scan).select(spelled_alike)
         files = files.join(listed, "file_path", "full").fillna({"content": ""})
     return _with_symbol(files)
 
 
-def stream_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_files` without ``content``, and without opening a folder's files. A missing folder has none."""
+    if _is_archive(path):
+        return read_table(spark, path, FILE).drop("content")
+    paths = [current(spark, path)] if filesystem.exists(spark, path) else []
+    scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return _with_symbol(_with_origin(scan.withColumn("value", F.lit("")))).drop("content")
+
+
+def stream_files(spark: SparkSession, path: str, pace: Pace = LIVE) -> DataFrame:
     """:func:`read_files` as a stream of arriving files."""
     if _is_archive(path):
-        return stream_table(spark, path, FILE, max_files)
+        return stream_table(spark, path, FILE, pace)
     # A file that is still being copied has another suffix, and may be gone by the time a task would open it.
-    reader = spark.readStream.options(**watch_options(max_files))
+    reader = spark.readStream.options(**watch_options(pace))
     return _with_symbol(_with_origin(reader.text(current(spark, path), wholetext=True, pathGlobFilter="*.csv")))
 
 
@@ -79,6 +89,6 @@ def _with_symbol(files: DataFrame) -> DataFrame:
     symbol = (
         F.when(name.endswith(_EXPORT_SUFFIX), F.substring_index(name, _EXPORT_SUFFIX, 1))
         .when(folder.startswith(_SYMBOL_FOLDER), decode_text(_unescape(F.substring_index(folder, "=", -1))))
-        .when(~folder.startswith(_SLICE_FOLDER), folder)
+        .when(~folder.rlike(_MIXED_FOLDER), folder)
     )
     return files.withColumn("symbol", symbol).select(*FILE.names)

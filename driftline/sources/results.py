@@ -1,4 +1,7 @@
-"""The result folder: headerless nine-field CSV files, one folder per symbol."""
+"""The result folder: headerless nine-field CSV files.
+
+The readers take one folder per symbol as well as the :mod:`~driftline.sources.shared_files` that the jobs write.
+"""
 
 from __future__ import annotations
 
@@ -8,31 +11,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from driftline.functions.clock import floor_micros
-from driftline.functions.fields import decode_text, encode_text, text_lines, typed_fields
+from driftline.functions.fields import text_lines, typed_fields
 from driftline.operators.ordering import top_rows
 from driftline.schemas import LINE_VERSION, RESULT_LINE
-from driftline.session import task_count
-from driftline.settings import DAY
-from driftline.sources.files import is_csv, read_files
-from driftline.sources.slices import CSV_OPTIONS, read_csv_folders
-from driftline.storage.snapshots import publishing, write_partitioned
+from driftline.sources.files import is_csv, list_files, read_files
+from driftline.sources.shared_files import split_by_symbol, write_batch
+from driftline.storage.scratch import materialize
+from driftline.storage.snapshots import publishing
 
 PART_FILES = "part-"
 
 _FLAGS = ["is_z_anomaly", "is_band_anomaly"]
+_FURTHER_BACK = 8
 _REQUIRED = ("window_start", "window_end")
 
 
+def read_result_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file and symbol. A folder that does not exist yet has none."""
+    return split_by_symbol(read_files(spark, path, missing_ok=True), path)
+
+
 def read_results(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
     """Every line of the well-formed ``prefix*.csv`` files, with its origin. Repeated windows stay."""
-    return result_lines(keep_well_formed(read_files(spark, path, missing_ok=True), prefix))
+    return result_lines(keep_well_formed(read_result_files(spark, path), prefix))
 
 
 def read_recent_results(spark: SparkSession, path: str, n_files: int = 5) -> DataFrame:
-    """:func:`read_results` of only each symbol's ``n_files`` most recently modified well-formed files."""
-    files = keep_well_formed(read_files(spark, path, missing_ok=True))
-    return result_lines(top_rows(files, ["symbol"], [F.desc("modified_at"), F.desc("file_path")], n_files))
+    """:func:`read_results` of only each symbol's ``n_files`` most recently modified well-formed files.
+
+    Files are ranked by their listing, and twice that many are parsed. The search goes further back only for symbols
+    that are still short of files, and a file older than all candidates is not even opened.
+    """
+    listed = split_by_symbol(list_files(spark, path), path).where(is_csv())
+    files, newest_first = read_result_files(spark, path), [F.desc("modified_at"), F.desc("file_path")]
+    found, tried, depth = [], 0, 2 * n_files
+    while True:
+        ranked = materialize(top_rows(listed, ["symbol"], newest_first, depth + 1).where(F.col("place") > tried))
+        candidates = ranked.where(F.col("place") <= depth)
+        oldest = candidates.agg(F.min(F.unix_micros("modified_at"))).first()[0] or 0
+        recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+        picked = recent.join(candidates, ["file_path", "symbol"], "left_semi")
+        found.append(materialize(keep_well_formed(picked)))
+        usable = union_results(*found)
+        served = usable.groupBy("symbol").count().where(F.col("count") >= n_files)
+        short = ranked.where(F.col("place") > depth).join(served, "symbol", "left_anti")
+        if short.isEmpty():
+            return result_lines(top_rows(usable, ["symbol"], newest_first, n_files))
+        listed, tried, depth = listed.join(short, "symbol", "left_semi"), depth, depth * _FURTHER_BACK
 
 
 def union_results(*results: DataFrame) -> DataFrame:
@@ -105,26 +130,19 @@ def preview_results(files: DataFrame, n: int = 5) -> DataFrame:
 def write_results(windows: DataFrame, folder: str) -> None:
     """Replace the folder's results by a table of the combined detector's windows."""
     with publishing(windows.sparkSession, folder) as snapshot:
-        write_partitioned(_as_lines(windows), snapshot, "symbol", "csv", **CSV_OPTIONS)
+        write_batch(windows, snapshot, 0)
 
 
 def result_sink(windows: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that appends each finished window of a stream to the folder exactly once."""
-    # Gathered in one task, a symbol's windows make one file per micro-batch and not one for every task.
-    month = floor_micros("window_end", 30 * DAY)
-    lines = _as_lines(windows).repartition(task_count(windows.sparkSession), "symbol", month)
-    writer = lines.writeStream.outputMode("append")
-    return writer.format("csv").partitionBy("symbol").options(path=folder, **CSV_OPTIONS)
+    return windows.writeStream.outputMode("append").foreachBatch(lambda rows, batch: write_batch(rows, folder, batch))
 
 
 def read_written_results(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly the rows that :func:`write_results` or :func:`result_sink` committed, undefined flags included."""
-    rows = read_csv_folders(spark, folder, RESULT_LINE, "symbol", header=False)
-    return rows.select(decode_text("symbol").alias("symbol"), *RESULT_LINE.names)
-
-
-def _as_lines(windows: DataFrame) -> DataFrame:
-    return windows.select(encode_text("symbol").alias("symbol"), *RESULT_LINE.names)
+    lines = read_result_files(spark, folder).select("symbol", F.explode(F.split("content", "\n")).alias("line"))
+    typed = F.from_csv("line", RESULT_LINE.toDDL(), {"mode": "FAILFAST"})
+    return lines.select("symbol", F.inline(F.array(typed)))
 
 
 def _with_lines(files: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,12 +12,15 @@ from driftline.functions.clock import floor_time, to_utc_clock
 from driftline.functions.fields import decode_text, encode_text
 from driftline.operators.cleaning import having
 from driftline.session import default_conf, task_count
-from driftline.settings import SECOND, duration_micros
+from driftline.settings import LIVE, SECOND, Pace, duration_micros
+from driftline.sources.tables import watch_options
+from driftline.storage import filesystem
 from driftline.storage.snapshots import current, publishing, write_partitioned
 
 # Spark's CSV writer would drop microseconds. Files are kept small enough to be read in one piece.
 CSV_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "maxRecordsPerFile": 100_000}
 
+_COLUMNS = "_COLUMNS"
 _SLICE = "slice"
 _SLICE_FORMAT = "yyyyMMdd'T'HHmmssX"
 
@@ -25,14 +30,46 @@ def export_time_slices(rows: DataFrame, folder: str, slice_length: str = "1 minu
 
     No file mixes two slices; a slice too large for one task is written by several.
     """
+    with publishing(rows.sparkSession, folder) as snapshot:
+        write_time_slices(rows, snapshot, slice_length, ts)
+
+
+def write_time_slices(rows: DataFrame, path: str, slice_length: str, ts: str) -> None:
+    """Write slices into a new folder, with a note of their columns."""
     micros = duration_micros(slice_length)
     if micros % SECOND:
         raise ValueError(f"a slice must last whole seconds, got {slice_length!r}")
     start = to_utc_clock(floor_time(ts, micros)).cast("string")
     encoded = {name: encode_text(name) for name in _text_columns(rows.schema)}
     sliced = having(rows, ts).withColumns({**encoded, _SLICE: F.concat(F.translate(start, " -:", "T"), F.lit("Z"))})
-    with publishing(rows.sparkSession, folder) as snapshot:
-        write_partitioned(sliced, snapshot, _SLICE, "csv", header=True, **CSV_OPTIONS)
+    write_partitioned(sliced, path, _SLICE, "csv", header=True, **CSV_OPTIONS)
+    note_columns(rows.sparkSession, path, rows.schema)
+
+
+def note_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    filesystem.write_text(spark, f"{path}/{_COLUMNS}", ",".join(schema.names))
+
+
+def holds_slices_of(spark: SparkSession, folder: str, schema: StructType) -> bool:
+    """Whether the folder says that it holds slices with these columns."""
+    note = f"{current(spark, folder)}/{_COLUMNS}"
+    is_noted = not filesystem.is_file(spark, folder) and filesystem.exists(spark, note)
+    return is_noted and filesystem.read_text(spark, note) == ",".join(schema.names)
+
+
+def list_slices(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The path of each slice with its start in microseconds."""
+    snapshot = current(spark, folder)
+    names = filesystem.list_names(spark, snapshot, f"{_SLICE}=*")
+    starts = (int(datetime.fromisoformat(name.partition("=")[2]).timestamp()) * SECOND for name in names)
+    return {f"{snapshot}/{name}": start for name, start in zip(names, starts)}
+
+
+def stream_time_slices(spark: SparkSession, folder: str, schema: StructType, pace: Pace = LIVE) -> DataFrame:
+    """The rows of arriving slices under their declared ``schema``. A damaged line or a wrong header is an error."""
+    reader = spark.readStream.schema(schema).options(**watch_options(pace))
+    rows = reader.csv(current(spark, folder), header=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv")
+    return rows.withColumns({name: decode_text(name) for name in _text_columns(schema)})
 
 
 def read_time_slices(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from driftline.schemas import TABLES
+from driftline.settings import LIVE, MILLISECOND, Pace, duration_micros
 from driftline.storage import filesystem
 from driftline.storage.snapshots import current
 
+_ANY_AGE = "10000000 days"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as a single file or as a folder of files."""
@@ -25,16 +28,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.load(current(spark, path), "parquet", schema)
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Watch a Parquet file or a folder of them, taking at most ``max_files`` per micro-batch."""
+def stream_table(spark: SparkSession, path: str, schema: StructType, pace: Pace = LIVE) -> DataFrame:
+    """Watch a Parquet file or a folder of them."""
     path = current(spark, path)
     if filesystem.is_file(spark, path):
         # Spark streams folders and glob patterns only, so a single file is named by a pattern with one choice.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**watch_options(max_files)).parquet(path)
+    return spark.readStream.schema(schema).options(**watch_options(pace)).parquet(path)
 
 
-def watch_options(max_files: int | None) -> dict[str, bool | int]:
+def watch_options(pace: Pace) -> dict[str, bool | int | str]:
     """Options of a file stream that watches a folder and all folders inside it."""
-    return {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": max_files} if max_files else {})
+    # Left alone, Spark silently passes over any file that is a week older than the newest.
+    age = duration_micros(pace.max_file_age or _ANY_AGE) // MILLISECOND
+    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {}
+    return {"recursiveFileLookup": True, "maxFileAge": f"{age}ms"} | limit

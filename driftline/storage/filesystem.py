@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -24,6 +25,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(located) and system.getFileStatus(located).isFile()
 
 
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    system, located = _locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path is on a file system of the operating system, as opposed to HDFS or an object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"
@@ -43,6 +49,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in matching)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The locations that Spark listed for a scan, as the column ``value``. They never leave the JVM."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, located = _locate(spark, folder)
     system.mkdirs(located)
@@ -57,6 +71,24 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+class OwnFolders:
+    """The folders that one run of a job has made. It can remove these again, and nothing else."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        """Note a folder that this run has just created."""
+        self._made.add(folder)
+
+    def keep_only(self, needed: Collection[str]) -> None:
+        for folder in self._made.difference(needed):
+            system, located = _locate(self._spark, folder)
+            system.delete(located, True)
+            self._made.remove(folder)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     system, located = _locate(spark, target)

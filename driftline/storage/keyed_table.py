@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftline.settings import check_positive
 from driftline.storage import filesystem
-from driftline.storage.snapshots import latest_snapshot, publishing, write_partitioned
+from driftline.storage.snapshots import latest_snapshot, publishing, successor, write_partitioned
 
 _INDEX = "_index.json"
 _PART = "part"
@@ -26,13 +28,22 @@ class KeyedTable:
     Args:
         partition: A date or whole number computed from the keys, never NULL. Its distinct values are listed in the
             index, so they should follow the calendar or a fixed number of buckets.
+        keep: If given, how many of its latest changes stay readable. The writer then removes those of its own
+            snapshots that none of them needs, and never any other.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], partition: Column):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], partition: Column, keep: int | None = None
+    ):
+        if keep is not None:
+            check_positive(keep=keep)
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self._partition = partition.cast("string")
+        self._last_written: str | None = None
+        self._own = filesystem.OwnFolders(spark)
+        self._needed: deque[set[str]] = deque(maxlen=keep)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. A table that was never written is empty if ``schema`` is given, and an error if not."""
@@ -55,7 +66,7 @@ class KeyedTable:
 
         Merging the same rows again changes nothing, so a micro-batch can safely be retried.
         """
-        stored, places = self._index()
+        stored, places = self._index(self._known_newest())
         if not places:
             self.replace(rows)
             return
@@ -75,9 +86,14 @@ class KeyedTable:
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
-    def _index(self) -> tuple[StructType | None, dict[str, str]]:
+    def _known_newest(self) -> str | None:
+        """This writer's last snapshot if none has followed it, so that a run of merges never lists the folder."""
+        is_newest = self._last_written and not filesystem.exists(self.spark, successor(self._last_written))
+        return self._last_written if is_newest else None
+
+    def _index(self, newest: str | None = None) -> tuple[StructType | None, dict[str, str]]:
         """The table's schema, and for each partition the name of the snapshot that holds it."""
-        snapshot = latest_snapshot(self.spark, self.folder)
+        snapshot = newest or latest_snapshot(self.spark, self.folder)
         if snapshot is None:
             return None, {}
         index = json.loads(filesystem.read_text(self.spark, f"{snapshot}/{_INDEX}"))
@@ -88,12 +104,18 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _commit(self, rows: DataFrame, places: dict[str, str]) -> None:
-        with publishing(self.spark, self.folder) as snapshot:
+        with publishing(self.spark, self.folder, self._known_newest()) as snapshot:
             write_partitioned(rows.withColumn(_PART, self._partition), snapshot, _PART)
             written = (name.partition("=")[2] for name in filesystem.list_names(self.spark, snapshot, f"{_PART}=*"))
             places = places | dict.fromkeys(written, snapshot.rpartition("/")[2])
             index = {"schema": rows.schema.jsonValue(), "partitions": places}
             filesystem.write_text(self.spark, f"{snapshot}/{_INDEX}", json.dumps(index))
+        # The first one stays, as it is what tells the writer before that its own last snapshot is no longer the newest.
+        if self._last_written and snapshot == successor(self._last_written):
+            self._own.add(snapshot)
+        self._last_written = snapshot
+        self._needed.append({snapshot, *(f"{self.folder}/{name}" for name in places.values())})
+        self._own.keep_only(set().union(*self._needed))
 
 
 def snapshots_behind(spark: SparkSession, snapshot: str) -> set[str]:

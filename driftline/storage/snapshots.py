@@ -22,15 +22,21 @@ _MARKER = "_PUBLISHED"
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield the path of a new snapshot, which becomes the current one if the block ends without an error."""
-    earlier = list_snapshots(spark, folder)
-    number = int(earlier[-1][-_DIGITS:]) + 1 if earlier else 1
-    snapshot = f"{folder}/v{number:0{_DIGITS}d}"
+def publishing(spark: SparkSession, folder: str, after: str | None = None) -> Iterator[str]:
+    """Yield the path of a new snapshot, which becomes the current one if the block ends without an error.
+
+    A writer that knows the folder's newest snapshot names it as ``after``, which spares listing the folder.
+    """
+    earlier = [after] if after else list_snapshots(spark, folder)
+    snapshot = successor(earlier[-1] if earlier else f"{folder}/v{0:0{_DIGITS}d}")
     yield snapshot
     filesystem.write_text(spark, f"{snapshot}/{_MARKER}", "")
 
 
+def successor(snapshot: str) -> str:
+    return f"{snapshot[:-_DIGITS]}{int(snapshot[-_DIGITS:]) + 1:0{_DIGITS}d}"
+
+
 def list_snapshots(spark: SparkSession, folder: str) -> list[str]:
     """The paths of a folder's snapshots, complete or not, oldest first."""
     return [f"{folder}/{name}" for name in filesystem.list_names(spark, folder, _NAME_PATTERN)]
@@ -65,12 +71,25 @@ def publish_table(rows: DataFrame, folder: str, partition_by: str | None = None)
     return spark.read.schema(rows.schema).parquet(snapshot).select(*rows.columns)
 
 
-def write_once(rows: DataFrame, path: str) -> None:
-    """Write a Parquet folder that appears whole or not at all, unless an earlier attempt already did."""
-    if not filesystem.exists(rows.sparkSession, path):
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a folder that readers overlook, and give it the new name ``path`` if the block ends without an error."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    yield draft
+    filesystem.move(spark, draft, path)
+
+
+def write_once(rows: DataFrame, path: str) -> bool:
+    """Write a Parquet folder that appears whole or not at all. Returns false if an earlier attempt already did.
+
+    The rows are computed either way, because a retried micro-batch rebuilds its stream's state as it is read.
+    """
+    if filesystem.exists(rows.sparkSession, path):
+        rows.write.format("noop").mode("append").save()
+        return False
+    with drafting(rows.sparkSession, path) as draft:
         rows.write.parquet(draft)
-        filesystem.move(rows.sparkSession, draft, path)
+    return True
 
 
 def write_partitioned(rows: DataFrame, path: str, by: str, file_format: str = "parquet", **options: object) -> None:

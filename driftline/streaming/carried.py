@@ -1,29 +1,38 @@
-"""Recurrences along a series, carried from one micro-batch to the next in a table with one row per symbol.
+"""Recurrences along a series, carried from one micro-batch to the next in a small table of state per symbol.
 
 Spark's own keyed state would hand each symbol's rows to a single Python call. Here every micro-batch goes through
 the batch operators instead, which split a dominant symbol over the cluster and stay in the JVM.
 
-Each symbol's bars must arrive in time order, those of equal time together; within a micro-batch any order will do.
+Within a micro-batch any order will do. A recurrence cannot go back, so a bar that is not later than all of its symbol's
+earlier micro-batches is quarantined and counted.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from driftline.functions.clock import floor_micros, micros_between, shift_time
 from driftline.functions.signals import trend_signal
+from driftline.operators.blocks import earlier
 from driftline.operators.cleaning import final_bars, usable_rows
+from driftline.operators.detectors import detect_combined
 from driftline.operators.ordering import latest_row
 from driftline.operators.runs import label_runs
 from driftline.operators.smoothing import continue_ewma
-from driftline.settings import BARS, DEFAULTS, FINAL_BARS, check_alpha
+from driftline.schemas import RESULT_LINE
+from driftline.settings import BARS, DEFAULTS, FINAL_BARS, DetectorSettings, check_alpha, duration_micros
+from driftline.storage.filesystem import OwnFolders
 from driftline.storage.snapshots import write_once
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -42,26 +51,52 @@ class Recurrence:
     remember: Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def emit_carried(rows: DataFrame, recurrence: Recurrence, output: str, state_folder: str) -> DataStreamWriter:
+@dataclass(frozen=True)
+class LateRows:
+    """Where rows go that are not later than their symbol's ``ts`` in the state, and how many each batch had."""
+
+    folder: str
+    counts: list[int] = field(default_factory=list)
+
+
+def emit_carried(
+    rows: DataFrame, recurrence: Recurrence, output: str, state_folder: str, late: LateRows | None = None
+) -> DataStreamWriter:
     """A writer that appends each micro-batch's rows to ``output`` as a folder ``batch=N``, exactly once.
 
-    The state after each batch is a folder too, of which only the newest two are ever read again. A retried batch
-    starts from the same state as before, and writes only those of its two folders that are still missing.
+    The state after each batch is a folder too. Only the newest two are ever read again, and the writer removes the
+    older ones that it made. A retried batch starts from the same state as before, and writes only what is missing.
     """
+    own_states = OwnFolders(rows.sparkSession)
 
     def process(arrived: DataFrame, batch: int) -> None:
-        earlier = [f"{state_folder}/batch={batch - 1}"] if batch else []
-        state = arrived.sparkSession.read.schema(recurrence.state_schema).parquet(*earlier)
+        before, after = (f"{state_folder}/batch={number}" for number in (batch - 1, batch))
+        state = arrived.sparkSession.read.schema(recurrence.state_schema).parquet(*([before] if batch else []))
+        if late and batch:
+            arrived = _quarantine_late(arrived, state, late, batch)
         advanced = recurrence.advance(arrived, state).persist()
         try:
             write_once(recurrence.output(advanced), f"{output}/batch={batch}")
-            write_once(recurrence.remember(advanced, state), f"{state_folder}/batch={batch}")
+            if write_once(recurrence.remember(advanced, state), after):
+                own_states.add(after)
         finally:
             advanced.unpersist()
+        own_states.keep_only([before, after])
 
     return rows.writeStream.foreachBatch(process)
 
 
+def _quarantine_late(arrived: DataFrame, state: DataFrame, late: LateRows, batch: int) -> DataFrame:
+    """Put the late rows aside and give the others."""
+    dated = arrived.join(state.groupBy("symbol").agg(F.max("ts").alias("symbol_was_at")), "symbol", "left")
+    is_late = (F.col("ts") <= F.col("symbol_was_at")).eqNullSafe(True)
+    if count := dated.where(is_late).count():
+        write_once(dated.where(is_late), f"{late.folder}/batch={batch}")
+        late.counts.append(count)
+        log.warning("batch %d put %d late rows in %s", batch, count, late.folder)
+    return dated.where(~is_late).select(*arrived.columns)
+
+
 def running_ewma(alpha: float = DEFAULTS.alpha) -> Recurrence:
     """Each usable bar with its symbol's ``series_ewma`` and the number of ``bars_seen`` so far."""
     check_alpha(alpha)
@@ -70,12 +105,12 @@ def running_ewma(alpha: float = DEFAULTS.alpha) -> Recurrence:
         return continue_ewma(usable_rows(bars, BARS).select("bar_id", "symbol", "ts", "close"), BARS, alpha, state)
 
     def remember(smoothed: DataFrame, state: DataFrame) -> DataFrame:
-        newest = F.max_by("series_ewma", "values_seen").alias("series_ewma"), F.max("values_seen").alias("values_seen")
+        newest = (F.max_by(name, "values_seen").alias(name) for name in ("ts", "series_ewma", "values_seen"))
         return smoothed.select(*state.columns).union(state).groupBy("symbol").agg(*newest)
 
     return Recurrence(
         output_schema="bar_id long, symbol string, ts timestamp, close double, series_ewma double, bars_seen long",
-        state_schema="symbol string, series_ewma double, values_seen long",
+        state_schema="symbol string, ts timestamp, series_ewma double, values_seen long",
         advance=advance,
         output=lambda smoothed: smoothed.withColumnRenamed("values_seen", "bars_seen"),
         remember=remember,
@@ -95,6 +130,63 @@ def trend_changes(alpha: float = DEFAULTS.alpha) -> Recurrence:
     )
 
 
+def finished_windows(settings: DetectorSettings = DEFAULTS) -> Recurrence:
+    """The combined detector, with each window finished by its own symbol's bars and not by the whole market's.
+
+    That suits feeds in which symbols are days apart. The state is the bars that still lie in an open window.
+    """
+    per_symbol = "symbol string, ts timestamp, close double"
+
+    def advance(bars: DataFrame, state: DataFrame) -> DataFrame:
+        fresh = usable_rows(bars, FINAL_BARS).select(*state.columns)
+        both = state.withColumn("seen", F.col("ts")).unionByName(fresh, allowMissingColumns=True)
+        # Before a symbol's first bar none of its windows has ended, so that time serves where it has no state.
+        before = F.coalesce(shift_time(F.max("seen"), -settings.delay_micros), F.min("ts")).alias("closed_before")
+        closed = shift_time(F.max("ts"), -settings.delay_micros).alias("closed")
+        return both.join(both.groupBy("symbol").agg(before, closed), "symbol")
+
+    def output(bars: DataFrame) -> DataFrame:
+        windows = detect_combined(bars, replace(FINAL_BARS, keys=("symbol", "closed_before", "closed")), settings)
+        return windows.where("window_end > closed_before AND window_end <= closed").drop("closed_before", "closed")
+
+    def remember(bars: DataFrame, state: DataFrame) -> DataFrame:
+        return bars.where(micros_between("ts", "closed") < settings.length_micros).select(*state.columns)
+
+    return Recurrence(f"symbol string, value_count long, {RESULT_LINE.toDDL()}", per_symbol, advance, output, remember)
+
+
+def feed_silences(quiet: str = DEFAULTS.length, delay: str = DEFAULTS.delay) -> Recurrence:
+    """One row per stretch of a symbol's trades that is followed by more than ``quiet`` without any.
+
+    A stretch is reported once any symbol has traded ``quiet`` and ``delay`` after it, to the microsecond. Trades are
+    first reduced to a row per symbol and interval of ``quiet``, within which there can be no silence.
+    """
+    stretch = "symbol string, active_from timestamp, silent_from timestamp, tick_count long"
+    gap = duration_micros(quiet)
+    wait = gap + duration_micros(delay, allow_zero=True)
+
+    def advance(ticks: DataFrame, state: DataFrame) -> DataFrame:
+        intervals = ticks.groupBy("symbol", floor_micros("ts", gap).alias("interval"))
+        pieces = state.union(intervals.agg(F.min("ts"), F.max("ts"), F.count("*")).drop("interval"))
+        in_order = Window.partitionBy("symbol").orderBy("active_from", "silent_from")
+        opens = micros_between(F.max("silent_from").over(earlier(in_order)), "active_from") > gap
+        numbered = pieces.withColumn("opens", opens).withColumn("number", F.count_if("opens").over(in_order))
+        merged = F.min("active_from"), F.max("silent_from"), F.sum("tick_count")
+        return numbered.groupBy("symbol", "number").agg(*merged).drop("number").toDF(*state.columns)
+
+    def is_over(stretches: DataFrame) -> Column:
+        newest = stretches.agg(F.max(F.unix_micros("silent_from"))).first()[0] or 0
+        return F.unix_micros("silent_from") <= newest - wait
+
+    return Recurrence(
+        output_schema=stretch,
+        state_schema=stretch,
+        advance=advance,
+        output=lambda stretches: stretches.where(is_over(stretches)),
+        remember=lambda stretches, _state: stretches.where(~is_over(stretches)),
+    )
+
+
 def _trend_runs(bars: DataFrame, state: DataFrame, alpha: float) -> DataFrame:
     """The runs of the new bars. Each symbol's state goes first, as a bar that stands for its whole open run."""
     trends = continue_ewma(final_bars(bars), FINAL_BARS, alpha, state).withColumns(

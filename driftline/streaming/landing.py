@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from driftline.functions.clock import utc_date
 from driftline.operators.quality import tick_fault
+from driftline.settings import DAY, MINUTE
 from driftline.storage import filesystem
 
+_PARTS = ["trade_date", "half_hour"]
+
 # Tasks publish their own files. Left waiting for a job that crashed, they would be published along with the retry's.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
@@ -20,17 +23,20 @@ _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 def land_batch(ticks: DataFrame, output: str, quarantine: str) -> None:
     """Append the usable trades that ``output`` lacks, and the others with a ``reason`` to ``quarantine``.
 
-    Both are split by ``trade_date``. Only the ids stored for the batch's dates and within its range are looked at.
+    Both are split by ``trade_date`` and ``half_hour``. Copies share their time, so only the half hours that the batch
+    has are looked at, and an old replay costs the files of its own half hour and not those of the day.
     """
-    spark = ticks.sparkSession
-    dated = ticks.withColumn("trade_date", utc_date(F.coalesce("ts", "received_at")))
-    dates, least, greatest = dated.agg(F.collect_set("trade_date"), F.min("tick_id"), F.max("tick_id")).first()
+    spark, at = ticks.sparkSession, F.coalesce("ts", "received_at")
+    half_hour = F.floor(F.pmod(F.unix_micros(at), F.lit(DAY)) / (30 * MINUTE))
+    dated = ticks.withColumns({"trade_date": utc_date(at), "half_hour": half_hour})
+    touched = F.collect_set(F.concat_ws("/", *(F.concat_ws("=", F.lit(name), name) for name in _PARTS)))
+    parts, least, greatest = dated.agg(touched, F.min("tick_id"), F.max("tick_id")).first()
 
     def append_unseen(rows: DataFrame, folder: str) -> None:
-        stored = [path for date in dates if filesystem.exists(spark, path := f"{folder}/trade_date={date}")]
+        stored = [path for part in parts if filesystem.exists(spark, path := f"{folder}/{part}")]
         known = spark.read.schema("tick_id long").parquet(*stored).where(F.col("tick_id").between(least, greatest))
-        unseen = rows.distinct().join(known, "tick_id", "left_anti")
-        unseen.write.options(**_COMMIT_PER_TASK).parquet(folder, mode="append", partitionBy="trade_date")
+        unseen = rows.distinct().join(known, "tick_id", "left_anti").hint("rebalance", *_PARTS)
+        unseen.write.options(**_COMMIT_PER_TASK).parquet(folder, mode="append", partitionBy=_PARTS)
 
     append_unseen(dated.where(tick_fault().isNull()), output)
     append_unseen(dated.withColumn("reason", tick_fault()).where(F.col("reason").isNotNull()), quarantine)

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.session import task_count
+from driftline.settings import DAY, NO_PAUSE, ONCE, Pace
+from driftline.sources.slices import export_time_slices, list_slices, note_columns
 from driftline.sources.tables import load_table, table_path
 from driftline.storage import filesystem
 from driftline.storage.scratch import scratch_folder
-from driftline.streaming.runner import NO_PAUSE, ONCE, Pace, RunningJob
+from driftline.streaming.runner import RunningJob
 
 # Stored bytes that one task is given per delivery. A delivery's windows are all open at once, so this bounds state.
 BYTES_PER_TASK = 32 * 2**20
@@ -88,18 +90,33 @@ def replay_by(tables: Sequence[DataFrame], delivery: Column) -> Replay:
     return Replay(spark, inboxes, [moves[number] for number in sorted(moves)])
 
 
+def replay_as_slices(rows: DataFrame, day_starts_at: int) -> tuple[Replay, list[int]]:
+    """Export rows as hourly slices of CSV and replay these a day at a time. Also gives when each of the days starts."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    export, inbox = f"{folder}/export", f"{folder}/inbox"
+    export_time_slices(rows, export, "1 hour")
+    note_columns(spark, inbox, rows.schema)
+    deliveries = {}
+    for path, start in list_slices(spark, export).items():
+        day = start - (start - day_starts_at) % DAY
+        filesystem.make_folder(spark, f"{folder}/{day}")
+        filesystem.move(spark, path, f"{folder}/{day}/{path.rpartition('/')[2]}")
+        deliveries[day] = [(f"{folder}/{day}", f"{inbox}/{day}")]
+    return Replay(spark, [inbox], [deliveries[day] for day in sorted(deliveries)]), sorted(deliveries)
+
+
 def replay_in_time_order(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], at_least: int = 1, ts: str = "ts"
+    spark: SparkSession, data_dir: str, tables: Sequence[str], at_least: int = 2, ts: str = "ts"
 ) -> Replay:
     """Replay tables in deliveries of about equal size, cut along ``ts`` so that no row is late.
 
-    Rows of equal time arrive together. Tables small enough for a single delivery are streamed from where they lie.
+    Rows of equal time arrive together. Even a small table is cut, so that state is carried at every size.
     """
     paths = [table_path(data_dir, table) for table in tables]
     size = sum(filesystem.size_in_bytes(spark, path) for path in paths)
     count = max(at_least, math.ceil(size / (BYTES_PER_TASK * task_count(spark))))
-    if count == 1:
-        return Replay(spark, paths)
     loaded, at = [load_table(spark, data_dir, table) for table in tables], F.unix_micros(ts)
-    cuts = loaded[0].agg(F.percentile_approx(at, [step / count for step in range(1, count)])).first()[0] or []
-    return replay_by(loaded, F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < at)))
+    shares = [step / count for step in range(1, count + 1)]
+    cuts = loaded[0].agg(F.percentile_approx(at, shares)).first()[0] or []
+    return replay_by(loaded, F.size(F.filter(F.lit(cuts[:-1]).cast("array<long>"), lambda cut: cut < at)))

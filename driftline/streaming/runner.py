@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driftline.session import default_conf, task_count, temporary_conf
+from driftline.settings import LIVE, NO_PAUSE, Pace
+from driftline.sources.feed import LINE_COUNTS
 from driftline.storage import filesystem
 
 log = logging.getLogger(__name__)
@@ -41,29 +43,6 @@ _POLL_SECONDS = 2
 _starting = threading.Lock()
 
 
-@dataclass(frozen=True)
-class Pace:
-    """When a stream takes new input, and how much.
-
-    Attributes:
-        once: Process what has arrived and stop, instead of running until stopped.
-        interval: Time between micro-batches of a running stream. Without it they follow each other at once.
-        max_files: Most files per micro-batch, which bounds the work of catching up after a long stop. Files are
-            taken in the order in which they were written, so use it only where that is roughly event order.
-        partitions: How many tasks share the state, if not the session's number. Fixed once a checkpoint exists.
-    """
-
-    once: bool = False
-    interval: str | None = None
-    max_files: int | None = None
-    partitions: int | None = None
-
-
-LIVE = Pace()
-ONCE = Pace(once=True)
-NO_PAUSE = Pace(interval="0 seconds")
-
-
 class RunningJob:
     """The started streams of one job. Leaving a ``with`` block stops them.
 
@@ -73,13 +52,22 @@ class RunningJob:
         input_rows: Rows that the streams have read in this run.
         dropped_late: What this run turned away for coming after the watermark. Aggregations combine rows first, so
             for them it counts the closed windows that late rows tried to change.
+        rejected_lines: Lines of a feed that this run could not read.
     """
 
-    def __init__(self, queries: Sequence[StreamingQuery], read: Callable[[], DataFrame] | None):
+    def __init__(
+        self,
+        queries: Sequence[StreamingQuery],
+        read: Callable[[], DataFrame] | None,
+        quarantined: list[int] | None = None,
+    ):
+        """A writer that turns late rows away by itself appends their numbers to ``quarantined``."""
         self.queries = list(queries)
         self.read = read
         self.input_rows = 0
         self.dropped_late = 0
+        self.rejected_lines = 0
+        self._quarantined = [] if quarantined is None else quarantined
         self._last_batch = dict.fromkeys(self.queries, -1)
 
     def __enter__(self) -> RunningJob:
@@ -110,6 +98,8 @@ class RunningJob:
         self._record_batches()
 
     def _record_batches(self) -> None:
+        while self._quarantined:
+            self.dropped_late += self._quarantined.pop()
         for query in self.queries:
             for batch in query.recentProgress:
                 # An idle stream also reports, under the number of the batch that it has not run yet.
@@ -121,6 +111,10 @@ class RunningJob:
                 self.input_rows += batch.numInputRows
                 self.dropped_late += late
                 self._last_batch[query] = batch.batchId
+                lines, rejected = batch.observedMetrics.get(LINE_COUNTS, (0, 0))
+                self.rejected_lines += rejected
+                if rejected and rejected == lines:
+                    log.error("batch %d rejected all its %d lines; is the source a feed?", batch.batchId, lines)
 
 
 def emit_final(rows: DataFrame, folder: str) -> DataStreamWriter:
@@ -133,9 +127,23 @@ def emit_updates(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def write_console(rows: DataFrame, mode: str = "update", max_rows: int = 100) -> DataStreamWriter:
-    """A writer that prints up to ``max_rows`` of each micro-batch with their values in full."""
-    return rows.writeStream.outputMode(mode).format("console").options(truncate=False, numRows=max_rows)
+def write_console(rows: DataFrame, mode: str = "update") -> DataStreamWriter:
+    """A writer that prints every row of each micro-batch in full, holding one partition in memory at a time."""
+
+    def print_rows(changed: DataFrame, batch: int) -> None:
+        cells = (F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in changed.columns)
+        print(f"Batch {batch}", " | ".join(changed.columns), sep="\n")
+        # Fetching runs one task at a time, so the batch is first computed by all tasks together.
+        lines = changed.select(F.concat_ws(" | ", *cells)).persist()
+        try:
+            count = lines.count()
+            for (line,) in lines.toLocalIterator():
+                print(line)
+        finally:
+            lines.unpersist()
+        print(f"({count} rows)", flush=True)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(print_rows)
 
 
 def run_checkpointed(

@@ -11,7 +11,7 @@ from driftline.functions.numeric import is_finite
 from driftline.operators.cleaning import having, priced_rows
 from driftline.operators.detectors import with_indicators
 from driftline.operators.windows import flatten_window, stat_aggregates, watermark
-from driftline.settings import DEFAULTS, FINAL_BARS, MINUTE, TICKS, DetectorSettings
+from driftline.settings import DEFAULTS, FINAL_BARS, MINUTE, TICKS, DetectorSettings, check_positive
 
 
 def drop_replays(ticks: DataFrame, delay: str = DEFAULTS.delay) -> DataFrame:
@@ -44,25 +44,19 @@ def bar_indicators(ticks: DataFrame, settings: DetectorSettings = DEFAULTS) -> D
     return with_indicators(flatten_window(stats), settings).where(F.col("value_count") >= settings.min_periods)
 
 
-def feed_silences(ticks: DataFrame, quiet: str = DEFAULTS.length, delay: str = DEFAULTS.delay) -> DataFrame:
-    """One row per stretch of a symbol's trades that is followed by more than ``quiet`` without any.
-
-    The other symbols move the watermark, so a silence is reported without waiting for the symbol to trade again.
-    """
-    alive = drop_replays(having(ticks, "symbol", "ts").select("symbol", "ts", "tick_id"), delay)
-    return (
-        alive.groupBy("symbol", F.session_window("ts", quiet))
-        .agg(F.min("ts").alias("active_from"), F.max("ts").alias("silent_from"), F.count("*").alias("tick_count"))
-        .drop("session_window")
-    )
+def signs_of_life(ticks: DataFrame, delay: str = DEFAULTS.delay) -> DataFrame:
+    """The symbol and time of each trade that has both, once and whatever its price."""
+    return drop_replays(having(ticks, "symbol", "ts").select("symbol", "ts", "tick_id"), delay).drop("tick_id")
 
 
-def ticks_outside_bar(ticks: DataFrame, bars: DataFrame, delay: str = DEFAULTS.delay) -> DataFrame:
+def ticks_outside_bar(ticks: DataFrame, bars: DataFrame, delay: str = DEFAULTS.delay, salts: int = 4) -> DataFrame:
     """Pair each trade with every version of the bar that covers it, and keep those priced outside its range.
 
     The clock minute is part of the join key, which spreads a dominant symbol over the cluster and spares comparing
     each trade with all its symbol's buffered bars. A bar that starts off the minute is filed under both minutes.
+    A minute's trades are further dealt over ``salts`` tasks, each of which gets a copy of its bars.
     """
+    check_positive(salts=salts)
     touched = F.array(floor_micros("ts", MINUTE), floor_micros(shift_time("ts", MINUTE - 1), MINUTE))
     ranges = (
         having(bars, "symbol", "ts")
@@ -75,6 +69,7 @@ def ticks_outside_bar(ticks: DataFrame, bars: DataFrame, delay: str = DEFAULTS.d
             "low",
             "high",
         )
+        .withColumn("bar_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .withWatermark("bar_ts", delay)
     )
     covers = F.expr("symbol = bar_symbol AND minute = bar_minute AND ts >= bar_ts AND ts < bar_ts + INTERVAL 1 MINUTE")
@@ -82,7 +77,7 @@ def ticks_outside_bar(ticks: DataFrame, bars: DataFrame, delay: str = DEFAULTS.d
     side = F.when(above, "above").otherwise("below").alias("side")
     return (
         live_trades(ticks, delay)
-        .withColumn("minute", floor_micros("ts", MINUTE))
-        .join(ranges, covers & (above | below))
+        .withColumns({"minute": floor_micros("ts", MINUTE), "salt": F.pmod(F.hash("tick_id"), F.lit(salts))})
+        .join(ranges, covers & (F.col("salt") == F.col("bar_salt")) & (above | below))
         .select("tick_id", "bar_id", "symbol", "ts", "price", "low", "high", side)
     )

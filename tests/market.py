@@ -40,6 +40,7 @@ def write_market(folder: Path, empty: bool = False, seed: int = 7) -> str:
         "watchlist": _watchlist(),
         "detector_profiles": _profiles(),
         "anomaly_reviews": _verdicts(chance, bars),
+        "corporate_actions": _actions(chance),
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
@@ -225,3 +226,17 @@ def _verdicts(chance: random.Random, bars: list[dict]) -> list[dict]:
         }
         for number, row in enumerate(judged)
     ]
+
+
+def _actions(chance: random.Random) -> list[dict]:
+    dates = [None, *((SESSIONS[0] + timedelta(days=day)).date() for day in range(-1, 11))]
+    return [
+        {
+            "action_id": number,
+            "symbol": chance.choice([*SYMBOLS[1:], "SILENT", None]),
+            "ex_date": chance.choice(dates),
+            "split_ratio": chance.choice([2.0, 0.1, 1.01, 1.0, *_BAD_NUMBERS]),
+            "dividend": chance.choice([0.25, 1.5, 3.0, 1e6, *_BAD_NUMBERS]),
+        }
+        for number in range(120)
+    ]

@@ -3,7 +3,7 @@ import inspect
 import pytest
 
 from driftline import cli
-from driftline.jobs import dashboard, detect, ingest, learn, live, upkeep
+from driftline.jobs import dashboard, detect, flow, ingest, learn, live, upkeep
 from driftline.plans.catalog import QUERIES
 from driftline.sources.tables import read_table
 from tests.rows import tuples, write_files
@@ -46,7 +46,7 @@ def test_a_bad_setting_is_explained(capsys):
 def test_every_job_is_a_command():
     jobs = {
         function
-        for module in (dashboard, detect, ingest, learn, live, upkeep)
+        for module in (dashboard, detect, flow, ingest, learn, live, upkeep)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

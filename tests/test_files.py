@@ -1,6 +1,7 @@
 """Real folders of text files. The damaged lines and files are made up for these tests."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -33,7 +34,8 @@ def test_exports_are_read_by_position(spark, folder):
         exports.read_raw_bars(spark, raw, ["ts", "close"])
 
 
-def test_the_audit_of_a_folder_lists_empty_files_too(spark, folder):
+def test_the_audit_of_a_folder_lists_empty_files_without_fetching_their_names(spark, folder, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
     raw = write_files(folder("raw"), {"AAA_ohlc.csv": PREAMBLE + "oops\n", "BBB_ohlc.csv": ""})
     audit = exports.audit_exports(read_files(spark, raw, with_empty=True))
     assert tuples(audit, "symbol", "order_ok", "rejected_lines") == [("AAA", True, 1), ("BBB", False, 0)]
@@ -72,7 +74,7 @@ def test_one_bad_line_rejects_only_its_own_result_file(spark, folder):
 
 def test_a_missing_result_folder_gives_an_empty_table_with_all_columns(spark, folder):
     lines = results.read_results(spark, folder("not there yet"))
-    assert lines.collect() == []
+    assert lines.collect() == results.read_recent_results(spark, folder("not there yet")).collect() == []
     assert set(RESULT_LINE.names) < set(lines.columns)
 
 
@@ -84,6 +86,24 @@ def test_recent_results_count_only_well_formed_files(spark, folder):
     assert tuples(results.read_recent_results(spark, output, 2), "window_end") == [(at(3),), (at(3),)]
 
 
+def test_recent_results_parse_old_files_only_for_symbols_that_need_them(spark, folder, monkeypatch):
+    texts = {"AAA": [FIRST_WINDOW] * 30, "BBB": [FIRST_WINDOW] * 3 + [THIRD_WINDOW] * 2 + ["oops"] * 25}
+    for symbol, contents in texts.items():
+        for age, text in enumerate(contents):
+            output = write_files(folder("output"), {f"{symbol}/part-{age}.csv": text})
+            os.utime(Path(output, f"{symbol}/part-{age}.csv"), (1_700_000_000 + age,) * 2)
+    parsed, parse = Counter(), results.keep_well_formed
+
+    def counting(files):
+        parsed.update(symbol for (symbol,) in files.select("symbol").collect())
+        return parse(files)
+
+    monkeypatch.setattr(results, "keep_well_formed", counting)
+    recent = tuples(results.read_recent_results(spark, output, 2), "symbol", "window_end")
+    assert recent == [("AAA", at(1))] * 2 + [("BBB", at(3))] * 2
+    assert parsed == {"AAA": 4, "BBB": 30}
+
+
 def test_time_slices_lose_nothing(spark, folder):
     closes = [NAN, INF, -INF, None, 0.1 + 0.2, 1e-320, -0.0]
     symbols = [*SYMBOLS, None, "line\nbreak", "\\N"]
@@ -115,3 +135,12 @@ def test_written_results_have_nine_fields_and_suit_both_readers(spark, folder):
     assert_same_rows(for_the_dashboard.select(*windows.columns), results.cast_flags(windows))
     lines = [line for path in Path(folder("output")).rglob("*.csv") for line in path.read_text().splitlines()]
     assert {line.count(",") + 1 for line in lines} == {9}
+
+
+def test_many_symbols_share_a_few_result_files_of_bounded_length(spark, folder, monkeypatch):
+    monkeypatch.setitem(slices.CSV_OPTIONS, "maxRecordsPerFile", 999)
+    windows = detect_combined(frame(spark, [bar(n, 0, n + 1, f"S{n}") for n in range(2000)], BAR), BARS)
+    results.write_results(windows, folder("output"))
+    lengths = [len(path.read_text().splitlines()) for path in Path(folder("output")).rglob("*.csv")]
+    assert (len(lengths), max(lengths)) == (16, 999)
+    assert_same_rows(results.read_written_results(spark, folder("output")), windows.drop("value_count"))

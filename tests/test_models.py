@@ -119,10 +119,13 @@ def test_planted_shapes_rank_first(spark, folder):
             volume = chance.uniform(50, 150) * (300 if (number, minute) == (7, 200) else 1)
             rows.append(bar(len(rows), minute, price * spike, f"S{number}", volume=volume))
     rows += [bar(-step, step, 5, "NO VOLUME", volume=chance.choice([None, NAN])) for step in range(1, 30)]
-    deliver(table_path(folder("data"), "bars"), rows + [bar(-99, None, NAN, None)], BAR)
+    thin = [bar(-50, 0, 5, "THIN"), bar(-51, 17, 5.01, "THIN"), bar(-52, 40, 5, "THIN")]
+    deliver(table_path(folder("data"), "bars"), [*rows, bar(-99, None, NAN, None), *thin], BAR)
     ranked = records(learning.unusual_price_shapes(spark, folder("data")), "place")
     assert {(row["symbol"], row["period_start"]) for row in ranked[:2]} == {("S0", at(60)), ("S7", at(180))}
-    assert [row["shape_score"] for row in ranked] == sorted((row["shape_score"] for row in ranked), reverse=True)
+    scores = [row["shape_score"] for row in ranked if row["status"] == "scored"]
+    assert len(scores) == 302 and scores[:100] == sorted(scores, reverse=True)[:100]
+    assert [row["status"] for row in ranked if row["shape_score"] is None] == ["single bar"]
 
 
 def test_the_classifier_ranks_held_out_bars_well_and_can_be_reloaded(spark, data_dir, folder):

@@ -7,7 +7,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.plan_text import final_plan
 
 STATED = [name for name in QUERIES if expected_sql(name)]
-FOLDERS = ["data_dir", *(pytest.param(name, marks=pytest.mark.thorough) for name in ("hostile_dir", "empty_dir"))]
+FOLDERS = ["hostile_dir", *(pytest.param(name, marks=pytest.mark.thorough) for name in ("data_dir", "empty_dir"))]
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -1,18 +1,26 @@
 """Properties of the physical plans that keep the work linear and evenly spread."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from driftline.operators import blocks
+from driftline import session
+from driftline.operators import blocks, profiles
+from driftline.operators.bars import ohlcv_bars
 from driftline.operators.detectors import detect_combined, detect_zscore
 from driftline.operators.panes import pane_summaries
 from driftline.operators.quality import with_bar_verdict
 from driftline.plans.catalog import QUERIES, expected_sql
-from driftline.session import default_conf
-from driftline.settings import BARS, MINUTE, SECOND, TICKS
-from driftline.sources.tables import load_table
+from driftline.schemas import BAR, TICK
+from driftline.session import default_conf, temporary_conf
+from driftline.settings import BARS, FINAL_BARS, MINUTE, TICKS
+from driftline.sources.tables import load_table, table_path
+from driftline.streaming.trades import ticks_outside_bar
 from tests.comparing import assert_same_rows, run_sql
 from tests.plan_text import count_steps, final_plan
+from tests.rows import bar, frame, tick
 
 
 @pytest.fixture(scope="module")
@@ -59,11 +67,51 @@ def test_a_dominant_symbol_is_spread_over_all_tasks(lopsided, spark):
         assert largest_share(pane_summaries(lopsided, TICKS, MINUTE, 0.3), "_size") < 0.2
 
 
-@pytest.mark.parametrize("name", ["detect_combined", "detect_combined_ticks", "series_ewma_long", "robust_zscore"])
-def test_the_finer_blocks_of_a_large_cluster_change_no_result(spark, hostile_dir, monkeypatch, name):
-    monkeypatch.setattr(blocks, "MANY_TASKS", 8)
-    assert blocks.block_length(spark.range(1), TICKS) == SECOND
-    assert_same_rows(QUERIES[name](spark, hostile_dir), run_sql(hostile_dir, expected_sql(name)))
+@pytest.mark.parametrize("name", ["series_ewma", "trend_runs", "detect_ewma", "detect_combined_ticks"])
+def test_a_large_cluster_runs_the_same_plan(spark, hostile_dir, name):
+    def plan(partitions):
+        with temporary_conf(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return re.sub(rf"#\d+|plan_id=\d+|, {partitions}\)", "", final_plan(QUERIES[name](spark, hostile_dir)))
+
+    assert plan(8) == plan(256) == plan(20_000)
+
+
+def test_a_busy_symbol_has_far_fewer_blocks_than_bars(spark):
+    bars = spark.range(14_400).selectExpr("'HOT' AS symbol", "timestamp_seconds(60 * id) AS ts")
+    assert blocks.in_blocks(bars, FINAL_BARS).select(blocks.BLOCK).distinct().count() == 10
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("detect_combined_ticks", 2), ("session_vwap", 2), ("cusum_drift", 2)])
+def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, hostile_dir, name, shuffles):
+    result = QUERIES[name](spark, hostile_dir)
+    assert count_steps(result, "Exchange") == shuffles
+    assert not re.search("Python|Pandas", final_plan(result))
+
+
+def test_bars_take_one_shuffle_and_their_period_reaches_the_scan(spark, hostile_dir):
+    bars = ohlcv_bars(load_table(spark, hostile_dir, "ticks"))
+    assert (count_steps(bars, "FileScan"), count_steps(bars, "Exchange")) == (1, 1)
+    with temporary_conf(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(ts" in final_plan(bars.select("*"))
+
+
+def test_an_untuned_session_gets_partitions_by_the_size_of_the_input(spark, data_dir, monkeypatch):
+    untuned = spark.newSession()
+    untuned.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_TASK", Path(table_path(data_dir, "bars")).stat().st_size // 500)
+    assert session.task_count_for(load_table(untuned, data_dir, "bars").where("close > 0")) == 500
+
+
+def test_a_sweep_of_many_window_shapes_takes_several_passes(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(profiles, "SHAPES_PER_PASS", 2)
+    assert_same_rows(QUERIES["profile_sweep"](spark, hostile_dir), run_sql(hostile_dir, expected_sql("profile_sweep")))
+
+
+def test_one_busy_minute_is_matched_with_its_bar_by_several_tasks(spark):
+    ticks = frame(spark, [tick(number, 0.5, 11) for number in range(400)], TICK)
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_conf(spark, conf):
+        assert largest_share(ticks_outside_bar(ticks, frame(spark, [bar(1, 0, 10)], BAR), salts=16), F.lit(1)) < 0.4
 
 
 def test_a_lookup_too_large_to_broadcast_splits_the_dominant_symbol(spark, lopsided):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from driftline.jobs.upkeep import list_expired
 from driftline.session import default_conf
 from driftline.sources.tables import read_table
+from driftline.storage import snapshots
 from driftline.storage.keyed_table import KeyedTable
 from driftline.storage.scratch import CHECKPOINT_DIR, materialize, scratch_folder
 from driftline.storage.snapshots import publish_table
@@ -78,6 +79,19 @@ def test_only_snapshots_that_nothing_needs_are_listed_as_expired(spark, table):
     assert tuples(list_expired(spark, table.folder, keep=2), "path") == []
 
 
+def test_a_long_run_of_merges_lists_nothing_and_removes_only_its_own_old_snapshots(spark, table, monkeypatch):
+    live = KeyedTable(spark, table.folder, ["key"], F.floor(F.col("key") / 10), keep=2)
+    live.merge(entries(spark, (1, 0), (11, 0)))
+    live.merge(entries(spark, (21, 0)))
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots, "list_snapshots", None)
+        for value in range(4):
+            live.merge(entries(spark, (1, value)))
+    assert sorted(int(path.name[1:]) for path in Path(table.folder).iterdir()) == [1, 2, 3, 6, 7]
+    table.merge(entries(spark, (2, 9)))
+    assert tuples(live.read(), "key", "value") == [(1, 3), (2, 9), (11, 0), (21, 0)]
+
+
 def test_working_space_lies_in_the_configured_folder(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -1,7 +1,9 @@
 """The streaming jobs: lateness, restarts, retries and state."""
 
 import json
+import os
 import shutil
+import time
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -12,13 +14,15 @@ from pytest import approx
 
 from driftline.jobs import dashboard, learn, live
 from driftline.operators.detectors import detect_combined, with_signals
+from driftline.plans import streams
+from driftline.plans.catalog import QUERIES, expected_sql
 from driftline.schemas import BAR, FEED_HEADER, TICK
-from driftline.settings import DetectorSettings, Series
+from driftline.settings import NO_PAUSE, ONCE, DetectorSettings, Pace, Series
 from driftline.sources.tables import load_table, read_table, stream_table, table_path
 from driftline.streaming import replay
-from driftline.streaming.runner import NO_PAUSE, ONCE, emit_final, run_checkpointed
+from driftline.streaming.runner import emit_final, run_checkpointed
 from tests import plain
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.market import SESSION_MINUTES, SESSIONS
 from tests.rows import NAN, at, bar, bars_of, deliver, records, tick, tuples, write_files
 from tests.test_files import FIRST_WINDOW, THIRD_WINDOW
@@ -75,8 +79,9 @@ def test_the_combined_job_survives_bad_files_and_restarts(spark, job, folder):
     assert [row["window_end"] for row in windows] == [at(minute) for minute in range(1, 13)]
     assert windows[7]["ewma"] == approx(plain.running_ewma([103, 104, 105, 106, 107])[-1])
 
-    uncommitted = next(Path(folder("output")).glob("symbol=AAA/*.csv"))
-    shutil.copytree(uncommitted.parent, Path(folder("output"), "symbol=STRAY"))
+    shutil.copytree(next(Path(folder("output")).glob("batch=*")), Path(folder("output"), "_draft-left-by-a-crash"))
+    forget_last_commit(folder("checkpoint"))
+    assert start().wait().read().count() == len(windows)
     assert tuples(dashboard.suggest(spark, folder("output")), "symbol", "window_end") == [("AAA", at(12))]
 
 
@@ -114,11 +119,12 @@ def test_a_changed_window_is_reported_again(spark, job, restarts, folder):
     assert tuples(finished.read(), "upper_band", "lower_band", "is_band_anomaly") == [(102.43, 102.43, False)] * 5
 
 
-def test_the_console_job_keeps_no_list_of_values_for_a_zscore(spark, folder):
-    feed = write_files(folder("feed"), {"AAA/row_0.csv": feed_file(0, 100)})
-    finished = live.watch(spark, feed, "zscore", folder("checkpoint"), pace=ONCE).wait()
-    assert finished.read is None
-    assert sum(batch.sink.numOutputRows for batch in finished.queries[0].recentProgress) == 5
+def test_the_console_job_prints_every_window_and_keeps_no_list_of_values_for_a_zscore(spark, folder, capsys):
+    symbols = [f"{'LONG' * 10}{number}" for number in range(30)]
+    feed = write_files(folder("feed"), {f"{symbol}/row_0.csv": feed_file(0, 100) for symbol in symbols})
+    assert live.watch(spark, feed, "zscore", folder("checkpoint"), pace=ONCE).wait().read is None
+    printed = [line.split(" | ")[0] for line in capsys.readouterr().out.splitlines() if "100.0" in line]
+    assert sorted(printed) == sorted(symbols * 5)
     state_schema = next(Path(folder("checkpoint")).rglob("schema")).read_bytes()
     assert b"m2" in state_schema and b'"buf"' not in state_schema
 
@@ -136,6 +142,31 @@ def test_malformed_lines_are_quarantined_once(spark, job, folder):
     ]
 
 
+@pytest.mark.parametrize(("max_file_age", "bars"), [(None, 2), ("7 days", 1)])
+def test_a_file_dated_a_month_back_is_ingested_unless_an_age_is_set(job, folder, max_file_age, bars):
+    start = job(live.ingest_feed, quarantine=folder("quarantine"), pace=Pace(once=True, max_file_age=max_file_age))
+    for number, age in enumerate([0, 30 * 86_400]):
+        write_files(folder("inbox"), {f"AAA/row_{number}.csv": feed_file(number, 100)})
+        os.utime(Path(folder("inbox"), f"AAA/row_{number}.csv"), (time.time() - age,) * 2)
+        finished = start().wait()
+    assert finished.read().count() == bars
+
+
+def test_a_late_bar_is_quarantined_and_changes_no_trend(spark, job, restarts, folder):
+    bars, start = bars_of([100, 100, 101, 102, 103, 90]), job(live.track_trend_changes, quarantine=folder("late"))
+    finished = restarts(start, BAR, bars[:4], [bar(50, 2, 1), *bars[4:]])
+    assert tuples(finished.read(), "ts", "trend", "previous_run_bars") == [(at(2), "bullish", 2), (at(5), "bearish", 3)]
+    assert (finished.dropped_late, tuples(read_table(spark, folder("late")), "bar_id")) == (1, [(50,)])
+
+
+def test_a_running_job_keeps_only_its_two_newest_states(job, folder):
+    with job(live.track_series_ewma)() as running:
+        for row in bars_of([100, 101, 102]):
+            deliver(folder("inbox"), [row], BAR)
+            running.catch_up()
+    assert sorted(path.name for path in Path(folder("checkpoint"), "carried").iterdir()) == ["batch=1", "batch=2"]
+
+
 def test_the_running_ewma_is_carried_over_restarts(job, restarts):
     closes = [100, 102, 101, 105, 103]
     bars = bars_of(closes)
@@ -172,6 +203,15 @@ def test_a_silence_is_reported_without_the_symbols_next_trade(job, restarts):
     assert tuples(warnings, *warnings.columns) == [("AAA", at(0), at(5), 2)]
 
 
+def test_a_silence_is_timed_to_the_microsecond(job, restarts):
+    times = {"AAA": (0, 500), "BBB": (0, 501), "CCC": (7, 500)}
+    ticks = [
+        tick(number, 0, 10, symbol, ts=at(minute) + timedelta(microseconds=micros))
+        for number, (symbol, (minute, micros)) in enumerate(times.items())
+    ]
+    assert tuples(restarts(job(live.report_silences), TICK, ticks).read(), "symbol") == [("AAA",)]
+
+
 def test_trades_and_bars_match_whichever_comes_first(job, restarts, folder):
     bars = deliver(folder("bars"), [bar(1, 0, 10)], BAR)
     start = job(live.report_ticks_outside_bar, bars=bars)
@@ -192,7 +232,7 @@ def test_trades_land_once_despite_replays_lateness_and_a_retry(spark, job, resta
     first = [tick(1, 0, 10), tick(1, 0, 10), tick(2, 9000, 10), tick(3, None, 10)]
     restarts(start, TICK, first)
     left_by_a_crash = Path(folder("output"), "_temporary/0/task_202401020000_0001_m_000000/trade_date=2024-01-02")
-    deliver(str(left_by_a_crash), [tick(4, 0, 10)], TICK)
+    deliver(str(left_by_a_crash / "half_hour=29"), [tick(4, 0, 10)], TICK)
     restarts(start, TICK, [*first, tick(4, 0, 10), tick(5, 0, -1)])
     forget_last_commit(folder("checkpoint"))
     retried = start(pace=ONCE).wait()
@@ -239,19 +279,22 @@ def test_a_failing_stream_raises_and_leaves_nothing_running(spark, job, folder):
     assert spark.streams.active == []
 
 
-def test_a_large_table_is_replayed_in_more_deliveries_with_the_same_result(spark, hostile_dir, folder, monkeypatch):
-    def run(name):
-        start = partial(live.report_ticks_outside_bar, spark, output=folder(name), checkpoint=folder(f"{name}-state"))
-        plan = replay.replay_in_time_order(spark, hostile_dir, ["ticks", "bars"])
-        return plan, plan.run(start)
+def test_a_large_table_is_replayed_whole_in_more_deliveries(spark, hostile_dir, monkeypatch):
+    assert len(replay.replay_in_time_order(spark, hostile_dir, ["ticks"]).deliveries) == 2
+    monkeypatch.setattr(replay, "BYTES_PER_TASK", Path(table_path(hostile_dir, "ticks")).stat().st_size // 20)
+    waiting = [source for ((source, _),) in replay.replay_in_time_order(spark, hostile_dir, ["ticks"]).deliveries]
+    assert len(waiting) == 3
+    assert_same_rows(spark.read.parquet(*waiting), load_table(spark, hostile_dir, "ticks"))
+
 
-    whole, at_once = run("whole")
-    size = sum(Path(path).stat().st_size for path in whole.inboxes)
-    monkeypatch.setattr(replay, "BYTES_PER_TASK", size // 20)
-    cut, piecewise = run("cut")
-    assert (len(whole.deliveries), len(cut.deliveries), piecewise.dropped_late) == (0, 3, 0)
-    assert_same_rows(piecewise.read(), at_once.read())
-    assert spark.read.parquet(f"{cut.inboxes[0]}/*").count() == load_table(spark, hostile_dir, "ticks").count()
+@pytest.mark.parametrize(
+    "name",
+    ["detect_zscore", "detect_bollinger", "detect_ewma", "ticks_to_indicators", "feed_silences", "ticks_outside_bar"],
+)
+def test_a_single_delivery_gives_the_same_rows_as_several(spark, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(streams, "replay_in_time_order", partial(replay.replay_in_time_order, at_least=1))
+    query = f"stream_{name}"
+    assert_same_rows(QUERIES[query](spark, hostile_dir), run_sql(hostile_dir, expected_sql(query)))
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, job, restarts, folder):
