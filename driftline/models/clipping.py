@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from driftline.functions.clock import utc_date
 from driftline.functions.numeric import TOLERANCE, exceeds
 from driftline.operators.sizing import ROWS_PER_TASK, by_group_size
-from driftline.storage.scratch import materialize
+from driftline.storage.scratch import Passes, materialize
 
 _GROUP = ["symbol", "trade_date"]
 _RESULT = [*_GROUP, "rounds", "kept_count", "removed_count", "mean_price", "stddev_price"]
@@ -62,7 +62,7 @@ def _clip_in_passes(levels: DataFrame, sigmas: float) -> DataFrame:
     price, weight, mean = F.col("price"), F.col("weight"), F.col("mean_price")
     beyond = exceeds(F.abs(price - mean), sigmas * F.col("stddev_price"))
     totals = levels.groupBy(*_GROUP).agg(F.sum(weight).alias("total"))
-    finished = []
+    finished, remaining = [], Passes(levels.sparkSession)
     for passes in count():
         means = levels.groupBy(*_GROUP).agg((F.sum(weight * price) / F.sum(weight)).alias("mean_price"))
         moments = materialize(
@@ -78,6 +78,6 @@ def _clip_in_passes(levels: DataFrame, sigmas: float) -> DataFrame:
         unfinished = moments.where(beyond).drop("price")
         if unfinished.isEmpty():
             break
-        levels = materialize(levels.join(unfinished, _GROUP).where(~beyond).select(*levels.columns))
+        levels = remaining.store(levels.join(unfinished, _GROUP).where(~beyond).select(*levels.columns))
     results = reduce(DataFrame.unionByName, finished).join(totals, _GROUP)
     return results.withColumn("removed_count", F.col("total") - F.col("kept_count")).select(*_RESULT)

@@ -12,7 +12,7 @@ from driftline.functions.numeric import TOLERANCE, exceeds, varies
 from driftline.operators.blocks import with_running_sums
 from driftline.operators.sizing import ROWS_PER_TASK, by_group_size
 from driftline.settings import Series, check_positive
-from driftline.storage.scratch import materialize
+from driftline.storage.scratch import Passes, materialize
 
 _DAY = ["symbol", "trade_date"]
 _DENSE_DAY = Series(keys=tuple(_DAY), block="1 minute")
@@ -91,10 +91,10 @@ def _split_in_passes(days: DataFrame, min_bars: int, min_gain: float) -> DataFra
     centred = days.join(days.groupBy(*_DAY).agg(F.avg("close").alias("mean"), cost.alias("day_cost")), _DAY)
     offsets = centred.withColumns({"offset": F.col("close") - F.col("mean"), "start": F.lit(0).cast("long")})
     rows = with_running_sums(offsets, _DENSE_DAY, {"place": F.lit(1), "total": F.col("offset")})
-    segment = [*_DAY, "start"]
+    segment, row_passes, cut_passes = [*_DAY, "start"], Passes(days.sparkSession), Passes(days.sparkSession)
     while True:
-        rows = materialize(rows)
-        cuts = materialize(_best_cuts(rows, segment, min_bars, min_gain))
+        rows = row_passes.store(rows)
+        cuts = cut_passes.store(_best_cuts(rows, segment, min_bars, min_gain))
         if cuts.isEmpty():
             break
         start = F.when(F.col("place") > F.col("cut"), F.col("cut")).otherwise(F.col("start"))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.storage.scratch import materialize
+from driftline.storage.scratch import Passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,8 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = (F.col(name) for name in links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    passes = Passes(links.sparkSession)
     while True:
-        edges = materialize(edges.mapInPandas(_contract_batches, edges.schema))
+        edges = passes.store(edges.mapInPandas(_contract_batches, edges.schema))
         if _all_stars(edges):
             break
         edges = _small_star(_large_star(edges))

@@ -22,10 +22,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets several steps use one computation, and gives Spark the true size to plan joins with.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+class Passes:
+    """:func:`materialize` for the table that a loop replaces in every pass. Storing one frees the one before."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folders = filesystem.OwnFolders(spark)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        self._folders.add(folder)
+        stored = _store(rows, folder)
+        self._folders.keep_only([folder])
+        return stored
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from driftline.jobs.upkeep import list_expired
 from driftline.session import default_conf
 from driftline.sources.tables import read_table
-from driftline.storage import snapshots
+from driftline.storage import filesystem, snapshots
 from driftline.storage.keyed_table import KeyedTable
-from driftline.storage.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from driftline.storage.scratch import CHECKPOINT_DIR, Passes, materialize, scratch_folder
 from driftline.storage.snapshots import publish_table
 from tests.rows import frame, tuples, write_files
 
@@ -100,6 +100,13 @@ def test_working_space_lies_in_the_configured_folder(spark, folder):
     assert stored.inputFiles() and all(folder("shared") in path for path in stored.inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes(spark)
+    first = passes.store(spark.range(3))
+    assert tuples(passes.store(first.where("id > 0")), "id") == [(1,), (2,)]
+    assert not any(filesystem.exists(spark, path) for path in first.inputFiles())
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
