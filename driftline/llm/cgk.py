@@ -7,6 +7,7 @@ put out of step soon meet again, so few edits give a small Hamming distance. A h
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,8 @@ PADDING = 0
 _KEYS_PER_WALK = 8
 _STEPS_PER_KEY = 3
 _WALKS_AT_ONCE = 8
-_TRIALS = 1000
+_MISSES_TO_MEASURE = 10
+_TRIAL_SYMBOLS = 1 << 21
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,10 +36,11 @@ class CgkHasher:
         The share is measured on random sequences with ``edits`` random insertions, deletions and substitutions.
         """
         random, probe = np.random.default_rng(size), cls(size, 0)
-        originals = random.integers(1, 2**32, (_TRIALS, size), np.uint32)
+        trials = math.ceil(max(min(_MISSES_TO_MEASURE / (1 - recall), _TRIAL_SYMBOLS / size), 1 / (1 - recall)))
+        originals = random.integers(1, 2**32, (trials, size), np.uint32)
         copies = np.array([_edited(original, edits, random) for original in originals])
         repetitions = 0
-        while len(originals) > (1 - recall) * _TRIALS:
+        while len(originals) > (1 - recall) * trials:
             missed = (probe._keys(originals, repetitions) != probe._keys(copies, repetitions)).all(axis=0)
             originals, copies, repetitions = originals[missed], copies[missed], repetitions + 1
         return cls(size, repetitions)

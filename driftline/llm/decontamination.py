@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from driftline.llm.batches import text_slices
 from driftline.llm.benchmark_index import BenchmarkIndex, MatchRules, normalized_words
 from driftline.llm.documents import join_verdicts, or_empty, texts_of
+from driftline.llm.shipping import broadcast_with_code
 from driftline.storage.scratch import materialize
 
 _MATCHES = "doc_id long, text_hash long, item_id long, edits long, first_word long, n_words long"
@@ -39,7 +40,7 @@ def find_benchmark_items(
     spark = docs.sparkSession
     matches = spark.createDataFrame([], _MATCHES).limit(0)
     for item_ids, items in _blocks(benchmark, rules.min_words, block_words):
-        block = spark.sparkContext.broadcast((item_ids, BenchmarkIndex(items, rules)))
+        block = broadcast_with_code(spark, (item_ids, BenchmarkIndex(items, rules)))
         matches = matches.union(texts_of(docs).mapInArrow(partial(_search, block), _MATCHES))
     closest = F.min(F.struct("edits", "first_word", "n_words")).alias("closest")
     pair = ["doc_id", "text_hash", "item_id"]

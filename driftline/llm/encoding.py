@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from driftline.llm.batches import offsets_of, pack, run_indices, unpack
+from driftline.llm.shipping import broadcast_with_code
 
 # Every call indexes the remembered words anew, which pays off only for a fair amount of text.
 ENCODE_BYTES = 8 << 20
@@ -28,7 +29,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def broadcast_encoder(spark: SparkSession, path: str) -> Broadcast[WordEncoder]:
     """Send a tokenizer file, whose size does not depend on the data, to every Python worker once."""
-    return spark.sparkContext.broadcast(WordEncoder(Path(path).read_text(encoding="utf-8")))
+    return broadcast_with_code(spark, WordEncoder(Path(path).read_text(encoding="utf-8")))
 
 
 class WordEncoder:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm.documents import join_verdicts, lower_ascii, quoted, texts_of
-from driftline.llm.salting import join_salted, salt_of, salts_in_use
+from driftline.operators.salting import join_salted, salt_of, salts_in_use
 from driftline.storage.scratch import materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from driftline.llm.documents import join_verdicts, texts_of
 from driftline.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
-from driftline.llm.salting import join_facts, salt_of, salts_in_use
 from driftline.llm.text_stats import COUNTS, text_statistics, with_text_counts
+from driftline.operators.salting import join_facts, salt_of, salts_in_use
 from driftline.storage.scratch import materialize
 
 # The least standard deviation granted to each statistic. Most prose has no symbol, digit or repeat at all, and without

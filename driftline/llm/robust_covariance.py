@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.salting import join_facts, salt_of, salts_in_use
-from driftline.storage.scratch import materialize
+from driftline.operators.salting import join_facts, salt_of, salts_in_use
+from driftline.storage.scratch import Passes
 
 _SHELLS_PER_E_FOLD = 64
 _MODEL = "model long, used long, start int, center array<double>, whitener array<double>, log_det double, gain double"
@@ -35,14 +35,14 @@ def fit_mcd(
     """
     if not 0.5 <= support < 1 or max_steps < 1:
         raise ValueError("support must be at least 0.5 and below 1, and max_steps positive")
-    salt = salt_of("x")
+    salt, passes = salt_of("x"), Passes(vectors.sparkSession)
     # Rounding bounds the distinct values that an exact median has to hold.
     medians = F.array(*(F.median(F.round(F.col("x")[axis], 1)) for axis in range(dimensions)))
     models = vectors.groupBy("model").agg(salts_in_use(salt).alias("used"), medians.alias("center"))
     # Under a whitener of zeros all vectors tie, so the first step gives their plain mean and covariance.
     whiteners = [F.lit((scale * np.eye(dimensions)).ravel().tolist()) for scale in (1, 0)]
     starts = F.posexplode(F.array(*whiteners)).alias("start", "whitener")
-    models = materialize(models.select("*", starts, F.lit(math.inf).alias("log_det")))
+    models = passes.store(models.select("*", starts, F.lit(math.inf).alias("log_det")))
     n_models = models.count()
 
     def concentrate(shells: pa.Table) -> pa.Table:
@@ -54,7 +54,7 @@ def fit_mcd(
     for _ in range(max_steps):
         placed = join_facts(vectors, models.withColumn("salts", F.col("used")), n_models, "model", salt)
         shells = placed.groupBy("model", "used", "start", "log_det", shell).agg(F.expr(f"array({moments}) AS moments"))
-        models = materialize(shells.groupBy("model", "start").applyInArrow(concentrate, _MODEL))
+        models = passes.store(shells.groupBy("model", "start").applyInArrow(concentrate, _MODEL))
         if models.where(F.col("gain") > tolerance).isEmpty():
             break
     best = F.min(F.struct("log_det", "start", "center", "whitener")).alias("best")

@@ -14,8 +14,8 @@ from xxhash import xxh64_intdigest
 
 from driftline.llm.documents import join_verdicts, texts_of
 from driftline.llm.hamming_trie import spanning_links
-from driftline.llm.salting import join_salted, salt_of, salts_in_use
 from driftline.operators.components import connected_components
+from driftline.operators.salting import join_salted, salt_of, salts_in_use
 from driftline.storage.scratch import materialize
 
 _SEED = 42

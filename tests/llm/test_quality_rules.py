@@ -3,9 +3,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from driftline.llm import salting
 from driftline.llm.quality_rules import drop_low_quality, judge_quality
 from driftline.llm.robust_covariance import chi_square_quantile, fit_mcd
+from driftline.operators import salting
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.rows import frame
 
