@@ -41,9 +41,10 @@ def format_chats(turns: DataFrame, budget: WindowBudget = WindowBudget(), tokens
     """Cut conversations (``conv_id``, ``turn``, ``role``, ``text``) into windows of whole turns, and format each.
 
     A window has ``conv_id``, ``block`` and ``window`` to order by, ``text``, ``n_tokens``, ``over_budget``,
-    ``n_repeated`` and ``loss_spans``. Every turn is new in exactly one window. Before its new turns a window has
-    ``n_repeated`` others: the conversation's first system turn and the latest turns that still fit. The loss spans
-    (``start`` from 0 and ``length``, in code points) cover the texts of the new assistant turns only.
+    ``n_repeated``, ``loss_spans``, and whether it lies in the conversation's ``only_block``. Every turn is new in
+    exactly one window. Before its new turns a window has ``n_repeated`` others: the conversation's first system turn
+    and the latest turns that still fit. The loss spans (``start`` from 0 and ``length``, in code points) cover the
+    texts of the new assistant turns only.
 
     ``tokens`` gives a text's token count, by default a quarter of its bytes. No turn is cut: one that exceeds the
     budget has a window of its own, marked ``over_budget``. Null texts and roles are empty, and null ids form one
@@ -55,7 +56,10 @@ def format_chats(turns: DataFrame, budget: WindowBudget = WindowBudget(), tokens
     cost = F.greatest(estimate if tokens is None else F.coalesce(tokens, estimate), F.lit(0)) + _MARKER_TOKENS
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(1 << 62)).alias("turn")
     messages = turns.select("conv_id", F.struct(turn, role, text, cost.cast("long").alias("tokens")).alias("message"))
-    return _render(_choose_spans(_in_blocks(messages, budget), budget), budget)
+    blocks = messages.select("conv_id", _block_of(F.col("message.turn"), budget).alias("block")).distinct()
+    windows = _render(_choose_spans(_in_blocks(messages, blocks, budget), budget), budget)
+    only_blocks = blocks.groupBy("conv_id").agg(F.min("block").alias("block"), (F.count("*") == 1).alias("only_block"))
+    return windows.join(only_blocks, _BLOCK, "left").fillna({"only_block": False})
 
 
 def read_turns(text: Column) -> Column:
@@ -78,37 +82,49 @@ def read_targets(text: Column, loss_spans: Column) -> Column:
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Read each conversation back from its windows, and digest its turns and its loss targets.
 
-    A digest cannot be computed in parts, so unlike formatting this needs each conversation to fit in a row.
+    A conversation of one block is digested where it was formatted. A digest cannot be computed in parts, so a longer
+    one is brought together, and unlike for formatting must fit in a row.
     """
     text = F.col("text")
     new_turns = F.filter(read_turns(text), lambda _, place: place >= F.col("n_repeated"))
     lines = F.transform(new_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read = F.struct("block", "window", lines.alias("turns"), read_targets(text, F.col("loss_spans")).alias("targets"))
-    totals = F.sort_array(F.collect_list(read)).alias("read"), F.sum(F.length(text)).alias("formatted_chars")
-    turns, targets = F.flatten("read.turns"), F.array_join(F.flatten("read.targets"), "")
-    conversations = windows.groupBy("conv_id").agg(*totals)
-    return conversations.select(
-        "conv_id",
+    size = F.sum(F.length(text)).alias("formatted_chars")
+    blocks = windows.groupBy(*_BLOCK, "only_block").agg(F.sort_array(F.collect_list(read)).alias("read"), size)
+
+    is_whole, read = F.col("only_block"), F.col("read")
+    parts = blocks.withColumns({"digests": F.when(is_whole, _digests(read)), "read": F.when(~is_whole, read)})
+    conversations = parts.groupBy("conv_id").agg(
+        F.max("digests").alias("digests"),
+        F.sort_array(F.flatten(F.collect_list(read))).alias("read"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+    digested = conversations.withColumn("digests", F.coalesce("digests", _digests(read)))
+    return digested.select("conv_id", "digests.*", "formatted_chars")
+
+
+def _digests(read: Column) -> Column:
+    turns, targets = F.flatten(read["turns"]), F.array_join(F.flatten(read["targets"]), "")
+    return F.struct(
         F.size(turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         F.length(targets).cast("long").alias("loss_chars"),
         F.sha2(targets, 256).alias("loss_sha256"),
-        "formatted_chars",
     )
 
 
-def _in_blocks(messages: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Put each message in its block, and copy it as ``carried`` to the later blocks that may need to repeat it."""
+def _block_of(turn: Column, budget: WindowBudget) -> Column:
+    return F.call_function("div", turn - F.pmod(turn, budget.block_turns), F.lit(budget.block_turns))
 
-    def block_of(turn: Column) -> Column:
-        return F.call_function("div", turn - F.pmod(turn, budget.block_turns), F.lit(budget.block_turns))
 
+def _in_blocks(messages: DataFrame, blocks: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Put each message in its block, and copy it as ``carried`` to the later ``blocks`` that may need to repeat it."""
     turn = F.col("message.turn")
-    home = block_of(turn)
-    blocks = F.explode(F.array_distinct(F.array(home, block_of(turn + budget.history_turns))))
+    home = _block_of(turn, budget)
+    reach = F.explode(F.array_distinct(F.array(home, _block_of(turn + budget.history_turns, budget))))
     systems = messages.where("message.role = 'system'").groupBy("conv_id").agg(F.min("message").alias("message"))
-    later = messages.select("conv_id", home.alias("block")).distinct().join(systems, "conv_id")
-    placed = messages.withColumn("block", blocks).unionByName(later.where(F.col("block") > home))
+    later = blocks.join(systems.toDF("speaker", "message"), F.col("conv_id").eqNullSafe(F.col("speaker")))
+    placed = messages.withColumn("block", reach).unionByName(later.where(F.col("block") > home).drop("speaker"))
     return placed.withColumn("carried", F.col("block") != home)
 
 

@@ -28,7 +28,7 @@ def conversations():
         for turn, role in enumerate(["system"] * chance.randint(0, 1) + roles, chance.choice([0, -3])):
             rows.append((conv_id, turn, role, "".join(chance.choices(FRAGMENTS, k=chance.randint(0, 14)))))
     odd = [(1, 2, "assistant", None), (1, None, "assistant", "last"), (2, 1, "assistant", "<" + "\\" * 50_000 + "|")]
-    return [*rows, *rows[:5], *odd]
+    return [*rows, *rows[:5], *odd, (None, -40, "system", "far back")]
 
 
 def in_order(rows):
