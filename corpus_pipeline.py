@@ -3,22 +3,28 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last give
 back the columns that they were given, extra ones included. Nulls, repeated rows and empty tables have the results that
 each stage's operator states.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.llm.decontamination import drop_contaminated
 from driftline.llm.encoding import tokenizer_file
 from driftline.llm.line_dedup import drop_common_lines
-from driftline.llm.packing import pack_documents
+from driftline.llm.packing import assemble_sequences, pack_documents
 from driftline.llm.quality_rules import drop_low_quality
 from driftline.llm.queries import PACKING_TOKENIZER
 from driftline.llm.simhash import drop_near_duplicates
+from driftline.session import build_session
 from driftline.sources.tables import load_table
 from driftline.storage.scratch import materialize
+from driftline.storage.snapshots import publish_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the padded sequences")
+    options = parser.parse_args()
+    publish_table(assemble_sequences(run(build_session("corpus pipeline"), options.data)), options.output)
+
+
+if __name__ == "__main__":
+    main()
