@@ -14,7 +14,7 @@ from driftline.settings import DAY, HOUR
 from driftline.sources.files import read_files
 from driftline.sources.tables import load_table, table_path
 from driftline.storage.scratch import scratch_folder
-from driftline.streaming.replay import Replay, StartJob, replay_as_slices, replay_by, replay_in_time_order
+from driftline.streaming.replay import Replay, StartJob, replay_as_slices, replay_by, replay_feed, replay_in_time_order
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def read_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_detect_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: all three detectors on the watched bar files, with finished windows appended as CSV."""
-    return _run(_feed(spark, data_dir), live.watch_combined)
+    return _run(replay_feed(spark, table_path(data_dir, "feed_files")), live.watch_combined)
 
 
 def stream_restart_combined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def _watch(spark: SparkSession, data_dir: str, detector: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Replay:
-    """The archived feed as one delivery. A file may hold bars of any time, so no other cut would keep all on time."""
+    """The archived feed where it lies, for jobs that keep no state and so need no cut."""
     return Replay(spark, [table_path(data_dir, "feed_files")])
 
 

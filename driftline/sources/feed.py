@@ -79,7 +79,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def write_feed(bars: DataFrame, folder: str, slice_length: str = "1 hour") -> None:
     """Replace the folder's feed by ``bars``."""
-    export_time_slices(_as_lines(bars), folder, slice_length, FEED_HEADER[0])
+    export_time_slices(as_feed_lines(bars), folder, slice_length, FEED_HEADER[0])
 
 
 def append_to_feed(bars: DataFrame, folder: str, slice_length: str = "1 hour") -> int:
@@ -100,11 +100,12 @@ def append_to_feed(bars: DataFrame, folder: str, slice_length: str = "1 hour") -
     if count := fresh.count():
         number = int(additions[-1].removeprefix(_ADDITION)) + 1 if additions else 1
         with drafting(spark, f"{feed}/{_ADDITION}{number:08d}") as draft:
-            write_time_slices(_as_lines(fresh), draft, slice_length, FEED_HEADER[0])
+            write_time_slices(as_feed_lines(fresh), draft, slice_length, FEED_HEADER[0])
             times = newest.union(fresh.select("symbol", "ts"))
             times.groupBy("symbol").agg(F.max("newest").alias("newest")).write.parquet(f"{draft}/{_NEWEST}")
     return count
 
 
-def _as_lines(bars: DataFrame) -> DataFrame:
-    return bars.select(*FEED_LINE.names, "symbol").toDF(*FEED_HEADER, "Symbol")
+def as_feed_lines(bars: DataFrame, *more: str) -> DataFrame:
+    """The fields of a prepared feed under the names of its header, and any ``more`` columns."""
+    return bars.select(*FEED_LINE.names, "symbol", *more).toDF(*FEED_HEADER, "Symbol", *more)

@@ -10,6 +10,7 @@ gives every symbol's file and lines::
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -18,33 +19,42 @@ from pyspark.sql import functions as F
 
 from driftline.functions.clock import floor_micros
 from driftline.schemas import RESULT_LINE
-from driftline.session import task_count
 from driftline.settings import DAY
 from driftline.sources.slices import CSV_OPTIONS
 from driftline.storage import filesystem
 from driftline.storage.snapshots import current, drafting
 
+# A batch gets a file for about this many lines, however many symbols they are of.
+LINES_PER_FILE = 10_000
+
 _INDEX = "_index/symbols"
 _INDEX_SCHEMA = "shared string, symbol string, first_line int, line_count int"
 
 
 def write_batch(windows: DataFrame, folder: str, batch: int) -> None:
     """Add the windows to the folder in one step, unless there are none or an earlier attempt already did."""
-    spark, path, per_file = windows.sparkSession, f"{folder}/batch={batch}", CSV_OPTIONS["maxRecordsPerFile"]
-    lane = F.pmod(F.xxhash64("symbol", floor_micros("window_end", DAY)), F.lit(task_count(spark))).cast("int")
-    lanes = windows.withColumn("lane", lane).repartitionById(task_count(spark), "lane")
-    place = F.row_number().over(Window.partitionBy("lane").orderBy("symbol", "window_end")) - 1
-    shared = F.concat_ws("-", F.lit(uuid4().hex), "lane", F.floor(place / per_file)).alias("shared")
-    placed = lanes.select(shared, "symbol", (place % per_file + 1).alias("line"), *RESULT_LINE.names).persist()
+    spark, path = windows.sparkSession, f"{folder}/batch={batch}"
+    windows = windows.select("symbol", *RESULT_LINE.names).persist()
     try:
-        if placed.count() and not filesystem.exists(spark, path):
+        if (count := windows.count()) and not filesystem.exists(spark, path):
+            placed = _place(windows, math.ceil(count / LINES_PER_FILE))
+            stretch = F.min("line").alias("first_line"), F.count("*").cast("int").alias("line_count")
             with drafting(spark, path) as draft:
                 lines = placed.sortWithinPartitions("shared", "line").drop("symbol", "line")
                 lines.write.partitionBy("shared").options(**CSV_OPTIONS).csv(draft)
-                stretch = F.min("line").alias("first_line"), F.count("*").cast("int").alias("line_count")
                 placed.groupBy("shared", "symbol").agg(*stretch).write.parquet(f"{draft}/{_INDEX}")
     finally:
-        placed.unpersist()
+        windows.unpersist()
+
+
+def _place(windows: DataFrame, n_lanes: int) -> DataFrame:
+    """Give each window its ``shared`` file and ``line``. They depend on nothing but the windows' keys."""
+    most = CSV_OPTIONS["maxRecordsPerFile"]
+    lane = F.pmod(F.xxhash64("symbol", floor_micros("window_end", DAY)), F.lit(n_lanes)).cast("int")
+    lanes = windows.withColumn("lane", lane).repartitionById(n_lanes, "lane")
+    place = F.row_number().over(Window.partitionBy("lane").orderBy("symbol", "window_end")) - 1
+    shared = F.concat_ws("-", F.lit(uuid4().hex), "lane", F.floor(place / most)).alias("shared")
+    return lanes.select(shared, (place % most + 1).alias("line"), *windows.columns)
 
 
 def split_by_symbol(files: DataFrame, folder: str) -> DataFrame:

@@ -17,12 +17,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.functions.fields import encode_text
 from driftline.session import task_count
 from driftline.settings import DAY, NO_PAUSE, ONCE, Pace
-from driftline.sources.slices import export_time_slices, list_slices, note_columns
+from driftline.sources.feed import as_feed_lines, read_feed
+from driftline.sources.slices import CSV_OPTIONS, export_time_slices, list_slices, note_columns
 from driftline.sources.tables import load_table, table_path
 from driftline.storage import filesystem
-from driftline.storage.scratch import scratch_folder
+from driftline.storage.scratch import materialize, scratch_folder
 from driftline.streaming.runner import RunningJob
 
 # Stored bytes that one task is given per delivery. A delivery's windows are all open at once, so this bounds state.
@@ -113,10 +115,30 @@ def replay_in_time_order(
 
     Rows of equal time arrive together. Even a small table is cut, so that state is carried at every size.
     """
+    loaded = [load_table(spark, data_dir, table) for table in tables]
     paths = [table_path(data_dir, table) for table in tables]
+    return replay_by(loaded, _delivery_by_time(loaded[0], paths, at_least, ts))
+
+
+def replay_feed(spark: SparkSession, feed: str, at_least: int = 2) -> Replay:
+    """Replay a stored feed as CSV files in the order of its bars' times.
+
+    A stored file may hold bars of any time, so they are filed anew. Those of one symbol and time keep their order.
+    """
+    folder, bars = scratch_folder(spark), materialize(read_feed(spark, feed))
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    dealt = bars.withColumns({"slice": _delivery_by_time(bars, [feed], at_least), "symbol": encode_text("symbol")})
+    ordered = dealt.repartition(task_count(spark), "symbol", "ts").sortWithinPartitions("slice", "file_path", "line_no")
+    as_feed_lines(ordered, "slice").write.partitionBy("slice").options(**CSV_OPTIONS).csv(waiting, header=True)
+    filesystem.make_folder(spark, inbox)
+    names = sorted(filesystem.list_names(spark, waiting, "slice=*"), key=lambda name: (len(name), name))
+    return Replay(spark, [inbox], [[(f"{waiting}/{name}", f"{inbox}/{name}")] for name in names])
+
+
+def _delivery_by_time(rows: DataFrame, paths: Sequence[str], at_least: int, ts: str = "ts") -> Column:
+    """The number of a row's delivery, cutting ``rows`` evenly into as many as the size of ``paths`` calls for."""
+    spark, at = rows.sparkSession, F.unix_micros(ts)
     size = sum(filesystem.size_in_bytes(spark, path) for path in paths)
     count = max(at_least, math.ceil(size / (BYTES_PER_TASK * task_count(spark))))
-    loaded, at = [load_table(spark, data_dir, table) for table in tables], F.unix_micros(ts)
-    shares = [step / count for step in range(1, count + 1)]
-    cuts = loaded[0].agg(F.percentile_approx(at, shares)).first()[0] or []
-    return replay_by(loaded, F.size(F.filter(F.lit(cuts[:-1]).cast("array<long>"), lambda cut: cut < at)))
+    ends = rows.agg(F.percentile_approx(at, [step / count for step in range(1, count + 1)])).first()[0] or []
+    return F.size(F.filter(F.lit(ends[:-1]).cast("array<long>"), lambda end: end < at))

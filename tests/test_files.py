@@ -9,7 +9,7 @@ import pytest
 from driftline.operators.detectors import detect_combined
 from driftline.schemas import BAR, FEED_LINE, RESULT_LINE
 from driftline.settings import BARS
-from driftline.sources import exports, feed, results, slices
+from driftline.sources import exports, feed, results, shared_files, slices
 from driftline.sources.files import read_files
 from driftline.storage.snapshots import current
 from tests.comparing import assert_same_rows
@@ -138,9 +138,10 @@ def test_written_results_have_nine_fields_and_suit_both_readers(spark, folder):
 
 
 def test_many_symbols_share_a_few_result_files_of_bounded_length(spark, folder, monkeypatch):
-    monkeypatch.setitem(slices.CSV_OPTIONS, "maxRecordsPerFile", 999)
+    monkeypatch.setitem(slices.CSV_OPTIONS, "maxRecordsPerFile", 3000)
+    monkeypatch.setattr(shared_files, "LINES_PER_FILE", 5000)
     windows = detect_combined(frame(spark, [bar(n, 0, n + 1, f"S{n}") for n in range(2000)], BAR), BARS)
     results.write_results(windows, folder("output"))
     lengths = [len(path.read_text().splitlines()) for path in Path(folder("output")).rglob("*.csv")]
-    assert (len(lengths), max(lengths)) == (16, 999)
+    assert (len(lengths), max(lengths)) == (4, 3000)
     assert_same_rows(results.read_written_results(spark, folder("output")), windows.drop("value_count"))
