@@ -21,12 +21,17 @@ WHITE_SPACE = byte_class(b" \t\n\v\f\r")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds no more than ``max_bytes`` of ``text`` and one further row."""
+    """Cut batches so that each holds no more than ``max_bytes`` of ``text`` and one further row.
+
+    After the last one, freed memory is handed back to the system, since a worker lives on beside later stages.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from driftline.llm.shipping import broadcast_with_code
 from driftline.storage.scratch import materialize
 
 _MATCHES = "doc_id long, text_hash long, item_id long, edits long, first_word long, n_words long"
-_SEARCH_BYTES = 8 << 20
+_SEARCH_BYTES = 4 << 20
 
 
 def find_benchmark_items(

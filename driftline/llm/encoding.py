@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +17,11 @@ from driftline.llm.batches import offsets_of, pack, run_indices, unpack
 from driftline.llm.shipping import broadcast_with_code
 
 # Every call indexes the remembered words anew, which pays off only for a fair amount of text.
-ENCODE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 16 << 20
+ENCODE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 10 << 20
 _WORDS_PER_CALL = 128
+# A noncharacter, which Unicode sets aside for use inside a program.
+_BREAK = "\ufdd0"
 _PROBE = "One two,  three\nfour \n\n 5 it's  (é) x"
 
 
@@ -64,6 +67,13 @@ class WordEncoder:
         lengths = np.diff(self._offsets)[codes]
         return self._ids[run_indices(self._offsets[codes], lengths)], offsets_of(lengths)[first_words]
 
+    @cached_property
+    def _breaking(self) -> Tokenizer:
+        """The tokenizer with a special token that makes it encode what lies on either side as texts of their own."""
+        tokenizer = Tokenizer.from_str(self.tokenizer.to_str())
+        tokenizer.add_special_tokens([_BREAK])
+        return tokenizer
+
     @cached_property
     def _splits_at_spaces(self) -> bool:
         data, offsets = unpack(pa.array([_PROBE]))
@@ -73,7 +83,7 @@ class WordEncoder:
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place among the remembered ones, and the offsets of each text's words."""
         while self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget_newer_half()
+            self._forget_newest_quarter()
         data, offsets = unpack(texts)
         cuts = _word_cuts(data, offsets) if self._splits_at_spaces else offsets
         known = len(self._words)
@@ -86,14 +96,19 @@ class WordEncoder:
         return coded.indices.to_numpy()[known:], np.searchsorted(cuts, offsets)
 
     def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words and how many each has: in one call, unless a word holds the break character itself."""
         strings = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return np.array(encoding.ids, np.uint32), lengths
-
-    def _forget_newer_half(self) -> None:
-        """Common words are met early, so the older half is the one worth keeping."""
-        self._words = self._words[: len(self._words) // 2]
+        (encoding,) = self._breaking.encode_batch_fast([_BREAK.join([*strings, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(ids == self._breaking.token_to_id(_BREAK))
+        if len(ends) == len(strings):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        apart = [self.tokenizer.encode(string, add_special_tokens=False).ids for string in strings]
+        return np.fromiter(chain(*apart), np.uint32), np.fromiter(map(len, apart), np.int64)
+
+    def _forget_newest_quarter(self) -> None:
+        """Common words are met early, so the older ones are those worth keeping."""
+        self._words = self._words[: len(self._words) * 3 // 4]
         self._offsets = self._offsets[: len(self._words) + 1]
         self._ids = self._ids[: self._offsets[-1]]
 
