@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from driftline.llm.batches import text_slices
 from driftline.llm.benchmark_index import BenchmarkIndex, MatchRules, normalized_words
-from driftline.llm.documents import join_verdicts, or_empty, texts_of
+from driftline.llm.documents import from_text, or_empty, texts_of
 from driftline.llm.shipping import broadcast_with_code
 from driftline.storage.scratch import materialize
 
+BLOCK_WORDS = 500_000
+
 _MATCHES = "doc_id long, text_hash long, item_id long, edits long, first_word long, n_words long"
 _SEARCH_BYTES = 4 << 20
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules(), block_words: int = 500_000
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules(), block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """A row for each document and item (``item_id``, ``text``) that it holds, describing the closest copy.
 
@@ -58,8 +60,15 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_benchmark_items` finds no item."""
-    return join_verdicts(docs, find_benchmark_items(docs, benchmark, rules), "left_anti")
+    """The rows, with all their columns, in which :func:`find_benchmark_items` finds no item. Nothing is shuffled."""
+    for _, items in _blocks(benchmark, rules.min_words, BLOCK_WORDS):
+        index = broadcast_with_code(docs.sparkSession, BenchmarkIndex(items, rules))
+        docs = docs.where(from_text(partial(_is_clean, index), "boolean", _SEARCH_BYTES))
+    return docs
+
+
+def _is_clean(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> pa.Array:
+    return pa.array(np.isin(np.arange(len(texts)), [text for text, *_ in index.value.search(texts)], invert=True))
 
 
 def _blocks(benchmark: DataFrame, min_words: int, block_words: int) -> Iterator[tuple[pa.Array, pa.Array]]:

@@ -2,28 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.llm.batches import SLICE_BYTES, text_slices
+
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, ``text_hash`` and a ``text`` that is valid and never null. The hash tells rows of one id apart."""
-    text = F.col("text").cast("string")
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(text).alias("text_hash"),
-        F.make_valid_utf8(or_empty(text)).alias("text"),
+        F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
+        _readable_text().alias("text"),
         *more,
     )
 
 
-def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join documents, as ``docs``, with rows that name them by ``doc_id`` and ``text_hash``, as ``verdicts``."""
+def from_text(describe: Callable[[pa.Array], pa.Array], return_type: str, max_bytes: int = SLICE_BYTES) -> Column:
+    """A column that ``describe`` computes from bounded slices of the texts. A filter on it needs no join."""
+
+    @F.arrow_udf(return_type)
+    def described(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in text_slices((pa.record_batch({"text": texts}) for texts in arrays), max_bytes):
+            yield describe(batch["text"])
+
+    # It is deterministic, but Spark would then compute it again in every filter that uses it.
+    return described.asNondeterministic()(_readable_text())
+
+
+def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str, few: bool = False) -> DataFrame:
+    """Join documents, as ``docs``, with rows that name them by ``doc_id`` and ``text_hash``, as ``verdicts``.
+
+    The verdicts are broadcast if the caller knows them to be ``few``. Either way no text is sorted.
+    """
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("verdicts.doc_id"))
     same_text = F.xxhash64(F.col("docs.text").cast("string")) == F.col("verdicts.text_hash")
-    return docs.alias("docs").join(verdicts.alias("verdicts"), same_id & same_text, how)
+    hashed = verdicts.hint("broadcast" if few else "shuffle_hash")
+    return docs.alias("docs").join(hashed.alias("verdicts"), same_id & same_text, how)
 
 
 def or_empty(text: Column | str) -> Column:
@@ -38,3 +57,7 @@ def lower_ascii(text: Column) -> Column:
 def quoted(name: str) -> str:
     """A column name in a form that Spark takes literally, dots and all."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def _readable_text() -> Column:
+    return F.make_valid_utf8(or_empty(F.col("text").cast("string")))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.documents import join_verdicts, texts_of
+from driftline.llm.documents import texts_of
 from driftline.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
-from driftline.llm.text_stats import COUNTS, text_statistics, with_text_counts
+from driftline.llm.text_stats import COUNTS, text_counts, text_statistics, with_text_counts
 from driftline.operators.salting import join_facts, salt_of, salts_in_use
 from driftline.storage.scratch import materialize
 
@@ -54,31 +54,62 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     of its own. A document that is alone in its language is its own norm. Repeated rows each get a row, other columns
     are ignored, and an empty table gives an empty result.
     """
-    group = F.xxhash64(F.to_json(F.array(F.col("lang").cast("string"), F.col("source").cast("string"))))
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    counted = with_text_counts(texts_of(docs, group.alias("group"), F.xxhash64("lang").alias("language")))
-    counted = materialize(counted.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive))
+    counted = _count(docs, rules)
+    columns = ["doc_id", "text_hash", *COUNTS, "base_failed"]
+    judged = _fit_norms(counted, rules).judge(counted.where("NOT base_failed")).select(*columns, "distance", "kept")
+    failed = counted.where("base_failed").select(*columns, F.lit(False).alias("kept"))
+    return judged.unionByName(failed, allowMissingColumns=True)
+
+
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows, with all their columns, that :func:`judge_quality` keeps.
+
+    The texts are counted a second time, since joining them with the first pass's verdicts would shuffle them all.
+    """
+    norms = _fit_norms(_count(docs, rules), rules)
+    counted = docs.select(F.struct("*").alias("row"), _group(), text_counts().alias("counts")).select("*", "counts.*")
+    return norms.judge(counted.where(~_fails_outright(rules))).where("kept").select("row.*")
+
+
+@dataclass(frozen=True)
+class _Norms:
+    """The estimate for each ``group``, and the distance from it beyond which a document is an outlier."""
+
+    by_group: DataFrame
+    n_groups: int
+    max_distance: float
 
+    def judge(self, counted: DataFrame) -> DataFrame:
+        measured = join_facts(counted.select("*", _vector()), self.by_group, self.n_groups, "group", salt_of("x"))
+        distance = F.sqrt(squared_distance(len(_LEAST_SPREAD)))
+        return measured.withColumn("distance", distance).withColumn("kept", F.col("distance") <= self.max_distance)
+
+
+def _count(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    counted = with_text_counts(texts_of(docs, _group(), F.xxhash64("lang").alias("language")))
+    return materialize(counted.withColumn("base_failed", _fails_outright(rules)))
+
+
+def _fit_norms(counted: DataFrame, rules: QualityRules) -> _Norms:
     dimensions, salt = len(_LEAST_SPREAD), salt_of("x")
-    x = F.array(*(statistic / _LEAST_SPREAD[name] for name, statistic in text_statistics().items()))
-    candidates = counted.where("NOT base_failed").withColumn("x", x)
-    vectors = candidates.select("group", "language", "x").distinct()
+    vectors = counted.where("NOT base_failed").select("group", "language", _vector()).distinct()
     groups = vectors.groupBy("group", "language").agg(F.count("*").alias("size"), salts_in_use(salt))
     model = F.when(F.col("size") >= rules.min_group, F.col("group")).otherwise(F.col("language"))
     groups = materialize(groups.select("group", "salts", model.alias("model")))
     n_groups = groups.count()
     vectors = materialize(join_facts(vectors, groups, n_groups, "group", salt).select("model", "x"))
-    norms = materialize(groups.join(fit_mcd(vectors, dimensions, rules.support), "model"))
+    by_group = materialize(groups.join(fit_mcd(vectors, dimensions, rules.support), "model"))
+    return _Norms(by_group, n_groups, chi_square_quantile(rules.coverage, dimensions) ** 0.5)
 
-    measured = join_facts(candidates, norms, n_groups, "group", salt)
-    columns = ["doc_id", "text_hash", *COUNTS, "base_failed"]
-    judged = measured.select(*columns, F.sqrt(squared_distance(dimensions)).alias("distance"))
-    judged = judged.unionByName(counted.where("base_failed").select(*columns), allowMissingColumns=True)
-    is_usual = F.col("distance") <= chi_square_quantile(rules.coverage, dimensions) ** 0.5
-    return judged.withColumn("kept", ~F.col("base_failed") & is_usual)
 
+def _group() -> Column:
+    return F.xxhash64(F.to_json(F.array(F.col("lang").cast("string"), F.col("source").cast("string")))).alias("group")
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows, with all their columns, that :func:`judge_quality` keeps."""
-    rejected = judge_quality(docs, rules).where("NOT kept").select("doc_id", "text_hash")
-    return join_verdicts(docs, materialize(rejected), "left_anti")
+
+def _vector() -> Column:
+    return F.array(*(statistic / _LEAST_SPREAD[name] for name, statistic in text_statistics().items())).alias("x")
+
+
+def _fails_outright(rules: QualityRules) -> Column:
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return (F.col("n_words") < rules.min_words) | repetitive

@@ -19,6 +19,9 @@ from driftline.operators.components import connected_components
 from driftline.operators.salting import join_salted, salt_of, salts_in_use
 from driftline.storage.scratch import materialize
 
+# Up to this many documents to drop, of sixteen bytes each, are broadcast. For more, the texts are shuffled.
+MAX_BROADCAST_IDS = 1_000_000
+
 _SEED = 42
 
 
@@ -71,10 +74,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     grouped = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col("component_size") > 1)
     rows = grouped.groupBy("doc_id", "text_hash", "is_first").count()
     surplus = materialize(rows.where(~F.col("is_first") | (F.col("count") > 1)))
-    kept, repeated = join_verdicts(docs, surplus, "left_anti"), surplus.where("is_first")
-    if repeated.isEmpty():
+    n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if("is_first")).first()
+    kept = join_verdicts(docs, surplus, "left_anti", few=n_surplus <= MAX_BROADCAST_IDS)
+    if not n_repeated:
         return kept
-    return kept.union(join_verdicts(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeated = join_verdicts(docs, surplus.where("is_first"), "left_semi", few=n_repeated <= MAX_BROADCAST_IDS)
+    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _fingerprint_batches(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

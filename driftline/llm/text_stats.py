@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm.batches import WHITE_SPACE, byte_class, owners_of, split_words, text_slices, unpack
+from driftline.llm.documents import from_text
 
 _UTF8_CONTINUATION = byte_class(range(0x80, 0xC0))
 _CHARACTERS = {
@@ -42,6 +43,15 @@ def with_text_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, f"{texts.drop('text').schema.toDDL()}, {COUNTS_SCHEMA}")
 
 
+def text_counts() -> Column:
+    """The same counts as one struct, for a row that is to keep its text."""
+
+    def count(texts: pa.Array) -> pa.StructArray:
+        return pa.record_batch(TextProfile(texts).counts()).to_struct_array()
+
+    return from_text(count, COUNTS_SCHEMA)
+
+
 def text_statistics() -> dict[str, Column]:
     """Ratios of the counts, transformed to an even spread: a length by its logarithm and shares by their arcsine."""
 

@@ -6,7 +6,8 @@ import pytest
 from driftline.llm.quality_rules import drop_low_quality, judge_quality
 from driftline.llm.robust_covariance import chi_square_quantile, fit_mcd
 from driftline.operators import salting
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import assert_keeps_columns, bag, documents, odd_rows, prose
+from tests.plan_text import count_steps
 from tests.rows import frame
 
 
@@ -56,6 +57,13 @@ def test_each_source_has_its_own_norm_which_copies_cannot_take_over(judged):
     assert not kept & {doc_id for doc_id, *_ in JUNK}
 
 
+def test_the_filter_keeps_the_judged_rows_whole_without_shuffling_them(spark, judged):
+    kept = drop_low_quality(documents(spark, ROWS))
+    assert count_steps(kept, "Exchange") == 0
+    assert bag(kept, "doc_id") == Counter((row.doc_id,) for row in judged if row.kept)
+    assert_keeps_columns(kept, documents(spark, ROWS))
+
+
 @pytest.mark.parametrize("broadcast_rows", [50_000, 0])
 def test_the_estimate_ignores_a_third_of_outliers(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(salting, "MAX_BROADCAST_ROWS", broadcast_rows)

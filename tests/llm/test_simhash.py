@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from driftline.llm import simhash
 from driftline.llm.hamming_trie import spanning_links
 from driftline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import assert_keeps_columns, documents, odd_rows, prose
@@ -55,7 +56,9 @@ def test_a_dense_cluster_does_not_come_out_as_all_its_pairs(spark):
     assert spanning_links(spark.range(4096).toDF("fingerprint")).count() <= 4 * 4095
 
 
-def test_groups_and_survivors_equal_brute_force(spark):
+@pytest.mark.parametrize("broadcast_ids", [1_000_000, 0])
+def test_groups_and_survivors_equal_brute_force(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_IDS", broadcast_ids)
     rows = near_copies()
     printed = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     prints = {value for _, value in printed}
