@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     totals = F.min(rank).alias("first"), F.count("*").alias("size"), salts_in_use(row_salt)
     distinct = materialize(prints.groupBy("fingerprint").agg(*totals))
 
-    components = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
+    # Run in one task, finding and contracting the links would double the Python workers that each executor keeps.
+    components = connected_components(materialize(spanning_links(distinct.select("fingerprint"), max_distance)))
     placed = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     in_group = placed.where(F.col("component").isNotNull() | (F.col("size") > 1))
     in_group = materialize(in_group.withColumn("component", F.coalesce("component", "fingerprint")))
