@@ -62,11 +62,15 @@ def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     """Replace the edges of each batch by stars that connect the same nodes."""
     for batch in batches:
         codes, names = pd.factorize(pd.concat([batch["node"], batch["parent"]]), sort=True)
-        ends = codes.reshape(2, -1)
         root = np.arange(len(names))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
+        unite(root, codes.reshape(2, -1))
         leaves = root != np.arange(len(names))
         yield pd.DataFrame({"node": names[leaves], "parent": names[root[leaves]]})
+
+
+def unite(root: np.ndarray, ends: np.ndarray) -> None:
+    """Merge the trees that the links join, and leave every entry of ``root`` pointing at its tree's least."""
+    while (ends := ends[:, root[ends[0]] != root[ends[1]]]).size:
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root[:] = root[root]

@@ -74,17 +74,17 @@ def stream_time_slices(spark: SparkSession, folder: str, schema: StructType, pac
 
 def read_time_slices(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The exported rows under their declared ``schema``, with the ``slice_start`` of the folder that holds each."""
-    rows = read_csv_folders(spark, folder, schema, _SLICE, header=True)
+    rows = _read_slices(spark, folder, schema)
     decoded = {name: decode_text(name) for name in _text_columns(schema)}
     return rows.withColumns({**decoded, "slice_start": F.to_timestamp(_SLICE, _SLICE_FORMAT)}).drop(_SLICE)
 
 
-def read_csv_folders(spark: SparkSession, folder: str, schema: StructType, split_by: str, header: bool) -> DataFrame:
-    """Read CSV files that this library wrote into folders ``split_by=value``. A damaged line is an error."""
-    reader = spark.read.schema(StructType([*schema, StructField(split_by, StringType())]))
+def _read_slices(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The lines as written, with the name of their slice. A damaged line is an error."""
+    reader = spark.read.schema(StructType([*schema, StructField(_SLICE, StringType())]))
     # Left alone, Spark starts a task for each folder just to list it.
     with default_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}):
-        return reader.csv(current(spark, folder), header=header, mode="FAILFAST")
+        return reader.csv(current(spark, folder), header=True, mode="FAILFAST")
 
 
 def _text_columns(schema: StructType) -> list[str]:
