@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.operators.components import unite
 from driftline.storage.scratch import materialize
 
 _NODE = ["rotation", "node"]
@@ -116,7 +117,7 @@ def _link_subtries(budget: _Budget, batches: Iterator[pa.RecordBatch]) -> Iterat
                 ranges += [np.searchsorted(keys, least), np.searchsorted(keys, least | _ONES >> depth, "right") - 1]
             root = np.arange(len(keys))
             for ends in _walk_down(keys, np.array(ranges), budget):
-                _unite(root, ends)
+                unite(root, ends)
             prints = (keys >> np.uint64(rotation) | keys << np.uint64(64 - rotation)).view(np.int64)
             linked = root != np.arange(len(keys))
             yield pa.record_batch({"one": prints[linked], "other": prints[root[linked]]})
@@ -157,11 +158,3 @@ def _shared_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     for shift in (1, 2, 4, 8, 16, 32):
         tail |= tail >> np.uint64(shift)
     return 64 - np.bitwise_count(tail).astype(np.int64)
-
-
-def _unite(root: np.ndarray, ends: np.ndarray) -> None:
-    """Merge the trees that the links join, and leave every entry of ``root`` pointing at its tree's least."""
-    while (ends := ends[:, root[ends[0]] != root[ends[1]]]).size:
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root[:] = root[root]
