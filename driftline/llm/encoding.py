@@ -6,23 +6,26 @@ import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from driftline.llm.batches import offsets_of, pack, run_indices, unpack
+from driftline.llm.batches import byte_class, offsets_of, pack, run_indices, unpack
 from driftline.llm.shipping import broadcast_with_code
 
-# Every call indexes the remembered words anew, which pays off only for a fair amount of text.
+# Every call goes through all remembered words, which pays off only for a fair amount of text.
 ENCODE_BYTES = 4 << 20
-_REMEMBERED_BYTES = 10 << 20
+_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 128
 # A noncharacter, which Unicode sets aside for use inside a program.
 _BREAK = "\ufdd0"
-_PROBE = "One two,  three\nfour \n\n 5 it's  (é) x"
+_SMALL_LETTERS = byte_class(ascii_lowercase.encode())
+_PROBE = "One two,  three.\nfour \n\n 5 it's  (é) x"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,9 +41,9 @@ def broadcast_encoder(spark: SparkSession, path: str) -> Broadcast[WordEncoder]:
 class WordEncoder:
     """Gives the ids that the library gives for whole texts, without added tokens, truncation or padding.
 
-    Tokenizers that split at white space encode a word, with the space before it, alike wherever it stands. So the
-    library sees only the words that this worker has not met yet. A tokenizer that fails a probe for that property
-    is given whole texts.
+    Tokenizers that split at white space and punctuation encode a word, with the space before it, alike wherever it
+    stands. So the library sees only the words that this worker has not met yet. A tokenizer that fails a probe for
+    that property is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -86,14 +89,20 @@ class WordEncoder:
             self._forget_newest_quarter()
         data, offsets = unpack(texts)
         cuts = _word_cuts(data, offsets) if self._splits_at_spaces else offsets
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, pack(data, cuts)]).dictionary_encode()
-        words = coded.dictionary
-        new = [self._encode_words(words[at : at + _WORDS_PER_CALL]) for at in range(known, len(words), _WORDS_PER_CALL)]
+        coded = pack(data, cuts).dictionary_encode()
+        met = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._remember(coded.dictionary.take(new))
+        return places[coded.indices.to_numpy()], np.searchsorted(cuts, offsets)
+
+    def _remember(self, words: pa.BinaryArray) -> None:
+        new = [self._encode_words(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in new)])
         self._offsets = offsets_of(np.concatenate([np.diff(self._offsets), *(lengths for _, lengths in new)]))
-        self._words = words
-        return coded.indices.to_numpy()[known:], np.searchsorted(cuts, offsets)
+        self._words = pa.concat_arrays([self._words, words])
 
     def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words and how many each has: in one call, unless a word holds the break character itself."""
@@ -114,11 +123,13 @@ class WordEncoder:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' offsets, and every space or line feed that follows a character which is surely no white space."""
+    """The texts' offsets, spaces and line feeds after what is surely no white space, and stops after a letter."""
     gaps = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
     # In UTF-8, white space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
     doubtful = (data[gaps - 1] <= ord(" ")) | (data[gaps - 2] == 0xC2) | np.isin(data[gaps - 3], (0xE1, 0xE2, 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps[~doubtful]] = True
     is_cut[offsets] = True
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[marks[_SMALL_LETTERS[data[marks - 1]]]] = True
     return np.flatnonzero(is_cut)

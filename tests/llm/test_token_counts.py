@@ -14,7 +14,7 @@ from driftline.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from driftline.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t\r'sle1.é\u0301\u0323\u00a0\u2003\u3000\x85\x1fİ\u1100\u1161中"]
+FRAGMENTS = [*" \n\t\r'sle1.,é\u0301\u0323\u00a0\u2003\u3000\x85\x1fİ\u1100\u1161中"]
 FRAGMENTS += ["<|endoftext|>", "'ll", "  ", "word", "\ufdd0"]
 
 
