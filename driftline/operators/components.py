@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.operators.salting import join_salted, salt_of, salts_in_use
 from driftline.storage.scratch import Passes
 
 
@@ -42,8 +43,10 @@ def _all_stars(edges: DataFrame) -> bool:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    # An aggregate and a join, unlike a window function, let Spark split the edges of a hub.
-    return edges.join(edges.groupBy("node").agg(F.min("parent").alias("least")), "node")
+    # An aggregate and a salted join, unlike a window function, spread the edges of a hub over many tasks.
+    salt = salt_of("parent")
+    least = edges.groupBy("node").agg(F.min("parent").alias("least"), salts_in_use(salt))
+    return join_salted(edges, least, "node", salt)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
