@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.numeric import TOLERANCE
@@ -16,6 +16,7 @@ _PAIR = ["symbol_a", "symbol_b"]
 
 # Symbols share a flag if they are flagged in the same event.
 _EVENT = ["sector", "window_end", "rises"]
+_COUPLE = ["earlier", "later"]
 
 
 def anomaly_clusters(windows: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -30,7 +31,12 @@ def anomaly_clusters(windows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def coincidence_links(
-    windows: DataFrame, watchlist: DataFrame, min_shared: int = 2, min_share: float = 0.1, crowded: int = 128
+    windows: DataFrame,
+    watchlist: DataFrame,
+    min_shared: int = 2,
+    min_share: float = 0.1,
+    crowded: int = 128,
+    rare: int = 12,
 ) -> DataFrame:
     """Pairs of symbols in one sector that are repeatedly flagged in the same window and direction.
 
@@ -39,7 +45,8 @@ def coincidence_links(
     Each symbol looks for partners among those with more flags. One that needs ``n`` shared flags can leave ``n - 1``
     of its own out of the search and still meet every true partner (prefix filtering; Chaudhuri et al., 2006). It
     leaves out events of more than ``crowded`` symbols, and checks them only against the partners found. A sector-wide
-    event thus pairs nobody by itself, and the result is exact.
+    event thus pairs nobody by itself. Two symbols with at most ``rare`` flags each meet only on a couple of events
+    that both have, which spares all those that coincide just once. The result is exact.
     """
     check_positive(crowded=crowded)
     flags = materialize(
@@ -52,10 +59,26 @@ def coincidence_links(
     crowds = flags.groupBy(*_EVENT).agg(F.count("*").alias("crowd"))
     sized = materialize(flags.join(totals.where(F.col("flag_count") >= min_shared), "symbol").join(crowds, _EVENT))
 
-    seekers = sized.withColumnsRenamed({"symbol": "symbol_a", "flag_count": "count_a"})
-    partners = sized.drop("needed").withColumnsRenamed({"symbol": "symbol_b", "flag_count": "count_b"})
+    is_rare = F.col("flag_count") <= (rare if min_shared > 1 else 0)
+    return _links_by_couples(sized.where(is_rare), crowded).union(_links_by_events(sized, ~is_rare, crowded))
+
+
+def _links_by_couples(flags: DataFrame, crowded: int) -> DataFrame:
+    """Links among symbols with few flags. Those that share n events share n(n - 1) / 2 couples of them."""
+    owners = flags.groupBy("symbol", "flag_count", "needed").agg(F.collect_list(F.struct(*_EVENT)).alias("events"))
+    couples = owners.withColumn("earlier", F.explode("events")).withColumn("later", F.explode("events"))
+    couples = couples.where(F.col("earlier") < F.col("later")).drop("events")
+    crowds = couples.groupBy(*_COUPLE).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    shared = couples.join(crowds, _COUPLE)
+    met = _meetings(_as_seekers(shared), _as_partners(shared), _COUPLE, crowded)
+    return met.where(2 * F.col("shared") >= F.col("needed") * (F.col("needed") - 1)).select(*_PAIR)
+
+
+def _links_by_events(flags: DataFrame, is_partner: Column, crowded: int) -> DataFrame:
+    """Links from any symbol to a partner with more flags."""
+    seekers, partners = _as_seekers(flags), _as_partners(flags.where(is_partner))
     left_out = _most_crowded(seekers.where(F.col("crowd") > crowded))
-    found = _meetings(seekers.join(left_out, ["symbol_a", *_EVENT], "left_anti"), partners, crowded)
+    found = _meetings(seekers.join(left_out, ["symbol_a", *_EVENT], "left_anti"), partners, _EVENT, crowded)
     also_shared = (
         found.join(left_out, "symbol_a")
         .join(partners, ["symbol_b", *_EVENT], "left_semi")
@@ -65,15 +88,23 @@ def coincidence_links(
     return counted.where(F.col("shared") >= F.col("needed")).select(*_PAIR)
 
 
+def _as_seekers(flags: DataFrame) -> DataFrame:
+    return flags.withColumnsRenamed({"symbol": "symbol_a", "flag_count": "count_a"})
+
+
+def _as_partners(flags: DataFrame) -> DataFrame:
+    return flags.drop("needed").withColumnsRenamed({"symbol": "symbol_b", "flag_count": "count_b"})
+
+
 def _most_crowded(seekers: DataFrame) -> DataFrame:
     """As many of each seeker's events as it can leave out of the search, the most widely shared first."""
     place = F.row_number().over(Window.partitionBy("symbol_a").orderBy(F.desc("crowd"), "window_end"))
     return seekers.withColumn("place", place).where(F.col("place") < F.col("needed")).select("symbol_a", *_EVENT)
 
 
-def _meetings(seekers: DataFrame, partners: DataFrame, crowded: int) -> DataFrame:
-    """How often each seeker meets each partner. The seekers of a crowded event are salted over several tasks."""
-    salts, meeting = F.ceil(F.col("crowd") / crowded), [*_EVENT, "salt"]
+def _meetings(seekers: DataFrame, partners: DataFrame, key: list[str], crowded: int) -> DataFrame:
+    """How often each seeker meets each partner. The seekers of a crowded key are salted over several tasks."""
+    salts, meeting = F.ceil(F.col("crowd") / crowded), [*key, "salt"]
     salted = seekers.withColumn("salt", F.pmod(F.xxhash64("symbol_a"), salts))
     return (
         salted.repartition(task_count(seekers.sparkSession), *meeting)

@@ -34,8 +34,8 @@ def test_components_of_a_graph_that_no_batch_sees_whole(spark):
     assert found == dict.fromkeys(chain, "c000") | dict.fromkeys(star, "hub") | {"x": "x", "y": "x"}
 
 
-@pytest.mark.parametrize("crowded", [1, 8, 1000])
-def test_leaving_crowded_events_out_of_the_search_loses_no_link(spark, crowded):
+@pytest.mark.parametrize(("crowded", "rare", "min_shared"), [(1, 0, 2), (8, 12, 2), (1, 100, 2), (1000, 12, 1)])
+def test_no_shortcut_in_the_search_loses_a_link(spark, crowded, rare, min_shared):
     chance = random.Random(2)
     events = [(minute, side) for minute in range(1, 50) for side in (-3.0, 3.0)]
     sizes = [0, 1, 5, 29, 30, 45]
@@ -48,10 +48,10 @@ def test_leaving_crowded_events_out_of_the_search_loses_no_link(spark, crowded):
     ]
     windows = frame(spark, rows, "symbol string, window_end timestamp, z_score double, is_z_anomaly boolean")
     watchlist = frame(spark, [{"symbol": symbol, "sector": sector} for symbol, sector in sectors.items()], WATCHLIST)
-    found = tuples(coincidence_links(windows, watchlist, crowded=crowded), "symbol_a", "symbol_b")
+    found = tuples(coincidence_links(windows, watchlist, min_shared, crowded=crowded, rare=rare), "symbol_a", "symbol_b")
 
     def linked(a, b):
         shared, fewer = len(flags[a] & flags[b]), min(len(flags[a]), len(flags[b]))
-        return sectors[a] and sectors[a] == sectors[b] and shared >= 2 and 10 * shared >= fewer
+        return sectors[a] and sectors[a] == sectors[b] and shared >= min_shared and 10 * shared >= fewer
 
     assert sorted(tuple(sorted(pair)) for pair in found) == [pair for pair in combinations(flags, 2) if linked(*pair)]
