@@ -105,7 +105,8 @@ def exports_to_suggestions(
     write_feed(newest_closes(read_raw_bars(spark, exports)), feed)
 
     bars = materialize(read_feed(spark, feed).select(*FINAL_BARS.columns))
-    coverage = bars.groupBy("symbol").agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts"))
+    # Spark splits a dominant symbol's share of a join with a stored table, but not of one with an aggregate.
+    coverage = materialize(bars.groupBy("symbol").agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts")))
     windows = detect_combined(bars, FINAL_BARS, settings).join(coverage, "symbol")
     write_results(windows.where(micros_between("window_end", "last_ts") >= settings.delay_micros), results)
 

@@ -1,7 +1,7 @@
 """Each symbol's normal behaviour, learned from final bars, and how far a bar departs from it.
 
 All three models are a handful of moments per symbol. They are fitted by aggregation, which combines within each
-task first, and applied by a join.
+task first, and applied by a join. Spark cannot split a skewed join with an aggregate, so those joins are salted.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from driftline.functions.numeric import correlation, exceeds, is_non_negative, i
 from driftline.operators.blocks import look_back
 from driftline.operators.cleaning import having
 from driftline.operators.returns import close_before
+from driftline.operators.salting import join_salted, salt_of, salts_in_use
 from driftline.settings import DAY, DEFAULTS, FINAL_BARS, MINUTE
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
@@ -64,23 +65,25 @@ def autoregressive_residuals(bars: DataFrame, min_cases: int = 30, threshold: fl
         return {"y": log_ratio("close", previous), "x": log_ratio(previous, close_before(by_time, 2))}
 
     cases = having(look_back(bars, FINAL_BARS, 2 * MINUTE, returns), "x", "y")
-    held_out = F.col("ts") >= bars.agg(floor_time(F.max("ts"), DAY)).scalar()
+    cases = cases.withColumn("held_out", F.col("ts") >= bars.agg(floor_time(F.max("ts"), DAY)).scalar())
+    salt = salt_of("ts")
     slope = F.regr_slope("y", "x")
     unexplained = F.greatest(F.var_pop("y") - slope * F.covar_pop("y", "x"), F.lit(0.0))
     models = (
-        cases.where(~held_out)
+        cases.withColumns({name: F.when(~F.col("held_out"), F.col(name)) for name in ("x", "y")})
         .groupBy("symbol")
         .agg(
             F.regr_intercept("y", "x").alias("intercept"),
             slope.alias("slope"),
             F.sqrt(unexplained).alias("usual_residual"),
-            ((F.count("*") >= min_cases) & varies("x")).alias("fitted"),
+            ((F.count("x") >= min_cases) & varies("x")).alias("fitted"),
+            salts_in_use(F.when(F.col("held_out"), salt)),
         )
         .where("fitted")
     )
     residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
     surprise = exceeds(F.abs(residual), threshold * F.col("usual_residual"))
-    scored = cases.where(held_out).join(models, "symbol")
+    scored = join_salted(cases.where("held_out"), models, "symbol", salt)
     return scored.select("symbol", "ts", "intercept", "slope", residual.alias("residual"), surprise.alias("is_anomaly"))
 
 
@@ -90,7 +93,7 @@ def multivariate_outliers(bars: DataFrame, min_bars: int = 30, limit: float = OU
     complete = is_positive("open") & is_positive("high") & is_positive("low") & is_non_negative("volume")
     points = bars.where(complete).select("symbol", "ts", *(value.alias(name) for name, value in features.items()))
 
-    pairs = list(combinations(features, 2))
+    pairs, salt = list(combinations(features, 2)), salt_of("ts")
     ab, ac, bc = (F.col(f"{one}_{other}") for one, other in pairs)
     determinant = 1 + 2 * ab * ac * bc - ab * ab - ac * ac - bc * bc
     models = (
@@ -100,6 +103,7 @@ def multivariate_outliers(bars: DataFrame, min_bars: int = 30, limit: float = OU
             *(F.avg(name).alias(f"{name}_mean") for name in features),
             *(F.stddev_samp(name).alias(f"{name}_stddev") for name in features),
             *(correlation(one, other).alias(f"{one}_{other}") for one, other in pairs),
+            salts_in_use(salt),
         )
         .where(F.col("fitted") & ~exceeds(_MIN_DETERMINANT, determinant))
     )
@@ -109,5 +113,5 @@ def multivariate_outliers(bars: DataFrame, min_bars: int = 30, limit: float = OU
     own = a * a * (1 - bc * bc) + b * b * (1 - ac * ac) + c * c * (1 - ab * ab)
     mixed = a * b * (ac * bc - ab) + a * c * (ab * bc - ac) + b * c * (ab * ac - bc)
     distance = (own + 2 * mixed) / determinant
-    scored = points.join(models, "symbol").select("symbol", "ts", distance.alias("outlier_score"))
+    scored = join_salted(points, models, "symbol", salt).select("symbol", "ts", distance.alias("outlier_score"))
     return scored.withColumn("is_outlier", exceeds("outlier_score", limit))

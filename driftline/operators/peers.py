@@ -10,6 +10,7 @@ from driftline.functions.indicators import z_anomaly, z_score
 from driftline.functions.numeric import correlation, varies
 from driftline.operators.cleaning import having
 from driftline.operators.returns import minute_returns
+from driftline.operators.salting import join_salted, salt_of, salts_in_use
 from driftline.session import task_count
 from driftline.settings import DEFAULTS, check_positive
 from driftline.storage.scratch import materialize
@@ -72,6 +73,7 @@ def sector_adjusted_moves(bars: DataFrame, watchlist: DataFrame, threshold: floa
     moves = returns.join(totals.where(F.col("symbols") > 1), ["sector", "ts"]).select(
         "symbol", "ts", own, others.alias("sector_return"), (own - others).alias("own_return")
     )
-    usual = moves.groupBy("symbol").agg(F.avg("own_return").alias("mean"), F.stddev_samp("own_return").alias("stddev"))
-    scored = moves.join(usual, "symbol").withColumn("z_score", z_score("own_return", "mean", "stddev"))
+    salt, moments = salt_of("ts"), (F.avg("own_return").alias("mean"), F.stddev_samp("own_return").alias("stddev"))
+    usual = moves.groupBy("symbol").agg(*moments, salts_in_use(salt))
+    scored = join_salted(moves, usual, "symbol", salt).withColumn("z_score", z_score("own_return", "mean", "stddev"))
     return scored.select(*moves.columns, "z_score", z_anomaly("z_score", threshold).alias("is_anomaly"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftline import session
+from driftline.models.baselines import multivariate_outliers, score_moves
 from driftline.operators import blocks, profiles
 from driftline.operators.bars import ohlcv_bars
 from driftline.operators.detectors import detect_combined, detect_zscore
@@ -114,14 +115,31 @@ def test_one_busy_minute_is_matched_with_its_bar_by_several_tasks(spark):
         assert largest_share(ticks_outside_bar(ticks, frame(spark, [bar(1, 0, 10)], BAR), salts=16), F.lit(1)) < 0.4
 
 
-def test_a_lookup_too_large_to_broadcast_splits_the_dominant_symbol(spark, lopsided):
-    bars = lopsided.withColumns(dict.fromkeys(("open", "high", "low", "close", "volume"), F.col("price")))
+@pytest.fixture(scope="module")
+def lopsided_bars(lopsided):
+    measures = {"open": 100 + F.rand(2), "high": 101 + F.rand(3), "low": F.lit(99.0), "volume": 1000 * F.rand(4)}
+    return lopsided.withColumns(measures).withColumnsRenamed({"tick_id": "bar_id", "price": "close"})
+
+
+@pytest.mark.parametrize("lookup", ["verdicts", "bars", "scores"])
+def test_a_lookup_too_large_to_broadcast_splits_the_dominant_symbol(spark, lopsided, lopsided_bars, lookup):
+    symbols = spark.range(500).selectExpr("IF(id = 0, 'HOT', string(id)) AS symbol", "0D mean_move", "1D stddev_move")
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with default_conf(spark, scaled_down):
-        judged = with_bar_verdict(bars, spark.range(500).selectExpr("string(id) AS symbol"))
-        judged.toArrow()
-    assert "skew=true" in final_plan(judged)
+    with temporary_conf(spark, scaled_down):
+        result = {
+            "verdicts": with_bar_verdict(lopsided_bars, symbols),
+            "bars": ohlcv_bars(lopsided.withColumn("shares", F.lit(1)), period=None, symbols=symbols),
+            "scores": score_moves(lopsided_bars, symbols),
+        }[lookup]
+        result.toArrow()
+    assert "skew=true" in final_plan(result)
+
+
+def test_a_dominant_symbol_meets_its_own_model_in_all_tasks(spark, lopsided_bars):
+    with temporary_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(multivariate_outliers(lopsided_bars), F.lit(1)) < 0.25
