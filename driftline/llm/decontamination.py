@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from driftline.llm.batches import text_slices
 from driftline.llm.benchmark_index import BenchmarkIndex, MatchRules, normalized_words
-from driftline.llm.documents import from_text, or_empty, texts_of
+from driftline.llm.documents import MAX_BROADCAST_IDS, from_text, join_verdicts, or_empty, texts_of
 from driftline.llm.shipping import broadcast_with_code
 from driftline.storage.scratch import materialize
 
@@ -21,6 +22,10 @@ BLOCK_WORDS = 500_000
 
 _MATCHES = "doc_id long, text_hash long, item_id long, edits long, first_word long, n_words long"
 _SEARCH_BYTES = 4 << 20
+_ITEMS_AT_ONCE = 256
+
+# The ids and texts of some of the benchmark's items.
+type _Block = tuple[pa.Array, pa.Array]
 
 
 def find_benchmark_items(
@@ -33,17 +38,15 @@ def find_benchmark_items(
     hashed by sampling, unless counting shared word runs already proves them too far from all items. Every collision is
     verified by exact edit distance, so there are no false matches.
 
-    The texts are never shuffled. The benchmark is broadcast in blocks of about ``block_words`` words, each of which
-    takes one pass over the documents.
+    The texts are never shuffled. The benchmark is broadcast in blocks of about ``block_words`` words. Each takes one
+    pass over the documents and is freed before the next is read, so memory does not grow with the benchmark.
 
     Null and empty texts and items match nothing. Of equally close copies the first counts. Repeated documents and
     items give one row, null ids are kept, other columns are ignored, and an empty table on either side gives no rows.
     """
-    spark = docs.sparkSession
-    matches = spark.createDataFrame([], _MATCHES).limit(0)
-    for item_ids, items in _blocks(benchmark, rules.min_words, block_words):
-        block = broadcast_with_code(spark, (item_ids, BenchmarkIndex(items, rules)))
-        matches = matches.union(texts_of(docs).mapInArrow(partial(_search, block), _MATCHES))
+    none = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
+    blocks = _blocks(benchmark, rules.min_words, block_words)
+    matches = reduce(DataFrame.union, (_find_block(docs, block, rules) for block in blocks), none)
     closest = F.min(F.struct("edits", "first_word", "n_words")).alias("closest")
     pair = ["doc_id", "text_hash", "item_id"]
     return materialize(matches.groupBy(*pair).agg(closest).select(*pair, "closest.*"))
@@ -59,24 +62,42 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     return joined.select("doc.doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "least_edits")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_benchmark_items` finds no item. Nothing is shuffled."""
-    for _, items in _blocks(benchmark, rules.min_words, BLOCK_WORDS):
-        index = broadcast_with_code(docs.sparkSession, BenchmarkIndex(items, rules))
-        docs = docs.where(from_text(partial(_is_clean, index), "boolean", _SEARCH_BYTES))
-    return docs
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules(), block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """The rows, with all their columns, in which :func:`find_benchmark_items` finds no item.
+
+    The first block is a filter, which shuffles nothing. More filters would each keep a Python worker and an index in
+    every task, so further blocks are searched one by one beforehand, and only the ids that they find are joined.
+    """
+    blocks = _blocks(benchmark, rules.min_words, block_words)
+    if (first := next(blocks, None)) is None:
+        return docs
+    if further := [_find_block(docs, block, rules) for block in blocks]:
+        found = materialize(reduce(DataFrame.union, further).select("doc_id", "text_hash").distinct())
+        docs = join_verdicts(docs, found, "left_anti", few=found.count() <= MAX_BROADCAST_IDS)
+    index = broadcast_with_code(docs.sparkSession, BenchmarkIndex(first[1], rules))
+    return docs.where(from_text(partial(_is_clean, index), "boolean", _SEARCH_BYTES))
+
+
+def _find_block(docs: DataFrame, block: _Block, rules: MatchRules) -> DataFrame:
+    """Store the copies of one block's items, so that nothing needs its index any more."""
+    item_ids, items = block
+    shipped = broadcast_with_code(docs.sparkSession, (item_ids, BenchmarkIndex(items, rules)))
+    try:
+        return materialize(texts_of(docs).mapInArrow(partial(_search, shipped), _MATCHES))
+    finally:
+        shipped.destroy()
 
 
 def _is_clean(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> pa.Array:
     return pa.array(np.isin(np.arange(len(texts)), [text for text, *_ in index.value.search(texts)], invert=True))
 
 
-def _blocks(benchmark: DataFrame, min_words: int, block_words: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The ids and texts of the items that are long enough to match, a block at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
+def _blocks(benchmark: DataFrame, min_words: int, block_words: int) -> Iterator[_Block]:
+    """The distinct items that are long enough to match, a block at a time."""
     item_ids, texts, held = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        size = len(normalized_words(pa.array([text]))[0])
+    for item_id, text, size in _sized_items(benchmark):
         if size < min_words:
             continue
         if texts and held + size > block_words:
@@ -89,6 +110,14 @@ def _blocks(benchmark: DataFrame, min_words: int, block_words: int) -> Iterator[
         yield pa.array(item_ids, pa.int64()), pa.array(texts)
 
 
+def _sized_items(benchmark: DataFrame) -> Iterator[tuple[int | None, str, int]]:
+    """Each distinct item's id, text and number of words, fetched a partition at a time."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
+    for rows in batched(items.distinct().toLocalIterator(), _ITEMS_AT_ONCE):
+        item_ids, texts = zip(*rows)
+        yield from zip(item_ids, texts, np.diff(normalized_words(pa.array(texts))[1]))
+
+
 def _search(
     block: Broadcast[tuple[pa.Array, BenchmarkIndex]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from driftline.llm.batches import text_slices
-from driftline.llm.documents import join_verdicts, texts_of
+from driftline.llm.documents import MAX_BROADCAST_IDS, join_verdicts, texts_of
 from driftline.llm.hamming_trie import spanning_links
 from driftline.operators.components import connected_components
 from driftline.operators.salting import join_salted, salt_of, salts_in_use
 from driftline.storage.scratch import materialize
 
-# Up to this many documents to drop, of sixteen bytes each, are broadcast. For more, the texts are shuffled.
-MAX_BROADCAST_IDS = 1_000_000
-
 _SEED = 42
 
 

@@ -6,10 +6,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from driftline.llm import decontamination
 from driftline.llm.benchmark_index import BenchmarkIndex, MatchRules, normalized_words
 from driftline.llm.cgk import CgkHasher, closest_stretch
 from driftline.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
 from tests.llm.corpus import assert_keeps_columns, bag, documents, odd_rows, prose
+from tests.plan_text import count_steps
 from tests.rows import frame
 
 # Benchmark items, all made up for the test.
@@ -92,6 +94,17 @@ def test_copies_are_found_anywhere_in_odd_tables_whatever_the_blocks(spark):
     assert_keeps_columns(kept, docs)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_a_benchmark_of_many_blocks_leaves_one_index_in_the_plan(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_IDS", max_broadcast)
+    clean = [(1, prose(1)), *odd_rows()]
+    docs = documents(spark, [*enumerate(ITEMS[:3]), *((None, item) for item in ITEMS[:3]), *clean])
+    kept = drop_contaminated(docs, benchmark(spark, enumerate(ITEMS[:3])), block_words=1)
+    assert count_steps(kept, "ArrowEvalPython") == 1
+    assert bag(kept, "doc_id", "text") == Counter(clean)
+    assert_keeps_columns(kept, docs)
+
+
 def test_an_empty_side_gives_no_match(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, enumerate(ITEMS))).collect() == []
     assert drop_contaminated(documents(spark, enumerate(ITEMS)), benchmark(spark, [])).count() == len(ITEMS)
