@@ -26,6 +26,9 @@ class CoTraining:
     The fit uses a sample of at most ``max_labelled`` labelled documents. In each of ``rounds``, both views score all
     unlabelled documents, and each hands the other a sample of at most ``per_round`` of those whose class it gives a
     calibrated probability of ``confidence`` or more. These bounds are all that the fit holds in memory.
+
+    A view must also reach that confidence from even odds. Where most documents are good, one that knows next to
+    nothing would otherwise be sure of them all, and teach the other that the bad ones are good too.
     """
 
     max_labelled: int = 20_000
@@ -111,7 +114,8 @@ def co_train(views: DataFrame, settings: CoTraining = CoTraining()) -> QualityMo
         scored = fit().with_log_odds(views.where(F.col("label").isNull()))
         for teacher, pupil in zip(VIEWS, reversed(VIEWS)):
             odds = F.col(f"{teacher}_odds")
-            sure = scored.where(_probability(F.abs(odds)) >= settings.confidence)
+            evidence = F.signum(odds) * (odds - prior)
+            sure = scored.where(_probability(F.least(F.abs(odds), evidence)) >= settings.confidence)
             handed = _sample(sure.withColumn("label", (odds > 0).cast("int")), settings.per_round, seed)
             if len(handed):
                 lessons[pupil].append(_examples(handed, pupil))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
@@ -17,24 +18,28 @@ from driftline.llm.text_stats import COUNTS_SCHEMA, TextProfile, text_statistics
 _WORD_BUCKETS = 128
 _TAG_BUCKETS = 128
 _PRINTABLE = slice(0x21, 0x7F)
+_VARIETY = "n_distinct long, n_doubled long"
 
 
 def document_views(docs: DataFrame) -> DataFrame:
     """Give each document ``doc_id``, ``text_hash`` and the structs ``content`` and ``metadata``.
 
-    The content view has the text's statistics and the frequencies of its characters and hashed words. The metadata
-    view never looks at wording: it has the page's ``source`` and ``lang``, its size and the length of its lines.
+    The content view has the text's statistics, how varied its words are, and the frequencies of its characters and
+    hashed words. The metadata view never looks at wording: it has the page's ``source`` and ``lang``, its size and the
+    length of its lines.
     """
     tags = F.array(*(F.xxhash64(F.lit(len(names)), *names) for names in (["source"], ["lang"], ["source", "lang"])))
-    schema = f"doc_id long, text_hash long, tags array<long>, frequencies binary, {COUNTS_SCHEMA}"
+    schema = f"doc_id long, text_hash long, tags array<long>, frequencies binary, {_VARIETY}, {COUNTS_SCHEMA}"
     described = texts_of(docs, tags.alias("tags")).mapInArrow(_describe, schema)
     size, line_length = F.log1p("word_chars"), F.log1p(F.col("word_chars") / F.greatest("n_lines", F.lit(1)))
     # Classes of size let a linear model single out the very short and the very long.
     classes = (F.xxhash64(F.lit(name), F.floor(2 * value)) for name, value in (("size", size), ("line", line_length)))
+    variety = F.log(F.col("n_distinct") + 2) / F.log(F.col("n_words") + 2)
+    doubled = F.sqrt(F.col("n_doubled") / F.greatest("n_words", F.lit(1)))
     return described.select(
         "doc_id",
         "text_hash",
-        F.struct(_numbers(*text_statistics().values()), "frequencies").alias("content"),
+        F.struct(_numbers(*text_statistics().values(), variety, doubled), "frequencies").alias("content"),
         F.struct(_numbers(size, line_length), F.concat("tags", F.array(*classes)).alias("tags")).alias("metadata"),
     )
 
@@ -75,4 +80,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = np.round(255 * np.sqrt(shares)).astype(np.uint8)
         frequencies = pack(levels.ravel(), np.arange(len(batch) + 1) * levels.shape[1])
         kept = {name: batch[name] for name in ("doc_id", "text_hash", "tags")}
-        yield pa.record_batch(kept | {"frequencies": frequencies} | profile.counts())
+        yield pa.record_batch(kept | {"frequencies": frequencies} | _variety(profile) | profile.counts())
+
+
+def _variety(profile: TextProfile) -> dict[str, np.ndarray]:
+    """How many different words each text has, and how many of its words equal the one before."""
+    words = profile.word_owners << 32 | profile.words.indices.to_numpy()
+    chosen = {"n_distinct": pc.unique(words).to_numpy(), "n_doubled": words[1:][words[1:] == words[:-1]]}
+    return {name: np.bincount(some >> 32, minlength=len(profile.texts)) for name, some in chosen.items()}

@@ -42,6 +42,16 @@ def test_the_views_teach_each_other_what_no_label_shows(spark):
     assert ((after.score - truth) ** 2).mean() < 0.01
 
 
+def test_a_view_that_knows_only_the_base_rate_teaches_nothing(spark):
+    good = {doc_id: doc_id % 16 > 0 for doc_id in range(N_DOCS)}
+    # Made-up damage that leaves the size and the lines of a page as they are.
+    rows = [(doc_id, prose(doc_id) if good[doc_id] else prose(doc_id).upper(), "en", "site") for doc_id in good]
+    labels = labels_of(spark, [(doc_id, int(good[doc_id])) for doc_id in range(600)])
+    views = materialize(with_labels(document_views(documents(spark, rows)), labels))
+    taught = co_train(views, CoTraining(rounds=1, per_round=200)).taught
+    assert taught["content"] == 0 < taught["metadata"]
+
+
 def test_every_odd_row_gets_a_score(spark):
     rows = [*map(page, range(120)), *odd_rows()]
     labels = [*((doc_id, int(is_good(doc_id))) for doc_id in range(100)), (1, 0), (2, None), (None, 1), (77_777, 0)]

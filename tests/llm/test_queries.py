@@ -9,8 +9,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from driftline.llm import queries
+from driftline.llm.cotraining import score_quality
 from driftline.llm.encoding import tokenizer_file
-from driftline.sources.tables import table_path
+from driftline.sources.tables import load_table, table_path
 from tests.comparing import assert_same_rows
 
 
@@ -44,6 +45,16 @@ def test_quality_counts_equal_their_sql_and_verdicts_agree_with_the_labels(spark
     assert sum(agree) >= 0.99 * len(agree)
 
 
+def test_the_classifier_is_right_about_labels_that_it_has_not_seen(spark, data_dir):
+    shown = load_table(spark, data_dir, "labels").where("doc_id % 3 > 0")
+    scored = score_quality(load_table(spark, data_dir, "documents"), shown).collect()
+    good = column_by_id(data_dir, "labels", "quality")
+    held_out = [row for row in scored if row.doc_id in good and row.doc_id % 3 == 0]
+    for quality, least_share in ((1, 0.95), (0, 0.8)):
+        agree = [row.kept == quality for row in held_out if good[row.doc_id] == quality]
+        assert sum(agree) >= least_share * len(agree) > 0
+
+
 def test_token_counts_equal_the_library(spark, data_dir, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER))
     counts = {doc_id: len(tokenizer.encode(text, add_special_tokens=False)) for doc_id, text in texts.items()}
