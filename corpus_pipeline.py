@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.llm.decontamination import drop_contaminated
+from driftline.llm.decontamination import drop_contaminated, with_item_lines
 from driftline.llm.encoding import tokenizer_file
 from driftline.llm.line_dedup import drop_common_lines
 from driftline.llm.packing import assemble_sequences, pack_documents
@@ -44,8 +44,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's benchmark, or what line dedup has left of one."""
+    return drop_contaminated(docs, with_item_lines(load_table(spark, sf_dir, "benchmark")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import batched
@@ -9,7 +10,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm.batches import text_slices
@@ -80,6 +81,30 @@ def drop_contaminated(
     return docs.where(from_text(partial(_is_clean, index), "boolean", _SEARCH_BYTES))
 
 
+def with_item_lines(benchmark: DataFrame, rules: MatchRules = MatchRules(), min_chars: int = 20) -> DataFrame:
+    """``item_id`` and ``text`` of all items, and under the same ids the excerpts that can outlast line dedup.
+
+    Line dedup takes the shared lines of at least ``min_chars`` characters out of a widely quoted item, after which the
+    whole no longer matches. So each line becomes an item too. The outer lines stay where they run on into a document's
+    own text, and may be too short one by one, so they also make an item together with the short lines between them.
+    Excerpts of fewer than ``rules.min_words`` words occur by chance and are left out.
+    """
+    items = benchmark.select("item_id", F.make_valid_utf8(or_empty("text")).alias("text"))
+    split = items.select("item_id", F.split("text", "\n").alias("lines")).where(F.size("lines") > 1)
+
+    def stays(line: Column, position: Column) -> Column:
+        is_short = F.length(F.btrim(line, F.lit(string.whitespace))) < min_chars
+        return (position == 0) | (position == F.size("lines") - 1) | is_short
+
+    remains = F.array_join(F.filter("lines", stays), "\n")
+    excerpts = split.select("item_id", F.explode(F.array_append("lines", remains)).alias("text"))
+    return items.union(excerpts.where(from_text(_count_words, "long") >= rules.min_words))
+
+
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array(np.diff(normalized_words(texts)[1]))
+
+
 def _find_block(docs: DataFrame, block: _Block, rules: MatchRules) -> DataFrame:
     """Store the copies of one block's items, so that nothing needs its index any more."""
     item_ids, items = block

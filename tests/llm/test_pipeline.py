@@ -40,6 +40,23 @@ def test_each_stage_takes_effect_and_the_survivors_are_packed(spark, corpus_dir,
     assert packed.where("start = 0").count() == len(survivors) == len({row.text for row in survivors})
 
 
+@pytest.mark.parametrize("line_words", [(13, 25, 10), (4, 25, 12), (6, 25, 1, 1, 1, 6)])
+def test_an_item_is_found_after_line_dedup_took_its_inner_lines(spark, tmp_path, line_words):
+    # The item and the documents that quote it are made up for the test.
+    lines = [prose(910 + number, size) for number, size in enumerate(line_words)]
+    item = "\n".join(lines)
+    benchmark = frame(spark, [{"item_id": 0, "text": item}], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    quoting = [(doc_id, f"{prose(doc_id)} {item} {prose(100 + doc_id)}") for doc_id in range(3)]
+    few_words = " ".join(item.split()[:4])
+    docs = documents(spark, [*quoting, (3, prose(3)), (4, f"{prose(4)} {few_words}")])
+
+    deduplicated = materialize(corpus_pipeline.line_dedup(spark, docs, str(tmp_path)))
+    assert [row.doc_id for row in deduplicated.collect() if lines[1] in row.text] == [2]
+    kept = corpus_pipeline.decontamination(spark, deduplicated, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [3, 4]
+
+
 def test_no_documents_pass_through_all_stages(spark, corpus_dir):
     docs = documents(spark, [])
     for _, stage in corpus_pipeline.STAGES:
