@@ -12,35 +12,36 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh32_intdigest
 
-from driftline.llm.batches import byte_class, owners_of, run_indices, split_words
+from driftline.llm.batches import byte_class, offsets_of, owners_of, run_indices, split_words
 from driftline.llm.cgk import CgkHasher, closest_stretch
 
 _SEPARATORS = ~byte_class([*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)])
 _IDEOGRAPH_OR_WIDE_SEPARATOR = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7f\pL\pN\pM]"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOLS_AT_ONCE = 1 << 18
+# The walks needed for a given recall grow steeply with the edits, so longer items are hashed in parts.
+_PART_WORDS = 128
 
 
 @dataclass(frozen=True)
 class MatchRules:
     """When a stretch of a text counts as a copy of an item.
 
-    It may differ by as many inserted, deleted or replaced words as ``edit_share`` of the item's, up to ``max_edits``.
+    It may differ by as many inserted, deleted or replaced words as ``edit_share`` of the item's, however long it is.
     ``recall`` is the share of copies with that many edits to be found; closer ones are found more surely, and exact
     ones always. Items of fewer than ``min_words`` words occur by chance, so they match nothing.
     """
 
     edit_share: float = 0.2
-    max_edits: int = 32
     recall: float = 0.99
     min_words: int = 8
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share < 0.5 and 0 < self.recall < 1 and self.max_edits >= 0 and self.min_words > 0):
+        if not (0 <= self.edit_share < 0.5 and 0 < self.recall < 1 and self.min_words > 0):
             raise ValueError(f"unusable {self}")
 
     def edits(self, size: int | np.ndarray) -> np.ndarray:
-        return np.minimum(np.floor(size * self.edit_share + 1e-9), self.max_edits).astype(np.int64)
+        return np.floor(size * self.edit_share + 1e-9).astype(np.int64)
 
 
 def normalized_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -50,7 +51,11 @@ def normalized_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 
 
 class BenchmarkIndex:
-    """The words and hash keys of items that all have at least ``rules.min_words`` words."""
+    """The words and hash keys of items that all have at least ``rules.min_words`` words.
+
+    A long item is cut into parts of nearly equal size, and a short one is its own only part. A copy within the share
+    of edits has some part within that share too, so the parts lead to every copy, which is then verified as a whole.
+    """
 
     def __init__(self, items: pa.Array, rules: MatchRules) -> None:
         words, self._offsets = normalized_words(items)
@@ -58,17 +63,19 @@ class BenchmarkIndex:
         self._rules, self._vocabulary, self._codes = rules, coded.dictionary, coded.indices.to_numpy()
         # The last symbol stands for all words that no item has. Symbols are odd, so none is taken for padding.
         self._symbols = np.array([xxh32_intdigest(word) | 1 for word in [*self._vocabulary.tolist(), b""]], np.uint32)
-        symbols, sizes = self._symbols[self._codes], np.diff(self._offsets)
+        symbols = self._symbols[self._codes]
+        self._part_items, self._part_places, sizes = _parts(np.diff(self._offsets))
+        starts = self._offsets[self._part_items] + self._part_places
 
         self._gram = next(gram for gram in (3, 2, 1) if (self._grams_left(sizes, gram) > 0).all())
-        grams = _gram_hashes(symbols, self._gram)[run_indices(self._offsets[:-1], sizes - self._gram + 1)]
+        grams = _gram_hashes(symbols, self._gram)[run_indices(starts, sizes - self._gram + 1)]
         self._sizes_by_gram = _Postings(grams, np.repeat(sizes, sizes - self._gram + 1))
 
         # Sizes within a quarter of each other share a hasher, so that their windows are embedded together.
         self._tiers = np.unique([math.ceil(1.25 ** math.ceil(math.log(size + 0.1, 1.25))) for size in set(sizes)])
         self._hashers = [CgkHasher.for_recall(int(tier), int(rules.edits(tier)), rules.recall) for tier in self._tiers]
-        keyed = list(self._hash_windows(symbols, self._offsets[:-1], sizes, sizes))
-        self._items_by_key = _Postings(*(np.concatenate(part) for part in zip(*keyed)))
+        keyed = list(self._hash_windows(symbols, starts, sizes, sizes))
+        self._parts_by_key = _Postings(*(np.concatenate(part) for part in zip(*keyed)))
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Yield (text, item, edits, first word, number of words) for the verified copies of items in the texts."""
@@ -79,8 +86,10 @@ class BenchmarkIndex:
         lengths = np.minimum(sizes, offsets[owners[starts] + 1] - starts)
         collisions = [np.empty(0, np.int64)]
         for keys, windows in self._hash_windows(symbols, starts, lengths, sizes):
-            found, items = self._items_by_key.look_up(keys)
-            collisions.append(np.unique(items << 32 | starts[windows[found]]))
+            found, parts = self._parts_by_key.look_up(keys)
+            hits = starts[windows[found]]
+            item_starts = np.maximum(hits - self._part_places[parts], offsets[owners[hits]])
+            collisions.append(np.unique(self._part_items[parts] << 32 | item_starts))
         items, starts = np.divmod(np.unique(np.concatenate(collisions)), 1 << 32)
 
         # Neighbouring windows that collide with the same item are verified as one stretch, widened by the item's size.
@@ -95,11 +104,11 @@ class BenchmarkIndex:
                 yield text, item, edits, low + first - offsets[text], end - first
 
     def _grams_left(self, sizes: np.ndarray, gram: int) -> np.ndarray:
-        """How many of an item's runs of ``gram`` words every copy still has, as an edit spoils at most ``gram``."""
+        """How many of a part's runs of ``gram`` words every copy still has, as an edit spoils at most ``gram``."""
         return sizes - gram + 1 - gram * self._rules.edits(sizes)
 
     def _possible_windows(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and sizes of all windows but those that share too few runs with the items of their size for a copy."""
+        """Starts and sizes of all windows but those that share too few runs with the parts of their size for a copy."""
         places, sizes = self._sizes_by_gram.look_up(_gram_hashes(symbols, self._gram))
         hits = np.sort(sizes << 32 | places)
         sizes = hits >> 32
@@ -145,6 +154,14 @@ class _Postings:
         return (keys >> np.uint64(64 - self._bits)).view(np.int64)
 
 
+def _parts(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each part of items of the given sizes: its item, its first word's place in the item, and its size."""
+    counts = -(-sizes // _PART_WORDS)
+    items, numbers = owners_of(offsets_of(counts)), run_indices(np.zeros_like(counts), counts)
+    firsts, ends = (bound * sizes[items] // counts[items] for bound in (numbers, numbers + 1))
+    return items, firsts, ends - firsts
+
+
 def _gram_hashes(symbols: np.ndarray, gram: int) -> np.ndarray:
     hashes = np.zeros(max(len(symbols) - gram + 1, 0), np.uint64)
     for place in range(gram):

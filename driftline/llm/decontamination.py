@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import string
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -19,6 +20,8 @@ from driftline.llm.documents import MAX_BROADCAST_IDS, from_text, join_verdicts,
 from driftline.llm.shipping import broadcast_with_code
 from driftline.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BLOCK_WORDS = 500_000
 
 _MATCHES = "doc_id long, text_hash long, item_id long, edits long, first_word long, n_words long"
@@ -44,6 +47,7 @@ def find_benchmark_items(
 
     Null and empty texts and items match nothing. Of equally close copies the first counts. Repeated documents and
     items give one row, null ids are kept, other columns are ignored, and an empty table on either side gives no rows.
+    Items of fewer than ``rules.min_words`` words are skipped, and a warning says how many.
     """
     none = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
     blocks = _blocks(benchmark, rules.min_words, block_words)
@@ -121,9 +125,10 @@ def _is_clean(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> pa.Array:
 
 def _blocks(benchmark: DataFrame, min_words: int, block_words: int) -> Iterator[_Block]:
     """The distinct items that are long enough to match, a block at a time."""
-    item_ids, texts, held = [], [], 0
+    item_ids, texts, held, skipped = [], [], 0, 0
     for item_id, text, size in _sized_items(benchmark):
         if size < min_words:
+            skipped += 1
             continue
         if texts and held + size > block_words:
             yield pa.array(item_ids, pa.int64()), pa.array(texts)
@@ -131,6 +136,8 @@ def _blocks(benchmark: DataFrame, min_words: int, block_words: int) -> Iterator[
         item_ids.append(item_id)
         texts.append(text)
         held += size
+    if skipped:
+        log.warning("skipped %d benchmark items of fewer than %d words", skipped, min_words)
     if texts:
         yield pa.array(item_ids, pa.int64()), pa.array(texts)
 

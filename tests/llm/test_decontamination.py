@@ -71,6 +71,26 @@ def test_the_search_reaches_its_recall_and_reports_nothing_false(rules):
     assert found <= expected and len(found) >= 0.98 * len(expected) > 250
 
 
+@pytest.mark.parametrize("size", [129, 165, 400, 2003])
+def test_a_long_item_is_found_with_a_full_fifth_edited_and_no_further(size):
+    # The item and its damaged copies are made up for the test.
+    chance, item, fifth = random.Random(size), words_of(prose(size, size)), size // 5
+    changes = [range(fifth), range(size - fifth, size), range(4, size, 5), range(fifth + 1)]
+    copies = [" ".join("xyzzy" if at in changed else word for at, word in enumerate(item)) for changed in changes]
+    texts = [f"{prose(1, 50)} {copy} {prose(2, 50)}" for copy in copies]
+    texts += [" ".join(item[fifth:]), " ".join(item[: size // 2]), " ".join(item[size // 2 :])]
+    index = BenchmarkIndex(pa.array([ITEMS[0], " ".join(item)]), MatchRules())
+    assert {match[:3] for match in index.search(pa.array(texts))} == {(text, 1, fifth) for text in (0, 1, 2, 4)}
+    scattered = pa.array([edited(item, fifth, chance) for _ in range(20)])
+    assert {match[:2] for match in index.search(scattered)} == {(text, 1) for text in range(20)}
+
+
+def test_items_too_short_to_match_are_reported(spark, caplog):
+    items = benchmark(spark, [(0, ITEMS[0]), (1, "too short"), (1, "too short"), (2, prose(2, 7)), (3, None)])
+    assert drop_contaminated(documents(spark, [(0, ITEMS[0]), (1, "too short")]), items).count() == 1
+    assert "skipped 3 benchmark items of fewer than 8 words" in caplog.messages
+
+
 def test_copies_are_found_anywhere_in_odd_tables_whatever_the_blocks(spark):
     reworded = ITEMS[2].upper().replace(" ", " ; new ", 2)
     halves = words_of(ITEMS[3])[:30], words_of(ITEMS[3])[30:]
