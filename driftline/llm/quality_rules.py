@@ -14,15 +14,16 @@ from driftline.operators.salting import join_facts, salt_of, salts_in_use
 from driftline.storage.scratch import materialize
 
 # The least standard deviation granted to each statistic. Most prose has no symbol, digit or repeat at all, and without
-# a floor a single telephone number or refrain would make an outlier.
+# a floor a single telephone number or refrain would make an outlier. Sound prose reaches about an eighth of digits and
+# a third of repeated lines or words, which the last three floors still have to let through.
 _LEAST_SPREAD = {
     "word_length": 0.05,
     "symbols": 0.04,
     "punctuation": 0.04,
     "capitals": 0.06,
-    "digits": 0.1,
-    "repeated_lines": 0.15,
-    "repeated_words": 0.2,
+    "digits": 0.08,
+    "repeated_lines": 0.14,
+    "repeated_words": 0.13,
 }
 
 

@@ -57,6 +57,17 @@ def test_each_source_has_its_own_norm_which_copies_cannot_take_over(judged):
     assert not kept & {doc_id for doc_id, *_ in JUNK}
 
 
+def test_many_repeats_or_digits_make_an_outlier_and_a_few_do_not(spark):
+    def with_refrain(seed, times):
+        return "\n".join([prose(seed, 140), *[prose(seed + 50, 9)] * times])
+
+    # Deliberately padded texts, made up for the test. The first repeats half its lines and a third of its words.
+    padded = [(800, with_refrain(800, 7)), (801, f"{prose(801, 80)} {prose(851, 40, '0123456789')}")]
+    sound = [(802, with_refrain(802, 2)), (803, f"{prose(803)} {prose(853, 10, '0123456789')}")]
+    docs = documents(spark, [*CLEAN, *((*row, "en", "news") for row in [*padded, *sound])])
+    assert bag(judge_quality(docs).where("NOT kept"), "doc_id", "base_failed") == Counter([(800, False), (801, False)])
+
+
 def test_the_filter_keeps_the_judged_rows_whole_without_shuffling_them(spark, judged):
     kept = drop_low_quality(documents(spark, ROWS))
     assert count_steps(kept, "Exchange") == 0
