@@ -6,18 +6,17 @@ import logging
 import string
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.llm.batches import text_slices
+from driftline.llm.batches import offsets_of, text_slices
 from driftline.llm.benchmark_index import BenchmarkIndex, MatchRules, normalized_words
 from driftline.llm.documents import MAX_BROADCAST_IDS, from_text, join_verdicts, or_empty, texts_of
-from driftline.llm.shipping import broadcast_with_code
+from driftline.llm.shipping import broadcast_pickled
 from driftline.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -26,10 +25,9 @@ BLOCK_WORDS = 500_000
 
 _MATCHES = "doc_id long, text_hash long, item_id long, edits long, first_word long, n_words long"
 _SEARCH_BYTES = 4 << 20
-_ITEMS_AT_ONCE = 256
-
-# The ids and texts of some of the benchmark's items.
-type _Block = tuple[pa.Array, pa.Array]
+_BUCKETS = 1024
+_PIECES = "block long, place long, content binary"
+_PIECE_BYTES = 1 << 18
 
 
 def find_benchmark_items(
@@ -42,16 +40,17 @@ def find_benchmark_items(
     hashed by sampling, unless counting shared word runs already proves them too far from all items. Every collision is
     verified by exact edit distance, so there are no false matches.
 
-    The texts are never shuffled. The benchmark is broadcast in blocks of about ``block_words`` words. Each takes one
-    pass over the documents and is freed before the next is read, so memory does not grow with the benchmark.
+    The texts are never shuffled. The executors index the benchmark in blocks of about ``block_words`` words. Each is
+    broadcast for one pass over the documents and freed before the next is read, so memory does not grow with the
+    benchmark.
 
     Null and empty texts and items match nothing. Of equally close copies the first counts. Repeated documents and
     items give one row, null ids are kept, other columns are ignored, and an empty table on either side gives no rows.
     Items of fewer than ``rules.min_words`` words are skipped, and a warning says how many.
     """
     none = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
-    blocks = _blocks(benchmark, rules.min_words, block_words)
-    matches = reduce(DataFrame.union, (_find_block(docs, block, rules) for block in blocks), none)
+    blocks = _blocks(benchmark, rules, block_words)
+    matches = reduce(DataFrame.union, (_find_block(docs, block) for block in blocks), none)
     closest = F.min(F.struct("edits", "first_word", "n_words")).alias("closest")
     pair = ["doc_id", "text_hash", "item_id"]
     return materialize(matches.groupBy(*pair).agg(closest).select(*pair, "closest.*"))
@@ -75,14 +74,14 @@ def drop_contaminated(
     The first block is a filter, which shuffles nothing. More filters would each keep a Python worker and an index in
     every task, so further blocks are searched one by one beforehand, and only the ids that they find are joined.
     """
-    blocks = _blocks(benchmark, rules.min_words, block_words)
+    blocks = _blocks(benchmark, rules, block_words)
     if (first := next(blocks, None)) is None:
         return docs
-    if further := [_find_block(docs, block, rules) for block in blocks]:
+    if further := [_find_block(docs, block) for block in blocks]:
         found = materialize(reduce(DataFrame.union, further).select("doc_id", "text_hash").distinct())
         docs = join_verdicts(docs, found, "left_anti", few=found.count() <= MAX_BROADCAST_IDS)
-    index = broadcast_with_code(docs.sparkSession, BenchmarkIndex(first[1], rules))
-    return docs.where(from_text(partial(_is_clean, index), "boolean", _SEARCH_BYTES))
+    shipped = broadcast_pickled(docs.sparkSession, first)
+    return docs.where(from_text(partial(_is_clean, shipped), "boolean", _SEARCH_BYTES))
 
 
 def with_item_lines(benchmark: DataFrame, rules: MatchRules = MatchRules(), min_chars: int = 20) -> DataFrame:
@@ -109,45 +108,54 @@ def _count_words(texts: pa.Array) -> pa.Array:
     return pa.array(np.diff(normalized_words(texts)[1]))
 
 
-def _find_block(docs: DataFrame, block: _Block, rules: MatchRules) -> DataFrame:
+def _find_block(docs: DataFrame, block: bytes) -> DataFrame:
     """Store the copies of one block's items, so that nothing needs its index any more."""
-    item_ids, items = block
-    shipped = broadcast_with_code(docs.sparkSession, (item_ids, BenchmarkIndex(items, rules)))
+    shipped = broadcast_pickled(docs.sparkSession, block)
     try:
         return materialize(texts_of(docs).mapInArrow(partial(_search, shipped), _MATCHES))
     finally:
         shipped.destroy()
 
 
-def _is_clean(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> pa.Array:
-    return pa.array(np.isin(np.arange(len(texts)), [text for text, *_ in index.value.search(texts)], invert=True))
+def _is_clean(block: Broadcast[tuple[pa.Array, BenchmarkIndex]], texts: pa.Array) -> pa.Array:
+    _, index = block.value
+    return pa.array(np.isin(np.arange(len(texts)), [text for text, *_ in index.search(texts)], invert=True))
+
+
+def _blocks(benchmark: DataFrame, rules: MatchRules, block_words: int) -> Iterator[bytes]:
+    """Each block's item ids and index, pickled. They are built side by side, stored, and fetched one at a time."""
 
+    def build(items: pa.Table) -> pa.Table:
+        index = BenchmarkIndex(items["text"].combine_chunks(), rules)
+        content = cloudpickle.dumps((items["item_id"].combine_chunks(), index))
+        places = range(0, len(content), _PIECE_BYTES)
+        pieces = [content[place : place + _PIECE_BYTES] for place in places]
+        return pa.table({"block": pa.repeat(items["block"][0], len(places)), "place": places, "content": pieces})
 
-def _blocks(benchmark: DataFrame, min_words: int, block_words: int) -> Iterator[_Block]:
-    """The distinct items that are long enough to match, a block at a time."""
-    item_ids, texts, held, skipped = [], [], 0, 0
-    for item_id, text, size in _sized_items(benchmark):
-        if size < min_words:
-            skipped += 1
-            continue
-        if texts and held + size > block_words:
-            yield pa.array(item_ids, pa.int64()), pa.array(texts)
-            item_ids, texts, held = [], [], 0
-        item_ids.append(item_id)
-        texts.append(text)
-        held += size
-    if skipped:
-        log.warning("skipped %d benchmark items of fewer than %d words", skipped, min_words)
-    if texts:
-        yield pa.array(item_ids, pa.int64()), pa.array(texts)
+    numbered = _numbered_items(benchmark, rules.min_words, block_words)
+    built = materialize(numbered.groupBy("block").applyInArrow(build, _PIECES))
+    for (block,) in sorted(built.where("place = 0").select("block").collect()):
+        yield b"".join(piece.content for piece in sorted(built.where(F.col("block") == block).collect()))
 
 
-def _sized_items(benchmark: DataFrame) -> Iterator[tuple[int | None, str, int]]:
-    """Each distinct item's id, text and number of words, fetched a partition at a time."""
+def _numbered_items(benchmark: DataFrame, min_words: int, block_words: int) -> DataFrame:
+    """The distinct items that are long enough to match, laid end to end, with the ``block`` that each starts in."""
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    for rows in batched(items.distinct().toLocalIterator(), _ITEMS_AT_ONCE):
-        item_ids, texts = zip(*rows)
-        yield from zip(item_ids, texts, np.diff(normalized_words(pa.array(texts))[1]))
+    bucket = F.pmod(F.hash("item_id", "text"), F.lit(_BUCKETS)).alias("bucket")
+    items = materialize(items.distinct().select("*", bucket, from_text(_count_words, "long").alias("size")))
+    is_short = F.col("size") < min_words
+
+    # The buckets' totals turn running sums within them into one over all items, which no single task has to take.
+    words, skipped = np.zeros((2, _BUCKETS), np.int64)
+    totals = F.sum(F.when(is_short, 0).otherwise(F.col("size"))), F.count_if(is_short)
+    for number, *counts in items.groupBy("bucket").agg(*totals).collect():
+        words[number], skipped[number] = counts
+    if skipped.any():
+        log.warning("skipped %d benchmark items of fewer than %d words", skipped.sum(), min_words)
+    starts = F.split(F.lit(",".join(map(str, offsets_of(words)))), ",").cast("array<long>")
+    within = F.sum("size").over(Window.partitionBy("bucket").orderBy("item_id", "text")) - F.col("size")
+    block = F.floor((F.get(starts, "bucket") + within) / block_words).alias("block")
+    return items.where(~is_short).select("item_id", "text", block)
 
 
 def _search(

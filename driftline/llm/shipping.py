@@ -14,6 +14,11 @@ def broadcast_with_code[T](spark: SparkSession, value: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(_Parcel(cloudpickle.dumps(value)))
 
 
+def broadcast_pickled(spark: SparkSession, content: bytes) -> Broadcast:
+    """Broadcast the object that a task has pickled with ``cloudpickle``, without unpickling it on the way."""
+    return spark.sparkContext.broadcast(_Parcel(content))
+
+
 class _Parcel:
     """Unpickles as the object that it holds."""
 

@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 
@@ -125,6 +126,21 @@ def test_a_benchmark_of_many_blocks_leaves_one_index_in_the_plan(spark, monkeypa
     assert_keeps_columns(kept, docs)
 
 
+def test_blocks_are_bounded_and_indexed_inside_tasks(spark, monkeypatch):
+    submitter = os.getpid()
+
+    def checked_index(items, rules):
+        if os.getpid() == submitter or len(items) > 10:
+            raise RuntimeError("indexed outside a task, or too many items at once")
+        return BenchmarkIndex(items, rules)
+
+    monkeypatch.setattr(decontamination, "BenchmarkIndex", checked_index)
+    monkeypatch.setattr(decontamination, "_PIECE_BYTES", 1000, raising=False)
+    items = [(number, prose(600 + number, 20)) for number in range(30)]
+    found = find_benchmark_items(documents(spark, items), benchmark(spark, items), block_words=200)
+    assert bag(found, "doc_id", "item_id") == Counter((number, number) for number in range(30))
+
+
 def test_an_empty_side_gives_no_match(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, enumerate(ITEMS))).collect() == []
     assert drop_contaminated(documents(spark, enumerate(ITEMS)), benchmark(spark, [])).count() == len(ITEMS)
