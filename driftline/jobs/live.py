@@ -319,9 +319,12 @@ def report_ticks_outside_bar(
 ) -> RunningJob:
     """Match the trade and bar streams and append each trade that is priced outside its minute's bar."""
     ranges = stream_table(spark, pin_source(spark, bars, checkpoint, "bars"), BAR, pace)
-    outside = trades.ticks_outside_bar(_table_stream(spark, ticks, TICK, checkpoint, pace), ranges, delay, salts)
+    arriving = trades.ticks_and_ranges(_table_stream(spark, ticks, TICK, checkpoint, pace), ranges)
+    late_counts: list[int] = []
+    pairs = carried.outside_bar_pairs(delay, salts, late_counts)
     pin_setting(spark, f"{checkpoint}/salts", str(salts), f"{checkpoint} was started with another number of salts")
-    return _append(outside, output, checkpoint, pace, holds_rows=False)
+    job = _carry(arriving, pairs, output, checkpoint, pace)
+    return RunningJob(job.queries, job.read, late_counts)
 
 
 def _table_stream(spark: SparkSession, path: str, schema: StructType, checkpoint: str, pace: Pace) -> DataFrame:
@@ -376,7 +379,7 @@ def _with_revision(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn("revision", F.lit(batch).cast("long"))
 
 
-def _append(rows: DataFrame, output: str, checkpoint: str, pace: Pace, holds_rows: bool = True) -> RunningJob:
+def _append(rows: DataFrame, output: str, checkpoint: str, pace: Pace) -> RunningJob:
     spark = rows.sparkSession
-    query = run_checkpointed(spark, emit_final(rows, output), checkpoint, pace, holds_rows)
+    query = run_checkpointed(spark, emit_final(rows, output), checkpoint, pace)
     return RunningJob([query], lambda: read_table(spark, output, rows.schema))

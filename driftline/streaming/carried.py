@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from driftline.functions.clock import floor_micros, micros_between, shift_time
+from driftline.functions.clock import floor_micros, floor_to, micros_between, shift_time
 from driftline.functions.signals import trend_signal
 from driftline.operators.blocks import earlier
 from driftline.operators.cleaning import final_bars, usable_rows
@@ -27,12 +27,25 @@ from driftline.operators.ordering import latest_row
 from driftline.operators.runs import label_runs
 from driftline.operators.smoothing import continue_ewma
 from driftline.schemas import RESULT_LINE
-from driftline.settings import BARS, DEFAULTS, FINAL_BARS, DetectorSettings, check_alpha, duration_micros
+from driftline.settings import (
+    BARS,
+    DEFAULTS,
+    FINAL_BARS,
+    MILLISECOND,
+    MINUTE,
+    DetectorSettings,
+    check_alpha,
+    check_positive,
+    duration_micros,
+)
 from driftline.storage.filesystem import OwnFolders
 from driftline.storage.snapshots import write_once
+from driftline.streaming.trades import ticks_outside_bar
 
 log = logging.getLogger(__name__)
 
+_BEFORE_ALL_TIMES = -(2**62)
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -187,6 +200,49 @@ def feed_silences(quiet: str = DEFAULTS.length, delay: str = DEFAULTS.delay) ->
     )
 
 
+def outside_bar_pairs(delay: str, salts: int, late_counts: list[int]) -> Recurrence:
+    """Each pair of a trade and a bar whose range it lies outside, reported when the second of the two arrives.
+
+    It takes the rows of :func:`~driftline.streaming.trades.ticks_and_ranges`, and its state is those that can still
+    find a partner. As in Spark's own joins, the watermark is ``delay`` behind the slower stream, and turns rows away
+    from the second micro-batch after the one that moved it. How many it did is appended to ``late_counts``.
+    """
+    check_positive(salts=salts)
+    allowance = duration_micros(delay, allow_zero=True)
+    either = "tick_id long, bar_id long, symbol string, ts timestamp, price double, low double, high double"
+    at, is_trade, is_new, is_late = F.unix_micros("ts"), F.col("price").isNotNull(), F.col("is_new"), F.col("is_late")
+
+    def watermark(among: Column) -> Column:
+        newest = (F.max(F.when(among & side, at)) for side in (is_trade, ~is_trade))
+        slower = F.least(*(F.coalesce(time, F.lit(_BEFORE_ALL_TIMES)) for time in newest))
+        return floor_to(slower, MILLISECOND) - allowance
+
+    def advance(arrived: DataFrame, state: DataFrame) -> DataFrame:
+        closed, closing = state.agg(watermark(~is_new), watermark(F.lit(True))).first()
+        held = state.withColumn("is_new", F.lit(False))
+        both = held.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        return both.withColumns({"is_late": is_new & (at <= closed), "is_open": at > closing - MINUTE})
+
+    def output(rows: DataFrame) -> DataFrame:
+        late, earliest = rows.agg(F.count_if(is_late), F.min(F.when(is_new & ~is_late, at))).first()
+        if late:
+            late_counts.append(late)
+            log.warning("%d trades and bars were dropped as late", late)
+        near = rows.where(~is_late & (F.col("ts") > F.timestamp_micros(F.lit(earliest).cast("long") - MINUTE)))
+        bars, held, fresh = near.where(~is_trade), near.where(is_trade & ~is_new), near.where(is_trade & is_new)
+        known = held.select(F.col("tick_id").alias("known_id"), F.col("ts").alias("known_ts"))
+        # A row that is later than all held trades can neither repeat nor cover one, so it is spared that join.
+        is_later = at > held.agg(F.coalesce(F.max(at), F.lit(_BEFORE_ALL_TIMES))).first()[0]
+        unseen = fresh.where(~is_later).join(known, F.expr("tick_id <=> known_id AND ts = known_ts"), "left_anti")
+        of_new_trades = ticks_outside_bar(fresh.where(is_later).union(unseen), bars, delay, salts)
+        return of_new_trades.union(ticks_outside_bar(held, bars.where(is_new & ~is_later), delay, salts))
+
+    def remember(rows: DataFrame, state: DataFrame) -> DataFrame:
+        return rows.where(F.col("is_open") & ~is_late).select(*state.columns)
+
+    return Recurrence(f"{either}, side string", f"{either}, is_new boolean", advance, output, remember)
+
+
 def _trend_runs(bars: DataFrame, state: DataFrame, alpha: float) -> DataFrame:
     """The runs of the new bars. Each symbol's state goes first, as a bar that stands for its whole open run."""
     trends = continue_ewma(final_bars(bars), FINAL_BARS, alpha, state).withColumns(

@@ -49,6 +49,16 @@ def signs_of_life(ticks: DataFrame, delay: str = DEFAULTS.delay) -> DataFrame:
     return drop_replays(having(ticks, "symbol", "ts").select("symbol", "ts", "tick_id"), delay).drop("tick_id")
 
 
+def ticks_and_ranges(ticks: DataFrame, bars: DataFrame) -> DataFrame:
+    """The priced trades and the bars that have a range, as one stream. Only the trades have a ``price``."""
+    return priced_rows(ticks, TICKS).select(*TICKS.columns).unionByName(_ranges(bars), allowMissingColumns=True)
+
+
+def _ranges(bars: DataFrame) -> DataFrame:
+    has_range = is_finite("low") & is_finite("high") & (F.col("low") <= F.col("high"))
+    return having(bars, "symbol", "ts").where(has_range).select("bar_id", "symbol", "ts", "low", "high")
+
+
 def ticks_outside_bar(ticks: DataFrame, bars: DataFrame, delay: str = DEFAULTS.delay, salts: int = 4) -> DataFrame:
     """Pair each trade with every version of the bar that covers it, and keep those priced outside its range.
 
@@ -59,8 +69,7 @@ def ticks_outside_bar(ticks: DataFrame, bars: DataFrame, delay: str = DEFAULTS.d
     check_positive(salts=salts)
     touched = F.array(floor_micros("ts", MINUTE), floor_micros(shift_time("ts", MINUTE - 1), MINUTE))
     ranges = (
-        having(bars, "symbol", "ts")
-        .where(is_finite("low") & is_finite("high") & (F.col("low") <= F.col("high")))
+        _ranges(bars)
         .select(
             "bar_id",
             F.col("symbol").alias("bar_symbol"),

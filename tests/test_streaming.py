@@ -221,6 +221,19 @@ def test_trades_and_bars_match_whichever_comes_first(job, restarts, folder):
     assert tuples(finished.read(), "tick_id", "bar_id", "side") == [(1, 2, "above"), (2, 1, "above"), (2, 2, "below")]
 
 
+def test_matching_holds_only_the_rows_that_can_still_find_a_partner(spark, job, restarts, folder):
+    start = job(live.report_ticks_outside_bar, bars=folder("bars"))
+    deliver(folder("bars"), [bar(1, 0, 10), bar(2, 10, 10)], BAR)
+    restarts(start, TICK, [tick(1, 0.5, 11), tick(2, 10.5, 11), tick(3, 11.5, 9)])
+    deliver(folder("bars"), [bar(3, 11, 10)], BAR)
+    restarts(start, TICK, [tick(2, 10.5, 11), tick(4, 10.25, 9)])
+    held = spark.read.parquet(f"{folder('checkpoint')}/carried/batch=1")
+    assert tuples(held, "ts")[0] == (at(10),)
+    assert restarts(start, TICK, [tick(1, 0.5, 11), tick(5, 11.75, 12)]).dropped_late == 1
+    forget_last_commit(folder("checkpoint"))
+    assert tuples(start(pace=ONCE).wait().read(), "tick_id", "bar_id") == [(1, 1), (2, 2), (3, 3), (4, 2), (5, 3)]
+
+
 def test_a_minute_stays_open_over_a_restart(job, restarts):
     start = job(live.ticks_to_indicators)
     finished = restarts(start, TICK, [tick(1, 0.1, 90), tick(2, 1.5, 104)], [tick(3, 0.9, 100), tick(4, 4, 1)])
