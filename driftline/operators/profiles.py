@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from itertools import islice
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from driftline.functions.indicators import z_anomaly, z_score
 from driftline.functions.numeric import is_positive
-from driftline.operators.panes import moments_from_rows, pane_summaries, stats_from_panes
+from driftline.operators.panes import LENGTH, SLIDE, moments_of_shapes, pane_summaries, stats_from_panes
 from driftline.settings import BARS, DEFAULTS, MINUTE
 
 # The settings of a profile, with the values that apply to a symbol that names none.
@@ -88,22 +88,12 @@ def detect_by_profile(bars: DataFrame, watchlist: DataFrame, profiles: DataFrame
 def profile_sweep(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     """Apply every usable profile to every symbol, and count its windows and flags.
 
-    The bars are read once for every :data:`SHAPES_PER_PASS`, and profiles with the same shape share windows.
+    The bars are shuffled once for every :data:`SHAPES_PER_PASS`, and profiles with the same shape share windows.
     """
-    usable = profiles.where(profile_problem().isNull())
-    distinct_shapes = usable.groupBy(*_SHAPE).agg(F.min("min_periods").alias("fewest"))
-    shapes = distinct_shapes.toLocalIterator()
-
-    def with_shapes(chunk: list[Row]) -> DataFrame:
-        listed = F.array(*(F.struct(*map(F.lit, shape)) for shape in chunk))
-        return bars.select("*", F.inline(listed.cast(ArrayType(distinct_shapes.schema))))
-
-    shaped = with_shapes(list(islice(shapes, SHAPES_PER_PASS)))
-    while chunk := list(islice(shapes, SHAPES_PER_PASS)):
-        shaped = shaped.union(with_shapes(chunk))
-    series = replace(BARS, keys=("symbol", *distinct_shapes.columns))
-    # Short stretches let most of a thinly traded symbol be skipped as too sparse, before its rows are repeated.
-    windows = moments_from_rows(shaped, series, *_shape_in_micros(), "fewest", lengths=3)
+    usable = profiles.where(profile_problem().isNull()).withColumns(dict(zip((LENGTH, SLIDE), _shape_in_micros())))
+    shapes = usable.groupBy(LENGTH, SLIDE).agg(F.min("min_periods")).orderBy(LENGTH).toLocalIterator()
+    passes = list(batched(shapes, SHAPES_PER_PASS)) or [()]
+    windows = reduce(DataFrame.union, (moments_of_shapes(bars, BARS, chunk, lengths=3) for chunk in passes))
 
     z_flag, band_flag = z_anomaly("z_score", "z_threshold"), z_anomaly("z_score", "band_k")
     counts = {
@@ -114,7 +104,7 @@ def profile_sweep(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     }
     totals = (
         windows.withColumn("z_score", z_score("latest_close", "mean_close", "stddev_close"))
-        .join(usable, list(_SHAPE))
+        .join(usable, [LENGTH, SLIDE])
         .where(F.col("value_count") >= F.col("min_periods"))
         .groupBy("profile_id")
         .agg(*(count.alias(name) for name, count in counts.items()), F.max(F.abs("z_score")).alias("max_abs_z"))

@@ -16,3 +16,9 @@ def final_plan(rows: DataFrame) -> str:
 
 def count_steps(rows: DataFrame, step: str) -> int:
     return len(re.findall(rf"[-)] {step}\b", final_plan(rows)))
+
+
+def keyed_shuffles(rows: DataFrame) -> list[tuple[str, int]]:
+    """The keys, as text, and the number of partitions of every shuffle by key."""
+    found = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]", final_plan(rows))
+    return [(keys, int(partitions)) for keys, partitions in found]

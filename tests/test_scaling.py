@@ -20,7 +20,7 @@ from driftline.settings import BARS, FINAL_BARS, MINUTE, TICKS
 from driftline.sources.tables import load_table, table_path
 from driftline.streaming.trades import ticks_outside_bar
 from tests.comparing import assert_same_rows, run_sql
-from tests.plan_text import count_steps, final_plan
+from tests.plan_text import count_steps, final_plan, keyed_shuffles
 from tests.rows import bar, frame, tick
 
 
@@ -143,3 +143,18 @@ def test_a_lookup_too_large_to_broadcast_splits_the_dominant_symbol(spark, lopsi
 def test_a_dominant_symbol_meets_its_own_model_in_all_tasks(spark, lopsided_bars):
     with temporary_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         assert largest_share(multivariate_outliers(lopsided_bars), F.lit(1)) < 0.25
+
+
+@pytest.fixture
+def small_tasks(hostile_dir, monkeypatch):
+    """Makes both the bars and the trades too large for the session's eight partitions."""
+    smaller = min(Path(table_path(hostile_dir, name)).stat().st_size for name in ("bars", "ticks"))
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_TASK", smaller // 10)
+
+
+def test_a_sweep_shuffles_the_bars_once_for_all_shapes(spark, hostile_dir, small_tasks):
+    result = QUERIES["profile_sweep"](spark, hostile_dir)
+    ((keys, partitions),) = (shuffle for shuffle in keyed_shuffles(result) if "symbol" in shuffle[0])
+    assert re.findall(r"(\w+)#", keys) == ["symbol", "_stretch"]
+    assert partitions > 8
+    assert_same_rows(result, run_sql(hostile_dir, expected_sql("profile_sweep")))
