@@ -158,3 +158,9 @@ def test_a_sweep_shuffles_the_bars_once_for_all_shapes(spark, hostile_dir, small
     assert re.findall(r"(\w+)#", keys) == ["symbol", "_stretch"]
     assert partitions > 8
     assert_same_rows(result, run_sql(hostile_dir, expected_sql("profile_sweep")))
+
+
+def test_twice_the_bars_get_twice_the_tasks_whatever_the_session_sets(spark, hostile_dir, small_tasks):
+    bars = load_table(spark, hostile_dir, "bars")
+    ((_, once),), ((_, twice),) = (keyed_shuffles(detect_combined(rows, BARS)) for rows in (bars, bars.union(bars)))
+    assert twice // 2 == once > 8
