@@ -14,6 +14,7 @@ from driftline.operators.detectors import detect_combined
 from driftline.operators.ordering import latest_row
 from driftline.operators.windows import flatten_window, sliding_window
 from driftline.schemas import BAR, PROFILE, WATCHLIST
+from driftline.session import split_by
 from driftline.settings import BARS, DEFAULTS, FINAL_BARS, DetectorSettings, duration_micros
 from driftline.sources.exports import newest_closes, read_raw_bars
 from driftline.sources.feed import read_feed, write_feed
@@ -82,14 +83,16 @@ def backfill_late_windows(
     # A bar can share a window only with late bars less than one window length away.
     length, at = settings.length_micros, F.unix_micros("ts")
     around = F.sequence(floor_to(at - length + 1, length), floor_to(at + length - 1, length), F.lit(length))
+    stretches = late.select("symbol", F.explode(around).alias("stretch"))
     nearby = history.withColumn("stretch", floor_micros("ts", length)).join(
-        late.select("symbol", F.explode(around).alias("stretch")).distinct(), ["symbol", "stretch"], "left_semi"
+        split_by(stretches, "symbol", "stretch").distinct(), ["symbol", "stretch"], "left_semi"
     )
-    repaired = materialize(detect_combined(nearby, BARS, settings).join(touched.drop("window_start"), _WINDOW_KEY))
+    recomputed = split_by(detect_combined(nearby, BARS, settings), *_WINDOW_KEY)
+    repaired = materialize(recomputed.join(touched.drop("window_start"), _WINDOW_KEY))
 
     before = table.read_near(repaired).selectExpr(*_WINDOW_KEY, "ewma AS old_ewma", "z_score AS old_z_score")
     table.merge(repaired.drop("late_count"))
-    return repaired.join(before, _WINDOW_KEY, "left").select(
+    return repaired.join(split_by(before, *_WINDOW_KEY), _WINDOW_KEY, "left").select(
         *_WINDOW_KEY, "value_count", "late_count", "latest_close", "ewma", "z_score", "old_ewma", "old_z_score"
     )
 

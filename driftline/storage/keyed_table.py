@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftline.session import split_by, task_count_for
 from driftline.settings import check_positive
 from driftline.storage import filesystem
 from driftline.storage.snapshots import latest_snapshot, publishing, successor, write_partitioned
@@ -77,8 +78,11 @@ class KeyedTable:
                 if version:
                     stored_versions = old.select(*self.keys, F.struct(*version).alias("_stored"))
                     outdated = (F.col("_stored") > F.struct(*version)).eqNullSafe(True)
-                    new = rows.join(stored_versions, self.keys, "left").where(~outdated).drop("_stored")
-                merged = old.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
+                    compared = rows.join(split_by(stored_versions, *self.keys), self.keys, "left")
+                    new = compared.where(~outdated).drop("_stored")
+                # Spark moves an anti join below any shuffle of its left side, so the right one sets its tasks.
+                replaced = new.select(*self.keys).repartition(task_count_for(old), *self.keys)
+                merged = old.join(replaced, self.keys, "left_anti").unionByName(new)
                 self._commit(merged.select(*stored.names), places)
         finally:
             rows.unpersist()

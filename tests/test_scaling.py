@@ -164,3 +164,9 @@ def test_twice_the_bars_get_twice_the_tasks_whatever_the_session_sets(spark, hos
     bars = load_table(spark, hostile_dir, "bars")
     ((_, once),), ((_, twice),) = (keyed_shuffles(detect_combined(rows, BARS)) for rows in (bars, bars.union(bars)))
     assert twice // 2 == once > 8
+
+
+def test_a_repair_looks_up_the_stored_windows_in_tasks_sized_to_them(spark, hostile_dir, small_tasks):
+    result = QUERIES["backfill_late_windows"](spark, hostile_dir)
+    assert any(partitions > 8 for _, partitions in keyed_shuffles(result))
+    assert_same_rows(result, run_sql(hostile_dir, expected_sql("backfill_late_windows")))
