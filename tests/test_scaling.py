@@ -170,3 +170,16 @@ def test_a_repair_looks_up_the_stored_windows_in_tasks_sized_to_them(spark, host
     result = QUERIES["backfill_late_windows"](spark, hostile_dir)
     assert any(partitions > 8 for _, partitions in keyed_shuffles(result))
     assert_same_rows(result, run_sql(hostile_dir, expected_sql("backfill_late_windows")))
+
+
+# How many of each query's shuffles carry whole series, as opposed to a few totals.
+SERIES_SHUFFLES = {
+    "robust_zscore": 2,
+}
+
+
+@pytest.mark.parametrize(("name", "sized"), SERIES_SHUFFLES.items())
+def test_a_large_table_gets_more_tasks_than_the_session_sets(spark, hostile_dir, small_tasks, name, sized):
+    result = QUERIES[name](spark, hostile_dir)
+    assert sum(partitions > 8 for _, partitions in keyed_shuffles(result)) == sized
+    assert_same_rows(result, run_sql(hostile_dir, expected_sql(name)))
