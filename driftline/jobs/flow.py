@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.jobs import dashboard, ingest, live
 from driftline.operators.dashboard import chart_with_trend
-from driftline.settings import DEFAULTS, ONCE, DetectorSettings
+from driftline.settings import DEFAULTS, DetectorSettings
 from driftline.sources.results import read_results
 from driftline.storage.snapshots import publish_table, publishing
+from driftline.streaming.replay import release_slices
 
 
 def trades_to_dashboard(
@@ -18,11 +21,15 @@ def trades_to_dashboard(
 
     Each stage reads the folder that the one before wrote in ``output``: ``raw``, ``feed`` and ``results``, then
     ``suggestions`` and ``chart``. A rerun replaces all five. Returns the chart.
+
+    A large feed is released to the stream in time order, so that its windows are not all open at once.
     """
     raw, feed, results = (f"{output}/{stage}" for stage in ("raw", "feed", "results"))
     ingest.acquire_bars(spark, ticks, raw, watchlist=watchlist)
-    ingest.prepare_feed(spark, raw, feed)
-    with publishing(spark, results) as snapshot:
-        live.watch_combined(spark, feed, snapshot, f"{snapshot}/_checkpoint", settings=settings, pace=ONCE).wait()
+    with publishing(spark, results) as snapshot, publishing(spark, feed) as inbox:
+        ingest.prepare_feed(spark, raw, f"{inbox}/_waiting")
+        folders = {"output": snapshot, "checkpoint": f"{snapshot}/_checkpoint"}
+        detector = partial(live.watch_combined, spark, **folders, settings=settings)
+        release_slices(spark, f"{inbox}/_waiting", inbox).run_with_restarts(detector)
     publish_table(dashboard.suggest(spark, results, watchlist), f"{output}/suggestions")
     return publish_table(chart_with_trend(read_results(spark, results), settings.alpha), f"{output}/chart")

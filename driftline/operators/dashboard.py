@@ -18,6 +18,7 @@ from driftline.operators.detectors import with_signals
 from driftline.operators.ordering import dedupe_keep_last, latest_row, sort_by_window
 from driftline.operators.smoothing import series_ewma
 from driftline.schemas import LINE_VERSION
+from driftline.session import split_by
 from driftline.settings import DEFAULTS, WINDOWS, Series, duration_micros
 from driftline.storage.scratch import materialize
 
@@ -26,7 +27,7 @@ STORED_WINDOWS = replace(WINDOWS, tiebreak=LINE_VERSION)
 
 def current_windows(results: DataFrame) -> DataFrame:
     """One line per symbol and window. Where a rerun wrote a window again, the line written last counts."""
-    return dedupe_keep_last(results, ["symbol", "window_end"], LINE_VERSION)
+    return dedupe_keep_last(split_by(results, "symbol", "window_end"), ["symbol", "window_end"], LINE_VERSION)
 
 
 def chart_series(results: DataFrame, alpha: float = DEFAULTS.alpha) -> DataFrame:

@@ -50,6 +50,11 @@ def note_columns(spark: SparkSession, path: str, schema: StructType) -> None:
     filesystem.write_text(spark, f"{path}/{_COLUMNS}", ",".join(schema.names))
 
 
+def copy_column_note(spark: SparkSession, folder: str, path: str) -> None:
+    note = filesystem.read_text(spark, f"{current(spark, folder)}/{_COLUMNS}")
+    filesystem.write_text(spark, f"{path}/{_COLUMNS}", note)
+
+
 def holds_slices_of(spark: SparkSession, folder: str, schema: StructType) -> bool:
     """Whether the folder says that it holds slices with these columns."""
     note = f"{current(spark, folder)}/{_COLUMNS}"

@@ -21,14 +21,14 @@ from driftline.functions.fields import encode_text
 from driftline.session import task_count
 from driftline.settings import DAY, NO_PAUSE, ONCE, Pace
 from driftline.sources.feed import as_feed_lines, read_feed
-from driftline.sources.slices import CSV_OPTIONS, export_time_slices, list_slices, note_columns
+from driftline.sources.slices import CSV_OPTIONS, copy_column_note, export_time_slices, list_slices, note_columns
 from driftline.sources.tables import load_table, table_path
 from driftline.storage import filesystem
 from driftline.storage.scratch import materialize, scratch_folder
 from driftline.streaming.runner import RunningJob
 
 # Stored bytes that one task is given per delivery. A delivery's windows are all open at once, so this bounds state.
-BYTES_PER_TASK = 32 * 2**20
+BYTES_PER_TASK = 4 * 2**20
 
 _DELIVERY = "delivery"
 
@@ -108,6 +108,20 @@ def replay_as_slices(rows: DataFrame, day_starts_at: int) -> tuple[Replay, list[
     return Replay(spark, [inbox], [deliveries[day] for day in sorted(deliveries)]), sorted(deliveries)
 
 
+def release_slices(spark: SparkSession, export: str, inbox: str) -> Replay:
+    """Move an export's slices on to ``inbox``, oldest first, as many at a time as fit a delivery and one at least."""
+    copy_column_note(spark, export, inbox)
+    deliveries, room = [], 0
+    for path in list_slices(spark, export):
+        size = filesystem.size_in_bytes(spark, path)
+        if size >= room:
+            deliveries.append([])
+            room = BYTES_PER_TASK * task_count(spark)
+        deliveries[-1].append((path, f"{inbox}/{path.rpartition('/')[2]}"))
+        room -= size
+    return Replay(spark, [inbox], deliveries)
+
+
 def replay_in_time_order(
     spark: SparkSession, data_dir: str, tables: Sequence[str], at_least: int = 2, ts: str = "ts"
 ) -> Replay:
@@ -141,4 +155,11 @@ def _delivery_by_time(rows: DataFrame, paths: Sequence[str], at_least: int, ts:
     size = sum(filesystem.size_in_bytes(spark, path) for path in paths)
     count = max(at_least, math.ceil(size / (BYTES_PER_TASK * task_count(spark))))
     ends = rows.agg(F.percentile_approx(at, [step / count for step in range(1, count + 1)])).first()[0] or []
-    return F.size(F.filter(F.lit(ends[:-1]).cast("array<long>"), lambda end: end < at))
+
+    def search(first: int, last: int) -> Column:
+        if first >= last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(at > ends[middle], search(middle + 1, last)).otherwise(search(first, middle))
+
+    return search(0, len(ends) - 1)

@@ -12,12 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from driftline.jobs import dashboard, learn, live
+from driftline.jobs import dashboard, flow, learn, live
 from driftline.operators.detectors import detect_combined, with_signals
 from driftline.plans import streams
 from driftline.plans.catalog import QUERIES, expected_sql
-from driftline.schemas import BAR, FEED_HEADER, TICK
+from driftline.schemas import BAR, FEED_HEADER, TICK, WATCHLIST
 from driftline.settings import NO_PAUSE, ONCE, DetectorSettings, Pace, Series
+from driftline.sources.feed import read_feed
 from driftline.sources.tables import load_table, read_table, stream_table, table_path
 from driftline.streaming import replay
 from driftline.streaming.runner import emit_final, run_checkpointed
@@ -316,3 +317,15 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, job, restarts
     recorded = json.loads(Path(folder("checkpoint"), "offsets", "0").read_text().splitlines()[1])
     assert "RocksDB" in recorded["conf"][provider]
     assert spark.conf.get(provider, None) is None
+
+
+def test_the_whole_flow_streams_a_large_feed_in_several_deliveries(spark, folder, monkeypatch):
+    monkeypatch.setattr(replay, "BYTES_PER_TASK", 1)
+    trades = [tick(minute, minute, 10 + minute) for minute in (25, 29, 30, 36)]
+    ticks = deliver(folder("ticks"), trades, TICK)
+    watchlist = deliver(folder("watchlist"), [{"symbol": "AAA"}], WATCHLIST)
+    chart = flow.trades_to_dashboard(spark, ticks, watchlist, folder("output"))
+    smoothed = [35] * 4 + [36.2] + [39.3] * 4
+    assert tuples(chart, "window_end", "ewma") == [(at(end), approx(ewma)) for end, ewma in enumerate(smoothed, 26)]
+    assert len(list(Path(folder("output")).glob("results/v*/batch=*"))) == 2
+    assert read_feed(spark, f"{folder('output')}/feed").count() == 4
