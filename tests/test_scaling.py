@@ -175,6 +175,7 @@ def test_a_repair_looks_up_the_stored_windows_in_tasks_sized_to_them(spark, host
 # How many of each query's shuffles carry whole series, as opposed to a few totals.
 SERIES_SHUFFLES = {
     "robust_zscore": 2,
+    "detect_combined_ticks": 2,
 }
 
 
