@@ -176,6 +176,7 @@ def test_a_repair_looks_up_the_stored_windows_in_tasks_sized_to_them(spark, host
 SERIES_SHUFFLES = {
     "robust_zscore": 2,
     "detect_combined_ticks": 2,
+    "ticks_against_bands": 4,
 }
 
 
