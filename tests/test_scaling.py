@@ -177,6 +177,7 @@ SERIES_SHUFFLES = {
     "robust_zscore": 2,
     "detect_combined_ticks": 2,
     "ticks_against_bands": 4,
+    "volatility_spikes": 2,
 }
 
 
