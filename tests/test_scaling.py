@@ -178,6 +178,7 @@ SERIES_SHUFFLES = {
     "detect_combined_ticks": 2,
     "ticks_against_bands": 4,
     "volatility_spikes": 2,
+    "detect_zscore": 1,
 }
 
 
