@@ -11,6 +11,7 @@ from driftline.functions.aggregates import window_first, window_latest
 from driftline.functions.clock import floor_micros, floor_time, floor_to, micros_between, shift_time, utc_date
 from driftline.functions.numeric import is_finite, is_non_negative
 from driftline.operators.cleaning import distinct_ticks_in_panes, final_bars, pane_start, priced_rows, usable_rows
+from driftline.session import split_by
 from driftline.settings import BARS, DAY, MINUTE, TICKS, check_positive, duration_micros
 
 
@@ -62,12 +63,13 @@ def session_vwap(ticks: DataFrame) -> DataFrame:
         F.min("price").alias("low"),
         F.max("price").alias("high"),
     )
-    so_far = Window.partitionBy("symbol", floor_to("_start", DAY)).orderBy("_start")
+    days = split_by(minutes.withColumn("_day", floor_to("_start", DAY)), "symbol", "_day")
+    so_far = Window.partitionBy("symbol", "_day").orderBy("_start")
     mean = F.sum("turnover").over(so_far) / F.sum("volume").over(so_far)
     # Rounding must not carry the average of equal prices away from them.
     vwap = F.least(F.greatest(mean, F.min("low").over(so_far)), F.max("high").over(so_far))
     totals = F.sum("ticks").over(so_far).alias("tick_count"), vwap.alias("vwap")
-    followed = minutes.select("symbol", F.timestamp_micros("_start").alias("ts"), "latest_close", *totals)
+    followed = days.select("symbol", F.timestamp_micros("_start").alias("ts"), "latest_close", *totals)
     return followed.withColumn("drift_ratio", F.col("latest_close") / F.col("vwap"))
 
 

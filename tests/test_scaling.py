@@ -179,6 +179,7 @@ SERIES_SHUFFLES = {
     "ticks_against_bands": 4,
     "volatility_spikes": 2,
     "detect_zscore": 1,
+    "session_vwap": 2,
 }
 
 
