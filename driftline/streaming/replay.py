@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.fields import encode_text
-from driftline.session import task_count
+from driftline.session import task_count, task_count_for
 from driftline.settings import DAY, NO_PAUSE, ONCE, Pace
 from driftline.sources.feed import as_feed_lines, read_feed
 from driftline.sources.slices import CSV_OPTIONS, copy_column_note, export_time_slices, list_slices, note_columns
@@ -81,8 +81,11 @@ def replay_by(tables: Sequence[DataFrame], delivery: Column) -> Replay:
     for rows in tables:
         folder = scratch_folder(spark)
         waiting, inbox = f"{folder}/waiting", table_path(folder, "inbox")
-        # Dealt out evenly, every delivery has a file for every task.
-        dealt = rows.repartition(task_count(spark)).withColumn(_DELIVERY, delivery)
+        # Every delivery has a file for every task of the stream. Those of a large table start at different writers.
+        writers = task_count_for(rows)
+        first = F.pmod(F.xxhash64(_DELIVERY), F.lit(writers))
+        lane = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(spark)))
+        dealt = rows.withColumn(_DELIVERY, delivery).repartitionById(writers, ((first + lane) % writers).cast("int"))
         dealt.write.parquet(waiting, partitionBy=_DELIVERY)
         filesystem.make_folder(spark, inbox)
         inboxes.append(inbox)

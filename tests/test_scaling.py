@@ -18,6 +18,7 @@ from driftline.schemas import BAR, TICK
 from driftline.session import default_conf, temporary_conf
 from driftline.settings import BARS, FINAL_BARS, MINUTE, TICKS
 from driftline.sources.tables import load_table, table_path
+from driftline.streaming.replay import replay_by
 from driftline.streaming.trades import ticks_outside_bar
 from tests.comparing import assert_same_rows, run_sql
 from tests.plan_text import count_steps, final_plan, keyed_shuffles
@@ -188,3 +189,12 @@ def test_a_large_table_gets_more_tasks_than_the_session_sets(spark, hostile_dir,
     result = QUERIES[name](spark, hostile_dir)
     assert sum(partitions > 8 for _, partitions in keyed_shuffles(result)) == sized
     assert_same_rows(result, run_sql(hostile_dir, expected_sql(name)))
+
+
+def test_a_large_replay_is_filed_by_more_tasks_but_not_in_more_files(spark, hostile_dir, small_tasks):
+    ticks = load_table(spark, hostile_dir, "ticks")
+    waiting = [source for ((source, _),) in replay_by([ticks], F.pmod(F.hash("ts"), F.lit(6))).deliveries]
+    filed = spark.read.parquet(*waiting)
+    assert len({re.search(r"part-(\d+)", path)[1] for path in filed.inputFiles()}) > 8
+    assert len(filed.inputFiles()) <= 6 * 8
+    assert_same_rows(filed, ticks)
