@@ -24,6 +24,7 @@ from driftline.operators import detectors
 from driftline.operators.dashboard import STORED_WINDOWS
 from driftline.operators.ordering import dedupe_keep_last, latest_row
 from driftline.schemas import BAR, TICK
+from driftline.session import split_by
 from driftline.settings import BARS, DEFAULTS, FEED_BARS, LIVE, TICKS, DetectorSettings, Pace, Series, duration_micros
 from driftline.sources.feed import bad_lines, counted, feed_lines, good_bars, read_bar_stream
 from driftline.sources.files import stream_files
@@ -135,7 +136,9 @@ def watch(
 
     def read() -> DataFrame:
         reports = read_table(spark, output, _with_revision(windows, 0).schema)
-        return reports if every_report else dedupe_keep_last(reports, _WINDOW_KEY, ["revision"]).drop("revision")
+        if every_report:
+            return reports
+        return dedupe_keep_last(split_by(reports, *_WINDOW_KEY), _WINDOW_KEY, ["revision"]).drop("revision")
 
     filesystem.make_folder(spark, output)
     query = run_checkpointed(spark, emit_updates(windows, log_changes), checkpoint, pace, holds_rows=False)

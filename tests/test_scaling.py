@@ -181,6 +181,7 @@ SERIES_SHUFFLES = {
     "volatility_spikes": 2,
     "detect_zscore": 1,
     "session_vwap": 2,
+    "stream_detect_zscore": 1,
 }
 
 
