@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import shutil
 import time
 from datetime import timedelta
@@ -17,7 +18,7 @@ from driftline.operators.detectors import detect_combined, with_signals
 from driftline.plans import streams
 from driftline.plans.catalog import QUERIES, expected_sql
 from driftline.schemas import BAR, FEED_HEADER, TICK, WATCHLIST
-from driftline.settings import NO_PAUSE, ONCE, DetectorSettings, Pace, Series
+from driftline.settings import BARS, NO_PAUSE, ONCE, DetectorSettings, Pace, Series
 from driftline.sources.feed import read_feed
 from driftline.sources.tables import load_table, read_table, stream_table, table_path
 from driftline.streaming import replay
@@ -329,3 +330,12 @@ def test_the_whole_flow_streams_a_large_feed_in_several_deliveries(spark, folder
     assert tuples(chart, "window_end", "ewma") == [(at(end), approx(ewma)) for end, ewma in enumerate(smoothed, 26)]
     assert len(list(Path(folder("output")).glob("results/v*/batch=*"))) == 2
     assert read_feed(spark, f"{folder('output')}/feed").count() == 4
+
+
+def test_streamed_bars_meet_their_neighbours_before_they_are_copied_into_windows(spark, folder, capsys):
+    bars = stream_table(spark, deliver(folder("inbox"), bars_of([10] * 8), BAR), BAR)
+    query = run_checkpointed(spark, emit_final(detect_combined(bars, BARS), folder("output")), folder("state"), ONCE)
+    query.awaitTermination()
+    query.explain()
+    assert re.findall(r"[-)] (Expand|Exchange)\b", capsys.readouterr().out) == ["Exchange", "Expand", "Exchange"]
+    assert tuples(read_table(spark, folder("output")), "value_count") == [(1,), (2,), (3,), (4,), (5,)]
