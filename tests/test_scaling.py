@@ -182,6 +182,7 @@ SERIES_SHUFFLES = {
     "detect_zscore": 1,
     "session_vwap": 2,
     "stream_detect_zscore": 1,
+    "detect_ewma": 1,
 }
 
 
