@@ -183,6 +183,7 @@ SERIES_SHUFFLES = {
     "session_vwap": 2,
     "stream_detect_zscore": 1,
     "detect_ewma": 1,
+    "daily_detector_report": 2,
 }
 
 
