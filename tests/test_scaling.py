@@ -184,6 +184,7 @@ SERIES_SHUFFLES = {
     "stream_detect_zscore": 1,
     "detect_ewma": 1,
     "daily_detector_report": 2,
+    "market_breadth": 2,
 }
 
 
