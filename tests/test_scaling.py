@@ -185,6 +185,7 @@ SERIES_SHUFFLES = {
     "detect_ewma": 1,
     "daily_detector_report": 2,
     "market_breadth": 2,
+    "signal_history": 2,
 }
 
 
