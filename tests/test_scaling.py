@@ -186,6 +186,7 @@ SERIES_SHUFFLES = {
     "daily_detector_report": 2,
     "market_breadth": 2,
     "signal_history": 2,
+    "detect_bollinger": 1,
 }
 
 
