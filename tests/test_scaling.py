@@ -187,6 +187,7 @@ SERIES_SHUFFLES = {
     "market_breadth": 2,
     "signal_history": 2,
     "detect_bollinger": 1,
+    "stream_detect_bollinger": 1,
 }
 
 
